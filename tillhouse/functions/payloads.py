@@ -1,8 +1,8 @@
 """Strict conversion between JSON text and typed columns.
 
-`from_json` alone is lenient: it takes a number for a text or a timestamp, and ignores whatever follows
-the first value. Here a field that is not of its declared type is null while the other fields stand, and
-text that is not exactly one JSON object has no fields at all.
+`from_json` alone is lenient: it takes a number for a text or a timestamp, and ignores stray text after
+the object. Here a field that is not of its declared type is null while the other fields stand, and text
+that is not a JSON object has no fields at all.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ _WRITE_OPTIONS = {
 }
 
 
-def read_object(text: Column | str, schema: T.StructType) -> Column:
+def read_object(text: Column, schema: T.StructType) -> Column:
     """The object's fields as a struct. Each must still pass through `checked` to get its type."""
-    # Inside brackets, anything after the object is a syntax error or a second element.
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_as_sent(schema)), _READ_OPTIONS)
-    return F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    # The plain test spares nearly all documents the slower one, which allows for trailing white space.
+    ends_with_brace = text.endswith("}") | text.rlike(r"\}\s+\z")
+    return F.from_json(F.when(ends_with_brace, text), _as_sent(schema), _READ_OPTIONS)
 
 
 def checked(value: Column, declared: T.DataType) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import fits_broadcast
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_partitions
 
 _MARKET = ["region_id", "event_date"]
 
@@ -21,12 +21,11 @@ def seller_factors(sales: DataFrame, steps: int = 10) -> DataFrame:
     The sales are read once, into one row per seller and market, which stay partitioned by seller. As long
     as the markets fit a broadcast, a step shuffles only their partial sums.
     """
-    partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     memberships = materialize(
         sales.dropna(subset=["event_date"])
         .groupBy("employee_id", *_MARKET)
         .agg(F.count("*").alias("orders"))
-        .repartition(partitions, "employee_id")
+        .repartition(shuffle_partitions(sales.sparkSession), "employee_id")
     )
     levels = _market_levels(memberships.withColumn("factor", F.lit(1.0)))
     share = F.broadcast if fits_broadcast(levels) else lambda df: df

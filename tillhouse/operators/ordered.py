@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_partitions
 
 _SLICE, _GROUP, _RANK, _CARRY = "_slice", "_group", "_rank", "_carry"
 
@@ -64,12 +64,14 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     Rows that tie in `order` cannot be told apart and stay in one slice, so it should have few ties.
     The sliced rows are computed at once and kept in the shared folder.
     """
+    slices = shuffle_partitions(df.sparkSession)
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     # Slice bounds come from a sample, so they must be fixed before the slices are read twice.
     sliced = materialize(
-        df.repartitionByRange(*keys, *order)
+        df.repartitionByRange(slices, *keys, *order)
         .withColumn(_SLICE, F.spark_partition_id())
+        .repartitionById(slices, _SLICE)
         .withColumns(
             {
                 _GROUP: F.struct(*keys),

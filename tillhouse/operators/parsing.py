@@ -18,7 +18,7 @@ def unpack_json(df: DataFrame, column: str, schema: str) -> DataFrame:
     others = [name for name in df.columns if name != column]
     # A filter pushed below a plain projection parses the text again for each field that it names.
     # Filters stop at a generator, so each document is parsed once.
-    fields = df.select(*others, F.inline(F.array(read_object(column, declared))))
+    fields = df.select(*others, F.inline(F.array(read_object(F.col(column), declared))))
     return fields.withColumns({field.name: checked(F.col(field.name), field.dataType) for field in declared})
 
 

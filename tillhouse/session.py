@@ -61,6 +61,11 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives to a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives lost executors."""
     shared_folder(df.sparkSession)
