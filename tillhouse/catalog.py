@@ -53,6 +53,7 @@ EMPLOYEE_CHANGES = TableSpec(
     "employee_changes",
     f"employee_id bigint, {_IMAGES}, operation string, event_time timestamp, {_AUDIT}",
 )
+CLEAN = {"sales": SALES, "expenses": EXPENSES, "employees": EMPLOYEE_CHANGES, "regions": REGIONS}
 
 # Histories are partitioned by the month in which a version ended, with the current rows under null.
 # A batch then rewrites the current rows and the latest month, and old months only for a late change.

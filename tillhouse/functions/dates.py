@@ -9,6 +9,10 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Looking a name up costs a fraction of formatting the date.
+_DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+_MONTH_NAMES = "January February March April May June July August September October November December".split()
+
 
 class WeekRule(Enum):
     """How the weeks of a month are numbered.
@@ -26,12 +30,12 @@ class WeekRule(Enum):
 
 def day_name(day: Column | str) -> Column:
     """The full English weekday name."""
-    return F.date_format(day, "EEEE")
+    return F.get(F.lit(_DAY_NAMES), F.weekday(day))
 
 
 def month_name(day: Column | str) -> Column:
     """The full English month name."""
-    return F.date_format(day, "MMMM")
+    return F.element_at(F.lit(_MONTH_NAMES), F.month(day))
 
 
 def is_weekend(day: Column | str) -> Column:

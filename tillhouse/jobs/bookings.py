@@ -84,4 +84,4 @@ def corrections_stream(warehouse: Warehouse, submissions: DataFrame) -> Stream:
         with cached(batch) as rows:
             keep_newest(warehouse, rows, label)
 
-    return Stream.into(warehouse, catalog.STREAMED_BOOKINGS, batch_writer(submissions, merge))
+    return Stream(warehouse, catalog.STREAMED_BOOKINGS, batch_writer(submissions, merge))

@@ -17,5 +17,5 @@ def landing_streams(warehouse: Warehouse, topics: Mapping[str, Topic]) -> list[S
     for name, topic in topics.items():
         raw = catalog.RAW[name]
         writer = warehouse.table(raw).stream_writer(stamp(topic.read_stream(), "ingestion_ts"))
-        streams.append(Stream.into(warehouse, raw, writer))
+        streams.append(Stream(warehouse, raw, writer))
     return streams

@@ -30,21 +30,22 @@ def run_stream_flow(
     progress = warehouse.table(catalog.STREAM_PROGRESS)
     drain_and_log(progress, *bronze.landing_streams(warehouse, topics))
     drain_and_log(progress, *_cleaning_streams(warehouse, topics))
+    clean = silver.clean_tables(warehouse)
     report_streams = [
-        gold.hourly_sales_stream(warehouse),
-        gold.hourly_expenses_stream(warehouse),
-        gold.daily_sales_stream(warehouse),
-        gold.hourly_profit_stream(warehouse),
-        gold.daily_profit_stream(warehouse),
+        gold.hourly_sales_stream(warehouse, clean),
+        gold.hourly_expenses_stream(warehouse, clean),
+        gold.daily_sales_stream(warehouse, clean),
+        gold.hourly_profit_stream(warehouse, clean),
+        gold.daily_profit_stream(warehouse, clean),
     ]
     if wait_limit is not None:
         report_streams = [replace(stream, wait_limit=wait_limit) for stream in report_streams]
-    drain_and_log(progress, history.history_stream(warehouse), *report_streams)
+    drain_and_log(progress, history.history_stream(warehouse, clean["employees"]), *report_streams)
 
-    clean = [warehouse.read(spec) for spec in (catalog.SALES, catalog.EXPENSES, catalog.REGIONS)]
-    gold.refresh_week_to_date(warehouse, *clean, as_of)
+    stored = [clean[topic].read() for topic in ("sales", "expenses", "regions")]
+    gold.refresh_week_to_date(warehouse, *stored, as_of)
     for weeks_back in reversed(range(past_weeks)):
-        gold.refresh_previous_week(warehouse, *clean, as_of - timedelta(weeks=weeks_back))
+        gold.refresh_previous_week(warehouse, *stored, as_of - timedelta(weeks=weeks_back))
 
 
 def run_batch_flow(warehouse: Warehouse, topics: Mapping[str, Topic], as_of: date) -> None:
@@ -60,18 +61,21 @@ def run_batch_flow(warehouse: Warehouse, topics: Mapping[str, Topic], as_of: dat
 
 
 @contextmanager
-def hourly_reports_running(warehouse: Warehouse, topics: Mapping[str, Topic], interval: timedelta) -> Iterator[RunningStreams]:
+def hourly_reports_running(
+    warehouse: Warehouse, topics: Mapping[str, Topic], interval: timedelta
+) -> Iterator[RunningStreams]:
     """Run ingestion, cleaning and the hourly reports side by side, on a timer, while the block lasts.
 
     They share their saved progress with `run_stream_flow`, so a deployment can switch between the two.
     """
+    clean = silver.clean_tables(warehouse)
     with RunningStreams(interval) as running:
         running.start_layer(*bronze.landing_streams(warehouse, topics))
         running.start_layer(*_cleaning_streams(warehouse, topics))
         running.start_layer(
-            gold.hourly_sales_stream(warehouse),
-            gold.hourly_expenses_stream(warehouse),
-            gold.hourly_profit_stream(warehouse, wait_for_both=True),
+            gold.hourly_sales_stream(warehouse, clean),
+            gold.hourly_expenses_stream(warehouse, clean),
+            gold.hourly_profit_stream(warehouse, clean, wait_for_both=True),
         )
         yield running
 

@@ -1,7 +1,12 @@
-"""Jobs from the clean tables to the report tables."""
+"""Jobs from the clean tables to the report tables.
+
+The streams read `clean`, which holds the tables they need of `sales`, `expenses` and `regions`. Normally
+that is `silver.clean_tables(warehouse)`.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +18,7 @@ from tillhouse.operators.windows import Tumbling
 from tillhouse.plans import reports
 from tillhouse.plans.reports import DAYS, HOURS
 from tillhouse.session import cached
-from tillhouse.sources.tables import VersionedTable
+from tillhouse.sources.tables import Table, VersionedTable
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 from tillhouse.streaming.runner import Stream, batch_writer
 
@@ -21,57 +26,76 @@ from tillhouse.streaming.runner import Stream, batch_writer
 WAIT_LIMIT = 200
 PROFIT_WAIT_LIMIT = 250
 
+# However many facts there are, tasks total them first, and the state is one row per open window and region.
+STATE_PARTITIONS = 32
+
 
-def hourly_sales_stream(warehouse: Warehouse, windows: Tumbling = HOURS, wait_limit: float | None = WAIT_LIMIT) -> Stream:
+def hourly_sales_stream(
+    warehouse: Warehouse, clean: Mapping[str, Table], windows: Tumbling = HOURS, wait_limit: float | None = WAIT_LIMIT
+) -> Stream:
     """Append the sales of each hour and region, once the hour has closed."""
-    report = reports.hourly_sales(_sales(warehouse), windows)
-    return _publishing(warehouse, catalog.HOURLY_SALES, report, wait_limit)
+    report = reports.hourly_sales(clean["sales"].read_stream(), windows)
+    return _publishing(warehouse, catalog.HOURLY_SALES, report, clean["regions"], wait_limit)
 
 
-def hourly_expenses_stream(warehouse: Warehouse, windows: Tumbling = HOURS, wait_limit: float | None = WAIT_LIMIT) -> Stream:
+def hourly_expenses_stream(
+    warehouse: Warehouse, clean: Mapping[str, Table], windows: Tumbling = HOURS, wait_limit: float | None = WAIT_LIMIT
+) -> Stream:
     """Append the expenses of each hour and region, once the hour has closed."""
-    report = reports.hourly_expenses(_expenses(warehouse), windows)
-    return _publishing(warehouse, catalog.HOURLY_EXPENSES, report, wait_limit)
+    report = reports.hourly_expenses(clean["expenses"].read_stream(), windows)
+    return _publishing(warehouse, catalog.HOURLY_EXPENSES, report, clean["regions"], wait_limit)
 
 
-def daily_sales_stream(warehouse: Warehouse, windows: Tumbling = DAYS, wait_limit: float | None = WAIT_LIMIT) -> Stream:
+def daily_sales_stream(
+    warehouse: Warehouse, clean: Mapping[str, Table], windows: Tumbling = DAYS, wait_limit: float | None = WAIT_LIMIT
+) -> Stream:
     """Append the sales of each day and region, once the day has closed."""
-    report = reports.daily_sales(_sales(warehouse), windows)
-    return _publishing(warehouse, catalog.DAILY_SALES, report, wait_limit)
+    report = reports.daily_sales(clean["sales"].read_stream(), windows)
+    return _publishing(warehouse, catalog.DAILY_SALES, report, clean["regions"], wait_limit)
 
 
 def hourly_profit_stream(
     warehouse: Warehouse,
+    clean: Mapping[str, Table],
     windows: Tumbling = HOURS,
     wait_limit: float | None = PROFIT_WAIT_LIMIT,
-    *,
     wait_for_both: bool = False,
-    into: TableSpec[VersionedTable] = catalog.HOURLY_PROFIT,
 ) -> Stream:
-    """Append the profit of each hour and region, once the hour has closed.
+    """Append the profit of each hour and region, once the hour has closed."""
+    report = reports.hourly_profit(*_fact_streams(clean), windows, wait_for_both)
+    return _publishing(warehouse, catalog.HOURLY_PROFIT, report, clean["regions"], wait_limit)
 
-    `catalog.HOURLY_PROFIT_BY_ID` can take its place as `into`: it has no names, and keeps unknown regions.
-    """
-    report = reports.hourly_profit(_sales(warehouse), _expenses(warehouse), windows, wait_for_both)
-    return _publishing(warehouse, into, report, wait_limit)
+
+def hourly_profit_by_id_stream(
+    warehouse: Warehouse,
+    clean: Mapping[str, Table],
+    windows: Tumbling = HOURS,
+    wait_limit: float | None = PROFIT_WAIT_LIMIT,
+) -> Stream:
+    """As `hourly_profit_stream`, but without names, so that unknown regions are kept."""
+    report = reports.hourly_profit(*_fact_streams(clean), windows)
+    return _publishing(warehouse, catalog.HOURLY_PROFIT_BY_ID, report, None, wait_limit)
 
 
 def daily_profit_stream(
-    warehouse: Warehouse, windows: Tumbling = DAYS, wait_limit: float | None = PROFIT_WAIT_LIMIT
+    warehouse: Warehouse,
+    clean: Mapping[str, Table],
+    windows: Tumbling = DAYS,
+    wait_limit: float | None = PROFIT_WAIT_LIMIT,
 ) -> Stream:
     """Append the profit of each day and region, once the day has closed."""
-    report = reports.daily_profit(_sales(warehouse), _expenses(warehouse), windows)
-    return _publishing(warehouse, catalog.DAILY_PROFIT, report, wait_limit)
+    report = reports.daily_profit(*_fact_streams(clean), windows)
+    return _publishing(warehouse, catalog.DAILY_PROFIT, report, clean["regions"], wait_limit)
 
 
-def live_daily_profit_stream(warehouse: Warehouse) -> Stream:
+def live_daily_profit_stream(warehouse: Warehouse, clean: Mapping[str, Table]) -> Stream:
     """Keep every day's profit current, today's included, however late its rows come.
 
     The state is one row per day and region. A batch brings the new totals of the days it changed, not
     increments, so writing it twice would do no harm.
     """
     table = warehouse.table(catalog.LIVE_DAILY_PROFIT)
-    totals = reports.with_profit(reports.daily_totals(_sales(warehouse), _expenses(warehouse)))
+    totals = reports.with_profit(reports.daily_totals(*_fact_streams(clean)))
     report = totals.withColumnRenamed("event_date", "date").withColumn("month_start", month_start("date"))
 
     def merge(batch: DataFrame, label: str) -> None:
@@ -79,36 +103,43 @@ def live_daily_profit_stream(warehouse: Warehouse) -> Stream:
             if months := table.partitions_of(changed):
                 table.replace_partitions(upsert(table.read(months), changed, ["date", "region_id"]), months, label)
 
-    return Stream.into(warehouse, catalog.LIVE_DAILY_PROFIT, batch_writer(report, merge, mode="update"))
+    writer = batch_writer(report, merge, mode="update")
+    return Stream(warehouse, catalog.LIVE_DAILY_PROFIT, writer, max_state_partitions=STATE_PARTITIONS)
 
 
-def live_daily_profit(warehouse: Warehouse) -> DataFrame:
+def live_daily_profit(warehouse: Warehouse, regions: DataFrame) -> DataFrame:
     """The live table under the regions' present names, so that a renaming reaches the earlier days too."""
-    return reports.with_city(warehouse.read(catalog.LIVE_DAILY_PROFIT).drop("month_start"), warehouse.read(catalog.REGIONS))
+    return reports.with_city(warehouse.read(catalog.LIVE_DAILY_PROFIT).drop("month_start"), regions)
 
 
-def refresh_week_to_date(warehouse: Warehouse, sales: DataFrame, expenses: DataFrame, regions: DataFrame, as_of: date) -> None:
+def refresh_week_to_date(
+    warehouse: Warehouse, sales: DataFrame, expenses: DataFrame, regions: DataFrame, as_of: date
+) -> None:
     """Replace the report of this week's profit so far."""
     report = reports.with_city(reports.week_to_date_profit(sales, expenses, as_of), regions)
     warehouse.table(catalog.WEEK_TO_DATE_PROFIT).overwrite(report)
 
 
-def refresh_previous_week(warehouse: Warehouse, sales: DataFrame, expenses: DataFrame, regions: DataFrame, as_of: date) -> None:
+def refresh_previous_week(
+    warehouse: Warehouse, sales: DataFrame, expenses: DataFrame, regions: DataFrame, as_of: date
+) -> None:
     """Replace the last full week in the weekly history, and keep the other weeks."""
     report = reports.with_city(reports.previous_week_profit(sales, expenses, as_of), regions)
     warehouse.table(catalog.WEEKLY_PROFIT).replace_partitions(report, [previous_monday_of(as_of)])
 
 
-def _sales(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table(catalog.SALES).read_stream()
+def _fact_streams(clean: Mapping[str, Table]) -> tuple[DataFrame, DataFrame]:
+    return clean["sales"].read_stream(), clean["expenses"].read_stream()
 
 
-def _expenses(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table(catalog.EXPENSES).read_stream()
-
-
-def _publishing(warehouse: Warehouse, spec: TableSpec[VersionedTable], report: DataFrame, wait_limit: float | None) -> Stream:
-    """A stream that appends closed windows to a table, with their cities if the table has that column.
+def _publishing(
+    warehouse: Warehouse,
+    spec: TableSpec[VersionedTable],
+    report: DataFrame,
+    regions: Table | None,
+    wait_limit: float | None,
+) -> Stream:
+    """A stream that appends closed windows to a table, with their cities if `regions` is given.
 
     Regions are read for each batch. A join in the streaming plan would keep those of the day it started.
     """
@@ -118,7 +149,6 @@ def _publishing(warehouse: Warehouse, spec: TableSpec[VersionedTable], report: D
         with cached(batch) as closed:
             # Counting runs every partition, which each must do to save its state, even on a replay.
             if closed.count():
-                named = "city" in table.schema.names
-                table.append(reports.with_city(closed, warehouse.read(catalog.REGIONS)) if named else closed, label)
+                table.append(closed if regions is None else reports.with_city(closed, regions.read()), label)
 
-    return Stream.into(warehouse, spec, batch_writer(report, publish), wait_limit)
+    return Stream(warehouse, spec, batch_writer(report, publish), wait_limit, STATE_PARTITIONS)

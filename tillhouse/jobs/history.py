@@ -6,44 +6,47 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.functions.dates import month_start
 from tillhouse.jobs.feeds import commit_through_feed, unread_changes
 from tillhouse.operators.change_feed import changes_between
+from tillhouse.operators.cursors import in_utc
+from tillhouse.operators.history import lasts_until, usable_events
 from tillhouse.operators.quality import stamp
 from tillhouse.plans import staff
 from tillhouse.session import cached
-from tillhouse.sources.tables import VersionedTable
+from tillhouse.sources.tables import Table, VersionedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Stream, batch_writer
 
 Patch = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def history_stream(warehouse: Warehouse) -> Stream:
-    """Keep every version of every employee, and a feed of the rows that each batch changed.
+def history_stream(warehouse: Warehouse, log: Table) -> Stream:
+    """Keep every version of every employee in a change log, and a feed of the rows that each batch changed.
 
-    A batch only says which employees to look at. Their versions are derived again from all their logged
-    changes and compared with the stored ones. Expiring, soft-deleting, inserting and repairing after a
-    late change all fall out of that comparison, and a repeated change makes no difference.
+    A batch only says which employees to look at, and from when. Those versions are derived again from the
+    log and compared with the stored ones. Expiring, soft-deleting, inserting and repairing after a late
+    change all fall out of that comparison, and a repeated change makes no difference.
     """
-    log = warehouse.table(catalog.EMPLOYEE_CHANGES)
     history, feed = warehouse.table(catalog.EMPLOYEE_HISTORY), warehouse.table(catalog.EMPLOYEE_HISTORY_FEED)
 
-    def row_changes(employees: DataFrame) -> DataFrame:
-        stored, logged = history.read(), log.read()
-        # The first batch takes the whole log, and has nobody to leave out.
+    def row_changes(batch: DataFrame) -> DataFrame:
         if history.writes():
-            stored, logged = (rows.join(employees.distinct(), staff.KEY, "left_semi") for rows in (stored, logged))
-        derived = with_end_month(stamp(staff.employee_history(logged)))
+            stored, derived = _affected_versions(history.read(), log.read(), usable_events(batch, staff.KEY))
+        else:
+            stored, derived = history.read(), staff.employee_history(log.read())
         version = len(feed.writes()) + 1
-        return changes_between(stored, derived, [staff.KEY, "valid_from"], version, ignore=["processed_time"])
+        keys = [staff.KEY, "valid_from"]
+        return changes_between(stored, with_end_month(stamp(derived)), keys, version, ignore=["processed_time"])
 
     def merge(batch: DataFrame, label: str) -> None:
         commit_through_feed(history, feed, label, lambda: row_changes(batch))
 
-    return Stream.into(warehouse, catalog.EMPLOYEE_HISTORY, batch_writer(log.read_stream().select(staff.KEY), merge))
+    arrivals = log.read_stream().select(staff.KEY, "operation", "event_time")
+    return Stream(warehouse, catalog.EMPLOYEE_HISTORY, batch_writer(arrivals, merge))
 
 
 def unread_history_changes(warehouse: Warehouse, reader: str = "employees") -> AbstractContextManager[DataFrame]:
@@ -52,7 +55,7 @@ def unread_history_changes(warehouse: Warehouse, reader: str = "employees") -> A
     return unread_changes(feed, warehouse.table(catalog.FEED_CURSORS), reader, time="processed_time")
 
 
-def collapsed_history_stream(warehouse: Warehouse) -> Stream:
+def collapsed_history_stream(warehouse: Warehouse, log: Table) -> Stream:
     """Keep a coarser history that takes only each employee's latest change in every batch."""
     history = warehouse.table(catalog.COLLAPSED_HISTORY)
 
@@ -60,8 +63,7 @@ def collapsed_history_stream(warehouse: Warehouse) -> Stream:
         with cached(batch) as changes:
             patch_history(history, changes, staff.apply_latest_changes, label)
 
-    changes = warehouse.table(catalog.EMPLOYEE_CHANGES).read_stream()
-    return Stream.into(warehouse, catalog.COLLAPSED_HISTORY, batch_writer(changes, merge))
+    return Stream(warehouse, catalog.COLLAPSED_HISTORY, batch_writer(log.read_stream(), merge))
 
 
 def patch_history(history: VersionedTable, changes: DataFrame, patch: Patch, label: str) -> None:
@@ -81,3 +83,17 @@ def seed_history(history: VersionedTable, changes: DataFrame) -> None:
 def with_end_month(versions: DataFrame) -> DataFrame:
     """Add the column by which histories are partitioned."""
     return versions.withColumn("end_month", month_start("end_date"))
+
+
+def _affected_versions(history: DataFrame, log: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The versions that newly logged changes can affect: as they are stored, and as they should be.
+
+    Months of history that ended before the earliest change are not read, nor are older files of the log.
+    """
+    since = in_utc(arrivals.agg(F.min("event_time")).first()[0])
+    if since is None:
+        return history.limit(0), history.limit(0)
+    employees = arrivals.select(staff.KEY).distinct()
+    open_months = F.col("end_month").isNull() | (F.col("end_month") >= since.date().replace(day=1))
+    stored = history.where(open_months & lasts_until(since)).join(employees, staff.KEY, "left_semi")
+    return stored, staff.employee_history_since(stored, log.join(employees, staff.KEY, "left_semi"), since)

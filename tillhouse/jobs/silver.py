@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillhouse import catalog
 from tillhouse.operators.quality import RuleSet, stamp
 from tillhouse.plans import cleaning, records
+from tillhouse.sources.tables import Table
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.dedup import drop_redeliveries
@@ -29,7 +30,8 @@ def sales_stream(warehouse: Warehouse, raw: Topic, rules: RuleSet = cleaning.SAL
         finish_quarantined=cleaning.with_sale_calendar,
         unique_key="sales_id",
     )
-    return Stream.into(warehouse, catalog.SALES, batch_writer(_stored_fields(records.parse_sales(raw.read_stream())), router))
+    sales = _stored_fields(records.parse_sales(raw.read_stream()))
+    return Stream(warehouse, catalog.SALES, batch_writer(sales, router))
 
 
 def expenses_stream(warehouse: Warehouse, raw: Topic, rules: RuleSet = cleaning.EXPENSE_RULES) -> Stream:
@@ -42,7 +44,7 @@ def expenses_stream(warehouse: Warehouse, raw: Topic, rules: RuleSet = cleaning.
         finish_quarantined=cleaning.with_expense_calendar,
     )
     expenses = _stored_fields(records.parse_expenses(raw.read_stream()))
-    return Stream.into(warehouse, catalog.EXPENSES, batch_writer(expenses, router))
+    return Stream(warehouse, catalog.EXPENSES, batch_writer(expenses, router))
 
 
 def regions_stream(warehouse: Warehouse, raw: Topic) -> Stream:
@@ -53,13 +55,13 @@ def regions_stream(warehouse: Warehouse, raw: Topic) -> Stream:
         stored = table.read()
         table.overwrite(cleaning.current_regions(stored.unionByName(batch.select(*stored.columns))), label)
 
-    return Stream.into(warehouse, catalog.REGIONS, batch_writer(records.parse_regions(raw.read_stream()), merge))
+    return Stream(warehouse, catalog.REGIONS, batch_writer(records.parse_regions(raw.read_stream()), merge))
 
 
 def employee_changes_stream(warehouse: Warehouse, raw: Topic) -> Stream:
     """Append one flat, typed row per employee message to the change log."""
     changes = stamp(records.parse_employee_changes(raw.read_stream()))
-    return Stream.into(warehouse, catalog.EMPLOYEE_CHANGES, warehouse.table(catalog.EMPLOYEE_CHANGES).stream_writer(changes))
+    return Stream(warehouse, catalog.EMPLOYEE_CHANGES, warehouse.table(catalog.EMPLOYEE_CHANGES).stream_writer(changes))
 
 
 def cleaning_streams(warehouse: Warehouse, raw: Mapping[str, Topic]) -> list[Stream]:
@@ -73,10 +75,16 @@ def cleaning_streams(warehouse: Warehouse, raw: Mapping[str, Topic]) -> list[Str
     return [jobs[topic](warehouse, table) for topic, table in raw.items()]
 
 
+def clean_tables(warehouse: Warehouse) -> dict[str, Table]:
+    """By topic, the table that its cleaning stream writes."""
+    return {topic: warehouse.table(spec) for topic, spec in catalog.CLEAN.items()}
+
+
 def deduplicated_sales_stream(warehouse: Warehouse, raw: Topic, horizon: timedelta = REDELIVERY_HORIZON) -> Stream:
     """Append sales, valid or not, without the redeliveries that came within `horizon` of the first copy."""
     passed = stamp(drop_redeliveries(records.parse_sales(raw.read_stream()), "sales_id", horizon))
-    return Stream.into(warehouse, catalog.DEDUPLICATED_SALES, warehouse.table(catalog.DEDUPLICATED_SALES).stream_writer(passed))
+    writer = warehouse.table(catalog.DEDUPLICATED_SALES).stream_writer(passed)
+    return Stream(warehouse, catalog.DEDUPLICATED_SALES, writer)
 
 
 def _stored_fields(parsed: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.dedup import latest
 from tillhouse.operators.joins import stack
-from tillhouse.operators.merge import Guard, upsert
 from tillhouse.operators.quality import stamp
 
 CursorGuard = Literal["version", "time"]
@@ -59,18 +59,18 @@ def feed_mark(changes: DataFrame, topic: str, time: str) -> DataFrame:
 
 def advance_time(control: DataFrame, marks: DataFrame) -> DataFrame:
     """Move time cursors up to their marks, never back. Topics without a cursor are added."""
-    return upsert(control, marks, ["topic_name"], _rises("last_ingestion_time"))
+    return _where_risen(control, marks, "last_ingestion_time")
 
 
 def advance_version(control: DataFrame, marks: DataFrame, guard: CursorGuard) -> DataFrame:
     """Move version and time together, if the one that `guard` names rises. New topics are added."""
-    column = {"version": "last_version", "time": "last_processed_ts"}[guard]
-    return upsert(control, marks, ["topic_name"], _rises(column))
+    return _where_risen(control, marks, {"version": "last_version", "time": "last_processed_ts"}[guard])
 
 
 def upsert_counters(counters: DataFrame, marks: DataFrame, now: datetime | None = None) -> DataFrame:
     """Store each topic's `last_id` with the time of the update, even if it is lower than before."""
-    return upsert(counters, stamp(marks.fillna({"last_id": 0}), "updated_at", now), ["topic"])
+    candidates = _candidates(counters, stamp(marks.fillna({"last_id": 0}), "updated_at", now))
+    return latest(candidates, ["topic"], ["_is_mark"]).drop("_is_mark")
 
 
 def with_last_id(topics: DataFrame, counters: DataFrame, name: str = "last_id") -> DataFrame:
@@ -78,5 +78,10 @@ def with_last_id(topics: DataFrame, counters: DataFrame, name: str = "last_id")
     return topics.join(counters.select("topic", F.col("last_id").alias(name)), "topic", "left").fillna({name: 0})
 
 
-def _rises(column: str) -> Guard:
-    return lambda stored, mark: mark[column].isNotNull() & (stored[column].isNull() | (mark[column] > stored[column]))
+def _where_risen(control: DataFrame, marks: DataFrame, column: str) -> DataFrame:
+    """Per topic, its mark if that is ahead in `column` or the only row, otherwise the stored row."""
+    return latest(_candidates(control, marks), ["topic_name"], [column, ~F.col("_is_mark")]).drop("_is_mark")
+
+
+def _candidates(stored: DataFrame, marks: DataFrame) -> DataFrame:
+    return stored.withColumn("_is_mark", F.lit(False)).unionByName(marks.withColumn("_is_mark", F.lit(True)))

@@ -1,25 +1,27 @@
 """Keeping one row per key.
 
-These are aggregations rather than ranked windows: each task sends on one candidate per key, so a key
-with a great many copies costs the shuffle no more than any other.
+Each task sends on only its own best row of a key, so a key with a great many copies costs the shuffle no
+more than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ranking import top_per_group
+
 
 def latest(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that is greatest in `order`, where null is least. Null keys group together."""
-    return _one_per_key(df, keys, order, F.max_by)
+    return earliest(df, keys, [F.desc(column) for column in order])
 
 
 def earliest(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that is least in `order`, where null is least. Null keys group together."""
-    return _one_per_key(df, keys, order, F.min_by)
+    return top_per_group(df, keys, order, 1, "_rank").drop("_rank")
 
 
 def first_arrivals(df: DataFrame, key: str, arrival: Sequence[str]) -> DataFrame:
@@ -32,7 +34,7 @@ def stand_in_key(key: str, identity: Sequence[str]) -> Column:
 
     Rows without a key are not copies of each other, and grouped as one they would all meet in one task.
     """
-    return F.when(F.col(key).isNull(), F.concat_ws("/", *identity)).alias("_stand_in")
+    return F.when(F.col(key).isNull(), F.concat_ws("/", *identity))
 
 
 def drop_seen(new: DataFrame, seen: DataFrame, key: str) -> DataFrame:
@@ -46,16 +48,3 @@ def drop_seen(new: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     keyed = new.where(F.col(key).isNotNull())
     repeats = seen.select(key).where(F.col(key).between(low, high)).join(keyed, key, "left_semi")
     return new.where(F.col(key).isNull()).unionByName(keyed.join(repeats, key, "left_anti"))
-
-
-def _one_per_key(
-    df: DataFrame,
-    keys: Sequence[Column | str],
-    order: Sequence[Column | str],
-    pick: Callable[[Column, Column], Column],
-) -> DataFrame:
-    # Plain keys stay outside the picked struct, so that later filters and joins can still see them.
-    named_keys = {key for key in keys if isinstance(key, str)}
-    others = [name for name in df.columns if name not in named_keys]
-    picked = df.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.select(*[name if name in named_keys else F.col("_row")[name].alias(name) for name in df.columns])

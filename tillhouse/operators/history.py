@@ -4,12 +4,14 @@ A change event has a key, an `event_time`, an `operation` and two row images, fl
 `after_*` columns. There are two ways to turn such events into history:
 
 * `versions` derives it from all events of a key, so order, repeats and batching do not matter.
+  `versions_since` does the same for the recent part of a stored history.
 * `close_versions` and `open_versions` patch a stored history with the latest events only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,16 +55,21 @@ def with_describing_image(events: DataFrame, fields: Sequence[str]) -> DataFrame
     return events.where(is_operation(INSERT, UPDATE, DELETE)).withColumns(chosen)
 
 
+def usable_events(events: DataFrame, key: str) -> DataFrame:
+    """The inserts, updates and deletes that say whom they change, and when."""
+    return events.where(is_operation(INSERT, UPDATE, DELETE)).dropna(subset=[key, "event_time"])
+
+
 def effective_changes(events: DataFrame, key: str) -> DataFrame:
-    """The events that count: inserts, updates and deletes, and of those at one instant the last to arrive.
+    """The events that count: of a key's usable ones at one instant, the last to arrive.
 
     `surrogate_key` is added from the instant's first arrival, so that a redelivery does not change it.
     """
-    usable = events.where(is_operation(INSERT, UPDATE, DELETE)).dropna(subset=[key, "event_time"])
     details = F.struct(*[name for name in events.columns if name not in (key, "event_time")])
     arrival = F.struct(*ARRIVAL)
     return (
-        usable.groupBy(key, "event_time")
+        usable_events(events, key)
+        .groupBy(key, "event_time")
         .agg(F.max_by(details, arrival).alias("last"), F.min_by(surrogate_key(), arrival).alias("surrogate_key"))
         .select(key, "event_time", "last.*", "surrogate_key")
     )
@@ -73,21 +80,22 @@ def versions(events: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
 
     Versions of a key never overlap. At most one is current, and one that a delete ends is marked.
     """
-    changes = effective_changes(events, key).select(
-        "surrogate_key", key, *image("after", fields), "operation", F.col("event_time").alias("valid_from")
-    )
-    chained = with_running(changes, [key], [F.desc("valid_from")], next=previous_row("valid_from", "operation"))
-    return chained.where(is_operation(INSERT, UPDATE)).select(
-        "surrogate_key",
-        key,
-        *fields,
-        "valid_from",
-        F.col("next.valid_from").alias("valid_to"),
-        F.to_date("valid_from").alias("start_date"),
-        F.to_date("next.valid_from").alias("end_date"),
-        F.col("next").isNull().alias("is_current"),
-        F.col("next.operation").eqNullSafe(DELETE).alias("is_deleted"),
-    )
+    return _chained(_timeline(events, key, fields), key, fields)
+
+
+def lasts_until(time: datetime) -> Column:
+    """True for the versions that a change at or after `time` can affect."""
+    return F.col("valid_to").isNull() | (F.col("valid_to") >= time)
+
+
+def versions_since(history: DataFrame, events: DataFrame, key: str, fields: Sequence[str], time: datetime) -> DataFrame:
+    """The `versions` that last until `time` or longer, derived again from the events at or after it.
+
+    Earlier events are not read: the stored version that was in force just before `time` stands for them.
+    """
+    in_force = history.where(lasts_until(time) & (F.col("valid_from") < time)).withColumn("operation", F.lit(UPDATE))
+    recent = _timeline(events.where(F.col("event_time") >= time), key, fields)
+    return _chained(recent.unionByName(in_force.select(*recent.columns)), key, fields)
 
 
 def current_rows(history: DataFrame) -> DataFrame:
@@ -125,3 +133,24 @@ def close_versions(history: DataFrame, events: DataFrame, key: str) -> DataFrame
     }
     patched = {name: F.when(closes, value).otherwise(F.col(name)) for name, value in closed.items()}
     return matched.withColumns(patched).select(*history.columns)
+
+
+def _timeline(events: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    start = F.col("event_time").alias("valid_from")
+    return effective_changes(events, key).select("surrogate_key", key, *image("after", fields), "operation", start)
+
+
+def _chained(timeline: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """End each insert and update of a timeline at its key's next change."""
+    chained = with_running(timeline, [key], [F.desc("valid_from")], next=previous_row("valid_from", "operation"))
+    return chained.where(is_operation(INSERT, UPDATE)).select(
+        "surrogate_key",
+        key,
+        *fields,
+        "valid_from",
+        F.col("next.valid_from").alias("valid_to"),
+        F.to_date("valid_from").alias("start_date"),
+        F.to_date("next.valid_from").alias("end_date"),
+        F.col("next").isNull().alias("is_current"),
+        F.col("next.operation").eqNullSafe(DELETE).alias("is_deleted"),
+    )

@@ -13,26 +13,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.change_feed import change_rows
 
-# Given the stored and the offered row as structs, says whether the update goes ahead.
-Guard = Callable[[Column, Column], Column]
 
-
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], guard: Guard | None = None) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target after each source row has overwritten the rows with its key, or else been inserted.
 
     The source's columns are the ones updated, even to null; columns that it lacks keep their value, or
     are null in inserted rows. Keys that hold a null never match. A repeated source key is an error.
     """
-    return _merged_pairs(target, source, keys, guard).select("after.*")
+    return _merged_pairs(target, source, keys).select("after.*")
 
 
 def upsert_changes(target: DataFrame, source: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
     """The change feed of `upsert`. An overwrite that changes nothing gives no rows."""
-    pairs = _merged_pairs(target, source, keys, None)
+    pairs = _merged_pairs(target, source, keys)
     return change_rows(pairs.where(~F.col("before").eqNullSafe(F.col("after"))), version)
 
 
-def _merged_pairs(target: DataFrame, source: DataFrame, keys: Sequence[str], guard: Guard | None) -> DataFrame:
+def _merged_pairs(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per row of the merged table, as the structs `before` (null if inserted) and `after`."""
     keys = list(keys)
     stored, offered = F.struct(*target.columns), F.col("_offered")
@@ -48,9 +45,8 @@ def _merged_pairs(target: DataFrame, source: DataFrame, keys: Sequence[str], gua
             ]
         )
 
-    updates = offered.isNotNull() if guard is None else offered.isNotNull() & guard(stored, offered)
     existing = target.join(offers, keys, "left").select(
-        stored.alias("before"), F.when(updates, merged(F.col)).otherwise(stored).alias("after")
+        stored.alias("before"), F.when(offered.isNotNull(), merged(F.col)).otherwise(stored).alias("after")
     )
     inserted = offers.join(target.select(*keys).distinct(), keys, "left_anti").select(
         F.lit(None).alias("before"), merged(lambda _: F.lit(None)).alias("after")

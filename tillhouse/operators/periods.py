@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import monday_of, previous_monday_of
 
 
+def with_week_start(df: DataFrame, as_of: date) -> DataFrame:
+    """Lead every row with the Monday of `as_of`, as `week_start`."""
+    return df.select(F.lit(monday_of(as_of)).alias("week_start"), "*")
+
+
 def week_to_date(df: DataFrame, as_of: date, column: str = "event_date") -> DataFrame:
     """Rows dated from the Monday of `as_of` through `as_of` itself."""
     return df.where(F.col(column).between(monday_of(as_of), as_of))

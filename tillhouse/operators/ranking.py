@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+def top_per_group(
+    df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
     """The first `count` rows of each key in `order`, numbered from 1 in the column `rank`.
 
     Spark applies the limit before the shuffle too, so a large group does not gather in one task.
     """
-    return df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col(rank) <= count)
+    ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(rank) <= count)
 
 
 def newest(df: DataFrame, order: Sequence[str], count: int, rank: str = "row_no") -> DataFrame:

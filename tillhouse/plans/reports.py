@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import WeekRule, day_name, is_weekend, previous_monday_of, week_of_month
 from tillhouse.functions.measures import distinct_count, profit_columns, ratio
 from tillhouse.operators.joins import join_totals, lookup
-from tillhouse.operators.periods import previous_week, trailing_days, week_to_date
+from tillhouse.operators.periods import previous_week, trailing_days, week_to_date, with_week_start
 from tillhouse.operators.windows import Tumbling
 
 HOURS = Tumbling(size=timedelta(hours=1), delay=timedelta(minutes=30))
@@ -158,7 +158,7 @@ def week_to_date_profit(sales: DataFrame, expenses: DataFrame, as_of: date, how:
 def previous_week_profit(sales: DataFrame, expenses: DataFrame, as_of: date, how: str = "inner") -> DataFrame:
     """The last full week before `as_of`, per region that has both, or with `how="full"` either."""
     summary = _regional_summary(previous_week(sales, as_of), previous_week(expenses, as_of), how)
-    return summary.select(F.lit(previous_monday_of(as_of)).alias("week_start"), "*")
+    return with_week_start(summary, previous_monday_of(as_of))
 
 
 def recent_sales_summary(sales: DataFrame, as_of: date, days: int = 7) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,13 @@ def employee_history(changes: DataFrame) -> DataFrame:
     return type2.versions(changes, KEY, EMPLOYEE_FIELDS).withColumnRenamed("surrogate_key", "employee_sk")
 
 
+def employee_history_since(history: DataFrame, changes: DataFrame, time: datetime) -> DataFrame:
+    """The versions that last until `time` or longer, brought up to date with the changes from then on."""
+    stored = history.withColumnRenamed("employee_sk", "surrogate_key")
+    revised = type2.versions_since(stored, changes, KEY, EMPLOYEE_FIELDS, time)
+    return revised.withColumnRenamed("surrogate_key", "employee_sk")
+
+
 def change_images(changes: DataFrame) -> DataFrame:
     """Each insert, update and delete with the image that describes it."""
     described = type2.with_describing_image(changes, EMPLOYEE_FIELDS)
@@ -33,7 +40,7 @@ def change_images(changes: DataFrame) -> DataFrame:
 
 def roster(changes: DataFrame) -> DataFrame:
     """The employees on staff now: the history's current rows, found without building the history."""
-    usable = changes.where(is_operation(INSERT, UPDATE, DELETE)).dropna(subset=[KEY, "event_time"])
+    usable = type2.usable_events(changes, KEY)
     narrow = usable.select(KEY, *type2.image("after", EMPLOYEE_FIELDS), "operation", "event_time", *ARRIVAL)
     last = latest(narrow, [KEY], ["event_time", *ARRIVAL])
     return last.where(~is_operation(DELETE)).select(KEY, *EMPLOYEE_FIELDS)

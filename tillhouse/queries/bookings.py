@@ -19,7 +19,7 @@ from tillhouse.plans import bookings
 from tillhouse.queries import schedule
 from tillhouse.queries import shared_sql as sql
 from tillhouse.schemas import BOOKING_KEY
-from tillhouse.sources.replay import Replay
+from tillhouse.sources.replay import instalments
 from tillhouse.sources.topics import to_messages
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import drain
@@ -66,9 +66,9 @@ def booked_sales_upsert_stream(
     """Stream all submissions into the booked table in instalments; each key ends with its newest row."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.for_one_run(spark)
     jobs.keep_newest(warehouse, inputs.read("booked_sales"), "opening")
-    replay = Replay({"submissions": inputs.table("incoming_sales")}, warehouse.root / "inbox", cuts, "ingestion_time")
-    for _ in replay.instalments():
-        drain(jobs.corrections_stream(warehouse, replay.inboxes["submissions"].read_stream()))
+    submissions = {"submissions": inputs.read("incoming_sales")}
+    for inboxes in instalments(submissions, warehouse.root / "inbox", cuts, time="ingestion_time"):
+        drain(jobs.corrections_stream(warehouse, inboxes["submissions"].read_stream()))
     return warehouse.read(catalog.STREAMED_BOOKINGS)
 
 

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog
 from tillhouse.inputs import Inputs
-from tillhouse.jobs import history, silver
+from tillhouse.jobs import history
 from tillhouse.plans import attribution, payroll, staff
 from tillhouse.queries import schedule
 from tillhouse.queries import shared_sql as sql
 from tillhouse.queries.ingestion import cleaned
 from tillhouse.schemas import EMPLOYEE_FIELDS
-from tillhouse.sources.replay import Replay
+from tillhouse.sources.replay import instalments
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import drain
 
@@ -23,7 +23,7 @@ from tillhouse.streaming.runner import drain
 def employee_history_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream employee changes into the type-2 history and return it, one row per version."""
     warehouse = cleaned(spark, folder, "employees")
-    drain(history.history_stream(warehouse))
+    drain(history.history_stream(warehouse, warehouse.table(catalog.EMPLOYEE_CHANGES)))
     return warehouse.read(catalog.EMPLOYEE_HISTORY).drop("processed_time", "end_month")
 
 
@@ -40,11 +40,9 @@ JOIN (SELECT employee_id, event_time AS valid_from,
 def employee_history_feed(spark: SparkSession, folder: str, cut: datetime = schedule.MID_PERIOD) -> DataFrame:
     """Commit the history twice, at `cut` and at the end; return what a reader of the first commit gets next."""
     warehouse = Warehouse.for_one_run(spark)
-    replay = Replay(Inputs(spark, folder).topics("employees"), warehouse.root / "inbox", [cut])
     deliveries = []
-    for _ in replay.instalments():
-        drain(*silver.cleaning_streams(warehouse, replay.inboxes))
-        drain(history.history_stream(warehouse))
+    for inboxes in instalments({"log": Inputs(spark, folder).records("employees")}, warehouse.root / "inbox", [cut]):
+        drain(history.history_stream(warehouse, inboxes["log"]))
         with history.unread_history_changes(warehouse) as changes:
             deliveries.append(changes)
     return deliveries[-1].select(
@@ -81,10 +79,8 @@ def employee_history_collapsed(
 ) -> DataFrame:
     """Stream fortnightly batches into a history that takes only each employee's latest change per batch."""
     warehouse = Warehouse.for_one_run(spark)
-    replay = Replay(Inputs(spark, folder).topics("employees"), warehouse.root / "inbox", cuts)
-    for _ in replay.instalments():
-        drain(*silver.cleaning_streams(warehouse, replay.inboxes))
-        drain(history.collapsed_history_stream(warehouse))
+    for inboxes in instalments({"log": Inputs(spark, folder).records("employees")}, warehouse.root / "inbox", cuts):
+        drain(history.collapsed_history_stream(warehouse, inboxes["log"]))
     return warehouse.read(catalog.COLLAPSED_HISTORY).drop("employee_sk", "processed_time", "end_month")
 
 

@@ -16,8 +16,8 @@ from tillhouse.jobs.loads import rejects
 from tillhouse.operators.joins import stack
 from tillhouse.queries import employees, ingestion, loads, periodic_reports, schedule, windowed_reports
 from tillhouse.queries import shared_sql as sql
-from tillhouse.sources.replay import Replay
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.replay import instalments
+from tillhouse.sources.warehouse import TableSpec, Warehouse
 
 
 def stream_flow_end_to_end(spark: SparkSession, folder: str, as_of: date = schedule.AS_OF) -> DataFrame:
@@ -128,18 +128,25 @@ def always_on_hourly_reports(
 
     Returns the main figure of each stored row of the three reports: revenue, spend and profit.
     """
-    warehouse = Warehouse.for_one_run(spark)
-    replay = Replay(Inputs(spark, folder).topics("sales", "expenses", "regions"), warehouse.root / "inbox", restarts)
-    for _ in replay.instalments():
-        with flows.hourly_reports_running(warehouse, replay.inboxes, timedelta(milliseconds=500)) as running:
+    inputs, warehouse = Inputs(spark, folder), Warehouse.for_one_run(spark)
+    messages = {name: inputs.topic(name).read() for name in ("sales", "expenses", "regions")}
+    for topics in instalments(messages, warehouse.root / "inbox", restarts):
+        with flows.hourly_reports_running(warehouse, topics, timedelta(milliseconds=250)) as running:
             running.catch_up()
-    figures = {catalog.HOURLY_SALES: "total_revenue", catalog.HOURLY_EXPENSES: "total_spent", catalog.HOURLY_PROFIT: "profit"}
-    place = ["window_start", "window_end", "region_id", "city"]
-    rows = {spec.name: warehouse.read(spec).select(*place, F.col(name).alias("amount")) for spec, name in figures.items()}
-    return stack(rows, "report")
+
+    def figure(report: TableSpec, column: str) -> DataFrame:
+        place = ["window_start", "window_end", "region_id", "city"]
+        return warehouse.read(report).select(*place, F.col(column).alias("amount"))
+
+    figures = {
+        "hourly_sales": figure(catalog.HOURLY_SALES, "total_revenue"),
+        "hourly_expenses": figure(catalog.HOURLY_EXPENSES, "total_spent"),
+        "hourly_profit": figure(catalog.HOURLY_PROFIT, "profit"),
+    }
+    return stack(figures, "report")
 
 
 def _control_totals(jobs: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per job, the number of rows that it stored and the sum of one of their columns."""
-    figures = {job: rows.agg(F.count("*").alias("row_count"), total(name).alias("total")) for job, (rows, name) in jobs.items()}
-    return stack(figures, "job")
+    row_count = F.count("*").alias("row_count")
+    return stack({job: rows.agg(row_count, total(name).alias("total")) for job, (rows, name) in jobs.items()}, "job")

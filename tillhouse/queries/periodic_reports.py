@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import catalog
+from tillhouse.functions.dates import previous_monday_of
 from tillhouse.inputs import Inputs
 from tillhouse.jobs import gold
-from tillhouse.operators.periods import trailing_days
 from tillhouse.plans import rankings, reports, staff, trends
 from tillhouse.queries import schedule
 from tillhouse.queries import shared_sql as sql
 from tillhouse.schemas import ARRIVAL
-from tillhouse.session import materialize
+from tillhouse.session import materialize, side_by_side
 from tillhouse.sources.warehouse import Warehouse
 
 # Last week's run, this week's, and this week's once more, which changes nothing.
@@ -61,15 +63,15 @@ def previous_week_profit(spark: SparkSession, folder: str, run_dates: Sequence[d
     """Write the last full week's regional summary as of each run date, and return the weekly history."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.for_one_run(spark)
 
-    def cleaned_once(facts: DataFrame, *measures: str) -> DataFrame:
-        # No run looks further back than the Monday of the week before its own.
-        return materialize(trailing_days(facts, min(run_dates), 13).select("event_date", "region_id", *measures))
+    def recent(facts: DataFrame, *measures: str) -> DataFrame:
+        since = previous_monday_of(min(run_dates))
+        return facts.where(F.col("event_date") >= since).select("event_date", "region_id", *measures)
 
-    sales = cleaned_once(inputs.clean_sales(), "product_id", "quantity", "amount")
-    expenses = cleaned_once(inputs.clean_expenses(), "expense_amount")
-    regions = materialize(inputs.regions())
+    sales = recent(inputs.clean_sales(), "product_id", "quantity", "amount")
+    expenses = recent(inputs.clean_expenses(), "expense_amount")
+    cleaned_once = side_by_side(spark, [partial(materialize, rows) for rows in (sales, expenses, inputs.regions())])
     for as_of in run_dates:
-        gold.refresh_previous_week(warehouse, sales, expenses, regions, as_of)
+        gold.refresh_previous_week(warehouse, *cleaned_once, as_of)
     return warehouse.read(catalog.WEEKLY_PROFIT)
 
 

@@ -1,24 +1,34 @@
-"""The hourly and daily reports."""
+"""The hourly and daily reports.
+
+To run one report stream on its own, the archived messages are cleaned in a single batch and only the
+columns that reports use are stored for it. `tillhouse.jobs.flows` runs the same streams on the silver tables.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog
 from tillhouse.inputs import Inputs
-from tillhouse.jobs import gold, silver
+from tillhouse.jobs import gold
 from tillhouse.plans import reports
 from tillhouse.queries import schedule
 from tillhouse.queries import shared_sql as sql
-from tillhouse.queries.ingestion import cleaned
-from tillhouse.sources.replay import Replay
+from tillhouse.sources.replay import backlog, instalments
+from tillhouse.sources.tables import ParquetTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.progress import drain_and_log
 from tillhouse.streaming.runner import drain
 
+_REPORT_COLUMNS = {
+    "sales": ("event_time", "region_id", "product_id", "quantity", "amount"),
+    "expenses": ("event_time", "region_id", "employee_id", "expense_amount"),
+    "regions": ("region_id", "region_name"),
+}
+
 _SOLD_SQL = """
     sum(amount)::BIGINT AS total_revenue, sum(quantity)::BIGINT AS total_units_sold,
     count(DISTINCT product_id) AS uniq_prods_sold, count(*) AS total_orders,
@@ -27,10 +37,30 @@ _HOUR_SQL = "date_trunc('hour', event_time) AS window_start, window_start + INTE
 _LEDGER_TOTALS_SQL = "sum(earned)::BIGINT AS total_sales, sum(spent)::BIGINT AS total_expenses"
 
 
+def _clean_backlog(spark: SparkSession, folder: str, *facts: str) -> tuple[Warehouse, dict[str, ParquetTable]]:
+    """A new warehouse, and tables in which the regions and the named clean facts wait for a report stream."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.for_one_run(spark)
+    clean = {"sales": inputs.clean_sales, "expenses": inputs.clean_expenses, "regions": inputs.regions}
+    rows = {topic: clean[topic]().select(*_REPORT_COLUMNS[topic]) for topic in (*facts, "regions")}
+    return warehouse, backlog(rows, warehouse.root / "inbox")
+
+
+def _clean_instalments(
+    warehouse: Warehouse, inputs: Inputs, cuts: Sequence[datetime]
+) -> Iterator[dict[str, ParquetTable]]:
+    """Tables that receive the amounts of the clean sales and expenses, in order of arrival."""
+    shared = ("msg_timestamp", "event_time", "event_date", "region_id")
+    rows = {
+        "sales": inputs.clean_sales().select(*shared, "amount"),
+        "expenses": inputs.clean_expenses().select(*shared, "expense_amount"),
+    }
+    return instalments(rows, warehouse.root / "inbox", cuts)
+
+
 def hourly_sales_stream(spark: SparkSession, folder: str, wait_limit: float | None = gold.WAIT_LIMIT) -> DataFrame:
     """Stream clean sales into revenue, units, orders and estimated product variety per closed hour and region."""
-    warehouse = cleaned(spark, folder, "sales", "regions")
-    drain(gold.hourly_sales_stream(warehouse, wait_limit=wait_limit))
+    warehouse, clean = _clean_backlog(spark, folder, "sales")
+    drain(gold.hourly_sales_stream(warehouse, clean, wait_limit=wait_limit))
     return warehouse.read(catalog.HOURLY_SALES)
 
 
@@ -48,8 +78,8 @@ FROM totals JOIN cities USING (region_id) WHERE {sql.closed("window_end", "30 MI
 
 def hourly_expenses_stream(spark: SparkSession, folder: str, wait_limit: float | None = gold.WAIT_LIMIT) -> DataFrame:
     """Stream clean expenses into spend and estimated spending employees per closed hour and region."""
-    warehouse = cleaned(spark, folder, "expenses", "regions")
-    drain(gold.hourly_expenses_stream(warehouse, wait_limit=wait_limit))
+    warehouse, clean = _clean_backlog(spark, folder, "expenses")
+    drain(gold.hourly_expenses_stream(warehouse, clean, wait_limit=wait_limit))
     return warehouse.read(catalog.HOURLY_EXPENSES)
 
 
@@ -69,8 +99,8 @@ FROM totals JOIN cities USING (region_id) WHERE {sql.closed("window_end", "30 MI
 
 def daily_sales_stream(spark: SparkSession, folder: str, wait_limit: float | None = gold.WAIT_LIMIT) -> DataFrame:
     """Stream clean sales into sales measures and calendar labels per closed day and region."""
-    warehouse = cleaned(spark, folder, "sales", "regions")
-    drain(gold.daily_sales_stream(warehouse, wait_limit=wait_limit))
+    warehouse, clean = _clean_backlog(spark, folder, "sales")
+    drain(gold.daily_sales_stream(warehouse, clean, wait_limit=wait_limit))
     return warehouse.read(catalog.DAILY_SALES)
 
 
@@ -89,8 +119,8 @@ FROM totals JOIN cities USING (region_id) WHERE {sql.closed("event_date + 1", "1
 
 def hourly_profit_stream(spark: SparkSession, folder: str, wait_limit: float | None = gold.PROFIT_WAIT_LIMIT) -> DataFrame:
     """Stream clean sales and expenses together into profit and margin per closed hour and region."""
-    warehouse = cleaned(spark, folder, "sales", "expenses", "regions")
-    drain(gold.hourly_profit_stream(warehouse, wait_limit=wait_limit))
+    warehouse, clean = _clean_backlog(spark, folder, "sales", "expenses")
+    drain(gold.hourly_profit_stream(warehouse, clean, wait_limit=wait_limit))
     return warehouse.read(catalog.HOURLY_PROFIT)
 
 
@@ -111,8 +141,8 @@ HOURLY_PROFIT_SQL = sql.over_views(_CLOSED_HOURS_SQL)
 
 def daily_profit_stream(spark: SparkSession, folder: str, wait_limit: float | None = gold.PROFIT_WAIT_LIMIT) -> DataFrame:
     """Stream clean sales and expenses together into profit and margin per closed day and region."""
-    warehouse = cleaned(spark, folder, "sales", "expenses", "regions")
-    drain(gold.daily_profit_stream(warehouse, wait_limit=wait_limit))
+    warehouse, clean = _clean_backlog(spark, folder, "sales", "expenses")
+    drain(gold.daily_profit_stream(warehouse, clean, wait_limit=wait_limit))
     return warehouse.read(catalog.DAILY_PROFIT)
 
 
@@ -130,13 +160,11 @@ FROM totals JOIN cities USING (region_id) WHERE {sql.closed("date + 1", "1 DAY",
 def live_daily_profit_stream(
     spark: SparkSession, folder: str, cuts: Sequence[datetime] = (schedule.MID_PERIOD,)
 ) -> DataFrame:
-    """Replay the topics in instalments into a daily profit table that has today and takes every late row."""
-    warehouse = cleaned(spark, folder, "regions")
-    replay = Replay(Inputs(spark, folder).topics("sales", "expenses"), warehouse.root / "inbox", cuts)
-    for _ in replay.instalments():
-        drain(*silver.cleaning_streams(warehouse, replay.inboxes))
-        drain(gold.live_daily_profit_stream(warehouse))
-    return gold.live_daily_profit(warehouse)
+    """Stream clean facts in instalments into a daily profit table that has today and takes every late row."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.for_one_run(spark)
+    for clean in _clean_instalments(warehouse, inputs, cuts):
+        drain(gold.live_daily_profit_stream(warehouse, clean))
+    return gold.live_daily_profit(warehouse, inputs.regions())
 
 
 LIVE_DAILY_PROFIT_SQL = sql.over_views(
@@ -175,7 +203,7 @@ FROM (SELECT window_start, region_id, {_LEDGER_TOTALS_SQL} FROM entries JOIN run
 
 
 def stream_progress_log(spark: SparkSession, folder: str, cuts: Sequence[datetime] = schedule.NOON_CUTS) -> DataFrame:
-    """For each batch of the scheduled cleaning and profit streams: input, watermark, state size and late drops.
+    """For each batch of the scheduled hourly profit stream: input, watermark, state size and late drops.
 
     The stored log also has each batch's start, duration and state memory, which differ from run to run.
     """
@@ -186,10 +214,8 @@ def stream_progress_log(spark: SparkSession, folder: str, cuts: Sequence[datetim
 def _run_on_schedule(spark: SparkSession, folder: str, cuts: Sequence[datetime]) -> Warehouse:
     warehouse = Warehouse.for_one_run(spark)
     progress = warehouse.table(catalog.STREAM_PROGRESS)
-    replay = Replay(Inputs(spark, folder).topics("sales", "expenses"), warehouse.root / "inbox", cuts)
-    for _ in replay.instalments():
-        drain_and_log(progress, *silver.cleaning_streams(warehouse, replay.inboxes))
-        drain_and_log(progress, gold.hourly_profit_stream(warehouse, into=catalog.HOURLY_PROFIT_BY_ID))
+    for clean in _clean_instalments(warehouse, Inputs(spark, folder), cuts):
+        drain_and_log(progress, gold.hourly_profit_by_id_stream(warehouse, clean))
     return warehouse
 
 

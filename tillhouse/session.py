@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 REQUIRED_SETTINGS = {
     # Day windows are aligned to the epoch, so they agree with calendar dates only in UTC.
@@ -18,28 +24,67 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-DEFAULT_SETTINGS = {
+# These change no result, and give way to any value that the session already has.
+TUNING = {
+    # With a class loader of its own, each stream would compile and warm up the same generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A few months of date folders are listed sooner directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A small batch can still touch many date folders, which one task would write one after another.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+LOCAL_TUNING = {
+    # On a local disk, the default manager starts several shell commands for every file of stream state.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+# These can only be chosen when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Streams that never stop would otherwise pile up the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line of every column expression takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A flow has more generated classes than the default hundred, and each batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tillhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the jobs depend on to a session made elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the settings that the jobs depend on, and their tuning, to a session made elsewhere."""
+    tuning = TUNING | LOCAL_TUNING if _is_local(spark) else TUNING
+    unset = {name: value for name, value in tuning.items() if spark.conf.get(name, None) is None}
+    for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 
 
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a session setting another value for the length of one block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives to a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, named by `spark.checkpoint.dir`.
 
@@ -48,7 +93,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
     if context.getCheckpointDir() is None:
@@ -61,11 +106,6 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives to a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives lost executors."""
     shared_folder(df.sparkSession)
@@ -80,3 +120,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at once, so that one uses the cores another leaves idle.
+
+    Returns their results in order. A failure is raised when all have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

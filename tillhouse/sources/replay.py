@@ -1,40 +1,47 @@
-"""Replaying an archive in the instalments in which scheduled runs would have met it."""
+"""Feeding archived rows to streams: all at once, or in the instalments that scheduled runs would have met."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
-from itertools import pairwise
+from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import side_by_side
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import ParquetTable
 
+_INSTALMENT = "instalment"
 
-class Replay:
-    """Copies archived tables, unchanged, into inboxes that streams can follow.
 
-    The rows are divided by their `time` at the `cuts`; a row exactly on a cut belongs to the later
-    instalment. This reproduces results that depend on where batches end, such as late drops.
-    """
+def backlog(rows: Mapping[str, DataFrame], folder: Folder) -> dict[str, ParquetTable]:
+    """Store each set of rows in a new table under `folder`, where a stream finds all of it waiting."""
+    side_by_side(folder.spark, [partial(df.write.parquet, (folder / name).path) for name, df in rows.items()])
+    return {name: ParquetTable(folder / name, df.schema) for name, df in rows.items()}
+
 
-    def __init__(
-        self, archives: Mapping[str, ParquetTable], folder: Folder, cuts: Sequence[datetime], time: str = "msg_timestamp"
-    ) -> None:
-        self.inboxes = {name: ParquetTable((folder / name).create(), table.schema) for name, table in archives.items()}
-        self._archives = archives
-        self._bounds = list(pairwise([None, *sorted(cuts), None]))
-        self._time = time
-
-    def instalments(self) -> Iterator[int]:
-        """Deliver the next instalment to every inbox, then yield its number, from 1."""
-        for number, (start, end) in enumerate(self._bounds, start=1):
-            for name, archive in self._archives.items():
-                rows = archive.read()
-                if start is not None:
-                    rows = rows.where(F.col(self._time) >= start)
-                if end is not None:
-                    rows = rows.where((F.col(self._time) < end) | F.col(self._time).isNull())
-                rows.write.mode("append").parquet(self.inboxes[name].folder.path)
-            yield number
+def instalments(
+    rows: Mapping[str, DataFrame], folder: Folder, cuts: Sequence[datetime], time: str = "msg_timestamp"
+) -> Iterator[dict[str, ParquetTable]]:
+    """Yield the same new tables under `folder` again and again, each time with one more instalment in them.
+
+    The rows are divided, in one pass, by their `time` at the `cuts`; a row exactly on a cut belongs to the
+    later instalment. This reproduces results that depend on where batches end, such as late drops.
+    """
+    held = folder / "_held"
+    cuts_passed = sum((F.when(F.col(time) >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    writers = {name: df.withColumn(_INSTALMENT, cuts_passed).write.partitionBy(_INSTALMENT) for name, df in rows.items()}
+    side_by_side(folder.spark, [partial(writer.parquet, (held / name).path) for name, writer in writers.items()])
+
+    inboxes = {name: ParquetTable(folder / name / "*", df.schema) for name, df in rows.items()}
+    for number in range(len(cuts) + 1):
+        for name, df in rows.items():
+            due, delivered = held / name / f"{_INSTALMENT}={number}", folder / name / str(number)
+            if due.names():
+                due.rename(delivered)
+            else:
+                # An empty instalment still makes a batch, so that batch numbers do not depend on the data.
+                df.limit(0).write.parquet(delivered.path)
+        yield inboxes

@@ -223,6 +223,9 @@ class VersionedTable(DeclaredTable):
         return reader.parquet(*[folder.path for folder in folders]).select(*self.schema.names)
 
 
+Table = ParquetTable | VersionedTable
+
+
 def literal_rows(spark: SparkSession, schema: str, *rows: Sequence[object]) -> DataFrame:
     """A few rows typed by hand, as constants in the plan, so that no Python worker is needed to read them."""
     fields = StructType.fromDDL(schema)

@@ -12,14 +12,14 @@ from tillhouse.session import configure, new_run_folder
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import ParquetTable, VersionedTable
 
-Table = TypeVar("Table", ParquetTable, VersionedTable)
+Kind = TypeVar("Kind", ParquetTable, VersionedTable)
 
 
 @dataclass(frozen=True)
-class TableSpec(Generic[Table]):
+class TableSpec(Generic[Kind]):
     """A table's declaration. `home` is `<layer>/<job>`, and is shared by the tables that one job writes."""
 
-    kind: type[Table]
+    kind: type[Kind]
     home: str
     name: str
     schema: str
@@ -43,7 +43,7 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, new_run_folder(spark))
 
-    def table(self, spec: TableSpec[Table]) -> Table:
+    def table(self, spec: TableSpec[Kind]) -> Kind:
         """The declared table, created empty if it is missing."""
         folder = (self._home(spec) / spec.name).create()
         return spec.kind(folder, StructType.fromDDL(spec.schema), spec.partition_by)

@@ -10,13 +10,13 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillhouse.operators.windows import interval_text
+from tillhouse.session import SHUFFLE_PARTITIONS_SETTING, overridden, shuffle_partitions
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 
 _POLL_SECONDS = 0.05
@@ -25,21 +25,32 @@ _STOP_GRACE_SECONDS = 60.0
 
 @dataclass(frozen=True)
 class Stream:
-    """A stream that is ready to start. `wait_limit` bounds, in seconds, how long draining it may take."""
+    """A stream that is ready to start. It is named after the table it writes, and saves its progress there.
 
-    name: str
+    `wait_limit` bounds, in seconds, how long draining it may take. `max_state_partitions` is for streams
+    with little state, since every partition of it costs a file in every batch.
+    """
+
+    warehouse: Warehouse
+    table: TableSpec
     writer: DataStreamWriter
-    progress_folder: str
     wait_limit: float | None = None
+    max_state_partitions: int | None = None
 
-    @classmethod
-    def into(cls, warehouse: Warehouse, table: TableSpec, writer: DataStreamWriter, wait_limit: float | None = None) -> Self:
-        """The stream that writes a warehouse table: named after it, with its progress saved beside it."""
-        return cls(table.view_name, writer, warehouse.progress_folder(table), wait_limit)
+    @property
+    def name(self) -> str:
+        """The name in logs and errors."""
+        return self.table.view_name
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Resume from the saved progress, with one of the triggers of `DataStreamWriter.trigger`."""
-        return self.writer.trigger(**trigger).option("checkpointLocation", self.progress_folder).start()
+        spark = self.warehouse.spark
+        writer = self.writer.trigger(**trigger).option("checkpointLocation", self.warehouse.progress_folder(self.table))
+        if self.max_state_partitions is None:
+            return writer.start()
+        # A stream takes a copy of the session's settings as it starts.
+        with overridden(spark, SHUFFLE_PARTITIONS_SETTING, min(shuffle_partitions(spark), self.max_state_partitions)):
+            return writer.start()
 
 
 @dataclass(frozen=True)
@@ -88,7 +99,9 @@ def drain(*streams: Stream) -> list[StreamRun]:
     finally:
         for query in queries:
             query.stop()
-    runs = [StreamRun(streams[index].name, query.recentProgress, index in overdue) for index, query in enumerate(queries)]
+    runs = [
+        StreamRun(stream.name, queries[index].recentProgress, index in overdue) for index, stream in enumerate(streams)
+    ]
     if overdue:
         raise WaitLimitExceeded(runs)
     return runs
