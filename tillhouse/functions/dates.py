@@ -35,7 +35,7 @@ def day_name(day: Column | str) -> Column:
 
 def month_name(day: Column | str) -> Column:
     """The full English month name."""
-    return F.element_at(F.lit(_MONTH_NAMES), F.month(day))
+    return F.get(F.lit(_MONTH_NAMES), F.month(day) - 1)
 
 
 def is_weekend(day: Column | str) -> Column:

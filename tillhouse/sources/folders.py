@@ -35,7 +35,7 @@ class Folder:
         # One text crosses from the JVM at once; each entry on its own would take several calls.
         jvm = self.spark._jvm
         entries = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-        listing = jvm.org.apache.hadoop.util.StringUtils.join("\n", jvm.java.util.Arrays.asList(entries))
+        listing = jvm.scala.Predef.genericWrapArray(entries).mkString("\n")
         found = (entry.rpartition("/")[2] for entry in listing.splitlines())
         return sorted(name for name in found if name.startswith(prefix))
 
