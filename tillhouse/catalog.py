@@ -198,3 +198,26 @@ BATCH_FLOW_TABLES = (
     LOAD_CURSORS,
     *LOAD_LOG.values(),
 )
+BOOKING_TABLES = (
+    BOOKED_SALES,
+    BOOKED_FEED,
+    BOOKED_TOTALS,
+    BOOKED_NET,
+    STREAMED_BOOKINGS,
+    BOOKINGS_QUARANTINE,
+    RESTORED_BOOKINGS,
+    OUTBOX,
+)
+OTHER_TABLES = (
+    DEDUPLICATED_SALES,
+    COLLAPSED_HISTORY,
+    HOURLY_PROFIT_BY_ID,
+    LIVE_DAILY_PROFIT,
+    DAILY_SKETCHES,
+    FEED_CURSORS,
+    ID_COUNTERS,
+    STREAM_PROGRESS,
+)
+BY_VIEW_NAME = {
+    spec.view_name: spec for spec in (*STREAM_FLOW_TABLES, *BATCH_FLOW_TABLES, *BOOKING_TABLES, *OTHER_TABLES)
+}

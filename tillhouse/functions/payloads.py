@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 _DATE_PATTERN = r"\d{4}-\d\d-\d\d"
 _TIMESTAMP_PATTERN = _DATE_PATTERN + r" \d\d:\d\d:\d\d(\.\d{1,6})?"
 
+# What `from_json` makes of a number, an array, an object or a boolean where it expects a text.
+_MAYBE_NO_TEXT_PATTERN = r"\A([-\d\[{]|true\z|false\z)"
+
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -23,26 +26,31 @@ _WRITE_OPTIONS = {
 }
 
 
-def read_object(text: Column, schema: T.StructType) -> Column:
+def read_object(document: Column, schema: T.StructType) -> Column:
     """The object's fields as a struct. Each must still pass through `checked` to get its type."""
     # The plain test spares nearly all documents the slower one, which allows for trailing white space.
-    ends_with_brace = text.endswith("}") | text.rlike(r"\}\s+\z")
-    return F.from_json(F.when(ends_with_brace, text), _as_sent(schema), _READ_OPTIONS)
+    ends_with_brace = document.endswith("}") | document.rlike(r"\}\s+\z")
+    return F.from_json(F.when(ends_with_brace, document), _read_as(schema), _READ_OPTIONS)
 
 
-def checked(value: Column, declared: T.DataType) -> Column:
-    """A field from `read_object` as its declared type, or null if it was sent as another."""
+def checked(value: Column, declared: T.DataType, document: Column, path: str) -> Column:
+    """The field at `path`, from `read_object(document)`, as its declared type; null if sent as another."""
     match declared:
         case T.StringType():
-            return F.when(F.schema_of_variant(value) == "STRING", value.cast(declared))
+            # Only a doubtful value has its document parsed again, to see whether it stood in quotes.
+            sent = F.try_variant_get(F.try_parse_json(document), path, "variant")
+            return F.when(value.rlike(_MAYBE_NO_TEXT_PATTERN), F.when(_is_text(sent), value)).otherwise(value)
         case T.DateType():
             return F.when(value.rlike(rf"\A{_DATE_PATTERN}\z"), value.try_cast(declared))
         case T.TimestampType():
             return F.when(value.rlike(rf"\A{_TIMESTAMP_PATTERN}\z"), value.try_cast(declared))
-        case T.ArrayType():
-            return F.transform(value, lambda element: checked(element, declared.elementType))
+        case T.ArrayType(elementType=T.StringType()):
+            return F.transform(value, lambda sent: F.when(_is_text(sent), sent.cast("string")))
         case T.StructType():
-            fields = [checked(value[field.name], field.dataType).alias(field.name) for field in declared]
+            fields = [
+                checked(value[field.name], field.dataType, document, f"{path}.{field.name}").alias(field.name)
+                for field in declared
+            ]
             return F.struct(*fields)
     return value
 
@@ -52,15 +60,17 @@ def write_object(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), _WRITE_OPTIONS)
 
 
-def _as_sent(declared: T.DataType) -> T.DataType:
+def _is_text(variant: Column) -> Column:
+    return F.schema_of_variant(variant) == "STRING"
+
+
+def _read_as(declared: T.DataType) -> T.DataType:
     """The type to read a field with so that `checked` can still tell what was sent."""
     match declared:
-        case T.StringType():
-            return T.VariantType()
         case T.DateType() | T.TimestampType():
             return T.StringType()
-        case T.ArrayType():
-            return T.ArrayType(_as_sent(declared.elementType))
+        case T.ArrayType(elementType=T.StringType()):
+            return T.ArrayType(T.VariantType())
         case T.StructType():
-            return T.StructType([T.StructField(field.name, _as_sent(field.dataType)) for field in declared])
+            return T.StructType([T.StructField(field.name, _read_as(field.dataType)) for field in declared])
     return declared

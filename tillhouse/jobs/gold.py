@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog
 from tillhouse.functions.dates import month_start, previous_monday_of
@@ -17,7 +17,7 @@ from tillhouse.operators.merge import upsert
 from tillhouse.operators.windows import Tumbling
 from tillhouse.plans import reports
 from tillhouse.plans.reports import DAYS, HOURS
-from tillhouse.session import cached
+from tillhouse.session import SHUFFLE_PARTITIONS_SETTING, cached, shuffle_partitions
 from tillhouse.sources.tables import Table, VersionedTable
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 from tillhouse.streaming.runner import Stream, batch_writer
@@ -104,7 +104,7 @@ def live_daily_profit_stream(warehouse: Warehouse, clean: Mapping[str, Table]) -
                 table.replace_partitions(upsert(table.read(months), changed, ["date", "region_id"]), months, label)
 
     writer = batch_writer(report, merge, mode="update")
-    return Stream(warehouse, catalog.LIVE_DAILY_PROFIT, writer, max_state_partitions=STATE_PARTITIONS)
+    return Stream(warehouse, catalog.LIVE_DAILY_PROFIT, writer, settings=_report_settings(warehouse.spark))
 
 
 def live_daily_profit(warehouse: Warehouse, regions: DataFrame) -> DataFrame:
@@ -151,4 +151,13 @@ def _publishing(
             if closed.count():
                 table.append(closed if regions is None else reports.with_city(closed, regions.read()), label)
 
-    return Stream(warehouse, spec, batch_writer(report, publish), wait_limit, STATE_PARTITIONS)
+    return Stream(warehouse, spec, batch_writer(report, publish), wait_limit, _report_settings(warehouse.spark))
+
+
+def _report_settings(spark: SparkSession) -> dict[str, str]:
+    return {
+        # Every partition of the state costs a file in every batch.
+        SHUFFLE_PARTITIONS_SETTING: str(min(shuffle_partitions(spark), STATE_PARTITIONS)),
+        # A task sorts its facts once it holds this many sketches, by default 128. Each has 4 KB at most.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
+    }

@@ -14,6 +14,7 @@ from tillhouse.jobs.feeds import commit_through_feed, unread_changes
 from tillhouse.operators.change_feed import changes_between
 from tillhouse.operators.cursors import in_utc
 from tillhouse.operators.history import lasts_until, usable_events
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import stamp
 from tillhouse.plans import staff
 from tillhouse.session import cached
@@ -95,5 +96,5 @@ def _affected_versions(history: DataFrame, log: DataFrame, arrivals: DataFrame)
         return history.limit(0), history.limit(0)
     employees = arrivals.select(staff.KEY).distinct()
     open_months = F.col("end_month").isNull() | (F.col("end_month") >= since.date().replace(day=1))
-    stored = history.where(open_months & lasts_until(since)).join(employees, staff.KEY, "left_semi")
-    return stored, staff.employee_history_since(stored, log.join(employees, staff.KEY, "left_semi"), since)
+    stored = lookup(history.where(open_months & lasts_until(since)), employees, staff.KEY, "left_semi")
+    return stored, staff.employee_history_since(stored, lookup(log, employees, staff.KEY, "left_semi"), since)

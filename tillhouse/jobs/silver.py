@@ -13,7 +13,7 @@ from tillhouse.plans import cleaning, records
 from tillhouse.sources.tables import Table
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.dedup import drop_redeliveries
+from tillhouse.streaming.dedup import STATE_ON_DISK, drop_redeliveries
 from tillhouse.streaming.routing import Router
 from tillhouse.streaming.runner import Stream, batch_writer
 
@@ -84,7 +84,7 @@ def deduplicated_sales_stream(warehouse: Warehouse, raw: Topic, horizon: timedel
     """Append sales, valid or not, without the redeliveries that came within `horizon` of the first copy."""
     passed = stamp(drop_redeliveries(records.parse_sales(raw.read_stream()), "sales_id", horizon))
     writer = warehouse.table(catalog.DEDUPLICATED_SALES).stream_writer(passed)
-    return Stream(warehouse, catalog.DEDUPLICATED_SALES, writer)
+    return Stream(warehouse, catalog.DEDUPLICATED_SALES, writer, settings=STATE_ON_DISK)
 
 
 def _stored_fields(parsed: DataFrame) -> DataFrame:

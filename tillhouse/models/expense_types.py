@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import plain_label
-from tillhouse.operators.joins import lookup, with_version_at
+from tillhouse.operators.as_of import with_version_at
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.payroll import PAY_DAY
 from tillhouse.schemas import POSITION
 from tillhouse.session import materialize
@@ -33,7 +34,7 @@ def suggest_types(expenses: DataFrame, history: DataFrame, train_before: datetim
 
     Only positive, dated expenses take part. `actual_type` is the type that was sent, if any.
     """
-    examples = _examples(expenses, history)
+    examples = materialize(_examples(expenses, history))
     is_training = F.col("actual_type").isNotNull() & (F.col("event_time") < train_before)
     counts = materialize(examples.where(is_training).groupBy(*_FEATURES, "actual_type").agg(F.count("*").alias("seen")))
 
@@ -52,15 +53,15 @@ def _examples(expenses: DataFrame, history: DataFrame) -> DataFrame:
     label = F.nullif(plain_label("expense_type"), F.lit("")).alias("actual_type")
     usable = expenses.where((F.col("expense_amount") > 0) & F.col("event_time").isNotNull())
     facts = usable.select(*POSITION, "employee_id", "event_time", "expense_amount", label)
-    return with_version_at(facts, history, "employee_id", "event_time", ["department"]).withColumns(
-        {
-            # Salaries are all booked at one time of the pay day.
-            "pay_day_hour": F.when(F.dayofmonth("event_time") == PAY_DAY, F.hour("event_time")),
-            "size": F.floor(F.log2("expense_amount") * 2),
-            "fine_size": F.floor(F.log2("expense_amount") * 6),
-            "department": plain_label("version.department"),
-        }
-    )
+    features = {
+        # Salaries are all booked at one time of the pay day.
+        "pay_day_hour": F.when(F.dayofmonth("event_time") == PAY_DAY, F.hour("event_time")),
+        "size": F.floor(F.log2("expense_amount") * 2),
+        "fine_size": F.floor(F.log2("expense_amount") * 6),
+        "department": plain_label("version.department"),
+    }
+    described = with_version_at(facts, history, "employee_id", "event_time", ["department"])
+    return described.withColumns(features).drop("employee_id", "version")
 
 
 def _commonest_type(counts: DataFrame, *keys: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_sum, with_running
 
 INSERT, PREIMAGE, POSTIMAGE, DELETE = "insert", "update_preimage", "update_postimage", "delete"
@@ -80,7 +81,7 @@ def last_version(feed: DataFrame) -> int:
 def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     """The table after the changes of one version. A removed image goes with all of its copies."""
     row = F.struct(*table.columns).alias("_image")
-    kept = table.select("*", row).join(changes.where(removes_row()).select(row).distinct(), "_image", "left_anti")
+    kept = lookup(table.select("*", row), changes.where(removes_row()).select(row).distinct(), "_image", "left_anti")
     return kept.drop("_image").unionByName(changes.where(adds_row()).select(*table.columns))
 
 

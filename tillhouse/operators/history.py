@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import previous_row, with_running
 from tillhouse.schemas import ARRIVAL, POSITION
 
@@ -123,7 +124,7 @@ def close_versions(history: DataFrame, events: DataFrame, key: str) -> DataFrame
     `events` may hold at most one row per key. An event for an unknown key does nothing.
     """
     ending = F.struct(F.to_date("event_time").alias("end_date"), is_operation(DELETE).alias("is_deleted"))
-    matched = history.join(events.select(key, ending.alias("_ending")), key, "left")
+    matched = lookup(history, events.select(key, ending.alias("_ending")), key, "left")
     closes = F.col("is_current") & F.col("_ending").isNotNull()
     closed = {
         "end_date": F.col("_ending.end_date"),

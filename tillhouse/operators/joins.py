@@ -1,32 +1,37 @@
-"""Combining tables: lookups, totals side by side, stacks and the as-of join."""
+"""Combining tables: lookups, totals side by side, and stacks."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillhouse.operators.ordered import running_last, with_running
+BROADCAST_BYTE_LIMIT = 64 * 2**20
 
-BROADCAST_ROW_LIMIT = 100_000
+# What Spark sets aside in a row for each field, apart from the content of texts, arrays and structs.
+_FIELD_BYTES = 8
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a table of narrow rows is small enough to send to every executor. This counts its rows."""
-    return df.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+def lookup(
+    df: DataFrame, dimension: DataFrame, on: str | list[str] | Column, how: str = "inner", broadcast: bool = False
+) -> DataFrame:
+    """Join rows, of which one key may hold any share, to a static dimension that has few rows per key.
 
+    By default Spark picks the join from the sizes it knows. With `broadcast`, the dimension is measured
+    first, and sent to every executor if it is within `BROADCAST_BYTE_LIMIT`. Whenever the join does
+    shuffle, adaptive execution can split the partition of a heavy key over many tasks.
+    """
+    small = broadcast and fits_broadcast(dimension)
+    return df.join(F.broadcast(dimension) if small else _shuffled_afresh(dimension), on, how)
 
-def lookup(df: DataFrame, dimension: DataFrame, key: str, how: str = "inner", broadcast: bool = False) -> DataFrame:
-    """Add a static dimension's columns to a batch or a stream.
 
-    By default Spark picks the join from the sizes it knows. With `broadcast`, the dimension is counted
-    and sent to every executor if it is within `BROADCAST_ROW_LIMIT`; a larger one is left to Spark.
-    """
-    if broadcast and fits_broadcast(dimension):
-        dimension = F.broadcast(dimension)
-    return df.join(dimension, key, how)
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a table is small enough to send to every executor. This reads it, to add up its bytes."""
+    row_bytes = sum(_bytes(df[field.name], field.dataType) for field in df.schema)
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTE_LIMIT
 
 
 def join_totals(
@@ -41,23 +46,23 @@ def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias(label), "*") for name, df in parts.items()])
 
 
-def with_version_at(facts: DataFrame, versions: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
-    """Add `version`: a struct of the bounds and `columns` of the key's version in force at `time`.
-
-    Versions hold from `valid_from` until just before `valid_to`, and must not overlap. The struct is null
-    where none is in force. Every fact comes back exactly once.
+def _shuffled_afresh(df: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator, which makes the planner forget how they are partitioned.
 
-    A join on the key would compare each fact with every version of its key. Here facts and versions are
-    sorted into one timeline and each version is carried forward, which stays linear for a busy key.
+    Spark splits a skewed join only if both sides come straight from a shuffle. A dimension that was just
+    grouped by the join key would be joined where it lies, and a heavy key would stay in one task.
     """
-    version = F.struct("valid_from", "valid_to", *columns).alias("_opened")
-    timeline = facts.unionByName(
-        versions.where(F.col(key).isNotNull()).select(key, F.col("valid_from").alias(time), version),
-        allowMissingColumns=True,
-    )
-    is_fact = F.col("_opened").isNull()
-    # Null for versions, which so precede the facts of their instant; the hash spreads those over slices.
-    timeline = timeline.withColumn("_tie", F.when(is_fact, F.hash(*facts.columns)))
-    filled = with_running(timeline, [key], [time, "_tie"], _latest=running_last(F.col("_opened")))
-    in_force = F.col("_latest.valid_to").isNull() | (F.col(time) < F.col("_latest.valid_to"))
-    return filled.where(is_fact).select(*facts.columns, F.when(in_force, F.col("_latest")).alias("version"))
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    match kind:
+        case T.StringType() | T.BinaryType():
+            content = F.octet_length(value)
+        case T.ArrayType() | T.MapType():
+            content = F.octet_length(F.to_json(value))
+        case T.StructType():
+            content = sum(_bytes(value[field.name], field.dataType) for field in kind)
+        case _:
+            return F.lit(_FIELD_BYTES)
+    return F.zeroifnull(content) + _FIELD_BYTES

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.change_feed import change_rows
+from tillhouse.operators.joins import lookup
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,7 +46,7 @@ def _merged_pairs(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
             ]
         )
 
-    existing = target.join(offers, keys, "left").select(
+    existing = lookup(target, offers, keys, "left").select(
         stored.alias("before"), F.when(offered.isNotNull(), merged(F.col)).otherwise(stored).alias("after")
     )
     inserted = offers.join(target.select(*keys).distinct(), keys, "left_anti").select(

@@ -15,11 +15,12 @@ def unpack_json(df: DataFrame, column: str, schema: str) -> DataFrame:
     Unreadable text gives a row of nulls, and a missing nested object a struct of nulls.
     """
     declared = StructType.fromDDL(schema)
-    others = [name for name in df.columns if name != column]
+    document = F.col(column)
     # A filter pushed below a plain projection parses the text again for each field that it names.
     # Filters stop at a generator, so each document is parsed once.
-    fields = df.select(*others, F.inline(F.array(read_object(F.col(column), declared))))
-    return fields.withColumns({field.name: checked(F.col(field.name), field.dataType) for field in declared})
+    fields = df.select("*", F.inline(F.array(read_object(document, declared))))
+    typed = {field.name: checked(F.col(field.name), field.dataType, document, f"$.{field.name}") for field in declared}
+    return fields.withColumns(typed).drop(column)
 
 
 def flatten(df: DataFrame, *structs: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import total
 from tillhouse.functions.text import plain_label
-from tillhouse.operators.joins import stack, with_version_at
-from tillhouse.schemas import POSITION
+from tillhouse.operators.as_of import with_version_at
+from tillhouse.operators.joins import stack
+from tillhouse.session import materialize
 
 
 def sales_with_seller(sales: DataFrame, history: DataFrame) -> DataFrame:
@@ -50,27 +51,30 @@ def department_profit(sales: DataFrame, expenses: DataFrame, history: DataFrame)
 
 def orphans(sales: DataFrame, expenses: DataFrame, history: DataFrame, regions: DataFrame) -> DataFrame:
     """Facts that point to an unknown region, an unknown employee, or someone not employed at the time."""
-    facts = _with_employee(_facts(sales, expenses), history, [])
-    off_staff = facts.where(F.col("version").isNull())
+    # One pass over the facts totals them finely enough for all three problems.
+    off_staff = F.when(F.col("version").isNull(), F.col("employee_id")).alias("off_staff")
+    subtotals = materialize(
+        _with_employee(_facts(sales, expenses), history, [])
+        .groupBy("source", "region_id", off_staff, F.col("event_time").isNotNull().alias("is_dated"))
+        .agg(F.count("*").alias("facts"), F.sum("amount").alias("amount"))
+    )
     known_regions = regions.select(F.col("region_id").alias("ref_id"))
     known_staff = history.select(F.col("employee_id").alias("ref_id")).distinct()
 
     def tally(rows: DataFrame, key: str) -> DataFrame:
-        groups = rows.groupBy("source", F.col(key).cast("bigint").alias("ref_id"))
-        return groups.agg(F.count("*").alias("facts"), F.sum("amount").alias("total_amount"))
+        groups = rows.dropna(subset=[key]).groupBy("source", F.col(key).cast("bigint").alias("ref_id"))
+        return groups.agg(F.sum("facts").alias("facts"), F.sum("amount").alias("total_amount"))
 
-    dated = off_staff.dropna(subset=["event_time"])
     problems = {
-        "unknown_region": tally(facts, "region_id").join(known_regions, "ref_id", "left_anti"),
-        "unknown_employee": tally(off_staff, "employee_id").join(known_staff, "ref_id", "left_anti"),
-        "not_employed": tally(dated, "employee_id").join(known_staff, "ref_id", "left_semi"),
+        "unknown_region": tally(subtotals, "region_id").join(known_regions, "ref_id", "left_anti"),
+        "unknown_employee": tally(subtotals, "off_staff").join(known_staff, "ref_id", "left_anti"),
+        "not_employed": tally(subtotals.where("is_dated"), "off_staff").join(known_staff, "ref_id", "left_semi"),
     }
     return stack(problems, "problem").select("source", "problem", "ref_id", "facts", "total_amount")
 
 
 def _facts(sales: DataFrame, expenses: DataFrame) -> DataFrame:
-    # The message position keeps repeated expenses apart, so that the as-of join can spread them.
-    columns = ["employee_id", "region_id", "event_time", "amount", *POSITION]
+    columns = ["employee_id", "region_id", "event_time", "amount"]
     spent = expenses.withColumnRenamed("expense_amount", "amount")
     return stack({"sales": sales.select(*columns), "expenses": spent.select(*columns)}, "source")
 

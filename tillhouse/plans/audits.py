@@ -13,6 +13,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.operators.ordered import previous_row, running_max, with_running
 from tillhouse.operators.quality import RuleSet
 from tillhouse.plans.cleaning import BATCH_EXPENSE_RULES, BATCH_SALE_RULES, EXPENSE_RULES, SALE_RULES, first_sales
+from tillhouse.plans.records import parse_expenses, parse_sales
 from tillhouse.schemas import ARRIVAL
 
 _SALE_CONTENT = ("employee_id", "region_id", "product_id", "quantity", "amount", "event_time")
@@ -22,7 +23,7 @@ _OFFSET_BLOCK_BITS = 8
 
 
 def message_accounting(sales: DataFrame, expenses: DataFrame) -> DataFrame:
-    """Per source and day of arrival, how many messages were duplicates, clean and quarantined."""
+    """Per source and day of arrival, how many of the raw messages were duplicates, clean and quarantined."""
     day = F.to_date("msg_timestamp").alias("arrival_date")
 
     def account(received: DataFrame, routed: DataFrame, rules: RuleSet) -> DataFrame:
@@ -31,8 +32,8 @@ def message_accounting(sales: DataFrame, expenses: DataFrame) -> DataFrame:
         return received.select(day).unionByName(fates, allowMissingColumns=True)
 
     entries = {
-        "sales": account(sales, first_sales(sales), SALE_RULES),
-        "expenses": account(expenses, expenses, EXPENSE_RULES),
+        "sales": account(sales, first_sales(parse_sales(sales)), SALE_RULES),
+        "expenses": account(expenses, parse_expenses(expenses), EXPENSE_RULES),
     }
     messages, quarantined = F.count_if(F.col("is_clean").isNull()), F.count_if(~F.col("is_clean"))
     return (

@@ -15,7 +15,7 @@ from tillhouse.queries.ingestion import RAW_MESSAGES_SQL
 def message_accounting_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Every day's sale and expense messages, accounted for as duplicate, clean or quarantined."""
     inputs = Inputs(spark, folder)
-    return audits.message_accounting(inputs.records("sales"), inputs.records("expenses"))
+    return audits.message_accounting(inputs.topic("sales").read(), inputs.topic("expenses").read())
 
 
 MESSAGE_ACCOUNTING_SQL = sql.over_views("""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -28,10 +29,16 @@ REQUIRED_SETTINGS = {
 TUNING = {
     # With a class loader of its own, each stream would compile and warm up the same generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Compressed JSON takes far longer to parse than to open, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # A few months of date folders are listed sooner directly than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A small batch can still touch many date folders, which one task would write one after another.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # One seller or sale id can hold a third of the rows. Split its join partition early, whatever follows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 LOCAL_TUNING = {
     # On a local disk, the default manager starts several shell commands for every file of stream state.
@@ -51,6 +58,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_OVERRIDING = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without `master`, spark-submit decides."""
@@ -64,20 +73,20 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs depend on, and their tuning, to a session made elsewhere."""
     tuning = TUNING | LOCAL_TUNING if _is_local(spark) else TUNING
     unset = {name: value for name, value in tuning.items() if spark.conf.get(name, None) is None}
-    for name, value in (unset | REQUIRED_SETTINGS).items():
-        spark.conf.set(name, value)
+    _apply(spark, unset | REQUIRED_SETTINGS)
     return spark
 
 
 @contextmanager
-def overridden(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Give a session setting another value for the length of one block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give session settings other values for the length of one short block. Threads take turns."""
+    with _OVERRIDING:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            _apply(spark, settings)
+            yield
+        finally:
+            _apply(spark, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -132,5 +141,13 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     return [action.result() for action in running]
 
 
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

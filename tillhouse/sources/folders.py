@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -33,9 +34,8 @@ class Folder:
         if not system.exists(path):
             return []
         # One text crosses from the JVM at once; each entry on its own would take several calls.
-        jvm = self.spark._jvm
-        entries = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-        listing = jvm.scala.Predef.genericWrapArray(entries).mkString("\n")
+        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(entries).mkString("\n")
         found = (entry.rpartition("/")[2] for entry in listing.splitlines())
         return sorted(name for name in found if name.startswith(prefix))
 
@@ -59,6 +59,10 @@ class Folder:
         if system.exists(target_path) or not system.rename(path, target_path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
-    def _resolve(self) -> tuple:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's `FileSystem` and `Path`."""
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)

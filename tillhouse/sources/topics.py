@@ -5,7 +5,8 @@ A topic is either Kafka itself or a `ParquetTable` of archived messages.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,22 +24,31 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. It needs Spark's Kafka connector on the class path."""
+    """A Kafka topic. It needs Spark's Kafka connector on the class path, to which `options` are passed on."""
 
     spark: SparkSession
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read_stream(self) -> DataFrame:
         """The messages from the earliest offset on. Offsets that the broker has lost are skipped."""
-        options = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "false"}
-        reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_broker_records(reader.options(**options).load())
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "failOnDataLoss": "false",
+            # Otherwise each partition of the topic, however full, is read by a single task.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **self.options,
+        }
+        return from_broker_records(self.spark.readStream.load(format="kafka", **options))
 
     def append(self, messages: DataFrame) -> None:
         """Send messages made by `to_messages`, at least once each."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
+        records.write.save(format="kafka", **options)
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:

@@ -13,6 +13,16 @@ from tillhouse.schemas import POSITION
 
 DEFAULT_SPREAD = 64
 
+# Keys are forgotten only between batches, so those of a long backlog need room outside the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def drop_redeliveries(messages: DataFrame, key: str, horizon: timedelta, spread: int = DEFAULT_SPREAD) -> DataFrame:
     """Let one message per key through, remembering a key for `horizon` of broker time. Null keys all pass.

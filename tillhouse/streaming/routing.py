@@ -46,4 +46,6 @@ class Router:
 
     def _write(self, rows: DataFrame, label: str) -> None:
         self.clean.append(stamp(self.finish_clean(self.rules.valid(rows))), label)
-        self.quarantine.append(stamp(self.finish_quarantined(self.rules.quarantined(rows))), label)
+        # Every task has a few bad rows, and would write them to a tiny file of its own.
+        rejected = self.rules.quarantined(rows).hint("rebalance")
+        self.quarantine.append(stamp(self.finish_quarantined(rejected)), label)

@@ -7,8 +7,8 @@ chosen here; either way they resume from their saved progress, and a failure is
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import Self
 
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillhouse.operators.windows import interval_text
-from tillhouse.session import SHUFFLE_PARTITIONS_SETTING, overridden, shuffle_partitions
+from tillhouse.session import overridden
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 
 _POLL_SECONDS = 0.05
@@ -28,15 +28,14 @@ _STOP_GRACE_SECONDS = 60.0
 class Stream:
     """A stream that is ready to start. It is named after the table it writes, and saves its progress there.
 
-    `wait_limit` bounds, in seconds, how long draining it may take. `max_state_partitions` is for streams
-    with little state, since every partition of it costs a file in every batch.
+    `wait_limit` bounds, in seconds, how long draining it may take. `settings` hold for this stream only.
     """
 
     warehouse: Warehouse
     table: TableSpec
     writer: DataStreamWriter
     wait_limit: float | None = None
-    max_state_partitions: int | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
@@ -45,12 +44,9 @@ class Stream:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Resume from the saved progress, with one of the triggers of `DataStreamWriter.trigger`."""
-        spark = self.warehouse.spark
         writer = self.writer.trigger(**trigger).option("checkpointLocation", self.warehouse.progress_folder(self.table))
-        if self.max_state_partitions is None:
-            return writer.start()
         # A stream takes a copy of the session's settings as it starts.
-        with overridden(spark, SHUFFLE_PARTITIONS_SETTING, min(shuffle_partitions(spark), self.max_state_partitions)):
+        with overridden(self.warehouse.spark, self.settings):
             return writer.start()
 
 
