@@ -18,7 +18,7 @@ _TOPIC_TABLES = {
     "employees": "employee_messages",
     "regions": "region_messages",
 }
-_SCHEMAS = {
+INPUT_SCHEMAS = {
     **dict.fromkeys(_TOPIC_TABLES.values(), schemas.ENVELOPE),
     "incoming_sales": schemas.BOOKING,
     "booked_sales": schemas.BOOKING,
@@ -39,7 +39,7 @@ class Inputs:
 
     def table(self, name: str) -> ParquetTable:
         """An input table with its declared schema."""
-        return ParquetTable(self.folder / f"{name}.parquet", StructType.fromDDL(_SCHEMAS[name]))
+        return ParquetTable(self.folder / f"{name}.parquet", StructType.fromDDL(INPUT_SCHEMAS[name]))
 
     def read(self, name: str) -> DataFrame:
         """The rows of an input table."""
