@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import datasets
+from tests.support.builders import GrowingTopic
 from tests.support.sessions import local_session
+from tillhouse.plans.records import TOPICS
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -25,6 +27,16 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def topic(spark: SparkSession, tmp_path: Path) -> GrowingTopic:
+    return GrowingTopic(spark, tmp_path / "topic")
+
+
+@pytest.fixture
+def topics(spark: SparkSession, tmp_path: Path) -> dict[str, GrowingTopic]:
+    return {name: GrowingTopic(spark, tmp_path / name) for name in TOPICS}
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Eight weeks of a small chain's trade."""

@@ -27,9 +27,9 @@ def from_duckdb(folder: str | Path, statement: str) -> pa.Table:
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The given columns, by default all, as tuples in ascending order with nulls first."""
     if isinstance(result, DataFrame):
-        result = from_spark(result.select(*columns or result.columns))
-    values = [result[name].to_pylist() for name in columns or result.column_names]
-    return in_order(zip(*values, strict=True))
+        result = from_spark(result)
+    chosen = result.select(columns) if columns else result
+    return in_order(zip(*[values.to_pylist() for values in chosen.columns], strict=True))
 
 
 def column(result: DataFrame | pa.Table, name: str) -> list:
