@@ -59,3 +59,9 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Every input table without a single row."""
     return datasets.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """Ordinary, awkward and empty input in turn."""
+    return request.getfixturevalue(request.param)

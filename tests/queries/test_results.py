@@ -33,6 +33,7 @@ EXACT = {
     windowed_reports.daily_profit_stream: windowed_reports.DAILY_PROFIT_SQL,
     windowed_reports.live_daily_profit_stream: windowed_reports.LIVE_DAILY_PROFIT_SQL,
     windowed_reports.hourly_profit_resumed: windowed_reports.RESUMED_HOURLY_PROFIT_SQL,
+    windowed_reports.hourly_profit_shortfall: windowed_reports.PROFIT_SHORTFALL_SQL,
     windowed_reports.hourly_sales_expense_reconcile: windowed_reports.HOURLY_RECONCILIATION_SQL,
     windowed_reports.recent_hourly_profit: windowed_reports.RECENT_HOURLY_PROFIT_SQL,
     periodic_reports.sunday_week_profit: periodic_reports.SUNDAY_WEEKS_SQL,
@@ -73,9 +74,11 @@ EXACT = {
     bookings.version_cursor_advance: bookings.VERSION_CURSORS_SQL,
     bookings.commit_history: bookings.COMMIT_HISTORY_SQL,
     bookings.booked_sales_at_version: bookings.RESTORED_BOOKINGS_SQL,
+    bookings.booked_feed_drift: bookings.FEED_DRIFT_SQL,
     bookings.redated_sales: bookings.REDATED_SALES_SQL,
     bookings.publish_booked_sales: bookings.BOOKING_MESSAGES_SQL,
     audits.message_accounting_daily: audits.MESSAGE_ACCOUNTING_SQL,
+    audits.payload_field_census: audits.FIELD_CENSUS_SQL,
     audits.rule_set_comparison: audits.RULE_SET_COMPARISON_SQL,
     audits.conflicting_resends: audits.CONFLICTING_RESENDS_SQL,
     audits.offset_gap_audit: audits.OFFSET_GAPS_SQL,
@@ -85,6 +88,7 @@ EXACT = {
     repairs.replay_from_bronze: repairs.REPLAY_DIFFERENCE_SQL,
     repairs.week_of_month_repair: repairs.WEEK_NUMBERS_SQL,
     repairs.quarantine_region_repair: repairs.REGION_REPAIRS_SQL,
+    repairs.quarantine_resend_repair: repairs.RESEND_REPAIRS_SQL,
     estimates.heavy_keys_approx: estimates.HEAVY_KEYS_SQL,
     estimates.expense_outliers_clipped: estimates.CLIPPED_OUTLIERS_SQL,
     estimates.seller_productivity_factors: estimates.SELLER_FACTORS_SQL,

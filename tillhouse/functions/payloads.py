@@ -17,6 +17,9 @@ _TIMESTAMP_PATTERN = _DATE_PATTERN + r" \d\d:\d\d:\d\d(\.\d{1,6})?"
 # What `from_json` makes of a number, an array, an object or a boolean where it expects a text.
 _MAYBE_NO_TEXT_PATTERN = r"\A([-\d\[{]|true\z|false\z)"
 
+# JSON's names for the types of a variant. All others are kinds of number.
+_JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -28,9 +31,13 @@ _WRITE_OPTIONS = {
 
 def read_object(document: Column, schema: T.StructType) -> Column:
     """The object's fields as a struct. Each must still pass through `checked` to get its type."""
-    # The plain test spares nearly all documents the slower one, which allows for trailing white space.
-    ends_with_brace = document.endswith("}") | document.rlike(r"\}\s+\z")
-    return F.from_json(F.when(ends_with_brace, document), _read_as(schema), _READ_OPTIONS)
+    return F.from_json(_if_closed(document), _read_as(schema), _READ_OPTIONS)
+
+
+def member_types(document: Column) -> Column:
+    """A map from each of the object's members, declared or not, to the name of its JSON type."""
+    members = F.from_json(_if_closed(document), "map<string, variant>", _READ_OPTIONS)
+    return F.transform_values(members, lambda _, sent: _json_type(sent))
 
 
 def checked(value: Column, declared: T.DataType, document: Column, path: str) -> Column:
@@ -60,6 +67,16 @@ def write_object(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), _WRITE_OPTIONS)
 
 
+def _if_closed(document: Column) -> Column:
+    # The plain test spares nearly all documents the slower one, which allows for trailing white space.
+    return F.when(document.endswith("}") | document.rlike(r"\}\s+\z"), document)
+
+
+def _json_type(variant: Column) -> Column:
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.coalesce(names[F.substring_index(F.schema_of_variant(variant), "<", 1)], F.lit("number"))
+
+
 def _is_text(variant: Column) -> Column:
     return F.schema_of_variant(variant) == "STRING"
 

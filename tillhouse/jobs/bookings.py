@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse import catalog
-from tillhouse.jobs.feeds import commit_through_feed, unread_changes
+from tillhouse.jobs.feeds import apply_recorded, unread_changes
 from tillhouse.operators import change_feed, cursors
 from tillhouse.operators.merge import upsert, upsert_changes
 from tillhouse.plans import bookings
@@ -30,7 +30,7 @@ def merge_and_total(warehouse: Warehouse, submissions: DataFrame) -> None:
     """Merge the submissions past the stored cursor as a new feed version, and update the daily totals from it.
 
     All three writes carry the version as their label and the cursor moves last, so a run that stopped
-    midway is finished by the next one, and no change is applied twice.
+    midway is finished by the next one before that takes anything new, and no change is applied twice.
     """
     booked, feed = warehouse.table(catalog.BOOKED_SALES), warehouse.table(catalog.BOOKED_FEED)
     totals, control = warehouse.table(catalog.BOOKED_TOTALS), warehouse.table(catalog.FEED_CURSORS)
@@ -39,18 +39,24 @@ def merge_and_total(warehouse: Warehouse, submissions: DataFrame) -> None:
     version = (cursor.version or 0) + 1
     label = f"version-{version}"
 
-    with cached(bookings.pending_submissions(submissions, cursor)) as source:
-        target = booked.read(booked.partitions_of(source))
-        with cached(upsert_changes(target, source, BOOKING_KEY, version)) as derived:
-            if not feed.has(label) and derived.isEmpty():
+    resuming = feed.has(label)
+    if not resuming:
+        with cached(bookings.pending_submissions(submissions, cursor)) as source:
+            if not (dates := booked.partitions_of(source)):
                 return
-            commit_through_feed(booked, feed, label, lambda: derived)
+            with cached(upsert_changes(booked.read(dates), source, BOOKING_KEY, version)) as derived:
+                if not derived.count():
+                    return
+                feed.append(derived, label)
 
     changes = feed.read_write(label)
+    apply_recorded(booked, changes, label)
     totals.overwrite(bookings.updated_totals(totals.read(), changes), label)
     # A pre-image can be newer than every submission, and would carry the cursor past unread ones.
     mark = cursors.feed_mark(changes.where(change_feed.adds_row()), CURSOR_TOPIC, "ingestion_time")
     control.overwrite(cursors.advance_version(control.read(), mark, "version"))
+    if resuming:
+        merge_and_total(warehouse, submissions)
 
 
 def refresh_daily_net(warehouse: Warehouse, feed: DataFrame) -> None:

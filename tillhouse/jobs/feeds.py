@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -12,17 +12,12 @@ from tillhouse.operators.change_feed import apply_changes, read_changes
 from tillhouse.sources.tables import VersionedTable
 
 
-def commit_through_feed(table: VersionedTable, feed: VersionedTable, label: str, derive: Callable[[], DataFrame]) -> None:
-    """Record the feed rows that `derive` gives, then apply them to the partitions of `table` they touch.
+def apply_recorded(table: VersionedTable, changes: DataFrame, label: str) -> None:
+    """Apply one stored version of a table's feed to the partitions that it touches.
 
     The feed is written first and the table from it. A retry after a failure in between applies what was
     recorded, whatever has arrived since, so table and feed cannot drift apart.
     """
-    if table.has(label):
-        return
-    if not feed.has(label):
-        feed.append(derive(), label)
-    changes = feed.read_write(label)
     touched = table.partitions_of(changes)
     table.replace_partitions(apply_changes(table.read(touched), changes), touched, label)
 

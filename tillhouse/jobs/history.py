@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.functions.dates import month_start
-from tillhouse.jobs.feeds import commit_through_feed, unread_changes
+from tillhouse.jobs.feeds import apply_recorded, unread_changes
 from tillhouse.operators.change_feed import changes_between
 from tillhouse.operators.cursors import in_utc
 from tillhouse.operators.history import lasts_until, usable_events
@@ -44,7 +44,9 @@ def history_stream(warehouse: Warehouse, log: Table) -> Stream:
         return changes_between(stored, with_end_month(stamp(derived)), keys, version, ignore=["processed_time"])
 
     def merge(batch: DataFrame, label: str) -> None:
-        commit_through_feed(history, feed, label, lambda: row_changes(batch))
+        if not feed.has(label):
+            feed.append(row_changes(batch), label)
+        apply_recorded(history, feed.read_write(label), label)
 
     arrivals = log.read_stream().select(staff.KEY, "operation", "event_time")
     return Stream(warehouse, catalog.EMPLOYEE_HISTORY, batch_writer(arrivals, merge))

@@ -14,8 +14,12 @@ from tillhouse import catalog
 from tillhouse.functions.dates import WeekRule, week_of_month
 from tillhouse.jobs.silver import expenses_stream
 from tillhouse.operators.dedup import drop_seen
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import RuleSet, stamp
+from tillhouse.plans import cleaning
 from tillhouse.plans.attribution import with_sellers_region
+from tillhouse.plans.records import parse_sales
+from tillhouse.session import materialize
 from tillhouse.sources.tables import PartitionValue, VersionedTable
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
@@ -61,14 +65,32 @@ def replay_expenses(warehouse: Warehouse, raw: Topic, rules: RuleSet) -> None:
 def repair_missing_regions(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     """Move quarantined sales that lack only a region to the clean table, under their seller's region then.
 
-    Returns every sale that was tried, with `repaired`. The clean table is written first and skips the ids
-    it already has, so running again after a failure neither loses a sale nor doubles it.
+    Returns every sale that was tried, with `repaired`.
+    """
+    unplaced = warehouse.read(catalog.SALES_QUARANTINE).where(F.col("reasons") == F.lit(["region_id"]))
+    tried = materialize(with_sellers_region(unplaced, history)).withColumn("repaired", F.col("region_id").isNotNull())
+    _release(warehouse, tried.where("repaired"))
+    return tried
+
+
+def repair_from_resends(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Replace quarantined sales with their first valid resend, which the stream discarded as a copy.
+
+    Returns the sales won back, each with the `reasons` for which its first message was held.
+    """
+    held = warehouse.read(catalog.SALES_QUARANTINE).select("sales_id", "reasons")
+    resends = lookup(cleaning.SALE_RULES.valid(parse_sales(raw)), held, "sales_id")
+    repaired = materialize(cleaning.with_sale_calendar(cleaning.first_sales(resends)))
+    _release(warehouse, repaired)
+    return repaired
+
+
+def _release(warehouse: Warehouse, repaired: DataFrame) -> None:
+    """Add sales to the clean table and take their ids out of quarantine.
+
+    The clean table is written first and skips the ids it already has, so running again after a failure
+    neither loses a sale nor doubles it.
     """
     clean, quarantine = warehouse.table(catalog.SALES), warehouse.table(catalog.SALES_QUARANTINE)
-    held = quarantine.read()
-    tried = with_sellers_region(held.where(F.col("reasons") == F.lit(["region_id"])), history)
-    tried = tried.withColumn("repaired", F.col("region_id").isNotNull())
-    repaired = tried.where("repaired")
     clean.append(stamp(drop_seen(repaired, clean.read(), "sales_id")))
-    quarantine.overwrite(held.join(repaired, ["msg_partition", "msg_offset"], "left_anti"))
-    return tried
+    quarantine.overwrite(lookup(quarantine.read(), repaired.select("sales_id"), "sales_id", "left_anti"))

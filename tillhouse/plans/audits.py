@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
-from tillhouse.operators.joins import stack
+from tillhouse.functions.payloads import member_types
+from tillhouse.operators.joins import join_totals, stack
 from tillhouse.operators.ordered import previous_row, running_max, with_running
 from tillhouse.operators.quality import RuleSet
 from tillhouse.plans.cleaning import BATCH_EXPENSE_RULES, BATCH_SALE_RULES, EXPENSE_RULES, SALE_RULES, first_sales
@@ -49,6 +50,20 @@ def message_accounting(sales: DataFrame, expenses: DataFrame) -> DataFrame:
     )
 
 
+def field_census(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """Per topic, top-level payload field and JSON type: how many raw messages had it, and from when to when."""
+    messages = stack({name: rows.select("msg_value", "msg_timestamp") for name, rows in topics.items()}, "source")
+    return (
+        messages.select("source", "msg_timestamp", F.explode(member_types(F.col("msg_value"))).alias("field", "sent_as"))
+        .groupBy("source", "field", "sent_as")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("msg_timestamp").alias("first_seen"),
+            F.max("msg_timestamp").alias("last_seen"),
+        )
+    )
+
+
 def compare_rule_sets(sales: DataFrame, expenses: DataFrame) -> DataFrame:
     """Records and amounts by whether the stream rules and the batch rules accept them."""
 
@@ -140,3 +155,21 @@ def loss_by_delay(sales: DataFrame, delays_in_minutes: Sequence[int]) -> DataFra
             )
         )
     return replayed.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def profit_shortfall(published: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The hours and regions whose published profit report lacks amounts that a recomputation has."""
+    keys = ["window_start", "region_id"]
+    renamed = {"total_sales": "published_sales", "total_expenses": "published_expenses"}
+    then, now = published.select(*keys, *renamed).withColumnsRenamed(renamed), recomputed.select(*keys, *renamed)
+    return (
+        join_totals(then, now, keys, [*renamed, *renamed.values()], "full")
+        .select(
+            *keys,
+            (F.col("published_sales") - F.col("published_expenses")).alias("published_profit"),
+            (F.col("total_sales") - F.col("published_sales")).alias("missed_sales"),
+            (F.col("total_expenses") - F.col("published_expenses")).alias("missed_expenses"),
+            (F.col("total_sales") - F.col("total_expenses")).alias("restated_profit"),
+        )
+        .where((F.col("missed_sales") != 0) | (F.col("missed_expenses") != 0))
+    )

@@ -10,7 +10,7 @@ from tillhouse.operators.change_feed import read_changes, signed
 from tillhouse.operators.cursors import FeedCursor, is_past
 from tillhouse.operators.dedup import latest
 from tillhouse.operators.quality import RuleSet
-from tillhouse.schemas import BOOKING_KEY
+from tillhouse.schemas import BOOKING_FIELDS, BOOKING_KEY
 
 COMPLETE_KEY = RuleSet(sale_id="sale_id IS NOT NULL", sale_date="sale_date IS NOT NULL")
 
@@ -72,6 +72,23 @@ def redated(booked: DataFrame) -> DataFrame:
     )
 
 
+def feed_drift(booked: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per date, the rows in the table and in a replay of its whole feed, and those that only one of them has."""
+    entries = booked.withColumn("stored", F.lit(1)).unionByName(
+        feed.select(*BOOKING_FIELDS, signed(F.lit(1)).alias("replayed")), allowMissingColumns=True
+    )
+    images = entries.groupBy(*BOOKING_FIELDS).agg(
+        total("stored").alias("stored"), F.greatest(total("replayed"), F.lit(0)).alias("replayed")
+    )
+    surplus = F.col("stored") - F.col("replayed")
+    return images.groupBy("sale_date").agg(
+        total("stored").alias("table_rows"),
+        total("replayed").alias("replayed_rows"),
+        total(surplus, surplus > 0).alias("only_in_table"),
+        total(-surplus, surplus < 0).alias("only_in_feed"),
+    )
+
+
 def _totals(entries: DataFrame, before: Column, change: Column) -> DataFrame:
     return entries.groupBy("sale_date").agg(
         total(before).alias("total_before"),

@@ -103,7 +103,8 @@ def hourly_profit(
     """Sales, expenses, profit and margin per closed hour and region that has either.
 
     The newest event of either input closes windows. With `wait_for_both`, a stream closes them only once
-    both inputs have passed them, so that one which runs ahead cannot make the other's rows late.
+    both inputs have passed them, so that one which runs ahead cannot make the other's rows late. Spark
+    saves only the slower one's progress, so after a restart that takes a new row from each.
     """
     if wait_for_both:
         entries = ledger(windows.watermarked(sales), windows.watermarked(expenses), "region_id", "event_time")

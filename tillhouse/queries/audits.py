@@ -28,6 +28,21 @@ GROUP BY source, arrival_date
 """)
 
 
+def payload_field_census(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields and types that producers really send. Parsing ignores new fields and nulls mistyped ones."""
+    return audits.field_census({name: topic.read() for name, topic in Inputs(spark, folder).topics().items()})
+
+
+FIELD_CENSUS_SQL = f"""
+SELECT source, member.key AS field,
+       CASE WHEN member.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' WHEN member.type = 'VARCHAR' THEN 'string'
+            ELSE lower(member.type) END AS sent_as,
+       count(*) AS messages, min(msg_timestamp) AS first_seen, max(msg_timestamp) AS last_seen
+FROM (SELECT source, msg_timestamp, {sql.document("msg_value")} FROM ({RAW_MESSAGES_SQL})), json_each(doc) member
+GROUP BY ALL
+"""
+
+
 def rule_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Why the streams and the batch loads report different totals: both rule sets on the same records."""
     inputs = Inputs(spark, folder)

@@ -212,6 +212,32 @@ SELECT * EXCLUDE (change_type) FROM replayed WHERE change_type IN ('delete', 'up
 )
 
 
+def booked_feed_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, whether replaying the change feed still gives the booked table, as its readers trust it does."""
+    inputs = Inputs(spark, folder)
+    return bookings.feed_drift(inputs.read("booked_sales"), inputs.read("sale_change_feed"))
+
+
+FEED_DRIFT_SQL = sql.over_views(
+    images="SELECT * EXCLUDE (commit_version, commit_timestamp) FROM feed",
+    replayed="""
+SELECT * EXCLUDE (change_type) FROM images WHERE change_type IN ('insert', 'update_postimage')
+EXCEPT ALL
+SELECT * EXCLUDE (change_type) FROM images WHERE change_type IN ('delete', 'update_preimage')
+""",
+    select="""
+SELECT sale_date, count(*) FILTER (kind = 'table') AS table_rows, count(*) FILTER (kind = 'replayed') AS replayed_rows,
+       count(*) FILTER (kind = 'table only') AS only_in_table, count(*) FILTER (kind = 'feed only') AS only_in_feed
+FROM (SELECT sale_date, 'table' AS kind FROM booked
+      UNION ALL SELECT sale_date, 'replayed' FROM replayed
+      UNION ALL SELECT sale_date, 'table only' FROM (FROM booked EXCEPT ALL FROM replayed)
+      UNION ALL SELECT sale_date, 'feed only' FROM (FROM replayed EXCEPT ALL FROM booked)
+      UNION ALL SELECT sale_date, NULL FROM feed)
+GROUP BY sale_date
+""",
+)
+
+
 def redated_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales that count more than once because a correction changed their date."""
     return bookings.redated(Inputs(spark, folder).read("booked_sales"))

@@ -128,6 +128,19 @@ def expense_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return expense_types.suggest_types(inputs.records("expenses"), inputs.employee_history(), schedule.TRAINING_END)
 
 
+TYPE_EXAMPLES_SQL = sql.over_views("""
+SELECT msg_partition, msg_offset, expense_amount, nullif(lower(trim(expense_type, ' ')), '') AS actual_type,
+       actual_type IS NOT NULL AND event_time < '2025-01-27' AS is_training
+FROM expenses WHERE expense_amount > 0 AND event_time IS NOT NULL
+""")
+
+
 def seller_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers in four segments, by how much they sell and how large their orders are."""
     return segments.seller_segments(Inputs(spark, folder).clean_sales())
+
+
+SELLER_MEASURES_SQL = sql.over_views("""
+SELECT employee_id, count(*) AS total_orders, avg(amount) AS avg_amount, avg(abs(quantity::BIGINT)) AS avg_quantity
+FROM clean_sales GROUP BY employee_id
+""")

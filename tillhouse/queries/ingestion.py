@@ -133,6 +133,12 @@ def sales_dedup_bounded_stream(spark: SparkSession, folder: str) -> DataFrame:
     return ids.groupBy("sales_id").agg(*[F.count_if(F.col("stage") == stage).alias(stage) for stage in stages])
 
 
+SALE_ARRIVAL_SPANS_SQL = sql.over_views("""
+SELECT sales_id, count(*) AS messages, min(msg_timestamp) AS first_arrival, max(msg_timestamp) AS last_arrival
+FROM sales GROUP BY sales_id
+""")
+
+
 def profile_hobbies(spark: SparkSession, folder: str) -> DataFrame:
     """One row per hobby in each staff profile. A profile without hobbies, or unreadable, keeps one row."""
     return records.hobbies(Inputs(spark, folder).read("staff_profiles"))

@@ -13,7 +13,8 @@ from tillhouse.jobs import maintenance
 from tillhouse.operators.joins import stack
 from tillhouse.plans.cleaning import BATCH_EXPENSE_RULES
 from tillhouse.queries import shared_sql as sql
-from tillhouse.queries.ingestion import cleaned
+from tillhouse.queries.ingestion import QUARANTINED_SALES_SQL, cleaned
+from tillhouse.schemas import POSITION
 
 
 def replay_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +72,17 @@ FROM sales fact {sql.JOIN_VERSION_IN_FORCE}
 WHERE sales_id IS NOT NULL AND NOT is_repeat AND fact.region_id IS NULL
   AND fact.employee_id IS NOT NULL AND quantity IS NOT NULL AND amount >= 0
 """)
+
+
+def quarantine_resend_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Win back quarantined sales that were sent again in good order; return them with what was first wrong."""
+    warehouse = cleaned(spark, folder, "sales")
+    repaired = maintenance.repair_from_resends(warehouse, Inputs(spark, folder).topic("sales").read())
+    return repaired.select("sales_id", *POSITION, "region_id", "amount", "event_time", "reasons")
+
+
+RESEND_REPAIRS_SQL = sql.over_views(f"""
+SELECT sales_id, msg_partition, msg_offset, region_id, amount, event_time, reasons
+FROM sales JOIN (SELECT sales_id, reasons FROM ({QUARANTINED_SALES_SQL})) USING (sales_id) WHERE is_valid
+QUALIFY row_number() OVER (PARTITION BY sales_id ORDER BY msg_timestamp, msg_partition, msg_offset) = 1
+""")

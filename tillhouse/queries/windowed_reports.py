@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import catalog
 from tillhouse.inputs import Inputs
 from tillhouse.jobs import gold
-from tillhouse.plans import reports
+from tillhouse.plans import audits, reports
 from tillhouse.queries import schedule
 from tillhouse.queries import shared_sql as sql
 from tillhouse.sources.replay import backlog, instalments
@@ -178,7 +178,8 @@ FROM totals JOIN cities USING (region_id)
 
 def hourly_profit_resumed(spark: SparkSession, folder: str, cuts: Sequence[datetime] = schedule.NOON_CUTS) -> DataFrame:
     """Hourly profit from scheduled runs that share saved state: rows for hours closed earlier are dropped."""
-    return _run_on_schedule(spark, folder, cuts).read(catalog.HOURLY_PROFIT_BY_ID)
+    warehouse, _ = _run_on_schedule(spark, folder, cuts)
+    return warehouse.read(catalog.HOURLY_PROFIT_BY_ID)
 
 
 RESUMED_HOURLY_PROFIT_SQL = sql.over_views(
@@ -207,16 +208,40 @@ def stream_progress_log(spark: SparkSession, folder: str, cuts: Sequence[datetim
 
     The stored log also has each batch's start, duration and state memory, which differ from run to run.
     """
-    log = _run_on_schedule(spark, folder, cuts).read(catalog.STREAM_PROGRESS)
-    return log.drop("started_at", "duration_ms", "state_bytes")
+    warehouse, _ = _run_on_schedule(spark, folder, cuts)
+    return warehouse.read(catalog.STREAM_PROGRESS).drop("started_at", "duration_ms", "state_bytes")
 
 
-def _run_on_schedule(spark: SparkSession, folder: str, cuts: Sequence[datetime]) -> Warehouse:
+def hourly_profit_shortfall(
+    spark: SparkSession, folder: str, cuts: Sequence[datetime] = schedule.NOON_CUTS
+) -> DataFrame:
+    """The hours that scheduled runs published without their late rows, with the amounts to restate them by."""
+    warehouse, clean = _run_on_schedule(spark, folder, cuts)
+    recomputed = reports.hourly_profit(clean["sales"].read(), clean["expenses"].read())
+    return audits.profit_shortfall(warehouse.read(catalog.HOURLY_PROFIT_BY_ID), recomputed)
+
+
+PROFIT_SHORTFALL_SQL = sql.over_views(
+    hours=f"SELECT {_HOUR_SQL}, region_id, sum(earned) AS earned, sum(spent) AS spent FROM ledger GROUP BY ALL",
+    select=f"""
+SELECT window_start, region_id, coalesce(profit, 0) AS published_profit,
+       (earned - coalesce(total_sales, 0))::BIGINT AS missed_sales,
+       (spent - coalesce(total_expenses, 0))::BIGINT AS missed_expenses, (earned - spent)::BIGINT AS restated_profit
+FROM hours LEFT JOIN ({RESUMED_HOURLY_PROFIT_SQL}) USING (window_start, region_id)
+WHERE {sql.closed("window_end", "30 MINUTES", "ledger")} AND (missed_sales <> 0 OR missed_expenses <> 0)
+""",
+)
+
+
+def _run_on_schedule(
+    spark: SparkSession, folder: str, cuts: Sequence[datetime]
+) -> tuple[Warehouse, dict[str, ParquetTable]]:
+    """A warehouse after one run of the hourly profit stream per instalment, and the facts that it read."""
     warehouse = Warehouse.for_one_run(spark)
     progress = warehouse.table(catalog.STREAM_PROGRESS)
     for clean in _clean_instalments(warehouse, Inputs(spark, folder), cuts):
         drain_and_log(progress, gold.hourly_profit_by_id_stream(warehouse, clean))
-    return warehouse
+    return warehouse, clean
 
 
 def hourly_sales_expense_reconcile(spark: SparkSession, folder: str) -> DataFrame:
