@@ -22,9 +22,9 @@ ORDERS = TableSpec(VersionedTable, "shop/orders", "orders", "id bigint, region_i
 def orders(spark, warehouse):
     """Two dates, stored by many small loads that each hold every region."""
     table = warehouse.table(ORDERS)
-    day = F.date_add(F.lit(jan(1)), (F.col("id") % 2).cast("int"))
-    for load in range(6):
-        table.append(spark.range(load * 2000, load * 2000 + 2000).withColumns({"region_id": F.col("id") % 7, "day": day}))
+    details = {"region_id": F.col("id") % 7, "day": F.date_add(F.lit(jan(1)), (F.col("id") % 2).cast("int"))}
+    for first in range(0, 12_000, 2000):
+        table.append(spark.range(first, first + 2000).withColumns(details))
     return table
 
 

@@ -26,7 +26,9 @@ def test_every_trained_region_gets_every_hour_with_its_count_and_baseline(spark,
     hours = [at("2025-01-27") + timedelta(hours=offset) for offset in range(11 * 24)]
     forecast = from_spark(estimates.hourly_orders_forecast(spark, folder))
     assert rows(forecast.drop(["predicted_orders"])) == [
-        (region, hour, orders[region, hour], trained[region] / (42 * 24)) for region in sorted(trained) for hour in hours
+        (region, hour, orders[region, hour], trained[region] / (42 * 24))
+        for region in sorted(trained)
+        for hour in hours
     ]
     assert all(0 <= predicted < np.inf for predicted in column(forecast, "predicted_orders"))
 

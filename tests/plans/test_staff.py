@@ -7,6 +7,7 @@ import pytest
 from tests.support.builders import change, frame, jan, messages
 from tests.support.results import column, rows
 from tillhouse import catalog, schemas
+from tillhouse.operators.history import current_rows
 from tillhouse.plans import payroll, records, staff
 
 CURRENT, ENDED, DELETED = (True, False), (False, False), (False, True)
@@ -47,6 +48,14 @@ def test_the_full_history_keeps_what_the_collapsed_one_skips(spark, no_history,
     assert spans(staff.apply_latest_changes(no_history, career(spark, steps))) == collapsed
 
 
+def test_the_roster_is_the_current_part_of_the_history(spark):
+    rehired = [change("I", 7, salary=2), change("D", 3), change("I", 1, salary=1)]
+    sent = changes(spark, *rehired, change("D", 2, employee_id=8), change("U", 1, employee_id=8))
+    roster = staff.roster(sent)
+    assert rows(roster, "employee_id", "salary") == [(7, 2)]
+    assert rows(current_rows(staff.employee_history(sent)), *roster.columns) == rows(roster)
+
+
 def test_a_load_applies_inserts_updates_and_deletes_in_that_order_whatever_their_times(spark, no_history):
     loaded = staff.apply_changes_by_operation(no_history, career(spark, "D2 U3 U4 I8"))
     assert spans(loaded) == [(4, 2, DELETED), (8, 4, ENDED)]

@@ -69,7 +69,7 @@ def test_reports_on_a_timer_lack_only_rows_that_came_after_their_hour_closed(spa
     assert max(Counter(rows(found, "report", "window_start", "region_id")).values()) == 1
     assert set(column(found, "report")) == {"hourly_sales", "hourly_expenses", "hourly_profit"}
     exact = from_duckdb(sample, windowed_reports.EXACT_HOURLY_SALES_SQL)
-    full = {(hour, region): amount for hour, region, amount in rows(exact, "window_start", "region_id", "total_revenue")}
+    full = {row[:2]: row[2] for row in rows(exact, "window_start", "region_id", "total_revenue")}
     sold = rows(found.where("report = 'hourly_sales'"), "window_start", "region_id", "amount")
     assert all(amount <= full[hour, region] for hour, region, amount in sold)
     assert sum(amount for *_, amount in sold) >= 0.99 * sum(full.values())

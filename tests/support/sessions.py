@@ -17,8 +17,7 @@ def local_session(shared_folder: Path) -> SparkSession:
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs gain nothing from the optimising compiler or from checksum files.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # The tests write thousands of tiny files, and checksums would double their number.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }

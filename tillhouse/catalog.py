@@ -42,7 +42,9 @@ RAW = {
 SALES = TableSpec(VersionedTable, "silver/sales", "sales", f"{_SALE}, {_CALENDAR}, {_AUDIT}", "event_date")
 SALES_QUARANTINE = TableSpec(VersionedTable, "silver/sales", "sales_quarantine", f"{SALES.schema}, {_REASONS}")
 EXPENSES = TableSpec(VersionedTable, "silver/expenses", "expenses", f"{_EXPENSE}, {_CALENDAR}, {_AUDIT}", "event_date")
-EXPENSES_QUARANTINE = TableSpec(VersionedTable, "silver/expenses", "expenses_quarantine", f"{EXPENSES.schema}, {_REASONS}")
+EXPENSES_QUARANTINE = TableSpec(
+    VersionedTable, "silver/expenses", "expenses_quarantine", f"{EXPENSES.schema}, {_REASONS}"
+)
 DEDUPLICATED_SALES = TableSpec(ParquetTable, "silver/deduplicated_sales", "deduplicated_sales", f"{_SALE}, {_AUDIT}")
 REGIONS = TableSpec(VersionedTable, "silver/regions", "regions", f"region_id int, region_name string, {_ARRIVAL}")
 
@@ -58,7 +60,9 @@ CLEAN = {"sales": SALES, "expenses": EXPENSES, "employees": EMPLOYEE_CHANGES, "r
 # Histories are partitioned by the month in which a version ended, with the current rows under null.
 # A batch then rewrites the current rows and the latest month, and old months only for a late change.
 _EMPLOYEE = f"employee_sk bigint, employee_id bigint, {schemas.EMPLOYEE_IMAGE}"
-_VALIDITY = "start_date date, end_date date, is_current boolean, is_deleted boolean, processed_time timestamp, end_month date"
+_VALIDITY = (
+    "start_date date, end_date date, is_current boolean, is_deleted boolean, processed_time timestamp, end_month date"
+)
 EMPLOYEE_HISTORY = TableSpec(
     VersionedTable,
     "silver/employee_history",
@@ -111,7 +115,9 @@ DAILY_SALES = _report(
 HOURLY_PROFIT = _report("hourly_profit", f"{_HOUR}, date date, hour int, {_CITY}, {_PROFIT}")
 DAILY_PROFIT = _report("daily_profit", f"{_HOUR}, date date, {_CITY}, {_PROFIT}")
 HOURLY_PROFIT_BY_ID = _report("hourly_profit_by_id", f"window_start timestamp, region_id int, {_PROFIT}")
-LIVE_DAILY_PROFIT = _report("live_daily_profit", f"date date, region_id int, {_PROFIT}, month_start date", "month_start")
+LIVE_DAILY_PROFIT = _report(
+    "live_daily_profit", f"date date, region_id int, {_PROFIT}, month_start date", "month_start"
+)
 WEEK_TO_DATE_PROFIT = _report("week_to_date_profit", f"as_of_date date, {_CITY}, {_WEEK}")
 WEEKLY_PROFIT = _report("weekly_profit", f"week_start date, {_CITY}, {_WEEK}", "week_start")
 DAILY_SKETCHES = _report(
@@ -151,7 +157,10 @@ RECENT_SALES = TableSpec(
 BOOKED_SALES = TableSpec(VersionedTable, "bookings/merge", "sales", schemas.BOOKING, "sale_date")
 BOOKED_FEED = TableSpec(VersionedTable, "bookings/merge", "feed", schemas.BOOKING_FEED, "commit_version")
 BOOKED_TOTALS = TableSpec(
-    VersionedTable, "bookings/merge", "totals", "sale_date date, total_before bigint, net_change bigint, total_after bigint"
+    VersionedTable,
+    "bookings/merge",
+    "totals",
+    "sale_date date, total_before bigint, net_change bigint, total_after bigint",
 )
 BOOKED_NET = TableSpec(
     VersionedTable, "bookings/daily_net", "daily_net", "sale_date date, total_sale bigint, net_change bigint"

@@ -53,6 +53,10 @@ class Inputs:
         """The named topics, by default all four."""
         return {name: self.topic(name) for name in names or TOPICS}
 
+    def messages(self, *names: str) -> dict[str, DataFrame]:
+        """The raw messages of the named topics, by default all four."""
+        return {name: topic.read() for name, topic in self.topics(*names).items()}
+
     def records(self, topic: str) -> DataFrame:
         """One parsed record per message of a topic, valid or not."""
         return PARSERS[topic](self.topic(topic).read())

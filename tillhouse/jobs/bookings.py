@@ -47,7 +47,7 @@ def merge_and_total(warehouse: Warehouse, submissions: DataFrame) -> None:
             with cached(upsert_changes(booked.read(dates), source, BOOKING_KEY, version)) as derived:
                 if not derived.count():
                     return
-                feed.append(derived, label)
+                feed.append_partition(derived, label)
 
     changes = feed.read_write(label)
     apply_recorded(booked, changes, label)

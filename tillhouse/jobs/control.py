@@ -34,4 +34,5 @@ def advance_feed_cursor(warehouse: Warehouse, feed: DataFrame, topic: str, guard
     """Mark a booking feed as handled, if its version or its time, whichever `guard` names, has risen."""
     control = warehouse.table(catalog.FEED_CURSORS)
     unread = read_changes(feed, cursors.feed_cursor(control.read(), topic).version)
-    control.overwrite(cursors.advance_version(control.read(), cursors.feed_mark(unread, topic, "ingestion_time"), guard))
+    mark = cursors.feed_mark(unread, topic, "ingestion_time")
+    control.overwrite(cursors.advance_version(control.read(), mark, guard))

@@ -9,9 +9,11 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from tillhouse import catalog
 from tillhouse.jobs import bronze, gold, history, loads, silver
+from tillhouse.session import side_by_side
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.progress import drain_and_log
@@ -43,20 +45,19 @@ def run_stream_flow(
     drain_and_log(progress, history.history_stream(warehouse, clean["employees"]), *report_streams)
 
     stored = [clean[topic].read() for topic in ("sales", "expenses", "regions")]
-    gold.refresh_week_to_date(warehouse, *stored, as_of)
-    for weeks_back in reversed(range(past_weeks)):
-        gold.refresh_previous_week(warehouse, *stored, as_of - timedelta(weeks=weeks_back))
+
+    def refresh_past_weeks() -> None:
+        for weeks_back in reversed(range(past_weeks)):
+            gold.refresh_previous_week(warehouse, *stored, as_of - timedelta(weeks=weeks_back))
+
+    side_by_side(warehouse.spark, [partial(gold.refresh_week_to_date, warehouse, *stored, as_of), refresh_past_weeks])
 
 
 def run_batch_flow(warehouse: Warehouse, topics: Mapping[str, Topic], as_of: date) -> None:
     """Land the four topics, load what lies past the cursors, and refresh the regions and the summary."""
     warehouse.create(*catalog.BATCH_FLOW_TABLES)
     drain(*bronze.landing_streams(warehouse, topics))
-    raw = {name: warehouse.read(spec) for name, spec in catalog.RAW.items()}
-    loads.load_sales(warehouse, raw["sales"])
-    loads.load_expenses(warehouse, raw["expenses"])
-    loads.load_employees(warehouse, raw["employees"])
-    loads.refresh_regions(warehouse, raw["regions"])
+    loads.load_topics(warehouse, {name: warehouse.read(spec) for name, spec in catalog.RAW.items()})
     loads.refresh_recent_sales(warehouse, warehouse.read(catalog.LOADED_SALES), as_of)
 
 

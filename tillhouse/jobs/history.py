@@ -45,7 +45,7 @@ def history_stream(warehouse: Warehouse, log: Table) -> Stream:
 
     def merge(batch: DataFrame, label: str) -> None:
         if not feed.has(label):
-            feed.append(row_changes(batch), label)
+            feed.append_partition(row_changes(batch), label)
         apply_recorded(history, feed.read_write(label), label)
 
     arrivals = log.read_stream().select(staff.KEY, "operation", "event_time")

@@ -7,8 +7,10 @@ lost or written twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Mapping
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +22,12 @@ from tillhouse.operators.joins import stack
 from tillhouse.operators.quality import stamp
 from tillhouse.plans import cleaning, records, reports, staff
 from tillhouse.schemas import POSITION
-from tillhouse.session import cached
+from tillhouse.session import cached, side_by_side
 from tillhouse.sources.warehouse import Warehouse
 
+# Loads may run side by side, but their cursors share a table, which takes one writer at a time.
+_MOVING_A_CURSOR = threading.Lock()
+
 
 def load_sales(warehouse: Warehouse, raw: DataFrame) -> None:
     """Append the new valid sales, one per id, and set the rejected messages aside."""
@@ -66,6 +71,12 @@ def refresh_regions(warehouse: Warehouse, raw: DataFrame) -> None:
     warehouse.table(catalog.LOADED_REGIONS).overwrite(regions.withColumnRenamed("region_name", "city"))
 
 
+def load_topics(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> None:
+    """Run the jobs above side by side, each on the given raw table of its topic."""
+    jobs = {"sales": load_sales, "expenses": load_expenses, "employees": load_employees, "regions": refresh_regions}
+    side_by_side(warehouse.spark, [partial(jobs[topic], warehouse, messages) for topic, messages in raw.items()])
+
+
 def refresh_recent_sales(warehouse: Warehouse, sales: DataFrame, as_of: date) -> None:
     """Replace the summary of the last seven days' sales."""
     warehouse.table(catalog.RECENT_SALES).overwrite(reports.recent_sales_summary(sales, as_of))
@@ -99,7 +110,8 @@ def _load(warehouse: Warehouse, topic: str, raw: DataFrame, write: Callable[[Dat
             log.append(_log_entry(increment, cursor), label)
         mark = cursors.high_water({topic: log.read_write(label)}, last_ingestion_time="sent_through")
         write(increment.where(F.col("ingestion_time") <= cursors.time_cursor(mark, topic)), label)
-    control.overwrite(cursors.advance_time(control.read(), mark))
+    with _MOVING_A_CURSOR:
+        control.overwrite(cursors.advance_time(control.read(), mark))
     if resuming:
         _load(warehouse, topic, raw, write)
 

@@ -26,7 +26,9 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import drain
 
 
-def compact(table: VersionedTable, cluster_by: Sequence[str], partitions: Collection[PartitionValue] | None = None) -> None:
+def compact(
+    table: VersionedTable, cluster_by: Sequence[str], partitions: Collection[PartitionValue] | None = None
+) -> None:
     """Rewrite a table, or some of its partitions, into few files that each hold a narrow range of `cluster_by`."""
     if partitions is None:
         table.overwrite(table.read(), cluster_by=cluster_by)

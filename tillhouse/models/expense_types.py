@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import plain_label
 from tillhouse.operators.as_of import with_version_at
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.plans.payroll import PAY_DAY
 from tillhouse.schemas import POSITION
 from tillhouse.session import materialize
@@ -38,12 +38,12 @@ def suggest_types(expenses: DataFrame, history: DataFrame, train_before: datetim
     is_training = F.col("actual_type").isNotNull() & (F.col("event_time") < train_before)
     counts = materialize(examples.where(is_training).groupBy(*_FEATURES, "actual_type").agg(F.count("*").alias("seen")))
 
-    predicted = examples.where(~is_training)
+    predicted, share = examples.where(~is_training), broadcast_if_small(counts)
     for level, (features, enough) in enumerate(_LIKENESSES):
         likeness = F.struct(*features).alias("likeness")
-        table = _commonest_type(counts.select(likeness, "actual_type", "seen"), "likeness").where(F.col("seen") >= enough)
-        guesses = table.select("likeness", F.col("type").alias(f"guess_{level}"))
-        predicted = lookup(predicted.select("*", likeness), guesses, "likeness", "left", broadcast=True).drop("likeness")
+        table = _commonest_type(counts.select(likeness, "actual_type", "seen"), "likeness")
+        guesses = table.where(F.col("seen") >= enough).select("likeness", F.col("type").alias(f"guess_{level}"))
+        predicted = predicted.select("*", likeness).join(share(guesses), "likeness", "left").drop("likeness")
     overall = _commonest_type(counts).select("type").scalar()
     best_guess = F.coalesce(*[f"guess_{level}" for level in range(len(_LIKENESSES))], overall)
     return predicted.select(*POSITION, "expense_amount", "actual_type", best_guess.alias("predicted_type"))

@@ -59,8 +59,9 @@ def forecast_orders(sales: DataFrame, first_day: date, last_day: date, training_
         (F.col("orders") / (training // _HOUR)).alias("baseline_orders"),
         prediction.alias("predicted_orders"),
     )
+    actual = F.zeroifnull("actual_orders").alias("actual_orders")
     return forecast.join(counts, ["region_id", "window_start"], "left").select(
-        "region_id", "window_start", F.zeroifnull("actual_orders").alias("actual_orders"), "baseline_orders", "predicted_orders"
+        "region_id", "window_start", actual, "baseline_orders", "predicted_orders"
     )
 
 
@@ -76,6 +77,7 @@ def _typical_week_share(by_week: Sequence[int]) -> float:
 
 
 def _regional_share(profile: str, slot: Column, chain: Sequence[int]) -> Column:
-    chain_shares = [(orders + _CHAIN_PRIOR_ORDERS) / (sum(chain) + _CHAIN_PRIOR_ORDERS * len(chain)) for orders in chain]
+    smoothed = [orders + _CHAIN_PRIOR_ORDERS for orders in chain]
+    chain_shares = [orders / sum(smoothed) for orders in smoothed]
     weight = _REGION_PRIOR_ORDERS * len(chain)
     return (F.get(profile, slot) + F.get(F.lit(chain_shares), slot) * weight) / (F.col("orders") + weight)

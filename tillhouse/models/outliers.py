@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import plain_label
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.schemas import POSITION
 from tillhouse.session import materialize
 
@@ -30,11 +30,12 @@ def clipped_outliers(expenses: DataFrame, deviations: int = 3, max_passes: int =
     amount = F.col(_AMOUNT)
 
     summaries = [materialize(_summarise(amounts))]
+    share = broadcast_if_small(summaries[0])
     while len(summaries) <= max_passes:
         unsettled = summaries[-1].where(_is_far(F.col("low"), deviations) | _is_far(F.col("high"), deviations))
         if unsettled.isEmpty():
             break
-        remaining = lookup(amounts, unsettled, _TYPE, broadcast=True).where(amount.between(F.col("low"), F.col("high")))
+        remaining = amounts.join(share(unsettled), _TYPE).where(amount.between(F.col("low"), F.col("high")))
         summaries.append(materialize(_summarise(remaining.where(~_is_far(amount, deviations)))))
 
     ranges = [

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.session import materialize, shuffle_partitions
 
 _MARKET = ["region_id", "event_date"]
@@ -28,7 +28,7 @@ def seller_factors(sales: DataFrame, steps: int = 10) -> DataFrame:
         .repartition(shuffle_partitions(sales.sparkSession), "employee_id")
     )
     levels = _market_levels(memberships.withColumn("factor", F.lit(1.0)))
-    share = F.broadcast if fits_broadcast(levels) else lambda df: df
+    share = broadcast_if_small(levels)
 
     def factors() -> DataFrame:
         return (

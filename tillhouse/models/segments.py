@@ -48,7 +48,9 @@ def seller_segments(sales: DataFrame, segments: int = 4, seed: int = 0) -> DataF
 def _standardised(sellers: DataFrame) -> DataFrame:
     logs = [F.log1p(name) for name in _MEASURES]
     moments = sellers.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    scores = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments, strict=True)]
+    scores = [
+        (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments, strict=True)
+    ]
     return sellers.withColumns(dict(zip(_AXES, scores, strict=True)))
 
 
@@ -96,7 +98,9 @@ def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
 
 def _nearest(centres: np.ndarray) -> Column:
     """The index of the centre closest to the row's point."""
-    distances = F.array(
-        *[sum((F.col(axis) - value) ** 2 for axis, value in zip(_AXES, centre, strict=True)) for centre in centres.tolist()]
-    )
+
+    def distance(centre: list[float]) -> Column:
+        return sum((F.col(axis) - value) ** 2 for axis, value in zip(_AXES, centre, strict=True))
+
+    distances = F.array(*map(distance, centres.tolist()))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

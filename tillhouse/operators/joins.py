@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,14 +24,15 @@ def lookup(
     first, and sent to every executor if it is within `BROADCAST_BYTE_LIMIT`. Whenever the join does
     shuffle, adaptive execution can split the partition of a heavy key over many tasks.
     """
-    small = broadcast and fits_broadcast(dimension)
-    return df.join(F.broadcast(dimension) if small else _shuffled_afresh(dimension), on, how)
+    prepare = broadcast_if_small(dimension) if broadcast else _shuffled_afresh
+    return df.join(prepare(dimension), on, how)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a table is small enough to send to every executor. This reads it, to add up its bytes."""
-    row_bytes = sum(_bytes(df[field.name], field.dataType) for field in df.schema)
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTE_LIMIT
+def broadcast_if_small(largest: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that readies for a join any dimension no larger than `largest`, which is read to measure it."""
+    row_bytes = sum(_bytes(largest[field.name], field.dataType) for field in largest.schema)
+    size = largest.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast if size <= BROADCAST_BYTE_LIMIT else _shuffled_afresh
 
 
 def join_totals(

@@ -101,7 +101,8 @@ def _carried_into_slices(sliced: DataFrame, measures: Mapping[str, Running]) ->
     closing = F.struct(F.col("last_group").alias(_GROUP), F.lit(True).alias("closes"), "handed_on")
     across_slices = Window.partitionBy(_GROUP).orderBy(_SLICE, "closes")
     carry = [
-        measure.aggregate(F.col("handed_on")[name]).over(across_slices).alias(name) for name, measure in measures.items()
+        measure.aggregate(F.col("handed_on")[name]).over(across_slices).alias(name)
+        for name, measure in measures.items()
     ]
     return (
         edges.select(_SLICE, F.inline(F.array(opening, closing)))

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
 from tillhouse.functions.payloads import member_types
-from tillhouse.operators.joins import join_totals, stack
+from tillhouse.operators.joins import join_totals, lookup, stack
 from tillhouse.operators.ordered import previous_row, running_max, with_running
 from tillhouse.operators.quality import RuleSet
 from tillhouse.plans.cleaning import BATCH_EXPENSE_RULES, BATCH_SALE_RULES, EXPENSE_RULES, SALE_RULES, first_sales
 from tillhouse.plans.records import parse_expenses, parse_sales
 from tillhouse.schemas import ARRIVAL
+from tillhouse.session import materialize
 
 _SALE_CONTENT = ("employee_id", "region_id", "product_id", "quantity", "amount", "event_time")
 
@@ -53,8 +54,9 @@ def message_accounting(sales: DataFrame, expenses: DataFrame) -> DataFrame:
 def field_census(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Per topic, top-level payload field and JSON type: how many raw messages had it, and from when to when."""
     messages = stack({name: rows.select("msg_value", "msg_timestamp") for name, rows in topics.items()}, "source")
+    members = F.explode(member_types(F.col("msg_value"))).alias("field", "sent_as")
     return (
-        messages.select("source", "msg_timestamp", F.explode(member_types(F.col("msg_value"))).alias("field", "sent_as"))
+        messages.select("source", "msg_timestamp", members)
         .groupBy("source", "field", "sent_as")
         .agg(
             F.count("*").alias("messages"),
@@ -107,19 +109,25 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
     in order message by message. An offset must not occur twice in its partition.
     """
     partition = ["source", "msg_partition"]
-    mark = F.struct(F.col("msg_offset").alias("offset"), F.col("msg_timestamp").alias("time"))
+    offset, time = F.col("msg_offset"), F.col("msg_timestamp")
+
+    def mark(name: str, offset: Column, time: Column) -> Column:
+        return F.struct(offset.alias("offset"), time.alias("time")).alias(name)
+
     messages = stack({name: rows.select(*ARRIVAL) for name, rows in topics.items()}, "source").withColumn(
-        "block", F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
+        "block", F.shiftright(offset, _OFFSET_BLOCK_BITS)
     )
     blocks = messages.groupBy(*partition, "block").agg(
-        F.struct(F.min("msg_offset").alias("offset"), F.min_by("msg_timestamp", "msg_offset").alias("time")).alias("low"),
-        F.struct(F.max("msg_offset").alias("offset"), F.max_by("msg_timestamp", "msg_offset").alias("time")).alias("high"),
+        mark("low", F.min(offset), F.min_by(time, offset)),
+        mark("high", F.max(offset), F.max_by(time, offset)),
         F.count("*").alias("present"),
     )
+    blocks = materialize(blocks)
     unbroken = F.col("present") == F.col("high.offset") - F.col("low.offset") + 1
-    singles = messages.join(blocks.where(~unbroken), [*partition, "block"], "left_semi")
+    broken = blocks.where(~unbroken).select(*partition, "block")
+    singles = lookup(messages, broken, broken.columns, "left_semi", broadcast=True)
     runs = blocks.where(unbroken).select(*partition, "low", "high")
-    runs = runs.unionByName(singles.select(*partition, mark.alias("low"), mark.alias("high")))
+    runs = runs.unionByName(singles.select(*partition, mark("low", offset, time), mark("high", offset, time)))
     below, above = F.col("previous.high"), F.col("low")
     return (
         with_running(runs, partition, [above["offset"]], previous=previous_row("high"))

@@ -56,11 +56,11 @@ def updated_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
 
 def redated(booked: DataFrame) -> DataFrame:
     """Sales booked under several dates, with the row that should stand and the amount counted in excess."""
-    recency = F.struct("ingestion_time", "sale_date", "amount")
+    standing = F.max(F.struct("ingestion_time", "sale_date", "amount")).alias("standing")
     return (
         COMPLETE_KEY.valid(booked)
         .groupBy("sale_id")
-        .agg(F.count_distinct("sale_date").alias("dates"), F.max(recency).alias("standing"), total("amount").alias("all"))
+        .agg(F.count_distinct("sale_date").alias("dates"), standing, total("amount").alias("all"))
         .where(F.col("dates") > 1)
         .select(
             "sale_id",

@@ -41,7 +41,11 @@ def salaries_due(history: DataFrame, pay_rates: DataFrame, pay_dates: Sequence[d
     monthly = whole_quotient(F.coalesce("salary", F.lit(DEFAULT_SALARY)), 12).cast("decimal(19, 0)")
     adjusted = whole_quotient(monthly * F.coalesce("pay_percent", F.lit(PAR_PERCENT)), 100)
     return lookup(on_staff, pay_rates, "region_id", "left", broadcast=True).select(
-        "pay_date", "employee_id", "region_id", F.lit(SALARY_TYPE).alias("expense_type"), adjusted.alias("expense_amount")
+        "pay_date",
+        "employee_id",
+        "region_id",
+        F.lit(SALARY_TYPE).alias("expense_type"),
+        adjusted.alias("expense_amount"),
     )
 
 

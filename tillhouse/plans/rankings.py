@@ -51,5 +51,6 @@ def newest_sales(sales: DataFrame, count: int = 5) -> DataFrame:
     """The newest sales by id and by arrival, each row with the size of the whole table."""
     shown = ["sales_id", "amount", "event_time"]
     rows = sales.select(*shown, *ARRIVAL)
-    listings = stack({"by_id": newest(rows, ["sales_id"], count), "by_arrival": newest(rows, ARRIVAL, count)}, "listing")
+    orders = {"by_id": ["sales_id"], "by_arrival": ARRIVAL}
+    listings = stack({name: newest(rows, order, count) for name, order in orders.items()}, "listing")
     return listings.select("listing", "row_no", *shown, rows.agg(F.count("*")).scalar().alias("total_rows"))

@@ -133,6 +133,11 @@ def daily_totals(sales: DataFrame, expenses: DataFrame) -> DataFrame:
     return entries.groupBy("event_date", "region_id").agg(*ledger_totals())
 
 
+def hourly_sum(facts: DataFrame, amount: str, name: str, windows: Tumbling = HOURS) -> DataFrame:
+    """Just one total of an hourly report, as `name`, for uses that need none of its costlier measures."""
+    return windows.aggregate(windows.watermarked(facts), REGION, {name: F.sum(amount)})
+
+
 def reconcile(sales_report: DataFrame, expense_report: DataFrame) -> DataFrame:
     """Revenue beside spend per hour and city, from the two named hourly reports. A missing side is 0."""
     keys = ["window_start", "window_end", "city"]

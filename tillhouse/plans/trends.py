@@ -5,7 +5,9 @@ The windows here run over totals, never over facts: a region has one row per day
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start, week_start
@@ -79,19 +81,18 @@ def restated_weeks(sales: DataFrame, expenses: DataFrame) -> DataFrame:
     sales_and_refunds = SALE_RULES.without("amount").valid(first_sales(sales)).dropna(subset=["amount"])
     first_expenses = EXPENSE_RULES.without("employee_id").valid(first_arrivals(expenses, "expense_id", ARRIVAL))
     assigned = F.col("employee_id").isNotNull()
-    place = ["event_time", "region_id"]
-    entries = (
-        sales_and_refunds.select(*place, F.when(sale >= 0, sale).alias("earned"), F.when(sale < 0, sale).alias("refund"))
-        .unionByName(EXPENSE_RULES.valid(expenses).select(*place, expense.alias("spent")), allowMissingColumns=True)
-        .unionByName(
-            first_expenses.select(
-                *place, F.when(assigned, expense).alias("spent_once"), F.when(~assigned, expense).alias("unassigned")
-            ),
-            allowMissingColumns=True,
-        )
-    )
+
+    def entries(facts: DataFrame, **amounts: Column) -> DataFrame:
+        return facts.withColumns(amounts).select("event_time", "region_id", *amounts)
+
+    parts = [
+        entries(sales_and_refunds, earned=F.when(sale >= 0, sale), refund=F.when(sale < 0, sale)),
+        entries(EXPENSE_RULES.valid(expenses), spent=expense),
+        entries(first_expenses, spent_once=F.when(assigned, expense), unassigned=F.when(~assigned, expense)),
+    ]
     return (
-        entries.dropna(subset=["event_time"])
+        reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+        .dropna(subset=["event_time"])
         .groupBy(week_start("event_time").alias("week_start"), "region_id")
         .agg(
             (total("earned") - total("spent")).alias("reported_profit"),

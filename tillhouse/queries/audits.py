@@ -14,8 +14,7 @@ from tillhouse.queries.ingestion import RAW_MESSAGES_SQL
 
 def message_accounting_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Every day's sale and expense messages, accounted for as duplicate, clean or quarantined."""
-    inputs = Inputs(spark, folder)
-    return audits.message_accounting(inputs.topic("sales").read(), inputs.topic("expenses").read())
+    return audits.message_accounting(**Inputs(spark, folder).messages("sales", "expenses"))
 
 
 MESSAGE_ACCOUNTING_SQL = sql.over_views("""
@@ -30,7 +29,7 @@ GROUP BY source, arrival_date
 
 def payload_field_census(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and types that producers really send. Parsing ignores new fields and nulls mistyped ones."""
-    return audits.field_census({name: topic.read() for name, topic in Inputs(spark, folder).topics().items()})
+    return audits.field_census(Inputs(spark, folder).messages())
 
 
 FIELD_CENSUS_SQL = f"""
@@ -77,7 +76,7 @@ FROM sales WHERE sales_id IS NOT NULL GROUP BY sales_id HAVING variants > 1
 
 def offset_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that ingestion lost without failing, as gaps in each topic partition's offsets."""
-    return audits.offset_gaps({name: topic.read() for name, topic in Inputs(spark, folder).topics().items()})
+    return audits.offset_gaps(Inputs(spark, folder).messages())
 
 
 OFFSET_GAPS_SQL = f"""
@@ -92,7 +91,8 @@ WINDOW offsets AS (PARTITION BY source, msg_partition ORDER BY msg_offset) QUALI
 def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sales and expenses that point to an unknown region or employee, or to someone not then employed."""
     inputs = Inputs(spark, folder)
-    return attribution.orphans(inputs.clean_sales(), inputs.clean_expenses(), inputs.employee_history(), inputs.regions())
+    sales, expenses = inputs.clean_sales(), inputs.clean_expenses()
+    return attribution.orphans(sales, expenses, inputs.employee_history(), inputs.regions())
 
 
 ORPHAN_FACTS_SQL = sql.over_views(f"""

@@ -83,7 +83,8 @@ def upsert_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), Warehouse.for_one_run(spark)
     source = bookings.pending_submissions(inputs.read("incoming_sales"), _stored_cursor(inputs))
     version = change_feed.last_version(inputs.read("sale_change_feed")) + 1
-    warehouse.table(catalog.BOOKED_FEED).append(upsert_changes(inputs.read("booked_sales"), source, BOOKING_KEY, version))
+    changes = upsert_changes(inputs.read("booked_sales"), source, BOOKING_KEY, version)
+    warehouse.table(catalog.BOOKED_FEED).append_partition(changes)
     return warehouse.read(catalog.BOOKED_FEED).drop("commit_timestamp")
 
 
@@ -119,7 +120,8 @@ MERGED_TOTALS_SQL = sql.over_views(
     pending=_PENDING_SQL,
     merged=_MERGED_SQL,
     select="""
-SELECT sale_date, sum(old)::BIGINT AS total_before, sum(new - old)::BIGINT AS net_change, sum(new)::BIGINT AS total_after
+SELECT sale_date, sum(old)::BIGINT AS total_before, sum(new - old)::BIGINT AS net_change,
+       sum(new)::BIGINT AS total_after
 FROM (SELECT sale_date, coalesce(amount, 0) AS old, 0 AS new FROM booked
       UNION ALL SELECT sale_date, 0, coalesce(amount, 0) FROM merged)
 GROUP BY sale_date

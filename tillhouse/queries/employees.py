@@ -195,7 +195,9 @@ LEFT JOIN region_pay_rates ON region_pay_rates.region_id = versions.region_id
 PAYROLL_SQL = sql.over_views(_SALARIES_DUE_SQL)
 
 
-def payroll_reconciliation(spark: SparkSession, folder: str, pay_dates: Sequence[date] = schedule.PAY_DATES) -> DataFrame:
+def payroll_reconciliation(
+    spark: SparkSession, folder: str, pay_dates: Sequence[date] = schedule.PAY_DATES
+) -> DataFrame:
     """The salaries booked as expenses beside those due by the history: ok, differs, unpaid or not_due."""
     due = monthly_payroll(spark, folder, pay_dates)
     return payroll.reconcile_salaries(due, Inputs(spark, folder).records("expenses"), pay_dates)
@@ -226,7 +228,8 @@ def sales_with_employee_version(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SALES_WITH_SELLER_SQL = sql.over_views(f"""
-SELECT sales_id, fact.employee_id, event_time, amount, valid_from, role, department, versions.region_id AS home_region_id
+SELECT sales_id, fact.employee_id, event_time, amount, valid_from, role, department,
+       versions.region_id AS home_region_id
 FROM clean_sales fact {sql.JOIN_VERSION_IN_FORCE}
 """)
 

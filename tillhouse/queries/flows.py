@@ -129,8 +129,7 @@ def always_on_hourly_reports(
     Returns the main figure of each stored row of the three reports: revenue, spend and profit.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.for_one_run(spark)
-    messages = {name: inputs.topic(name).read() for name in ("sales", "expenses", "regions")}
-    for topics in instalments(messages, warehouse.root / "inbox", restarts):
+    for topics in instalments(inputs.messages("sales", "expenses", "regions"), warehouse.root / "inbox", restarts):
         with flows.hourly_reports_running(warehouse, topics, timedelta(milliseconds=250)) as running:
             running.catch_up()
 

@@ -69,8 +69,7 @@ FROM expenses WHERE {_past_cursor_sql("expenses")} AND expense_amount > 0
 def batch_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Run the sales and expense loads and return what they turn away, telling bad records from empty ones."""
     inputs, warehouse = _at_stored_cursors(spark, folder)
-    loads.load_sales(warehouse, inputs.topic("sales").read())
-    loads.load_expenses(warehouse, inputs.topic("expenses").read())
+    loads.load_topics(warehouse, inputs.messages("sales", "expenses"))
     return loads.rejects(warehouse)
 
 

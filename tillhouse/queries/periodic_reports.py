@@ -221,7 +221,8 @@ def newest_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 NEWEST_SALES_SQL = sql.over_views(f"""
-SELECT listing, row_no::INTEGER AS row_no, sales_id, amount, event_time, (SELECT count(*) FROM clean_sales) AS total_rows
+SELECT listing, row_no::INTEGER AS row_no, sales_id, amount, event_time,
+       (SELECT count(*) FROM clean_sales) AS total_rows
 FROM (SELECT 'by_id' AS listing, row_number() OVER (ORDER BY sales_id DESC) AS row_no, * FROM clean_sales
       UNION ALL SELECT 'by_arrival', row_number() OVER (ORDER BY {sql.LAST_ARRIVAL_FIRST}), * FROM clean_sales)
 WHERE row_no <= 5

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from tillhouse.jobs import gold
 from tillhouse.plans import audits, reports
 from tillhouse.queries import schedule
 from tillhouse.queries import shared_sql as sql
+from tillhouse.session import side_by_side
 from tillhouse.sources.replay import backlog, instalments
 from tillhouse.sources.tables import ParquetTable
 from tillhouse.sources.warehouse import Warehouse
@@ -117,7 +119,9 @@ FROM totals JOIN cities USING (region_id) WHERE {sql.closed("event_date + 1", "1
 )
 
 
-def hourly_profit_stream(spark: SparkSession, folder: str, wait_limit: float | None = gold.PROFIT_WAIT_LIMIT) -> DataFrame:
+def hourly_profit_stream(
+    spark: SparkSession, folder: str, wait_limit: float | None = gold.PROFIT_WAIT_LIMIT
+) -> DataFrame:
     """Stream clean sales and expenses together into profit and margin per closed hour and region."""
     warehouse, clean = _clean_backlog(spark, folder, "sales", "expenses")
     drain(gold.hourly_profit_stream(warehouse, clean, wait_limit=wait_limit))
@@ -139,14 +143,18 @@ WHERE {sql.closed("window_end", "30 MINUTES", "ledger")}
 HOURLY_PROFIT_SQL = sql.over_views(_CLOSED_HOURS_SQL)
 
 
-def daily_profit_stream(spark: SparkSession, folder: str, wait_limit: float | None = gold.PROFIT_WAIT_LIMIT) -> DataFrame:
+def daily_profit_stream(
+    spark: SparkSession, folder: str, wait_limit: float | None = gold.PROFIT_WAIT_LIMIT
+) -> DataFrame:
     """Stream clean sales and expenses together into profit and margin per closed day and region."""
     warehouse, clean = _clean_backlog(spark, folder, "sales", "expenses")
     drain(gold.daily_profit_stream(warehouse, clean, wait_limit=wait_limit))
     return warehouse.read(catalog.DAILY_PROFIT)
 
 
-_DAYS_SQL = f"SELECT event_date AS date, region_id, {_LEDGER_TOTALS_SQL} FROM ledger WHERE date IS NOT NULL GROUP BY ALL"
+_DAYS_SQL = f"""
+SELECT event_date AS date, region_id, {_LEDGER_TOTALS_SQL} FROM ledger WHERE date IS NOT NULL GROUP BY ALL
+"""
 DAILY_PROFIT_SQL = sql.over_views(
     totals=_DAYS_SQL,
     select=f"""
@@ -247,7 +255,11 @@ def _run_on_schedule(
 def hourly_sales_expense_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly sales and expense reports side by side per city, keeping hours that only one of them has."""
     inputs = Inputs(spark, folder)
-    sold, spent = reports.hourly_sales(inputs.clean_sales()), reports.hourly_expenses(inputs.clean_expenses())
+    sides = [
+        partial(reports.hourly_sum, inputs.clean_sales(), "amount", "total_revenue"),
+        partial(reports.hourly_sum, inputs.clean_expenses(), "expense_amount", "total_spent"),
+    ]
+    sold, spent = side_by_side(spark, sides)
     regions = inputs.regions()
     return reports.reconcile(reports.with_city(sold, regions), reports.with_city(spent, regions))
 

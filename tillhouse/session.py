@@ -71,7 +71,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs depend on, and their tuning, to a session made elsewhere."""
-    tuning = TUNING | LOCAL_TUNING if _is_local(spark) else TUNING
+    tuning = TUNING
+    if _is_local(spark):
+        tuning = TUNING | LOCAL_TUNING | {SHUFFLE_PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
     unset = {name: value for name, value in tuning.items() if spark.conf.get(name, None) is None}
     _apply(spark, unset | REQUIRED_SETTINGS)
     return spark
@@ -150,4 +152,4 @@ def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return spark.sparkContext.master.startswith("local")

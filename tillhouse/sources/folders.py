@@ -28,16 +28,14 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
-    def names(self, prefix: str = "") -> list[str]:
-        """The sorted names of the entries that start with `prefix`; none if the folder is missing."""
-        system, path = self._resolve()
-        if not system.exists(path):
-            return []
+    def glob(self, pattern: str) -> list[Folder]:
+        """What lies under this folder and matches a pattern with wildcards, in order of name."""
+        system, path = (self / pattern)._resolve()
         # One text crosses from the JVM at once; each entry on its own would take several calls.
-        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(path))
         listing = self._java("scala.Predef").genericWrapArray(entries).mkString("\n")
-        found = (entry.rpartition("/")[2] for entry in listing.splitlines())
-        return sorted(name for name in found if name.startswith(prefix))
+        depth = len(pattern.split("/"))
+        return [self / "/".join(entry.split("/")[-depth:]) for entry in sorted(listing.splitlines())]
 
     def is_file(self) -> bool:
         """Whether the path names a single file instead."""

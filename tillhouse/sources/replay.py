@@ -32,14 +32,16 @@ def instalments(
     """
     held = folder / "_held"
     cuts_passed = sum((F.when(F.col(time) >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    writers = {name: df.withColumn(_INSTALMENT, cuts_passed).write.partitionBy(_INSTALMENT) for name, df in rows.items()}
-    side_by_side(folder.spark, [partial(writer.parquet, (held / name).path) for name, writer in writers.items()])
 
+    def hold(name: str) -> None:
+        rows[name].withColumn(_INSTALMENT, cuts_passed).write.parquet((held / name).path, partitionBy=_INSTALMENT)
+
+    side_by_side(folder.spark, [partial(hold, name) for name in rows])
     inboxes = {name: ParquetTable(folder / name / "*", df.schema) for name, df in rows.items()}
     for number in range(len(cuts) + 1):
         for name, df in rows.items():
             due, delivered = held / name / f"{_INSTALMENT}={number}", folder / name / str(number)
-            if due.names():
+            if due.glob("*"):
                 due.rename(delivered)
             else:
                 # An empty instalment still makes a batch, so that batch numbers do not depend on the data.

@@ -46,17 +46,16 @@ class DeclaredTable:
     def with_column(self, declaration: str, after: str | None = None) -> Self:
         """The table with one more column, at the end by default. No file changes; stored rows read it as null."""
         fields = list(self.schema)
-        fields.insert(len(fields) if after is None else self.schema.names.index(after) + 1, StructType.fromDDL(declaration)[0])
+        position = len(fields) if after is None else self.schema.names.index(after) + 1
+        fields.insert(position, StructType.fromDDL(declaration)[0])
         return replace(self, schema=StructType(fields))
 
-    def _stream_files(self, path: str, *outer_folders: str, files_per_batch: int | None = None) -> DataFrame:
+    def _stream_files(self, path: str, *outer_folders: str) -> DataFrame:
         # A file stream needs the columns that come from folder names last, in folder order.
         stored = [field for field in self.schema if field.name != self.partition_by]
         from_folders = [StructField(name, StringType()) for name in outer_folders]
         from_folders += [field for field in self.schema if field.name == self.partition_by]
         reader = self.spark.readStream.schema(StructType(stored + from_folders)).options(**_STREAM_OPTIONS)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(path).select(*self.schema.names)
 
     def _conformed(self, df: DataFrame) -> DataFrame:
@@ -65,19 +64,17 @@ class DeclaredTable:
 
 @dataclass(frozen=True)
 class ParquetTable(DeclaredTable):
-    """A Parquet file or folder. `files_per_batch` splits a stream's backlog into several batches."""
-
-    files_per_batch: int | None = None
+    """A Parquet file or folder."""
 
     def read(self) -> DataFrame:
         """The rows stored now."""
         return self.spark.read.schema(self.schema).parquet(self.folder.path).select(*self.schema.names)
 
     def read_stream(self) -> DataFrame:
-        """The rows from the beginning, and then those that are added."""
+        """The rows stored so far in one batch, since files have no order, and then those that are added."""
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         source = self.folder.parent / f"{{{self.folder.name}}}" if self.folder.is_file() else self.folder
-        return self._stream_files(source.path, files_per_batch=self.files_per_batch)
+        return self._stream_files(source.path)
 
     def stream_writer(self, df: DataFrame) -> DataStreamWriter:
         """A writer that appends the stream `df` to this table."""
@@ -106,10 +103,9 @@ class VersionedTable(DeclaredTable):
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
         found = []
-        for mode in self.folder.names("mode="):
-            for name in (self.folder / mode).names("write="):
-                version, _, label = name.removeprefix("write=v").partition("-")
-                found.append(Write(int(version), mode.removeprefix("mode="), label, self.folder / mode / name))
+        for folder in self.folder.glob("mode=*/write=*"):
+            version, _, label = folder.name.removeprefix("write=v").partition("-")
+            found.append(Write(int(version), folder.parent.name.removeprefix("mode="), label, folder))
         return sorted(found, key=lambda write: write.version)
 
     def has(self, label: str) -> bool:
@@ -139,7 +135,11 @@ class VersionedTable(DeclaredTable):
 
     def append(self, df: DataFrame, label: str = "") -> None:
         """Add rows that have every declared column."""
-        self._write(df, _APPEND, label)
+        self._write(self._arranged(df), _APPEND, label)
+
+    def append_partition(self, df: DataFrame, label: str = "") -> None:
+        """Add rows that all share a partition, such as one version of a feed, and so need no shuffle."""
+        self._write(self._conformed(df), _APPEND, label)
 
     def insert(self, df: DataFrame, label: str = "") -> None:
         """Add rows that have only some of the declared columns. They land by name; the rest are null."""
@@ -149,7 +149,7 @@ class VersionedTable(DeclaredTable):
 
     def overwrite(self, df: DataFrame, label: str = "", cluster_by: Sequence[str] = ()) -> None:
         """Replace the whole table. With `cluster_by`, each file holds a narrow range of those columns."""
-        self._write(df, _OVERWRITE, label, cluster_by=cluster_by)
+        self._write(self._arranged(df, cluster_by), _OVERWRITE, label)
 
     def replace_partitions(
         self, df: DataFrame, partitions: Collection[PartitionValue], label: str = "", cluster_by: Sequence[str] = ()
@@ -158,7 +158,7 @@ class VersionedTable(DeclaredTable):
 
         Rows that belong to any other partition are refused, and nothing changes.
         """
-        self._write(df, _REPLACE, label, partitions, cluster_by)
+        self._write(self._arranged(df, cluster_by), _REPLACE, label, partitions)
 
     def superseded(self) -> list[str]:
         """The paths of rewrites that no longer hold current rows, for a retention policy to expire.
@@ -168,26 +168,20 @@ class VersionedTable(DeclaredTable):
         live = {path for folder in self._live_folders() for path in (folder.path, folder.parent.path)}
         return [write.folder.path for write in self.writes() if write.mode != _APPEND and write.folder.path not in live]
 
-    def _write(
-        self,
-        df: DataFrame,
-        mode: str,
-        label: str,
-        partitions: Collection[PartitionValue] = (),
-        cluster_by: Sequence[str] = (),
-    ) -> None:
+    def _write(self, df: DataFrame, mode: str, label: str, partitions: Collection[PartitionValue] = ()) -> None:
         writes = self.writes()
         if label and any(write.label == label for write in writes):
             return
         staged = self.folder / "_staging" / uuid.uuid4().hex
-        self._arranged(self._conformed(df), cluster_by).write.parquet(staged.path, partitionBy=self.partition_by)
+        df.write.parquet(staged.path, partitionBy=self.partition_by)
         if mode == _REPLACE:
             self._claim_partitions(staged, partitions)
         version = writes[-1].version + 1 if writes else 1
         staged.rename(self.folder / f"mode={mode}" / f"write=v{version:08d}-{label}")
 
-    def _arranged(self, df: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+    def _arranged(self, df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Gather each partition's rows into few files, yet spread a large partition over many tasks."""
+        df = self._conformed(df)
         partition = [] if self.partition_by is None else [self.partition_by]
         if cluster_by:
             order = [*partition, *cluster_by]
@@ -197,18 +191,21 @@ class VersionedTable(DeclaredTable):
     def _claim_partitions(self, staged: Folder, partitions: Collection[PartitionValue]) -> None:
         """Leave `staged` with exactly one subfolder, if need be an empty one, per replaced partition."""
         claimed = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        written = set(staged.names(f"{self.partition_by}="))
+        written = self._partition_names(staged)
         if strays := written - claimed:
             raise ValueError(f"Rows lie outside the partitions being replaced: {sorted(strays)}")
         for name in claimed - written:
             (staged / name).create()
 
+    def _partition_names(self, folder: Folder) -> set[str]:
+        return {partition.name for partition in folder.glob(f"{self.partition_by}=*")}
+
     def _live_folders(self) -> list[Folder]:
         """Everything since the last overwrite, less the partitions that a later write replaced."""
         live: list[Folder] = []
         replaced: set[str] = set()
         for write in reversed(self.writes()):
-            held = set(write.folder.names(f"{self.partition_by}=")) if replaced or write.mode == _REPLACE else set()
+            held = self._partition_names(write.folder) if replaced or write.mode == _REPLACE else set()
             live += [write.folder / name for name in sorted(held - replaced)] if held & replaced else [write.folder]
             if write.mode == _OVERWRITE:
                 break
@@ -218,7 +215,8 @@ class VersionedTable(DeclaredTable):
 
     def _read_folders(self, folders: Sequence[Folder]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema])
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*[folder.path for folder in folders]).select(*self.schema.names)
 
@@ -228,9 +226,5 @@ Table = ParquetTable | VersionedTable
 
 def literal_rows(spark: SparkSession, schema: str, *rows: Sequence[object]) -> DataFrame:
     """A few rows typed by hand, as constants in the plan, so that no Python worker is needed to read them."""
-    fields = StructType.fromDDL(schema)
-    structs = [
-        F.struct(*[F.lit(value).cast(field.dataType).alias(field.name) for field, value in zip(fields, row, strict=True)])
-        for row in rows
-    ]
+    structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))

@@ -85,5 +85,5 @@ class Warehouse:
         return self.root / spec.home / f"generation-{self._generation(spec.home)}"
 
     def _generation(self, home: str) -> int:
-        names = (self.root / home).names("generation-")
-        return max((int(name.removeprefix("generation-")) for name in names), default=1)
+        generations = (self.root / home).glob("generation-*")
+        return max((int(folder.name.removeprefix("generation-")) for folder in generations), default=1)

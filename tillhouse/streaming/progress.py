@@ -39,7 +39,7 @@ def late_drops(run: StreamRun) -> int:
 def _record(log: VersionedTable, runs: Sequence[StreamRun]) -> None:
     run_no = len(log.writes()) + 1
     for run in runs:
-        logger.info("Run %d of %s: %d batches, %d dropped as late", run_no, run.stream, len(run.batches), late_drops(run))
+        logger.info("Run %d of %s: %d batches, %d late drops", run_no, run.stream, len(run.batches), late_drops(run))
     rows = [(run_no, run.stream, *figures, run.hit_wait_limit) for run in runs for figures in _batch_figures(run)]
     log.append(literal_rows(log.spark, PROGRESS_LOG, *rows))
 
