@@ -1,5 +1,7 @@
 """Whole flows: after a failed job, on a timer, and from the command line."""
 
+import threading
+import time
 from datetime import timedelta
 
 import pytest
@@ -41,6 +43,31 @@ def test_reports_on_a_timer_pick_up_new_messages_and_survive_a_restart(spark, wa
     assert rows(warehouse.read(catalog.HOURLY_PROFIT), "hour", "profit") == [(10, 60), (12, 60), (14, 60)]
     assert column(warehouse.read(catalog.HOURLY_SALES), "total_revenue") == [100] * 3
     assert column(warehouse.read(catalog.HOURLY_EXPENSES), "total_spent") == [40] * 3
+    assert sum(column(warehouse.read(catalog.STREAM_PROGRESS).where("stream = 'bronze_sales'"), "input_rows")) == 6
+
+
+def test_reports_start_although_a_topic_never_falls_quiet_and_run_until_told_to_stop(spark, warehouse, morning):
+    stopping, deadline = threading.Event(), time.monotonic() + 120
+
+    def sell_until_a_report_appears():
+        while not warehouse.table(catalog.HOURLY_PROFIT).writes() and time.monotonic() < deadline:
+            morning["sales"].send(sale(2))
+            time.sleep(0.2)
+        stopping.set()
+
+    threading.Thread(target=sell_until_a_report_appears, daemon=True).start()
+    flows.run_hourly_reports(warehouse, morning, timedelta(seconds=2), stopping)
+    assert time.monotonic() < deadline
+    assert column(warehouse.read(catalog.HOURLY_PROFIT), "profit") == [60]
+    assert spark.streams.active == []
+
+
+def test_the_command_line_lists_superseded_folders(spark, warehouse, capsys):
+    regions = warehouse.table(catalog.REGIONS)
+    for _ in range(2):
+        regions.overwrite(regions.read())
+    cli.main(["superseded", "--warehouse", warehouse.root.path])
+    assert capsys.readouterr().out.splitlines() == [regions.writes()[0].folder.path]
 
 
 @pytest.mark.parametrize(

@@ -76,6 +76,14 @@ def test_only_rewrites_without_current_rows_are_superseded(table, orders):
     assert [Path(path).name for path in table.superseded()] == ["write=v00000002-outdated"]
 
 
+def test_an_overwrite_is_needed_for_as_long_as_it_hides_earlier_rows(table, orders):
+    table.overwrite(orders((jan(1), 5)), "first")
+    table.replace_partitions(orders((jan(1), 6)), [jan(1)])
+    assert table.superseded() == []
+    table.overwrite(orders((jan(1), 7)))
+    assert [Path(path).name for path in table.superseded()] == ["write=v00000002-first", "write=v00000003-"]
+
+
 def test_inserted_columns_land_by_name(spark, table):
     table.insert(literal_rows(spark, "amount int", [8]))
     assert rows(table.read([None])) == [(None, 0), (None, 8)]

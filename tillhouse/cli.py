@@ -14,6 +14,7 @@ from tillhouse.inputs import Inputs
 from tillhouse.jobs import bookings, flows, maintenance
 from tillhouse.plans.records import TOPICS
 from tillhouse.session import build_session
+from tillhouse.sources.tables import VersionedTable
 from tillhouse.sources.topics import KafkaTopic, Topic
 from tillhouse.sources.warehouse import Warehouse
 
@@ -47,8 +48,7 @@ def hourly_reports(warehouse: Warehouse, options: Namespace) -> None:
     for signal_number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(signal_number, lambda *_: stopping.set())
     topics = _topics(warehouse, options, "sales", "expenses", "regions")
-    with flows.hourly_reports_running(warehouse, topics, timedelta(seconds=options.interval)) as running:
-        running.watch(stopping.is_set)
+    flows.run_hourly_reports(warehouse, topics, timedelta(seconds=options.interval), stopping)
 
 
 def merge_bookings(warehouse: Warehouse, options: Namespace) -> None:
@@ -64,6 +64,14 @@ def compact_sales(warehouse: Warehouse, options: Namespace) -> None:
     maintenance.compact(warehouse.table(catalog.SALES), ["region_id"], options.dates)
 
 
+def superseded(warehouse: Warehouse, options: Namespace) -> None:
+    """Print the folders that no table needs any longer, for a retention policy to expire."""
+    for spec in catalog.BY_VIEW_NAME.values():
+        if spec.kind is VersionedTable:
+            for path in warehouse.locate(spec).superseded():
+                print(path)
+
+
 def sql(warehouse: Warehouse, options: Namespace) -> None:
     """Show the result of a Spark SQL statement over the tables, each named <layer>_<table>."""
     named = [spec for name, spec in catalog.BY_VIEW_NAME.items() if name in options.statement.lower()]
@@ -107,6 +115,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--input", required=True, metavar="FOLDER", help="where the booking tables lie")
     command = add(compact_sales)
     command.add_argument("--dates", type=date.fromisoformat, nargs="+", metavar="DATE", help="default: all")
+    add(superseded)
     command = add(sql)
     command.add_argument("statement")
     command.add_argument("--rows", type=int, default=20, metavar="N", help="how many to show (default: 20)")

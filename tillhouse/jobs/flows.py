@@ -5,6 +5,7 @@ A failed job fails its flow. Every job keeps its own progress, so the next run c
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
@@ -16,9 +17,11 @@ from tillhouse.jobs import bronze, gold, history, loads, silver
 from tillhouse.session import side_by_side
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.progress import drain_and_log
+from tillhouse.streaming.progress import drain_and_log, record
 from tillhouse.streaming.runner import RunningStreams, Stream, drain
 
+_INTERVALS_PER_LOG_ENTRY = 10
+
 
 def run_stream_flow(
     warehouse: Warehouse, topics: Mapping[str, Topic], as_of: date, past_weeks: int = 1, wait_limit: float | None = None
@@ -79,6 +82,17 @@ def hourly_reports_running(
             gold.hourly_profit_stream(warehouse, clean, wait_for_both=True),
         )
         yield running
+    record(warehouse.table(catalog.STREAM_PROGRESS), running.new_batches())
+
+
+def run_hourly_reports(
+    warehouse: Warehouse, topics: Mapping[str, Topic], interval: timedelta, stopping: threading.Event
+) -> None:
+    """Keep the hourly reports running, and their batches in the progress log, until `stopping` is set."""
+    with hourly_reports_running(warehouse, topics, interval) as running:
+        while not stopping.is_set():
+            running.watch(stopping, interval * _INTERVALS_PER_LOG_ENTRY)
+            record(warehouse.table(catalog.STREAM_PROGRESS), running.new_batches())
 
 
 def _cleaning_streams(warehouse: Warehouse, topics: Iterable[str]) -> list[Stream]:

@@ -149,7 +149,9 @@ def _publishing(
         with cached(batch) as closed:
             # Counting runs every partition, which each must do to save its state, even on a replay.
             if closed.count():
-                table.append(closed if regions is None else reports.with_city(closed, regions.read()), label)
+                named = closed if regions is None else reports.with_city(closed, regions.read())
+                # A usual batch closes one window, which would otherwise take a file per region.
+                table.append(named.repartition("window_start"), label)
 
     return Stream(warehouse, spec, batch_writer(report, publish), wait_limit, _report_settings(warehouse.spark))
 

@@ -163,10 +163,12 @@ class VersionedTable(DeclaredTable):
     def superseded(self) -> list[str]:
         """The paths of rewrites that no longer hold current rows, for a retention policy to expire.
 
-        Appends are never listed, since a stream may yet replay them.
+        Appends are never listed, since a stream may yet replay them, nor the last overwrite, which hides them.
         """
-        live = {path for folder in self._live_folders() for path in (folder.path, folder.parent.path)}
-        return [write.folder.path for write in self.writes() if write.mode != _APPEND and write.folder.path not in live]
+        rewrites = [write for write in self.writes() if write.mode != _APPEND]
+        needed = {path for folder in self._live_folders() for path in (folder.path, folder.parent.path)}
+        needed.update([write.folder.path for write in rewrites if write.mode == _OVERWRITE][-1:])
+        return [write.folder.path for write in rewrites if write.folder.path not in needed]
 
     def _write(self, df: DataFrame, mode: str, label: str, partitions: Collection[PartitionValue] = ()) -> None:
         writes = self.writes()

@@ -43,10 +43,15 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, new_run_folder(spark))
 
+    def locate(self, spec: TableSpec[Kind]) -> Kind:
+        """The declared table, whether or not its folder exists yet."""
+        return spec.kind(self._home(spec) / spec.name, StructType.fromDDL(spec.schema), spec.partition_by)
+
     def table(self, spec: TableSpec[Kind]) -> Kind:
         """The declared table, created empty if it is missing."""
-        folder = (self._home(spec) / spec.name).create()
-        return spec.kind(folder, StructType.fromDDL(spec.schema), spec.partition_by)
+        table = self.locate(spec)
+        table.folder.create()
+        return table
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows that the table holds now."""

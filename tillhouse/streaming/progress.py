@@ -26,9 +26,9 @@ def drain_and_log(log: VersionedTable, *streams: Stream) -> None:
     try:
         runs = drain(*streams)
     except WaitLimitExceeded as error:
-        _record(log, error.runs)
+        record(log, error.runs)
         raise
-    _record(log, runs)
+    record(log, runs)
 
 
 def late_drops(run: StreamRun) -> int:
@@ -36,7 +36,10 @@ def late_drops(run: StreamRun) -> int:
     return sum(state.numRowsDroppedByWatermark for batch in run.batches for state in batch.stateOperators)
 
 
-def _record(log: VersionedTable, runs: Sequence[StreamRun]) -> None:
+def record(log: VersionedTable, runs: Sequence[StreamRun]) -> None:
+    """Add the batches of some streams to `log`, under the next run number."""
+    if not runs:
+        return
     run_no = len(log.writes()) + 1
     for run in runs:
         logger.info("Run %d of %s: %d batches, %d late drops", run_no, run.stream, len(run.batches), late_drops(run))

@@ -6,6 +6,7 @@ chosen here; either way they resume from their saved progress, and a failure is
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -109,7 +110,8 @@ class RunningStreams:
 
     def __init__(self, interval: timedelta) -> None:
         self._interval = interval
-        self._queries: list[StreamingQuery] = []
+        self._queries: dict[str, StreamingQuery] = {}
+        self._last_reported: dict[str, int] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -122,27 +124,47 @@ class RunningStreams:
 
         Otherwise, after a long stop, one input's backlog could close windows ahead of another's.
         """
-        first = len(self._queries)
         for stream in streams:
-            self._queries.append(stream.start(processingTime=interval_text(self._interval)))
-        for query in self._queries[first:]:
-            query.processAllAvailable()
+            self._queries[stream.name] = stream.start(processingTime=interval_text(self._interval))
+        for stream in streams:
+            _await_first_batch(self._queries[stream.name])
 
     def catch_up(self) -> None:
-        """Wait until everything that has arrived has passed through all layers."""
-        for query in self._queries:
+        """Wait until everything that has arrived has passed through all layers. The topics must fall quiet."""
+        for query in self._queries.values():
             query.processAllAvailable()
 
-    def watch(self, should_stop: Callable[[], bool]) -> None:
-        """Block until `should_stop()` is true. If a stream fails before that, raise its error."""
-        while not should_stop():
-            for query in self._queries:
+    def watch(self, stopping: threading.Event, duration: timedelta) -> None:
+        """Block for `duration` or until `stopping` is set. If a stream fails before that, raise its error."""
+        deadline = time.monotonic() + duration.total_seconds()
+        while not stopping.is_set() and time.monotonic() < deadline:
+            for query in self._queries.values():
                 query.awaitTermination(_POLL_SECONDS)
 
+    def new_batches(self) -> list[StreamRun]:
+        """What the streams have done since the last call. Spark remembers a stream's last hundred batches."""
+        runs = []
+        for name, query in self._queries.items():
+            finished = [batch for batch in query.recentProgress if "addBatch" in batch.durationMs]
+            if batches := [batch for batch in finished if batch.batchId > self._last_reported.get(name, -1)]:
+                self._last_reported[name] = batches[-1].batchId
+                runs.append(StreamRun(name, batches))
+        return runs
+
     def stop(self) -> None:
         """Stop the streams in the order they were started, each between two batches if it gets there in time."""
         deadline = time.monotonic() + _STOP_GRACE_SECONDS
-        for query in self._queries:
+        for query in self._queries.values():
             while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
                 time.sleep(_POLL_SECONDS)
             query.stop()
+
+
+def _await_first_batch(query: StreamingQuery) -> None:
+    """Wait until a stream has worked off the backlog that it found at its start, or has found none.
+
+    Waiting until nothing is left would never end on a busy topic.
+    """
+    while query.lastProgress is None and not query.status["message"].startswith("Waiting for"):
+        if query.awaitTermination(_POLL_SECONDS):
+            return
