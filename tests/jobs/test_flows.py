@@ -85,3 +85,12 @@ def test_a_flow_from_the_command_line_leaves_tables_for_sql(warehouse, tiny_samp
     cli.main(["compact-sales", "--dates", "2025-01-06", *location])
     cli.main(["sql", f"SELECT sum(amount) AS total FROM {table}", *location])
     assert f"|{sum(filter(None, column(from_duckdb(tiny_sample, statement), 'amount')))}|" in capsys.readouterr().out
+
+
+def test_the_command_line_stores_the_result_of_a_named_query(spark, warehouse, tiny_sample, capsys):
+    locations = ["--input", tiny_sample, "--warehouse", warehouse.root.path]
+    cli.main(["query", "ingestion.profile_hobbies", *locations])
+    stored = spark.read.parquet(capsys.readouterr().out.strip())
+    assert rows(stored) == rows(from_duckdb(tiny_sample, ingestion.HOBBIES_SQL))
+    with pytest.raises(SystemExit):
+        cli.main(["query", "ingestion.missing", *locations])

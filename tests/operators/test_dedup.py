@@ -31,6 +31,14 @@ def test_only_keys_seen_before_are_dropped(spark):
     assert column(dedup.drop_seen(frame(spark, "key int", [None]), seen, "key"), "key") == [None]
 
 
+def test_a_stray_key_does_not_widen_the_ranges_that_reach_the_files(spark, tmp_path):
+    spark.range(5000).write.parquet(str(tmp_path / "seen"))
+    new = frame(spark, "id bigint", [0], [4999], [5000])
+    unseen = dedup.drop_seen(new, spark.read.parquet(str(tmp_path / "seen")), "id")
+    assert column(unseen, "id") == [5000]
+    assert "And(GreaterThanOrEqual(id,4999),LessThanOrEqual(id,5000))" in executed_plan(unseen)
+
+
 def test_a_group_shorter_than_the_listing_is_kept_whole(spark):
     scores = frame(spark, "team int, score int", (1, 5), (1, 9), (1, 7), (2, 1))
     best = ranking.top_per_group(scores, ["team"], [F.desc("score")], 2, "place")

@@ -5,9 +5,12 @@ from __future__ import annotations
 import logging
 import signal
 import threading
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog
 from tillhouse.inputs import Inputs
@@ -79,6 +82,22 @@ def sql(warehouse: Warehouse, options: Namespace) -> None:
     warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
+def query(warehouse: Warehouse, options: Namespace) -> None:
+    """Run a ready-made query, such as an audit, and store its result under <warehouse>/results."""
+    result = options.query(warehouse.spark, options.input)
+    folder = warehouse.root / "results" / options.query.__name__ / f"{datetime.now(UTC):%Y%m%dT%H%M%S}"
+    result.write.parquet(folder.path)
+    print(folder.path)
+
+
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"tillhouse.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise ArgumentTypeError(f"there is no query {name}") from None
+
+
 def _topics(warehouse: Warehouse, options: Namespace, *names: str) -> dict[str, Topic]:
     if options.kafka:
         return {name: KafkaTopic(warehouse.spark, options.kafka, name) for name in names}
@@ -119,4 +138,7 @@ def _parser() -> ArgumentParser:
     command = add(sql)
     command.add_argument("statement")
     command.add_argument("--rows", type=int, default=20, metavar="N", help="how many to show (default: 20)")
+    command = add(query)
+    command.add_argument("query", type=_ready_made_query, help="<module>.<name>, such as audits.offset_gap_audit")
+    command.add_argument("--input", required=True, metavar="FOLDER", help="where the input tables lie")
     return parser

@@ -36,7 +36,7 @@ def load_sales(warehouse: Warehouse, raw: DataFrame) -> None:
         warehouse.table(catalog.LOADED_SALES).append(stamp(cleaning.loadable_sales(sales)), label)
         warehouse.table(catalog.REJECTED_SALES).append(stamp(cleaning.rejected_sales(sales)), label)
 
-    _load(warehouse, "sales", raw, write)
+    _load(warehouse, "sales", records.parse_sales(raw), write)
 
 
 def load_expenses(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -46,7 +46,7 @@ def load_expenses(warehouse: Warehouse, raw: DataFrame) -> None:
         warehouse.table(catalog.LOADED_EXPENSES).append(stamp(cleaning.loadable_expenses(expenses)), label)
         warehouse.table(catalog.REJECTED_EXPENSES).append(stamp(cleaning.rejected_expenses(expenses)), label)
 
-    _load(warehouse, "expenses", raw, write)
+    _load(warehouse, "expenses", records.parse_expenses(raw), write)
 
 
 def load_employees(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -56,13 +56,16 @@ def load_employees(warehouse: Warehouse, raw: DataFrame) -> None:
     """
     history = warehouse.table(catalog.LOADED_HISTORY)
 
-    def write(changes: DataFrame, label: str) -> None:
-        patch_history(history, changes, staff.apply_changes_by_operation, label)
+    def write(increment: DataFrame, label: str) -> None:
+        patch_history(history, increment, staff.apply_changes_by_operation, label)
 
+    changes = records.parse_employee_changes(raw)
     if not history.writes() and (cursor := cursors.time_cursor(warehouse.read(catalog.LOAD_CURSORS), "employees")):
-        with cached(records.parse_employee_changes(raw).where(F.col("ingestion_time") <= cursor)) as earlier:
-            write(earlier, "through-cursor")
-    _load(warehouse, "employees", raw, write)
+        with cached(changes):
+            write(changes.where(F.col("ingestion_time") <= cursor), "through-cursor")
+            _load(warehouse, "employees", changes, write)
+    else:
+        _load(warehouse, "employees", changes, write)
 
 
 def refresh_regions(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -96,13 +99,13 @@ def rejects(warehouse: Warehouse) -> DataFrame:
     return stack(parts, "source")
 
 
-def _load(warehouse: Warehouse, topic: str, raw: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
+def _load(warehouse: Warehouse, topic: str, parsed: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
     """Call `write(increment, label)` on the topic's parsed messages past the cursor, then move the cursor."""
     control, log = warehouse.table(catalog.LOAD_CURSORS), warehouse.table(catalog.LOAD_LOG[topic])
     cursor = cursors.time_cursor(control.read(), topic)
     label = "first" if cursor is None else f"after-{cursor:%Y%m%dT%H%M%S%f}"
     resuming = log.has(label)
-    unread = records.PARSERS[topic](_landed_since_last_load(raw, log.read(), cursor))
+    unread = _landed_since_last_load(parsed, log.read(), cursor)
     with cached(unread.where(cursors.is_past("ingestion_time", cursor))) as increment:
         if not resuming:
             if increment.isEmpty():
@@ -113,7 +116,7 @@ def _load(warehouse: Warehouse, topic: str, raw: DataFrame, write: Callable[[Dat
     with _MOVING_A_CURSOR:
         control.overwrite(cursors.advance_time(control.read(), mark))
     if resuming:
-        _load(warehouse, topic, raw, write)
+        _load(warehouse, topic, parsed, write)
 
 
 def _log_entry(increment: DataFrame, cursor: datetime | None) -> DataFrame:
@@ -125,12 +128,14 @@ def _log_entry(increment: DataFrame, cursor: datetime | None) -> DataFrame:
     )
 
 
-def _landed_since_last_load(raw: DataFrame, log: DataFrame, cursor: datetime | None) -> DataFrame:
-    """The raw messages, less those that the load which set the cursor has already looked at.
+def _landed_since_last_load(parsed: DataFrame, log: DataFrame, cursor: datetime | None) -> DataFrame:
+    """The parsed messages, less those that the load which set the cursor has already looked at.
 
     The cursor's time lies inside the payload, where it cannot skip files; the landing time can.
     """
-    if "ingestion_ts" not in raw.columns:
-        return raw.withColumn("ingestion_ts", F.lit(None).cast("timestamp"))
+    if "ingestion_ts" not in parsed.columns:
+        return parsed.withColumn("ingestion_ts", F.lit(None).cast("timestamp"))
     last_load = log.where(F.col("sent_through") == F.lit(cursor)).dropna(subset=["landed_through"]).first()
-    return raw if last_load is None else raw.where(F.col("ingestion_ts") > cursors.in_utc(last_load.landed_through))
+    if last_load is None:
+        return parsed
+    return parsed.where(F.col("ingestion_ts") > cursors.in_utc(last_load.landed_through))

@@ -7,6 +7,8 @@ more than any other.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +40,15 @@ def stand_in_key(key: str, identity: Sequence[str]) -> Column:
 
 
 def drop_seen(new: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """The rows of `new` whose key is null or does not occur in `seen`.
+    """The rows of `new` whose integer key is null or does not occur in `seen`.
 
     Made for a small `new`, which is read several times and should be cached, against a large stored
-    table. Only files that overlap the new keys' range are read, which is few when ids rise over time.
+    table. Only files that overlap the new keys' ranges are read, which is few when ids rise over time.
     The semi join comes first because Spark can broadcast `new` for it, but not for an anti join.
     """
-    low, high = new.agg(F.min(key), F.max(key)).first()
     keyed = new.where(F.col(key).isNotNull())
-    repeats = seen.select(key).where(F.col(key).between(low, high)).join(keyed, key, "left_semi")
+    # One range per number of digits, so twenty at most. A stray id such as 0 then widens none of the others.
+    ranges = keyed.groupBy(F.length(F.col(key).cast("string"))).agg(F.min(key), F.max(key)).collect()
+    in_reach = reduce(or_, [F.col(key).between(low, high) for _, low, high in ranges], F.lit(False))
+    repeats = seen.select(key).where(in_reach).join(keyed, key, "left_semi")
     return new.where(F.col(key).isNull()).unionByName(keyed.join(repeats, key, "left_anti"))
