@@ -33,6 +33,10 @@ def test_a_new_table_is_empty_and_has_its_declared_types(warehouse):
     assert warehouse.read(ORDERS).isEmpty()
 
 
+def test_a_first_load_does_not_join_with_the_empty_table(warehouse, orders):
+    assert "Join" not in executed_plan(warehouse.read(ORDERS).join(orders((jan(1), 1)), "day", "full"))
+
+
 def test_a_labelled_write_happens_once(table, orders):
     for amount in (3, 4):
         table.append(orders((jan(1), amount)), label="batch-7")

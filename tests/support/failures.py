@@ -1,4 +1,4 @@
-"""Making a job fail halfway."""
+"""Making a job fail halfway, or lose what its executors hold."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import VersionedTable
@@ -25,3 +26,12 @@ def crash_on_writing(table: VersionedTable) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises((OSError, StreamingQueryException), match="staged crash"):
         patch.setattr(Folder, "rename", failing)
         yield
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Drop every cached block and all shuffle output, as the loss of all executors would."""
+    environment = spark._jsc.sc().env()
+    blocks = environment.blockManager()
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        blocks.removeRdd(rdd_id)
+    environment.mapOutputTracker().removeOutputsOnExecutor(blocks.blockManagerId().executorId())

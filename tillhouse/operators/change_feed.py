@@ -6,6 +6,8 @@ A feed holds row images of a table, each with a `change_type`, `commit_version`
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,9 +82,9 @@ def last_version(feed: DataFrame) -> int:
 
 def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     """The table after the changes of one version. A removed image goes with all of its copies."""
-    row = F.struct(*table.columns).alias("_image")
-    kept = lookup(table.select("*", row), changes.where(removes_row()).select(row).distinct(), "_image", "left_anti")
-    return kept.drop("_image").unionByName(changes.where(adds_row()).select(*table.columns))
+    removed = changes.where(removes_row()).select(*table.columns).distinct().select(F.struct("*").alias("_removed"))
+    same_image = reduce(and_, [F.col(name).eqNullSafe(F.col("_removed")[name]) for name in table.columns])
+    return lookup(table, removed, same_image, "left_anti").unionByName(changes.where(adds_row()).select(*table.columns))
 
 
 def replay(feed: DataFrame, columns: Sequence[str], version: int | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.folders import Folder
 
 PartitionValue = date | int | None
@@ -26,6 +27,9 @@ _APPEND, _OVERWRITE, _REPLACE = "append", "overwrite", "replace"
 # The folder name that Spark gives to the partition of nulls.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Dates hashed to only a few tasks load them unevenly. Adaptive execution packs this many shares evenly.
+_FINE_SHUFFLE = 256
+
 # By default a file stream silently skips files that are a week older than the newest it has seen.
 _STREAM_OPTIONS = {"maxFileAge": "36500d"}
 
@@ -188,7 +192,9 @@ class VersionedTable(DeclaredTable):
         if cluster_by:
             order = [*partition, *cluster_by]
             return df.repartitionByRange(*order, F.hash(*df.columns)).sortWithinPartitions(*order)
-        return df.hint("rebalance", *partition) if partition else df
+        if partition:
+            return df.hint("rebalance", max(shuffle_partitions(self.spark), _FINE_SHUFFLE), *partition)
+        return df
 
     def _claim_partitions(self, staged: Folder, partitions: Collection[PartitionValue]) -> None:
         """Leave `staged` with exactly one subfolder, if need be an empty one, per replaced partition."""
@@ -218,7 +224,8 @@ class VersionedTable(DeclaredTable):
     def _read_folders(self, folders: Sequence[Folder]) -> DataFrame:
         if not folders:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            # The filter tells the optimizer that there are no rows, so that it drops joins with them.
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*[folder.path for folder in folders]).select(*self.schema.names)
 
