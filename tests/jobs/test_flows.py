@@ -46,6 +46,14 @@ def test_reports_on_a_timer_pick_up_new_messages_and_survive_a_restart(spark, wa
     assert sum(column(warehouse.read(catalog.STREAM_PROGRESS).where("stream = 'bronze_sales'"), "input_rows")) == 6
 
 
+def test_reports_can_start_before_the_first_sale(warehouse, topics):
+    topics["regions"].send(region(1, "Northby"))
+    with flows.hourly_reports_running(warehouse, topics, timedelta(milliseconds=200)) as running:
+        topics["sales"].send(sale(1), sale(2, "2025-01-07 12:00:00"), sale(3, None))
+        running.catch_up()
+    assert column(warehouse.read(catalog.HOURLY_SALES), "total_revenue") == [100]
+
+
 def test_reports_start_although_a_topic_never_falls_quiet_and_run_until_told_to_stop(spark, warehouse, morning):
     stopping, deadline = threading.Event(), time.monotonic() + 120
 

@@ -1,6 +1,7 @@
 """Queries that reuse intermediate results, run while the executors keep being lost."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.queries.test_results import EXACT
 from tests.support.failures import lose_executors
@@ -27,8 +28,8 @@ def test_the_result_is_the_same_if_executors_are_lost_before_every_write(spark,
 
         return run
 
-    frame_class, writer_class = type(spark.range(0)), type(spark.range(0).write)
+    frame_class = type(spark.range(0))
     monkeypatch.setattr(frame_class, "checkpoint", after_a_loss(frame_class.checkpoint))
-    monkeypatch.setattr(writer_class, "parquet", after_a_loss(writer_class.parquet))
+    monkeypatch.setattr(DataFrameWriter, "parquet", after_a_loss(DataFrameWriter.parquet))
     result = after_a_loss(from_spark)(query(spark, awkward))
     assert_same_table(result, from_duckdb(awkward, EXACT[query]))

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.builders import frame, jan
@@ -58,6 +59,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
     assert column(table.read(), "amount") == [0, 1, 2]
 
 
+def test_a_rewrite_fails_rather_than_hide_rows_that_were_added_while_it_ran(table, orders, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_while_another_job_appends(*arguments, **options):
+        monkeypatch.undo()
+        table.append(orders((jan(1), 3)))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_while_another_job_appends)
+    with pytest.raises(RuntimeError, match="Another job"):
+        table.overwrite(table.read())
+    assert column(table.read(), "amount") == [0, 1, 2, 3]
+
+
 def test_replacing_partitions_keeps_the_others_and_clears_those_without_rows(table, orders):
     table.replace_partitions(orders((jan(1), 5)), [jan(1), None])
     assert rows(table.read()) == [(jan(1), 5), (jan(2), 2)]

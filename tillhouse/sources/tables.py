@@ -175,13 +175,16 @@ class VersionedTable(DeclaredTable):
         return [write.folder.path for write in rewrites if write.folder.path not in needed]
 
     def _write(self, df: DataFrame, mode: str, label: str, partitions: Collection[PartitionValue] = ()) -> None:
-        writes = self.writes()
-        if label and any(write.label == label for write in writes):
+        earlier = self.writes()
+        if label and any(write.label == label for write in earlier):
             return
         staged = self.folder / "_staging" / uuid.uuid4().hex
         df.write.parquet(staged.path, partitionBy=self.partition_by)
         if mode == _REPLACE:
             self._claim_partitions(staged, partitions)
+        writes = self.writes()
+        if mode != _APPEND and set(writes) - set(earlier):
+            raise RuntimeError(f"Another job wrote to {self.folder.path} meanwhile; this rewrite would hide its rows")
         version = writes[-1].version + 1 if writes else 1
         staged.rename(self.folder / f"mode={mode}" / f"write=v{version:08d}-{label}")
 
