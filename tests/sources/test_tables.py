@@ -59,17 +59,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
     assert column(table.read(), "amount") == [0, 1, 2]
 
 
-def test_a_rewrite_fails_rather_than_hide_rows_that_were_added_while_it_ran(table, orders, monkeypatch):
+@pytest.mark.parametrize(("store", "label"), [(VersionedTable.overwrite, ""), (VersionedTable.append, "batch-7")])
+def test_a_write_fails_rather_than_hide_or_repeat_one_that_overtook_it(table, orders, monkeypatch, store, label):
     write = DataFrameWriter.parquet
 
     def write_while_another_job_appends(*arguments, **options):
         monkeypatch.undo()
-        table.append(orders((jan(1), 3)))
+        table.append(orders((jan(1), 3)), "batch-7")
         write(*arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_while_another_job_appends)
     with pytest.raises(RuntimeError, match="Another job"):
-        table.overwrite(table.read())
+        store(table, table.read(), label)
     assert column(table.read(), "amount") == [0, 1, 2, 3]
 
 

@@ -1,20 +1,41 @@
 """Messages on their way in and out."""
 
+from unittest.mock import Mock
+
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
+
 from tests.support.builders import at, frame, jan, utc
 from tests.support.results import column, rows
 from tillhouse import schemas
 from tillhouse.operators.parsing import unpack_json
 from tillhouse.sources.replay import instalments
-from tillhouse.sources.topics import from_broker_records, to_messages
+from tillhouse.sources.topics import KafkaTopic, to_messages
+
+# Made up for the tests, which put a stand-in in the connector's place.
+SERVERS = "broker.invalid:9092"
 
 
-def test_broker_records_become_text_in_the_declared_envelope(spark):
+def test_broker_records_are_read_from_the_beginning_and_become_text(spark, monkeypatch):
     layout = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    landed = from_broker_records(frame(spark, layout, (None, "é".encode(), "sales", 2, 9, at("2025-01-01"))))
+    connector = Mock(return_value=frame(spark, layout, (None, "é".encode(), "sales", 2, 9, at("2025-01-01"))))
+    monkeypatch.setattr(DataStreamReader, "load", connector)
+    landed = KafkaTopic(spark, SERVERS, "sales", {"failOnDataLoss": "true"}).read_stream()
+    asked = {"format": "kafka", "subscribe": "sales", "startingOffsets": "earliest", "failOnDataLoss": "true"}
+    assert asked.items() <= connector.call_args.kwargs.items()
     assert landed.dtypes == frame(spark, schemas.ENVELOPE).dtypes
     assert rows(landed) == [(None, "é", "sales", 2, 9, at("2025-01-01"))]
 
 
+def test_messages_reach_the_connector_as_keys_and_values(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: sent.append((writer._df, options)))
+    KafkaTopic(spark, SERVERS, "bookings").append(to_messages(spark.range(1), key="id", topic="bookings"))
+    ((records, options),) = sent
+    assert rows(records, "key", "value") == [("0", '{"id":0}')]
+    assert options == {"format": "kafka", "kafka.bootstrap.servers": SERVERS, "topic": "bookings"}
+
+
 def test_published_messages_spell_out_nulls_and_parse_back_to_their_rows(spark):
     blank, full = (None, None, None, None, at("2025-01-01")), (7, 1, -5, jan(2), at("2025-01-02 03:04:05.000006"))
     published = to_messages(frame(spark, schemas.BOOKING, blank, full), key="sale_id", topic="bookings")

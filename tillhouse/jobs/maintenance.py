@@ -44,7 +44,7 @@ def backfill(table: VersionedTable, assignments: Mapping[str, Column]) -> None:
 
 
 def repair_week_of_month(table: VersionedTable) -> None:
-    """Replace the stored week numbers, which go negative around New Year, with calendar ones."""
+    """Replace the week numbers stored so far, which go negative around New Year, with calendar ones."""
     backfill(table, {"week_of_month": week_of_month("event_date", WeekRule.CALENDAR)})
 
 

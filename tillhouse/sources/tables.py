@@ -183,8 +183,9 @@ class VersionedTable(DeclaredTable):
         if mode == _REPLACE:
             self._claim_partitions(staged, partitions)
         writes = self.writes()
-        if mode != _APPEND and set(writes) - set(earlier):
-            raise RuntimeError(f"Another job wrote to {self.folder.path} meanwhile; this rewrite would hide its rows")
+        # A rewrite would hide what another job has written meanwhile, and the same label would repeat it.
+        if any(mode != _APPEND or (label and other.label == label) for other in set(writes) - set(earlier)):
+            raise RuntimeError(f"Another job wrote to {self.folder.path} at the same time")
         version = writes[-1].version + 1 if writes else 1
         staged.rename(self.folder / f"mode={mode}" / f"write=v{version:08d}-{label}")
 
