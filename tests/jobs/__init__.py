@@ -1,0 +1 @@
+"""Tests of the jobs, across restarts and crashes."""

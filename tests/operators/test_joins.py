@@ -7,6 +7,7 @@ from tests.support.builders import frame
 from tests.support.results import rows
 from tests.support.sessions import executed_plan
 from tillhouse.operators import joins
+from tillhouse.operators.as_of import with_version_at
 from tillhouse.operators.merge import upsert
 from tillhouse.session import overridden
 
@@ -51,6 +52,15 @@ def test_a_heavy_key_is_split_in_an_upsert(spark, skewed):
     assert "skew=true" in executed_plan(upsert(skewed, source, ["key"]))
 
 
+@pytest.mark.usefixtures("everything_is_large")
+def test_a_heavy_key_with_a_single_version_is_split_in_an_as_of_join(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTE_LIMIT", 0)
+    bounds = {"valid_from": F.timestamp_seconds(F.lit(0)), "valid_to": F.timestamp_seconds(F.lit(9))}
+    versions = spark.range(1000).withColumnRenamed("id", "key").withColumns(bounds)
+    facts = skewed.withColumn("time", F.timestamp_seconds(F.col("value") % 20))
+    assert "skew=true" in executed_plan(with_version_at(facts, versions, "key", "time", []))
+
+
 def test_a_missing_side_totals_zero(spark):
     sold, spent = frame(spark, "key int, sold int", (1, 5), (2, 6)), frame(spark, "key int, spent int", (2, 1), (3, 2))
     assert rows(joins.join_totals(sold, spent, ["key"], ["sold", "spent"])) == [(2, 6, 1)]

@@ -1,0 +1 @@
+"""Tests of the retail rules and reports."""

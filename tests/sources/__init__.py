@@ -1,0 +1 @@
+"""Tests of tables and topics."""

@@ -1,0 +1 @@
+"""Tests of starting and stopping streams."""

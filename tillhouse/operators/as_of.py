@@ -1,33 +1,27 @@
 """The as-of join: for each fact, the version of its key that was in force at the time.
 
 A join on the key alone compares a fact with every version of the key, which is quadratic for a key that
-has many of both. So only the first `_FEW` versions of a key are found that way. Its later ones are filed
-on grids of time cells, each on the finest grid whose cells are no shorter than the version itself.
-Versions do not overlap, so a cell meets about `_FEW` of them at most, however they bunch up, and a fact
-looks into one cell per grid. The facts are read once and never sorted.
+has many of both. Here a key's versions are taken in blocks of 32, those blocks in larger ones of 32, and
+so on. One join per level takes each fact to the smaller block that covers its time, so it meets at most
+32 rows in each, however the versions bunch up.
+
+Only keys with more than one block appear in the upper levels, which are therefore small. Where no key has
+more than 32 versions there is a single join. The facts are read once, and never multiplied.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import previous_row, row_number, with_running
+from tillhouse.operators.ordered import row_number, with_running
 from tillhouse.session import materialize
 
-# A grid is named by the number of bits in the width of its cells, in microseconds.
-_GRID_STEP = 5
-_GRIDS = range(0, 61, _GRID_STEP)
-_FEW = 2**_GRID_STEP
-
-# Where the first versions of a key are filed, all in cell 0.
-_NO_GRID = -1
-
-# In microseconds, some twenty thousand years from now.
-_END_OF_TIME = 2**59
+# Dropping this many bits from a number gives the number of the block that holds it.
+_BLOCK_BITS = 5
 
 
 def with_version_at(facts: DataFrame, versions: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
@@ -36,45 +30,29 @@ def with_version_at(facts: DataFrame, versions: DataFrame, key: str, time: str,
     Versions hold from `valid_from` until just before `valid_to`, and must not overlap. The struct is null
     where none is in force. Every fact comes back exactly once.
     """
-    cells = materialize(_filed(versions, key, columns))
-    grids = cells.where(F.col("_grid") != _NO_GRID).groupBy("_key", F.col("_grid").alias("_searched"))
-    reach = grids.agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"))
-
-    instant, searched = F.unix_micros(time), F.col("_searched")
-    covers = (F.col(key) == F.col("_key")) & (F.col("_start") <= instant) & (instant < F.col("_end"))
-    searches = lookup(facts, reach, covers, "left", broadcast=True).select(
-        *facts.columns, F.coalesce(searched, F.lit(_NO_GRID)).alias("_searched")
-    )
-    in_cell = (searched == F.col("_grid")) & (_cell(instant, searched) == F.col("_cell"))
-    found = lookup(searches, cells, in_cell & covers, "left", broadcast=True)
-    # Gaps are filed like versions, so of a fact's searches on several grids exactly one finds something.
-    return found.where((searched == _NO_GRID) | F.col("_key").isNotNull()).select(*facts.columns, "version")
-
-
-def _filed(versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """One row per version and cell that it meets, which is two at most. A gap has a null `version`."""
-    start, end, grid = F.col("_start"), F.col("_end"), F.col("_grid")
-    spans = versions.select(
+    start, end = F.col("_start"), F.col("_end")
+    in_block = (F.col(key) == F.col("_key")) & (F.col("_block") == F.shiftright("_number", _BLOCK_BITS))
+    covers = in_block & (start <= F.col(time)) & (end.isNull() | (F.col(time) < end))
+
+    numbered = materialize(_numbered(versions, key, columns))
+    highest = numbered.agg(F.max("_number")).first()[0] or 0
+    located = facts.withColumn("_block", F.lit(0))
+    for bits in reversed(range(_BLOCK_BITS, highest.bit_length(), _BLOCK_BITS)):
+        # Block 0 is left out: a fact that no other block covers goes on to look there.
+        later = numbered.withColumn("_number", F.shiftright("_number", bits)).where(F.col("_number") > 0)
+        blocks = later.groupBy("_key", "_number").agg(F.min(start).alias("_start"), F.max_by(end, start).alias("_end"))
+        found = lookup(located, blocks, covers, "left", broadcast=True)
+        located = found.select(*facts.columns, F.zeroifnull("_number").alias("_block"))
+    return lookup(located, numbered, covers, "left", broadcast=True).select(*facts.columns, "version")
+
+
+def _numbered(versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The versions that last at all, numbered from 0 in order of time within each key."""
+    spans = versions.where("valid_to IS NULL OR valid_from < valid_to").select(
         F.col(key).alias("_key"),
-        F.unix_micros("valid_from").alias("_start"),
-        F.coalesce(F.unix_micros("valid_to"), F.lit(_END_OF_TIME)).alias("_end"),
+        F.col("valid_from").alias("_start"),
+        F.col("valid_to").alias("_end"),
         F.struct("valid_from", *columns).alias("version"),
-    ).where(F.col("_key").isNotNull() & (start < end))
-    numbered = with_running(spans, ["_key"], ["_start"], number=row_number(), previous=previous_row("_end"))
-
-    on_grid = F.col("number") > _FEW
-    gap = F.struct(
-        F.when(on_grid, F.col("previous._end")).alias("_start"), start.alias("_end"), F.lit(None).alias("version")
-    )
-    finest_fit = F.coalesce(*[F.when(end - start <= 2**bits, bits) for bits in _GRIDS])
-    return (
-        numbered.select("_key", "number", F.inline(F.array(F.struct(start, end, "version"), gap)))
-        .where(start < end)
-        .withColumn("_grid", F.when(on_grid, finest_fit).otherwise(_NO_GRID))
-        .withColumn("_cell", F.explode(F.sequence(_cell(start, grid), _cell(end - 1, grid))))
-        .drop("number")
     )
-
-
-def _cell(instant: Column, grid: Column) -> Column:
-    return F.when(grid == _NO_GRID, 0).otherwise(F.call_function("shiftright", instant, grid))
+    counted = with_running(spans, ["_key"], ["_start"], _number=row_number())
+    return counted.withColumn("_number", F.col("_number") - 1)
