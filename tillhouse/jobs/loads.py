@@ -24,6 +24,7 @@ from tillhouse.plans import cleaning, records, reports, staff
 from tillhouse.schemas import POSITION
 from tillhouse.session import cached, side_by_side
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.routing import set_aside
 
 # Loads may run side by side, but their cursors share a table, which takes one writer at a time.
 _MOVING_A_CURSOR = threading.Lock()
@@ -34,7 +35,7 @@ def load_sales(warehouse: Warehouse, raw: DataFrame) -> None:
 
     def write(sales: DataFrame, label: str) -> None:
         warehouse.table(catalog.LOADED_SALES).append(stamp(cleaning.loadable_sales(sales)), label)
-        warehouse.table(catalog.REJECTED_SALES).append(stamp(cleaning.rejected_sales(sales)), label)
+        set_aside(warehouse.table(catalog.REJECTED_SALES), cleaning.rejected_sales(sales), label)
 
     _load(warehouse, "sales", records.parse_sales(raw), write)
 
@@ -44,7 +45,7 @@ def load_expenses(warehouse: Warehouse, raw: DataFrame) -> None:
 
     def write(expenses: DataFrame, label: str) -> None:
         warehouse.table(catalog.LOADED_EXPENSES).append(stamp(cleaning.loadable_expenses(expenses)), label)
-        warehouse.table(catalog.REJECTED_EXPENSES).append(stamp(cleaning.rejected_expenses(expenses)), label)
+        set_aside(warehouse.table(catalog.REJECTED_EXPENSES), cleaning.rejected_expenses(expenses), label)
 
     _load(warehouse, "expenses", records.parse_expenses(raw), write)
 

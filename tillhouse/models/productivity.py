@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import broadcast_if_small
-from tillhouse.session import materialize, shuffle_partitions
+from tillhouse.session import cached, materialize, shuffle_partitions
 
 _MARKET = ["region_id", "event_date"]
 
@@ -21,29 +21,33 @@ def seller_factors(sales: DataFrame, steps: int = 10) -> DataFrame:
     The sales are read once, into one row per seller and market, which stay partitioned by seller. As long
     as the markets fit a broadcast, a step shuffles only their partial sums.
     """
-    memberships = materialize(
+    by_seller = (
         sales.dropna(subset=["event_date"])
         .groupBy("employee_id", *_MARKET)
         .agg(F.count("*").alias("orders"))
         .repartition(shuffle_partitions(sales.sparkSession), "employee_id")
+        .sortWithinPartitions("employee_id")
     )
-    levels = _market_levels(memberships.withColumn("factor", F.lit(1.0)))
-    share = broadcast_if_small(levels)
-
-    def factors() -> DataFrame:
-        return (
-            memberships.join(share(levels), _MARKET)
-            .groupBy("employee_id")
-            .agg(
-                F.sum("orders").alias("total_orders"),
-                F.count("*").alias("markets"),
-                (F.sum("orders") / F.sum("level")).alias("factor"),
-            )
+    # Unlike a checkpoint, a cache remembers how its rows are partitioned and sorted.
+    with cached(by_seller) as memberships:
+        levels = _market_levels(memberships.withColumn("factor", F.lit(1.0)))
+        share = broadcast_if_small(levels)
+        for _ in range(steps - 1):
+            factors = _seller_factors(memberships, share(levels))
+            levels = _market_levels(memberships.join(factors.hint("merge"), "employee_id"))
+        return materialize(_seller_factors(memberships, share(levels)))
+
+
+def _seller_factors(memberships: DataFrame, levels: DataFrame) -> DataFrame:
+    return (
+        memberships.join(levels, _MARKET)
+        .groupBy("employee_id")
+        .agg(
+            F.sum("orders").alias("total_orders"),
+            F.count("*").alias("markets"),
+            (F.sum("orders") / F.sum("level")).alias("factor"),
         )
-
-    for _ in range(steps - 1):
-        levels = _market_levels(memberships.join(factors(), "employee_id"))
-    return factors()
+    )
 
 
 def _market_levels(rated: DataFrame) -> DataFrame:

@@ -46,6 +46,9 @@ class Router:
 
     def _write(self, rows: DataFrame, label: str) -> None:
         self.clean.append(stamp(self.finish_clean(self.rules.valid(rows))), label)
-        # Every task has a few bad rows, and would write them to a tiny file of its own.
-        rejected = self.rules.quarantined(rows).hint("rebalance")
-        self.quarantine.append(stamp(self.finish_quarantined(rejected)), label)
+        set_aside(self.quarantine, self.finish_quarantined(self.rules.quarantined(rows)), label)
+
+
+def set_aside(quarantine: VersionedTable, rejected: DataFrame, label: str) -> None:
+    """Append stamped rejects in few files. Every task has some, and would write a tiny file of its own."""
+    quarantine.append(stamp(rejected).hint("rebalance"), label)
