@@ -27,6 +27,13 @@ REQUIRED_SETTINGS = {
 
 # These change no result, and give way to any value that the session already has.
 TUNING = {
+    # One seller or sale id can hold a third of the rows. Split its join partition early, whatever follows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+# These suit the small data of one machine, and would slow a cluster down.
+LOCAL_TUNING = {
     # With a class loader of its own, each stream would compile and warm up the same generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
     # Compressed JSON takes far longer to parse than to open, so even a small file is worth splitting.
@@ -35,12 +42,6 @@ TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A small batch can still touch many date folders, which one task would write one after another.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # One seller or sale id can hold a third of the rows. Split its join partition early, whatever follows.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-LOCAL_TUNING = {
     # On a local disk, the default manager starts several shell commands for every file of stream state.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -152,4 +153,4 @@ def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,12 +1,16 @@
-"""Folders on whichever file system Spark is set up for. Nothing here deletes."""
+"""Folders on whichever file system Spark is set up for."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+from tillhouse.session import new_run_folder
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -64,3 +68,14 @@ class Folder:
 
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder of a unique name in the shared folder, removed again when the block ends."""
+    folder = Folder(spark, new_run_folder(spark)).create()
+    try:
+        yield folder
+    finally:
+        system, path = folder._resolve()
+        system.delete(path, True)
