@@ -32,7 +32,7 @@ def text_column(text: Column | str, compute: Callable[[pa.Array], pa.Array], kin
     """A column of type `kind` that `compute` derives from slices of texts. A null text is passed as empty."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows].cast(pa.string())) for rows in _slices(texts)])
+        return pa.concat_arrays([compute(texts[rows].cast(pa.string())) for rows in slices(raw_bytes(texts)[1])])
 
     reach_workers(SparkSession.active())
     return F.arrow_udf(over_slices, kind)(F.coalesce(text, F.lit("")))
@@ -42,7 +42,7 @@ def map_slices(df: DataFrame, bulky: str, compute: BatchFunction, schema: str) -
     """Like `mapInArrow`, but each batch holds about `SLICE_BYTES` of the column `bulky`, or one longer value."""
 
     def over_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from compute(batch[rows] for batch in batches for rows in _slices(batch[bulky]))
+        yield from compute(batch[rows] for batch in batches for rows in slices(raw_bytes(batch[bulky])[1]))
 
     reach_workers(df.sparkSession)
     return df.mapInArrow(over_slices, schema)
@@ -53,6 +53,11 @@ def map_texts(df: DataFrame, compute: BatchFunction, schema: str) -> DataFrame:
     return map_slices(df.withColumn("text", F.coalesce("text", F.lit(""))), "text", compute, schema)
 
 
+def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut the values at these byte offsets into runs of about `size` bytes. A longer value is never divided."""
+    return (slice(start, end) for start, end in pairwise(run_offsets(offsets[:-1] // size)))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words between ASCII white space in a row, and the offsets at which each text's words begin and end."""
     lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -152,8 +157,3 @@ class WordCache:
 
     def _forget(self) -> None:
         self._words, self._results = pa.array([], pa.string()), self._compute([])
-
-
-def _slices(values: pa.Array) -> Iterator[slice]:
-    _, offsets = raw_bytes(values)
-    return (slice(start, end) for start, end in pairwise(run_offsets(offsets[:-1] // SLICE_BYTES)))

@@ -3,7 +3,7 @@
 `tokens/` holds one file per range of ids, called a part, with a row per document:
 
     doc_id, n_tokens      the document and the number of its ids, the end id included
-    part, start_in_part   the part's first doc_id, and the ids before the document in the part
+    part, start_in_part   the number of the part, and the ids before the document in the part
     words                 its little-endian Simple-8b words, in blocks of `BLOCK_IDS` ids
     block_offsets         the word at which each block starts, followed by the number of words
 
@@ -18,20 +18,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import simple8b
-from tillhouse.llm.batches import binary_array, list_array, map_slices, map_texts, offsets_of, ranges, raw_bytes
+from tillhouse.llm.batches import binary_array, list_array, map_slices, map_texts, offsets_of, ranges, raw_bytes, slices
+from tillhouse.llm.compression import compress, decompress
 from tillhouse.llm.corpus import identified
 from tillhouse.llm.tokenizing import Encoder
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_sum, with_running
+from tillhouse.session import shuffle_partitions
 
 BLOCK_IDS = 256
 
-_TOKENS = "doc_id long, n_tokens long, part long, start_in_part long, words binary, block_offsets array<int>"
-_PARTS = "part long, part_start long"
+_TOKENS = "doc_id long, n_tokens long, part int, start_in_part long, words binary, block_offsets array<int>"
+_PARTS = "part int, part_start long"
 # The words are dense already. Small row groups keep the buffers of writers and readers small.
 _CONTAINER = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": str(8 * 2**20)}
 
@@ -42,8 +45,8 @@ def write_tokens(docs: DataFrame, folder: str, encoder: Encoder) -> None:
     A null or empty text gives the end id alone, and an empty table empty files. Rows without `doc_id` are left out,
     of rows that share one the greatest text counts, and other columns are ignored.
     """
-    in_order = identified(docs, "doc_id", "text").orderBy("doc_id")
-    coded = map_texts(in_order, partial(_coded_part, encoder=encoder), _TOKENS)
+    in_order = _sorted_parts(identified(docs, "doc_id", "text"), shuffle_partitions(docs.sparkSession))
+    coded = in_order.mapInArrow(partial(_coded_part, encoder=encoder), _TOKENS)
     coded.write.options(**_CONTAINER).parquet(f"{folder}/tokens")
     written = docs.sparkSession.read.schema(_TOKENS).parquet(f"{folder}/tokens")
     totals = written.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
@@ -73,11 +76,23 @@ def read_tokens(spark: SparkSession, folder: str, start: int = 0, end: int = 2**
     return map_slices(wanted, "words", partial(map, _decoded), "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _sorted_parts(texts: DataFrame, parts: int) -> DataFrame:
+    """The compressed texts in even ranges of ids. The bounds come from the ids alone, so the texts are read once."""
+    bounds = np.array(texts.approxQuantile("doc_id", [part / parts for part in range(parts)], 0.01 / parts)[1:])
+
+    def addressed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        part = np.searchsorted(bounds, batch["doc_id"].to_numpy()).astype(np.int32)
+        size, frame = pc.binary_length(batch["text"]).cast(pa.int32()), compress(batch["text"])
+        return pa.record_batch({"doc_id": batch["doc_id"], "part": part, "size": size, "frame": frame})
+
+    frames = map_texts(texts, partial(map, addressed), "doc_id long, part int, size int, frame binary")
+    return frames.repartitionById(parts, "part").sortWithinPartitions("doc_id")
+
+
 def _coded_part(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
-    part, written = None, 0
-    for batch in batches:
-        part = batch["doc_id"][0] if part is None else part
-        ids, offsets = encoder.encode(batch["text"])
+    written = 0
+    for batch in (whole[rows] for whole in batches for rows in slices(offsets_of(whole["size"].to_numpy()))):
+        ids, offsets = encoder.encode(decompress(batch["frame"]))
         blocks = -(-np.diff(offsets) // BLOCK_IDS)
         first_blocks = offsets_of(blocks)
         block_starts = np.repeat(offsets[:-1], blocks) + BLOCK_IDS * ranges(np.zeros_like(blocks), blocks)
@@ -88,7 +103,7 @@ def _coded_part(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(offsets),
-                "part": pa.repeat(part, len(batch)),
+                "part": batch["part"],
                 "start_in_part": written + offsets[:-1],
                 "words": binary_array(words, first_words),
                 "block_offsets": list_array(bounds.astype(np.int32), offsets_of(blocks + 1)),
