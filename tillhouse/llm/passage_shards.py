@@ -58,8 +58,7 @@ def shared_passages(texts: DataFrame, window: int, keep: Keep) -> DataFrame:
 
     content = texts.select("doc_id", F.col("text").cast("binary").alias("bytes"))
     cut = F.substring("bytes", F.col("start") + 1, F.col("end") - F.col("start") + window - 1)
-    located = lookup(content, passages.drop("section"), "doc_id", broadcast=True)
-    return located.select("family", "doc_id", "start", cut.alias("bytes"))
+    return content.join(passages, "doc_id").select("family", "doc_id", "start", cut.alias("bytes"))
 
 
 def merged_ranges(ranges: DataFrame, *keys: str) -> DataFrame:

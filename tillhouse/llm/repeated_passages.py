@@ -60,7 +60,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_BYTES, shard_
         removed = stored(repeats.groupBy("doc_id").agg(spans.alias("removed")))
 
     content = texts.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
-    marked = lookup(content, removed, "doc_id", "left", broadcast=True)
+    marked = content.join(removed, "doc_id", "left")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array().cast(removed.schema["removed"].dataType)))
     kept = let(F.col("bytes"), lambda data: _without(data, F.col("removed")))
     return marked.select("doc_id", F.length("bytes").cast("long").alias("n_bytes"), "removed", kept.alias("kept"))
