@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import eight_bytes, opens_run, permutations, scrambled, text_column
+from tillhouse.llm.expressions import let
 
 _SLOT_BYTES = 4
 _KMERS_AT_ONCE = 4096
@@ -87,7 +88,10 @@ def fingerprint(text: Column | str, method: OrderMinHash = OrderMinHash()) -> Co
 
 def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of slots, from 0 to 1, in which two fingerprints of one method agree; null if either is null."""
-    starts = F.when(F.isnotnull(second), F.sequence(F.lit(1), F.length(first), F.lit(_SLOT_BYTES)))
-    width = F.lit(_SLOT_BYTES)
-    agreeing = F.filter(starts, lambda at: F.substring(first, at, width) == F.substring(second, at, width))
-    return F.array_size(agreeing) / F.array_size(starts)
+
+    def share(both: Column) -> Column:
+        starts, width = F.sequence(F.lit(1), F.length(both[0]), F.lit(_SLOT_BYTES)), F.lit(_SLOT_BYTES)
+        agreeing = F.filter(starts, lambda at: F.substring(both[0], at, width) == F.substring(both[1], at, width))
+        return F.when(both[1].isNotNull(), F.array_size(agreeing) / F.array_size(starts))
+
+    return let(F.array(first, second), share)
