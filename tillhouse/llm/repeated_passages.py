@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import map_slices, opens_run, permutations, raw_bytes, run_offsets
+from tillhouse.llm.batches import map_slices, opens_run, permutations, raw_bytes, run_offsets, slices
 from tillhouse.llm.corpus import identified, scratch, stored
 from tillhouse.llm.expressions import gaps_between, let
 from tillhouse.llm.passage_shards import MAX_WINDOW, MIN_WINDOW, merged_ranges, shared_passages
@@ -77,9 +77,7 @@ def _without(data: Column, spans: Column) -> Column:
 
 def _search_shards(batches: Iterable[pa.RecordBatch], window: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cuts = run_offsets(raw_bytes(batch["bytes"])[1][:-1] // shard_bytes)
-        for first, last in zip(cuts[:-1], cuts[1:], strict=True):
-            yield _search_shard(batch[first:last], window)
+        yield from (_search_shard(batch[rows], window) for rows in slices(raw_bytes(batch["bytes"])[1], shard_bytes))
 
 
 def _search_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -126,9 +124,9 @@ def _covered(doc_ids: np.ndarray, starts: np.ndarray, window: int) -> pa.RecordB
     return pa.record_batch({"doc_id": doc_ids[first], "start": starts[first], "end": starts[last] + window})
 
 
-def _merge_runs(runs: DataFrame, window: int, task_windows: int) -> DataFrame:
+def _merge_runs(runs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """The ranges that repeat between runs. A family with many windows is divided among tasks by their hash."""
-    parts = F.ceil(F.sum(F.size("starts")) / task_windows).alias("parts")
+    parts = F.ceil(F.sum(F.size("starts")) * window / shard_bytes).alias("parts")
     spanning = runs.groupBy("family").agg(parts, F.count("*").alias("shards")).where(F.col("shards") > 1)
     divide = partial(_divided, window=window)
     divided = map_slices(lookup(runs, spanning, "family"), "windows", divide, f"{_RUNS}, part long")
