@@ -52,7 +52,7 @@ def near_duplicate_groups(
         sketches = keep(map_texts(texts, partial(_sketches, minhash=minhash), schema))
         firsts = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("first_id"))
         representatives = sketches.join(firsts, F.col("doc_id") == F.col("first_id"), "left_semi")
-        candidates = keep(texts.join(keep(_neighbourhoods(representatives, minhash)), "doc_id"))
+        candidates = keep(lookup(texts, keep(_neighbourhoods(representatives, minhash)), "doc_id", broadcast=True))
         links = _components(candidates, minhash, block_documents, keep).withColumnRenamed("doc_id", "first_id")
         placed = lookup(lookup(sketches, firsts, "digest", "left"), links, "first_id", "left")
         component = F.coalesce("linked_id", "first_id", "doc_id")
