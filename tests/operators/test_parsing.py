@@ -17,6 +17,11 @@ def test_text_that_is_no_json_object_gives_a_row_of_nulls(spark):
     assert rows(parsed(spark, "id int, name string", *unreadable)) == [(None, None)] * len(unreadable)
 
 
+def test_text_after_the_object_makes_it_unreadable(spark):
+    endings = [" oops}", '{"id": 2}', ',{"id": 2}', "}", "]}", ',{"id": 2}] }', ', "more": {}', ","]
+    assert rows(parsed(spark, "id int", *['{"id": 1}' + ending for ending in endings])) == [(None,)] * len(endings)
+
+
 def test_a_document_cut_off_after_a_nested_object_is_unreadable(spark):
     cut_off = ['{"id": 1, "inner": {"n": 2}', '{"id": 1, "inner": {"n": "two"}', '{"id": 1, "note": "a }']
     assert rows(flatten(parsed(spark, "id int, inner struct<n int>", *cut_off), "inner")) == [(None, None)] * 3

@@ -20,6 +20,7 @@ _MAYBE_NO_TEXT_PATTERN = r"\A([-\d\[{]|true\z|false\z)"
 # JSON's names for the types of a variant. All others are kinds of number.
 _JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
 
+_SEAL = "_end_of_document"
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -31,12 +32,12 @@ _WRITE_OPTIONS = {
 
 def read_object(document: Column, schema: T.StructType) -> Column:
     """The object's fields as a struct. Each must still pass through `checked` to get its type."""
-    return F.from_json(_if_closed(document), _read_as(schema), _READ_OPTIONS)
+    return _sole_object(document, _read_as(schema).add(_SEAL, T.BooleanType()))
 
 
 def member_types(document: Column) -> Column:
     """A map from each of the object's members, declared or not, to the name of its JSON type."""
-    members = F.from_json(_if_closed(document), "map<string, variant>", _READ_OPTIONS)
+    members = _sole_object(document, T.MapType(T.StringType(), T.VariantType()))
     return F.transform_values(members, lambda _, sent: _json_type(sent))
 
 
@@ -67,9 +68,18 @@ def write_object(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), _WRITE_OPTIONS)
 
 
-def _if_closed(document: Column) -> Column:
-    # The plain test spares nearly all documents the slower one, which allows for trailing white space.
-    return F.when(document.endswith("}") | document.rlike(r"\}\s+\z"), document)
+def _sole_object(document: Column, kind: T.StructType | T.MapType) -> Column:
+    """The document read as `kind` in one parse; null unless it is one JSON object and nothing else.
+
+    The parser stops after the first value. So it gets an array of the document and a seal, which it must reach next.
+    """
+    array = F.concat(F.lit("["), document, F.lit(f',{{"{_SEAL}":true}}]'))
+
+    def first_if_sealed(values: Column) -> Column:
+        first = values[0].dropFields(_SEAL) if isinstance(kind, T.StructType) else values[0]
+        return F.when((F.size(values) == 2) & F.get(values, 1)[_SEAL].isNotNull(), first)
+
+    return F.transform(F.array(F.from_json(array, T.ArrayType(kind), _READ_OPTIONS)), first_if_sealed)[0]
 
 
 def _json_type(variant: Column) -> Column:
