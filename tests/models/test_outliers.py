@@ -15,6 +15,7 @@ AMOUNTS = {
     "just beyond": [1] * 10 + [4],
     "hidden by a larger one": [*range(100, 140), 0, 900, 900, 90_000],
     "huge": [*range(40), 2**62],
+    "huge and close together": [2**62 + step for step in (*range(40), 900)],
     "more passes than allowed": [0] * 50 + [6**power for power in range(23)],
 }
 

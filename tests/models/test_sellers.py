@@ -61,6 +61,18 @@ def test_a_handful_of_sellers_gets_the_best_of_all_possible_segmentations(spark)
     assert spread(points, labels) == pytest.approx(best)
 
 
+def test_far_outliers_get_segments_of_their_own(spark):
+    amounts = [100] * 9_990 + [101] * 10 + [150] * 40 + [200_000]
+    sales = frame(spark, SALES, *[(seller, amount, 1) for seller, amount in enumerate(amounts)])
+    assert spread(*points_and_labels(seller_segments(sales))) == pytest.approx(0, abs=1e-9)
+
+
+def test_a_fit_that_has_not_settled_says_so(spark):
+    sales = frame(spark, SALES, *[(seller, seller**2, seller % 37) for seller in range(400)])
+    with pytest.warns(RuntimeWarning, match="not settled after 1 steps"):
+        seller_segments(sales, max_steps=1)
+
+
 @pytest.mark.parametrize("sellers", [0, 1, 7])
 def test_sellers_who_are_all_alike_share_one_segment(spark, sellers):
     alike = frame(spark, SALES, *[(seller, 10, -(2**31)) for seller in range(sellers)])

@@ -52,18 +52,26 @@ def clipped_outliers(expenses: DataFrame, deviations: int = 3, max_passes: int =
 
 
 def _summarise(amounts: DataFrame) -> DataFrame:
-    """Per type, the range of the amounts and the sums that give their mean and variance."""
-    exact, copies = F.col(_AMOUNT).cast("decimal(19, 0)"), F.col("copies")
-    return amounts.groupBy(_TYPE).agg(
-        F.min(_AMOUNT).alias("low"),
+    """Per type, the range of the amounts and the sums that give their mean and variance.
+
+    The sums are of the excess over the lowest amount, so that large amounts with a small spread lose no digits.
+    """
+    lows = amounts.groupBy(_TYPE).agg(F.min(_AMOUNT).alias("low"))
+    exact, copies = _excess(F.col(_AMOUNT)), F.col("copies")
+    groups = lookup(amounts.select(_TYPE, _AMOUNT, "copies"), lows, _TYPE).groupBy(_TYPE, "low")
+    return groups.agg(
         F.max(_AMOUNT).alias("high"),
         F.sum(copies).alias("count"),
         F.sum(exact * copies).alias("sum"),
         F.try_sum(F.try_multiply(exact * exact, copies)).alias("squares"),
-        F.sum(F.pow(_AMOUNT, 2) * copies).alias("rough_squares"),
+        F.sum(F.pow(exact, 2) * copies).alias("rough_squares"),
     )
 
 
+def _excess(amount: Column) -> Column:
+    return amount.cast("decimal(19, 0)") - F.col("low")
+
+
 def _is_far(amount: Column, deviations: int) -> Column:
     """Whether (n*x - sum)^2 > deviations^2 * (n*squares - sum^2).
 
@@ -71,7 +79,7 @@ def _is_far(amount: Column, deviations: int) -> Column:
     whole numbers. Floating point takes over only where they would pass 38 digits.
     """
     count, total, squares, rough_squares = map(F.col, ("count", "sum", "squares", "rough_squares"))
-    offset = amount.cast("decimal(19, 0)") * count - total
+    offset = _excess(amount) * count - total
     exact = offset * offset > (count * squares - total * total) * deviations**2
     rough = F.pow(offset, 2) > (count * rough_squares - F.pow(total, 2)) * deviations**2
     fits = F.greatest(F.pow(offset, 2), count * rough_squares * deviations**2) < 1e37

@@ -1,11 +1,13 @@
 """Segmenting sellers with k-means, by how much they sell and how large their orders are.
 
 K-means ends in a poor local optimum from many starts, and each start would cost many passes over all
-sellers. So the starts are tried on a histogram of fixed size, and only the best is refined on the sellers.
+sellers. So the starts are tried on a small histogram, and only the best is refined on the sellers.
 """
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +17,21 @@ from tillhouse.session import materialize
 _MEASURES = ("total_orders", "avg_amount", "avg_quantity")
 _AXES = tuple(f"z_{name}" for name in _MEASURES)
 
-# The histogram has cells a quarter of a deviation wide, out to four deviations: 33**3 at the most.
+# Cells are a quarter of a deviation wide at the mean and widen in proportion further out. They reach every seller,
+# yet for a billion sellers an axis has ninety at most.
 _CELLS_PER_DEVIATION = 4
-_OUTERMOST_CELL = 16
 
 _STARTS = 64
-_MAX_STEPS = 30
+_MAX_STEPS = 100
 _SETTLED_WITHIN = 1e-3
 
 
-def seller_segments(sales: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
+def seller_segments(sales: DataFrame, segments: int = 4, seed: int = 0, max_steps: int = _MAX_STEPS) -> DataFrame:
     """Each seller's order count, mean amount and mean quantity, and a `segment` from 0 up.
 
     Distances are taken between the standardised logarithms of the three. Segments are numbered from the
-    one whose sellers have the fewest orders.
+    one whose sellers have the fewest orders. There are fewer only if fewer sellers differ. A fit that has not settled
+    after `max_steps` is returned with a `RuntimeWarning`.
     """
     sellers = materialize(
         sales.groupBy("employee_id").agg(
@@ -41,7 +44,8 @@ def seller_segments(sales: DataFrame, segments: int = 4, seed: int = 0) -> DataF
     cells = _histogram(points)
     if len(cells) <= 1:
         return sellers.withColumn("segment", F.lit(0))
-    centres = _refined(points, _best_start(cells, min(segments, len(cells)), np.random.default_rng(seed)))
+    start = _completed(points, _best_start(cells, segments, np.random.default_rng(seed)), segments)
+    centres = _refined(points, start, max_steps)
     return points.select(*sellers.columns, _nearest(centres).alias("segment"))
 
 
@@ -56,14 +60,13 @@ def _standardised(sellers: DataFrame) -> DataFrame:
 
 def _histogram(points: DataFrame) -> np.ndarray:
     """One row per occupied cell: the mean of its points, then their number."""
-    edge = F.lit(_OUTERMOST_CELL)
-    cell = F.array(*[F.greatest(-edge, F.least(edge, F.round(F.col(axis) * _CELLS_PER_DEVIATION))) for axis in _AXES])
+    cell = F.array(*[F.round(F.asinh(axis) * _CELLS_PER_DEVIATION) for axis in _AXES])
     rows = points.groupBy(cell).agg(*[F.avg(axis) for axis in _AXES], F.count("*")).collect()
     return np.array([row[1:] for row in sorted(rows)], dtype=float)
 
 
 def _best_start(cells: np.ndarray, segments: int, random: np.random.Generator) -> np.ndarray:
-    """The centres of the best among many k-means++ runs on the weighted cells."""
+    """The centres of the best among many k-means++ runs on the weighted cells: one per cell at most."""
     places, weights = cells[:, :-1], cells[:, -1]
 
     def distances(centres: np.ndarray) -> np.ndarray:
@@ -71,7 +74,7 @@ def _best_start(cells: np.ndarray, segments: int, random: np.random.Generator) -
 
     def run() -> np.ndarray:
         centres, odds = np.empty((0, len(_AXES))), weights
-        for _ in range(segments):
+        for _ in range(min(segments, len(cells))):
             centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
             odds = weights * distances(centres).min(axis=1)
         for _ in range(_MAX_STEPS):
@@ -85,22 +88,39 @@ def _best_start(cells: np.ndarray, segments: int, random: np.random.Generator) -
     return min((run() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
 
 
-def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+def _completed(points: DataFrame, centres: np.ndarray, segments: int) -> np.ndarray:
+    """Where the cells were too few, add the sellers who lie farthest from all centres so far."""
+    while len(centres) < segments:
+        gap, *farthest = points.agg(F.max(F.struct(F.array_min(_distances(centres)), *_AXES))).first()[0]
+        if gap < _SETTLED_WITHIN**2:
+            break
+        centres = np.vstack([centres, farthest])
+    return centres
+
+
+def _refined(points: DataFrame, centres: np.ndarray, max_steps: int) -> np.ndarray:
     """Move each centre to the mean of the sellers nearest to it until they settle, and sort them."""
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         before, centres = centres, centres.copy()
         for index, *mean in points.groupBy(_nearest(before)).agg(*[F.avg(axis) for axis in _AXES]).collect():
             centres[index] = mean
         if np.abs(centres - before).max() < _SETTLED_WITHIN:
             break
+    else:
+        warnings.warn(f"The seller segments had not settled after {max_steps} steps", RuntimeWarning, stacklevel=3)
     return np.array(sorted(centres.tolist()))
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The index of the centre closest to the row's point."""
+def _distances(centres: np.ndarray) -> Column:
+    """The squared distance from the row's point to each centre."""
 
     def distance(centre: list[float]) -> Column:
         return sum((F.col(axis) - value) ** 2 for axis, value in zip(_AXES, centre, strict=True))
 
-    distances = F.array(*map(distance, centres.tolist()))
+    return F.array(*map(distance, centres.tolist()))
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The index of the centre closest to the row's point."""
+    distances = _distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
