@@ -40,13 +40,13 @@ def topics(spark: SparkSession, tmp_path: Path) -> dict[str, GrowingTopic]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Eight weeks of a small chain's trade."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_sample() -> str:
     """The same weeks with a tenth of the trade."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +65,9 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 def folder(request: pytest.FixtureRequest) -> str:
     """Ordinary, awkward and empty input in turn."""
     return request.getfixturevalue(request.param)
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

@@ -70,12 +70,36 @@ def test_reports_start_although_a_topic_never_falls_quiet_and_run_until_told_to_
     assert spark.streams.active == []
 
 
-def test_the_command_line_lists_superseded_folders(spark, warehouse, capsys):
-    regions = warehouse.table(catalog.REGIONS)
-    for _ in range(2):
-        regions.overwrite(regions.read())
-    cli.main(["superseded", "--warehouse", warehouse.root.path])
-    assert capsys.readouterr().out.splitlines() == [regions.writes()[0].folder.path]
+def test_the_command_line_serves_alters_repairs_and_rebuilds_a_warehouse(warehouse, morning, capsys):
+    def command(*words):
+        cli.main([*words, "--warehouse", warehouse.root.path])
+        return capsys.readouterr().out
+
+    morning["sales"].send(sale(3, region_id=None), sale(4, quantity=None), sale(4, "2025-01-01 00:00:00"))
+    morning["expenses"].send(expense(3, employee_id=None))
+    flows.run_stream_flow(warehouse, morning, jan(8))
+    assert command("dashboard", "--as-of", "2025-01-07").count("|2025-01-06 10:00:00|Northby|100  |40      |60    |") == 2
+
+    assert command("repair-sales", "regions") == command("repair-sales", "resends") == "1 won back\n"
+    command("add-column", "silver_sales", "quarter int", "--after", "sales_id")
+    command("backfill", "silver_sales", "quarter", "quarter(event_date)")
+    command("repair-sales", "weeks")
+    stored = warehouse.read(catalog.SALES)
+    assert rows(stored, *stored.columns[:2], "week_of_month") == [(1, 1, 2), (2, 1, 2), (3, 1, 2), (4, 1, 1)]
+
+    command("replay-expenses", "--rules", "batch")
+    assert column(warehouse.read(catalog.EXPENSES), "expense_id") == [1, 2, 3]
+    untouched = warehouse.table(catalog.HOURLY_SALES).writes()
+    assert "gold/hourly_expenses" in command("rebuild", "silver_expenses")
+    assert column(warehouse.read(catalog.HOURLY_EXPENSES), "total_spent") == [40]
+    assert column(warehouse.read(catalog.WEEK_TO_DATE_PROFIT), "profit") == [220]
+    assert warehouse.table(catalog.HOURLY_SALES).writes() == untouched
+    assert "|3   |" in command("sql", "SELECT count(*) AS rows FROM bronze_expenses")
+
+    flows.run_stream_flow(warehouse, morning, jan(8))
+    assert rows(warehouse.read(catalog.HOURLY_PROFIT), "date", "profit") == [(jan(1), 100), (jan(6), 160)]
+    with pytest.raises(ValueError, match="No stream fills"):
+        command("rebuild", "bronze_sales")
 
 
 @pytest.mark.parametrize(

@@ -40,7 +40,7 @@ def test_late_rows_count_while_their_hour_is_open_and_each_hour_is_written_once(
         return rows(warehouse.read(catalog.HOURLY_SALES), "hour", "total_orders", "city"), late_drops(outcome)
 
     assert run("10:00", "12:10") == ([(10, 1, "Northby")], 0)
-    assert run("10:05", "11:05", "12:11") == ([(10, 1, "Northby")], 1)
+    assert run("10:05", "10:06", "10:59", "11:05", "12:11") == ([(10, 1, "Northby")], 3)
     arrive(regions=[region(1, "Renamed")])
     assert run("20:00") == ([(10, 1, "Northby"), (11, 1, "Renamed"), (12, 2, "Renamed")], 0)
 

@@ -3,6 +3,8 @@
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support.builders import change, messages
 from tests.support.failures import crash_on_writing
@@ -10,6 +12,7 @@ from tests.support.results import column, rows
 from tillhouse import catalog
 from tillhouse.jobs import history, silver
 from tillhouse.operators import change_feed
+from tillhouse.operators import history as type2
 from tillhouse.plans import records, staff
 from tillhouse.streaming.runner import drain
 
@@ -46,6 +49,39 @@ def test_the_history_does_not_depend_on_order_or_batches(warehouse, run):
     assert_equals_a_rebuild(warehouse)
 
 
+def test_the_first_and_last_years_may_come_in_any_batch(warehouse, run):
+    def in_year(time, operation, employee_id):
+        return change(operation, 1, employee_id) | {"event_time": time, "ingestion_time": time}
+
+    ancient, remote = "0001-01-01 00:00:00", "9999-12-31 23:59:59"
+    run(in_year(ancient, "I", 1), in_year(remote, "U", 1), change("I", 5, 2))
+    run(in_year(remote, "D", 2))
+    run(in_year(ancient, "I", 2), in_year("0001-01-02 00:00:00", "U", 1))
+    assert_equals_a_rebuild(warehouse)
+
+
+@pytest.mark.parametrize(
+    ("stream", "spec"),
+    [(history.history_stream, catalog.EMPLOYEE_HISTORY), (history.collapsed_history_stream, catalog.COLLAPSED_HISTORY)],
+    ids=["full", "collapsed"],
+)
+def test_one_employees_change_leaves_the_files_of_other_buckets_alone(warehouse, run, stream, spec):
+    def files():
+        return set(column(warehouse.read(spec).select(F.input_file_name().alias("file")), "file"))
+
+    run(*[change("I", 1, employee_id) for employee_id in range(200)], stream=stream)
+    before = files()
+    run(change("U", 5, 7), stream=stream)
+    assert (len(before), len(before & files())) == (history.CURRENT_BUCKETS, history.CURRENT_BUCKETS - 1)
+    assert warehouse.read(spec).count() == 201
+
+
+def test_colliding_hashed_keys_fail_the_stream(run, monkeypatch):
+    monkeypatch.setattr(type2, "surrogate_key", lambda: F.lit(-1).cast("bigint"))
+    with pytest.raises(StreamingQueryException, match="surrogate key -1"):
+        run(change("I", 1), change("U", 2))
+
+
 @pytest.mark.parametrize("broken", [catalog.EMPLOYEE_HISTORY_FEED, catalog.EMPLOYEE_HISTORY], ids=["feed", "table"])
 def test_table_and_feed_agree_after_a_crash(warehouse, run, broken):
     run(change("I", 1))

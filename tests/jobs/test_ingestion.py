@@ -1,12 +1,14 @@
 """The landing and cleaning streams, across restarts and crashes."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support.builders import change, expense, region, sale
+from tests.support.builders import change, expense, frame, region, sale
 from tests.support.failures import crash_on_writing
 from tests.support.results import column, rows
 from tillhouse import catalog
 from tillhouse.jobs import bronze, maintenance, silver
+from tillhouse.streaming import dedup
 from tillhouse.streaming.runner import drain
 
 
@@ -66,3 +68,44 @@ def test_bounded_deduplication_forgets_an_id_after_its_horizon(warehouse, topic)
     assert passed(sale(1), sale(2, "2001-01-01 00:00:00"), after_seconds=300) == [None, None, 1, 2]
     assert passed(sale(3), after_seconds=3600) == [None, None, 1, 2, 3]
     assert passed(sale(1), sale(3), after_seconds=0) == [None, None, 1, 1, 2, 3]
+
+
+def test_bounded_deduplication_passes_first_copies_from_a_lagging_partition(warehouse, topic):
+    for payloads, seconds in [([sale(1)], 1800), ([sale(2), "not json"], -900), ([sale(2), sale(3)], 60)]:
+        topic.send(*payloads, after_seconds=seconds)
+        drain(silver.deduplicated_sales_stream(warehouse, topic))
+    assert column(warehouse.read(catalog.DEDUPLICATED_SALES), "sales_id") == [None, 1, 2, 3]
+
+
+@pytest.mark.parametrize("remembered", [False, True])
+def test_a_crash_around_remembering_the_ids_loses_and_doubles_nothing(warehouse, topic, monkeypatch, remembered):
+    def crash(seen, batch):
+        monkeypatch.undo()
+        if remembered:
+            seen.add(batch)
+        raise OSError("staged crash")
+
+    monkeypatch.setattr(dedup.SeenKeys, "add", crash)
+    topic.send(sale(1), sale(2, region_id=None), sale(None))
+    with pytest.raises(StreamingQueryException, match="staged crash"):
+        drain(silver.sales_stream(warehouse, topic))
+    topic.send(sale(1), sale(2))
+    drain(silver.sales_stream(warehouse, topic))
+    assert column(warehouse.read(catalog.SALES), "sales_id") == [1]
+    assert column(warehouse.read(catalog.SALES_QUARANTINE), "sales_id") == [None, 2]
+    assert len(warehouse.table(catalog.SALES).writes()) == 1
+
+
+def test_a_batch_opens_few_files_of_seen_ids_however_many_came_before(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(dedup, "MAX_FILES_PER_RANGE", 3)
+    seen, far = warehouse.table(catalog.SEEN_SALES), -(2**62) + 5 * 2**20
+
+    def ids(*values):
+        return frame(spark, "sales_id bigint", *zip(values))
+
+    seen.add(ids(far, None))
+    for number in range(8):
+        seen.add(ids(number))
+        assert len(seen.matching(ids(0, 99)).inputFiles()) == number % 3 + 1
+    assert column(seen.matching(ids(far, *range(10))), "sales_id") == [far, *range(8)]
+    assert seen.matching(ids(2**21, None)) is None

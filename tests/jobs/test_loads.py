@@ -66,3 +66,18 @@ def test_an_empty_history_first_catches_up_to_the_cursor(spark, warehouse, topic
     loads.load_employees(warehouse, topic.read())
     stored = warehouse.read(catalog.LOADED_HISTORY)
     assert rows(stored.selectExpr("day(start_date)", "day(end_date)")) == [(1, 5), (5, None)]
+
+
+def test_cursors_pass_through_the_first_year_the_epoch_and_the_last_year(warehouse, topics):
+    times = ["0001-01-01 00:00:00", "1970-01-01 00:00:00", "9999-12-31 23:59:59"]
+    loaded = {name: topics[name] for name in ("sales", "expenses", "employees")}
+    for number, time in enumerate([*times, times[-1]]):
+        topics["sales"].send(sale(number, time), sale(None, time))
+        topics["expenses"].send(expense(number, time))
+        topics["employees"].send(change("U", 1) | {"event_time": time, "ingestion_time": time})
+        loads.load_topics(warehouse, {name: topic.read() for name, topic in loaded.items()})
+    for stored in (warehouse.read(catalog.LOADED_SALES), warehouse.read(catalog.LOADED_EXPENSES), loads.rejects(warehouse)):
+        assert column(stored, "event_time") == [at(time) for time in times]
+    history = warehouse.read(catalog.LOADED_HISTORY)
+    assert rows(history.selectExpr("year(start_date)", "year(end_date)")) == [(1, 1970), (1970, 9999), (9999, None)]
+    assert column(warehouse.read(catalog.LOAD_CURSORS), "last_ingestion_time") == [at(times[-1])] * 3

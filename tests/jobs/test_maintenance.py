@@ -43,7 +43,7 @@ def test_compacting_one_date_leaves_the_others_alone(orders):
     before = orders.read()
     maintenance.compact(orders, ["region_id"], [jan(1)])
     assert rows(orders.read()) == rows(before)
-    kept = set(before.inputFiles()) & set(orders.read().inputFiles())
+    kept = set(before.inputFiles()) & set(column(orders.read().select(F.input_file_name().alias("file")), "file"))
     assert kept == {path for path in before.inputFiles() if "2025-01-02" in path}
 
 

@@ -29,7 +29,7 @@ def spans(history):
 
 @pytest.fixture
 def no_history(warehouse):
-    return warehouse.read(catalog.COLLAPSED_HISTORY).drop("end_month")
+    return warehouse.read(catalog.COLLAPSED_HISTORY).drop("shelf")
 
 
 @pytest.mark.parametrize(

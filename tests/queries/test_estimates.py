@@ -60,16 +60,39 @@ def test_the_progress_log_accounts_for_every_input_row(spark, awkward):
     assert sum(column(log, "input_rows")) == from_duckdb(awkward, shared_sql.over_views("FROM ledger")).num_rows
     watermarks = [watermark for _, watermark in rows(log, "batch_id", "watermark")]
     assert watermarks == sorted(watermarks)
-    assert {run for run, dropped in rows(log, "run_no", "dropped_as_late") if dropped} == {2, 3}
+    late = rows(from_duckdb(awkward, windowed_reports.LATE_ROWS_SQL))
+    assert [(run, dropped) for run, dropped in rows(log, "run_no", "dropped_as_late") if dropped] == late
+    assert [run for run, _ in late] == [2, 3]
     assert not any(column(log, "hit_wait_limit"))
 
 
+def test_the_progress_log_shows_runs_that_hit_their_wait_limit(spark, awkward):
+    log = from_spark(windowed_reports.stream_progress_log(spark, awkward, cuts=[], wait_limit=0))
+    assert rows(log, "run_no", "hit_wait_limit")[0] == (1, True)
+    assert sum(column(log, "input_rows")) == from_duckdb(awkward, shared_sql.over_views("FROM ledger")).num_rows
+
+
 def test_reports_on_a_timer_lack_only_rows_that_came_after_their_hour_closed(spark, sample):
     found = flows.always_on_hourly_reports(spark, sample)
     assert max(Counter(rows(found, "report", "window_start", "region_id")).values()) == 1
     assert set(column(found, "report")) == {"hourly_sales", "hourly_expenses", "hourly_profit"}
-    exact = from_duckdb(sample, windowed_reports.EXACT_HOURLY_SALES_SQL)
-    full = {row[:2]: row[2] for row in rows(exact, "window_start", "region_id", "total_revenue")}
-    sold = rows(found.where("report = 'hourly_sales'"), "window_start", "region_id", "amount")
-    assert all(amount <= full[hour, region] for hour, region, amount in sold)
-    assert sum(amount for *_, amount in sold) >= 0.99 * sum(full.values())
+
+    def by_hour(result, *figures):
+        return {row[:2]: row[2:] for row in rows(result, "window_start", "region_id", *figures)}
+
+    for report, statement, figure in [
+        ("hourly_sales", windowed_reports.EXACT_HOURLY_SALES_SQL, "total_revenue"),
+        ("hourly_expenses", windowed_reports.EXACT_HOURLY_EXPENSES_SQL, "total_spent"),
+    ]:
+        full = by_hour(from_duckdb(sample, statement), figure)
+        stored = by_hour(found.where(f"report = '{report}'"), "amount")
+        assert all(amount <= full[place] for place, amount in stored.items())
+        assert sum(map(sum, stored.values())) >= 0.99 * sum(map(sum, full.values()))
+
+    late = by_hour(from_duckdb(sample, flows.AMOUNTS_AFTER_RESTART_SQL), "earned", "spent")
+    full = by_hour(from_duckdb(sample, windowed_reports.HOURLY_PROFIT_SQL), "profit")
+    stored = by_hour(found.where("report = 'hourly_profit'"), "amount")
+    assert len(stored) >= 0.98 * len(full)
+    for place, (profit,) in stored.items():
+        earned, spent = late.get(place, (0, 0))
+        assert full[place][0] in (profit, profit + earned, profit - spent, profit + earned - spent)

@@ -16,6 +16,7 @@ from tillhouse.queries import (
     loads,
     periodic_reports,
     repairs,
+    serving,
     windowed_reports,
 )
 
@@ -94,6 +95,9 @@ EXACT = {
     estimates.seller_productivity_factors: estimates.SELLER_FACTORS_SQL,
     flows.stream_flow_end_to_end: flows.STREAM_FLOW_TOTALS_SQL,
     flows.batch_flow_end_to_end: flows.BATCH_FLOW_TOTALS_SQL,
+    serving.warehouse_tables_by_name: serving.READINGS_BY_NAME_SQL,
+    serving.stored_reports_dashboard: serving.DASHBOARD_SQL,
+    serving.warehouse_reset_rebuild: serving.REBUILD_TOTALS_SQL,
 }
 
 # Reports with one estimated distinct count: the SQL with the true count, and each ratio over it with its numerator.

@@ -1,17 +1,14 @@
 """Writes that are atomic and safe to repeat, and the warehouse around them."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.builders import frame, jan
 from tests.support.results import column, rows
 from tests.support.sessions import executed_plan
 from tillhouse.sources.tables import VersionedTable, literal_rows
-from tillhouse.sources.warehouse import TableSpec
+from tillhouse.sources.warehouse import TableSpec, Warehouse
 from tillhouse.streaming.runner import Stream, batch_writer, drain
 
 ORDERS = TableSpec(VersionedTable, "shop/orders", "orders", "day date, amount int", "day")
@@ -59,21 +56,6 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
     assert column(table.read(), "amount") == [0, 1, 2]
 
 
-@pytest.mark.parametrize(("store", "label"), [(VersionedTable.overwrite, ""), (VersionedTable.append, "batch-7")])
-def test_a_write_fails_rather_than_hide_or_repeat_one_that_overtook_it(table, orders, monkeypatch, store, label):
-    write = DataFrameWriter.parquet
-
-    def write_while_another_job_appends(*arguments, **options):
-        monkeypatch.undo()
-        table.append(orders((jan(1), 3)), "batch-7")
-        write(*arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_while_another_job_appends)
-    with pytest.raises(RuntimeError, match="Another job"):
-        store(table, table.read(), label)
-    assert column(table.read(), "amount") == [0, 1, 2, 3]
-
-
 def test_replacing_partitions_keeps_the_others_and_clears_those_without_rows(table, orders):
     table.replace_partitions(orders((jan(1), 5)), [jan(1), None])
     assert rows(table.read()) == [(jan(1), 5), (jan(2), 2)]
@@ -89,19 +71,14 @@ def test_rows_outside_the_replaced_partitions_are_refused(table, orders):
     assert column(table.read(), "amount") == [0, 1, 2]
 
 
-def test_only_rewrites_without_current_rows_are_superseded(table, orders):
+def test_each_partition_comes_from_its_last_rewrite(table, orders):
     table.replace_partitions(orders((jan(1), 5)), [jan(1)], "outdated")
-    table.replace_partitions(orders((jan(1), 6), (jan(2), 6)), [jan(1), jan(2)], "half-outdated")
-    table.replace_partitions(orders((jan(1), 7)), [jan(1)], "current")
-    assert [Path(path).name for path in table.superseded()] == ["write=v00000002-outdated"]
-
-
-def test_an_overwrite_is_needed_for_as_long_as_it_hides_earlier_rows(table, orders):
-    table.overwrite(orders((jan(1), 5)), "first")
-    table.replace_partitions(orders((jan(1), 6)), [jan(1)])
-    assert table.superseded() == []
-    table.overwrite(orders((jan(1), 7)))
-    assert [Path(path).name for path in table.superseded()] == ["write=v00000002-first", "write=v00000003-"]
+    table.replace_partitions(orders((jan(1), 6), (jan(2), 6)), [jan(1), jan(2)])
+    table.replace_partitions(orders((jan(1), 7)), [jan(1)])
+    assert rows(table.read()) == [(None, 0), (jan(1), 7), (jan(2), 6)]
+    assert not any("outdated" in path for path in table.read().inputFiles())
+    table.overwrite(orders((jan(2), 8)))
+    assert rows(table.read()) == [(jan(2), 8)]
 
 
 def test_inserted_columns_land_by_name(spark, table):
@@ -117,6 +94,43 @@ def test_stored_rows_read_an_added_column_as_null(spark, table):
     assert rows(widened.read([jan(2)])) == [(jan(2), None, 2), (jan(2), "new", 3)]
 
 
+def test_an_added_column_lasts_and_no_rewrite_drops_it(spark, warehouse, table, orders):
+    table.with_column("note string", after="day").append(frame(spark, f"{ORDERS.schema}, note string", (jan(3), 3, "new")))
+    with pytest.raises(ValueError, match=r"would drop \['note'\]"):
+        table.overwrite(table.read())
+    with pytest.raises(ValueError, match="already has a column"):
+        table.with_column("note int")
+    reopened = Warehouse(spark, warehouse.root.path).table(ORDERS)
+    reopened.append(orders((jan(3), 4)))
+    reopened.overwrite(reopened.read(), cluster_by=["amount"])
+    assert rows(reopened.read([jan(3)])) == [(jan(3), None, 4), (jan(3), "new", 3)]
+
+
+def test_a_name_follows_every_write_in_another_session(spark, warehouse, table, orders):
+    named, reader = Warehouse(spark, warehouse.root.path, "shop"), spark.newSession()
+    table = named.table(ORDERS)
+
+    def amounts():
+        return column(reader.sql("SELECT * FROM shop.shop_orders"), "amount")
+
+    assert amounts() == [0, 1, 2]
+    table.append(orders((None, 3), (jan(3), 4)))
+    assert amounts() == [0, 1, 2, 3, 4]
+    table.replace_partitions(orders((jan(1), 5)), [jan(1), None])
+    assert amounts() == [2, 4, 5]
+    with pytest.raises(SparkRuntimeException, match="staged failure"):
+        table.overwrite(table.read().withColumn("amount", F.raise_error("staged failure")))
+    assert amounts() == [2, 4, 5]
+    table.overwrite(orders((jan(1), 6), (jan(2), 7)))
+    assert amounts() == [6, 7]
+    scan = executed_plan(reader.sql("SELECT * FROM shop.shop_orders WHERE day = '2025-01-02'"))
+    assert "(1 paths)" in scan and "day=2025-01-02" in scan
+    table.with_column("note string")
+    assert reader.table("shop.shop_orders").columns == ["day", "amount", "note"]
+    named.reset(ORDERS)
+    assert amounts() == []
+
+
 def test_filters_reach_the_folders_and_the_files(table):
     plan = executed_plan(table.read([jan(1)]).where("amount > 0"))
     assert "2025-01-01" in plan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
@@ -142,7 +156,6 @@ def test_a_reset_starts_afresh_without_deleting_anything(warehouse, table):
     assert table.read().count() == 3
 
 
-def test_a_table_is_seeded_once_and_can_be_queried_in_sql(spark, warehouse, table, orders):
+def test_a_table_is_seeded_once(warehouse, table, orders):
     warehouse.seed(ORDERS, orders((jan(9), 9)))
-    warehouse.register_views(ORDERS)
-    assert rows(spark.sql("SELECT sum(amount) FROM shop_orders")) == [(3,)]
+    assert column(table.read(), "amount") == [0, 1, 2]

@@ -1,13 +1,12 @@
 """Failures, wait limits and settings of running streams."""
 
-import time
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.builders import sale
-from tests.support.results import rows
+from tests.support.results import column, rows
 from tillhouse import catalog, schemas
 from tillhouse.jobs.bronze import landing_streams
 from tillhouse.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
@@ -37,20 +36,33 @@ def test_one_failed_stream_fails_the_run_and_leaves_none_running(spark, warehous
 
 def test_a_failure_on_a_timer_is_raised_too(spark, stream_into):
     with pytest.raises(StreamingQueryException, match="staged failure"):
-        with RunningStreams(timedelta(milliseconds=100)) as running:
+        with RunningStreams(spark, timedelta(milliseconds=100)) as running:
             running.start_layer(stream_into(fail))
     assert spark.streams.active == []
 
 
-def test_a_stream_past_its_wait_limit_is_reported_and_the_next_run_carries_on(warehouse, stream_into):
+def test_a_backlog_longer_than_the_wait_limit_is_reported_and_finished_under_the_same_limit(warehouse, stream_into):
+    def slowly(batch, label):
+        batch.sparkSession.sql("SELECT reflect('java.lang.Thread', 'sleep', 3000L)").collect()
+        warehouse.table(COPIES).append(batch, label)
+
     log = warehouse.table(catalog.STREAM_PROGRESS)
     with pytest.raises(WaitLimitExceeded, match="test_copies"):
-        drain_and_log(log, stream_into(lambda batch, label: time.sleep(3), wait_limit=0.01))
-    drain_and_log(log, stream_into(warehouse.table(COPIES).append, wait_limit=200))
+        drain_and_log(log, stream_into(slowly, wait_limit=1))
+    drain_and_log(log, stream_into(slowly, wait_limit=1))
     assert warehouse.read(COPIES).count() == 2
     assert rows(log.read(), "run_no", "input_rows", "hit_wait_limit") == [(1, 0, True), (2, 2, False)]
 
 
+def test_every_batch_of_a_long_run_is_logged(spark, warehouse, topic, tmp_path):
+    for number in range(110):
+        topic.send(sale(number))
+    singly = spark.readStream.schema(schemas.ENVELOPE).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "topic"))
+    log = warehouse.table(catalog.STREAM_PROGRESS)
+    drain_and_log(log, Stream(warehouse, COPIES, singly.writeStream.format("noop")))
+    assert column(log.read(), "batch_id") == list(range(110))
+
+
 def test_the_settings_of_a_stream_do_not_outlast_its_start(spark, stream_into):
     before, seen = shuffle_partitions(spark), []
     settings = {SHUFFLE_PARTITIONS_SETTING: "3"}

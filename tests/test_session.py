@@ -25,6 +25,14 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(cluster)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_tuning_for_small_data(master):
+    cluster = Mock()
+    cluster.conf.get.return_value, cluster.sparkContext.master = None, master
+    session.configure(cluster)
+    assert {call.args[0] for call in cluster.conf.set.mock_calls} == {*session.TUNING, *session.REQUIRED_SETTINGS}
+
+
 def test_the_time_zone_is_imposed_but_tuning_gives_way(spark):
     other, tuned = spark.newSession(), "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
     other.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")

@@ -12,6 +12,7 @@ from tillhouse import schemas
 from tillhouse.plans.records import TOPICS
 from tillhouse.sources.tables import ParquetTable, VersionedTable
 from tillhouse.sources.warehouse import TableSpec
+from tillhouse.streaming.dedup import SeenKeys
 from tillhouse.streaming.progress import PROGRESS_LOG
 
 _ARRIVAL = "msg_partition int, msg_offset bigint, msg_timestamp timestamp"
@@ -32,20 +33,20 @@ _EXPENSE = (
 
 # Bronze
 
-RAW = {
-    topic: TableSpec(ParquetTable, f"bronze/{topic}", topic, f"{schemas.ENVELOPE}, ingestion_ts timestamp")
-    for topic in TOPICS
-}
+_LANDED = f"{schemas.ENVELOPE}, ingestion_ts timestamp, landing_date date"
+RAW = {topic: TableSpec(ParquetTable, f"bronze/{topic}", topic, _LANDED, "landing_date") for topic in TOPICS}
 
 # Silver
 
 SALES = TableSpec(VersionedTable, "silver/sales", "sales", f"{_SALE}, {_CALENDAR}, {_AUDIT}", "event_date")
 SALES_QUARANTINE = TableSpec(VersionedTable, "silver/sales", "sales_quarantine", f"{SALES.schema}, {_REASONS}")
+SEEN_SALES = TableSpec(SeenKeys, "silver/sales", "seen_sales", "sales_id bigint")
 EXPENSES = TableSpec(VersionedTable, "silver/expenses", "expenses", f"{_EXPENSE}, {_CALENDAR}, {_AUDIT}", "event_date")
 EXPENSES_QUARANTINE = TableSpec(
     VersionedTable, "silver/expenses", "expenses_quarantine", f"{EXPENSES.schema}, {_REASONS}"
 )
-DEDUPLICATED_SALES = TableSpec(ParquetTable, "silver/deduplicated_sales", "deduplicated_sales", f"{_SALE}, {_AUDIT}")
+DEDUPLICATED_SALES = TableSpec(VersionedTable, "silver/deduplicated_sales", "deduplicated_sales", f"{_SALE}, {_AUDIT}")
+PASSED_SALES = TableSpec(SeenKeys, DEDUPLICATED_SALES.home, "passed_sales", "sales_id bigint, msg_timestamp timestamp")
 REGIONS = TableSpec(VersionedTable, "silver/regions", "regions", f"region_id int, region_name string, {_ARRIVAL}")
 
 _IMAGES = ", ".join(f"{side}_{field}" for side in ("before", "after") for field in schemas.EMPLOYEE_IMAGE.split(", "))
@@ -57,18 +58,18 @@ EMPLOYEE_CHANGES = TableSpec(
 )
 CLEAN = {"sales": SALES, "expenses": EXPENSES, "employees": EMPLOYEE_CHANGES, "regions": REGIONS}
 
-# Histories are partitioned by the month in which a version ended, with the current rows under null.
-# A batch then rewrites the current rows and the latest month, and old months only for a late change.
+# Histories are partitioned by `shelf`: the month in which a version ended, or for a current one its employee's
+# bucket. A batch then rewrites the buckets that it touches and the latest month, and old months only for a late change.
 _EMPLOYEE = f"employee_sk bigint, employee_id bigint, {schemas.EMPLOYEE_IMAGE}"
 _VALIDITY = (
-    "start_date date, end_date date, is_current boolean, is_deleted boolean, processed_time timestamp, end_month date"
+    "start_date date, end_date date, is_current boolean, is_deleted boolean, processed_time timestamp, shelf string"
 )
 EMPLOYEE_HISTORY = TableSpec(
     VersionedTable,
     "silver/employee_history",
     "employee_history",
     f"{_EMPLOYEE}, valid_from timestamp, valid_to timestamp, {_VALIDITY}",
-    "end_month",
+    "shelf",
 )
 EMPLOYEE_HISTORY_FEED = TableSpec(
     VersionedTable,
@@ -78,7 +79,7 @@ EMPLOYEE_HISTORY_FEED = TableSpec(
     "commit_version",
 )
 COLLAPSED_HISTORY = TableSpec(
-    VersionedTable, "silver/collapsed_history", "collapsed_history", f"{_EMPLOYEE}, {_VALIDITY}", "end_month"
+    VersionedTable, "silver/collapsed_history", "collapsed_history", f"{_EMPLOYEE}, {_VALIDITY}", "shelf"
 )
 
 # Gold
@@ -101,20 +102,26 @@ def _report(name: str, schema: str, partition_by: str | None = None) -> TableSpe
     return TableSpec(VersionedTable, f"gold/{name}", name, schema, partition_by)
 
 
-HOURLY_SALES = _report("hourly_sales", f"{_HOUR}, hour int, {_CITY}, {_SOLD}, aov double, avg_units_per_prod double")
+HOURLY_SALES = _report(
+    "hourly_sales", f"{_HOUR}, date date, hour int, {_CITY}, {_SOLD}, aov double, avg_units_per_prod double", "date"
+)
 HOURLY_EXPENSES = _report(
     "hourly_expenses",
-    f"{_HOUR}, hour int, {_CITY}, total_spent bigint, avg_spent_per_event double, uniq_employees bigint, "
+    f"{_HOUR}, date date, hour int, {_CITY}, total_spent bigint, avg_spent_per_event double, uniq_employees bigint, "
     "amt_spent_per_emp double",
+    "date",
 )
 DAILY_SALES = _report(
     "daily_sales",
     f"window_start date, window_end date, week_of_month int, day string, is_weekend boolean, {_CITY}, {_SOLD}, "
     "avg_units_per_prod double",
+    "window_start",
+)
+HOURLY_PROFIT = _report("hourly_profit", f"{_HOUR}, date date, hour int, {_CITY}, {_PROFIT}", "date")
+DAILY_PROFIT = _report("daily_profit", f"{_HOUR}, date date, {_CITY}, {_PROFIT}", "date")
+HOURLY_PROFIT_BY_ID = _report(
+    "hourly_profit_by_id", f"window_start timestamp, date date, region_id int, {_PROFIT}", "date"
 )
-HOURLY_PROFIT = _report("hourly_profit", f"{_HOUR}, date date, hour int, {_CITY}, {_PROFIT}")
-DAILY_PROFIT = _report("daily_profit", f"{_HOUR}, date date, {_CITY}, {_PROFIT}")
-HOURLY_PROFIT_BY_ID = _report("hourly_profit_by_id", f"window_start timestamp, region_id int, {_PROFIT}")
 LIVE_DAILY_PROFIT = _report(
     "live_daily_profit", f"date date, region_id int, {_PROFIT}, month_start date", "month_start"
 )
@@ -133,7 +140,7 @@ LOADED_EXPENSES = TableSpec(
     VersionedTable, "batch/expenses", "expenses", f"{_EXPENSE}, event_date date, {_AUDIT}", "event_date"
 )
 REJECTED_EXPENSES = TableSpec(VersionedTable, "batch/expenses", "rejected_expenses", f"{_EXPENSE}, {_REJECTION}")
-LOADED_HISTORY = TableSpec(VersionedTable, "batch/employees", "employee_history", COLLAPSED_HISTORY.schema, "end_month")
+LOADED_HISTORY = TableSpec(VersionedTable, "batch/employees", "employee_history", COLLAPSED_HISTORY.schema, "shelf")
 LOADED_REGIONS = TableSpec(VersionedTable, "batch/regions", "regions", f"{_CITY}, ingestion_time timestamp")
 LOAD_LOG = {
     topic: TableSpec(

@@ -11,25 +11,32 @@ from datetime import UTC, date, datetime, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.inputs import Inputs
 from tillhouse.jobs import bookings, flows, maintenance
+from tillhouse.jobs.dashboard import panels
+from tillhouse.jobs.rebuild import rebuild as rebuild_tables
+from tillhouse.operators.ranking import top_per_group
+from tillhouse.plans.cleaning import BATCH_EXPENSE_RULES, EXPENSE_RULES
 from tillhouse.plans.records import TOPICS
 from tillhouse.session import build_session
 from tillhouse.sources.tables import VersionedTable
 from tillhouse.sources.topics import KafkaTopic, Topic
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import TableSpec, Warehouse
 
 Command = Callable[[Warehouse, Namespace], None]
 
+_EXPENSE_RULE_SETS = {"stream": EXPENSE_RULES, "batch": BATCH_EXPENSE_RULES}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand. A failed job raises, so that the process ends with an error status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    options.run(Warehouse(build_session(), options.warehouse), options)
+    options.run(Warehouse(build_session(), options.warehouse, options.database), options)
 
 
 def stream_flow(warehouse: Warehouse, options: Namespace) -> None:
@@ -67,18 +74,49 @@ def compact_sales(warehouse: Warehouse, options: Namespace) -> None:
     maintenance.compact(warehouse.table(catalog.SALES), ["region_id"], options.dates)
 
 
-def superseded(warehouse: Warehouse, options: Namespace) -> None:
-    """Print the folders that no table needs any longer, for a retention policy to expire."""
-    for spec in catalog.BY_VIEW_NAME.values():
-        if spec.kind is VersionedTable:
-            for path in warehouse.locate(spec).superseded():
-                print(path)
+def add_column(warehouse: Warehouse, options: Namespace) -> None:
+    """Add a column to a stored table. Its rows so far read it as null."""
+    warehouse.table(options.table).with_column(options.column, options.after)
+
+
+def backfill(warehouse: Warehouse, options: Namespace) -> None:
+    """Set a column of every stored row to the value of a SQL expression."""
+    maintenance.backfill(warehouse.table(options.table), {options.column: F.expr(options.expression)})
+
+
+def rebuild(warehouse: Warehouse, options: Namespace) -> None:
+    """Reset tables, and fill them and every table derived from them again from the raw tables."""
+    print(*sorted(rebuild_tables(warehouse, *options.tables)), sep="\n")
+
+
+def replay_expenses(warehouse: Warehouse, options: Namespace) -> None:
+    """Clean the raw expenses again under a set of rules. Their reports refill on the next run."""
+    maintenance.replay_expenses(warehouse, warehouse.table(catalog.RAW["expenses"]), _EXPENSE_RULE_SETS[options.rules])
+
+
+def repair_sales(warehouse: Warehouse, options: Namespace) -> None:
+    """Win sales back from quarantine by their seller's region or a valid resend, or correct the week numbers."""
+    match options.repair:
+        case "regions":
+            tried = maintenance.repair_missing_regions(warehouse, warehouse.read(catalog.EMPLOYEE_HISTORY))
+            print(tried.where("repaired").count(), "won back")
+        case "resends":
+            print(maintenance.repair_from_resends(warehouse, warehouse.read(catalog.RAW["sales"])).count(), "won back")
+        case "weeks":
+            maintenance.repair_week_of_month(warehouse.table(catalog.SALES))
+
+
+def dashboard(warehouse: Warehouse, options: Namespace) -> None:
+    """Show the newest rows of each dashboard panel, from the stored reports alone."""
+    newest = top_per_group(panels(warehouse, options.as_of), ["panel"], [F.desc("period_start"), "city"], options.rows, "no")
+    newest.orderBy("panel", "no").drop("no").show(3 * options.rows, truncate=False)
 
 
 def sql(warehouse: Warehouse, options: Namespace) -> None:
     """Show the result of a Spark SQL statement over the tables, each named <layer>_<table>."""
     named = [spec for name, spec in catalog.BY_VIEW_NAME.items() if name in options.statement.lower()]
-    warehouse.register_views(*named)
+    warehouse.create(*named)
+    warehouse.spark.catalog.setCurrentDatabase(warehouse.database)
     warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
@@ -98,6 +136,18 @@ def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise ArgumentTypeError(f"there is no query {name}") from None
 
 
+def _table(name: str) -> TableSpec:
+    if name not in catalog.BY_VIEW_NAME:
+        raise ArgumentTypeError(f"there is no table {name}")
+    return catalog.BY_VIEW_NAME[name]
+
+
+def _changeable_table(name: str) -> TableSpec[VersionedTable]:
+    if _table(name).kind is not VersionedTable:
+        raise ArgumentTypeError(f"{name} is kept as it arrived")
+    return _table(name)
+
+
 def _topics(warehouse: Warehouse, options: Namespace, *names: str) -> dict[str, Topic]:
     if options.kafka:
         return {name: KafkaTopic(warehouse.spark, options.kafka, name) for name in names}
@@ -112,6 +162,7 @@ def _parser() -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         command.add_argument("--warehouse", required=True, metavar="FOLDER", help="where the tables are kept")
+        command.add_argument("--database", default="tillhouse", help="of the table names (default: tillhouse)")
         command.set_defaults(run=run)
         return command
 
@@ -134,7 +185,18 @@ def _parser() -> ArgumentParser:
     command.add_argument("--input", required=True, metavar="FOLDER", help="where the booking tables lie")
     command = add(compact_sales)
     command.add_argument("--dates", type=date.fromisoformat, nargs="+", metavar="DATE", help="default: all")
-    add(superseded)
+    command = add(add_column)
+    command.add_argument("table", type=_changeable_table, help="<layer>_<table>, such as silver_sales")
+    command.add_argument("column", help='name and type, such as "quarter int"')
+    command.add_argument("--after", metavar="COLUMN", help="default: at the end")
+    command = add(backfill)
+    command.add_argument("table", type=_changeable_table, help="<layer>_<table>, such as silver_sales")
+    command.add_argument("column")
+    command.add_argument("expression", help='such as "quarter(event_date)"')
+    add(rebuild).add_argument("tables", type=_table, nargs="+", metavar="table", help="such as silver_sales")
+    add(replay_expenses).add_argument("--rules", choices=_EXPENSE_RULE_SETS, default="stream")
+    add(repair_sales).add_argument("repair", choices=["regions", "resends", "weeks"])
+    add(dashboard, dated).add_argument("--rows", type=int, default=20, metavar="N", help="per panel (default: 20)")
     command = add(sql)
     command.add_argument("statement")
     command.add_argument("--rows", type=int, default=20, metavar="N", help="how many to show (default: 20)")

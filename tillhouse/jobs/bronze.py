@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.sql import functions as F
+
 from tillhouse import catalog
 from tillhouse.operators.quality import stamp
 from tillhouse.sources.topics import Topic
@@ -16,6 +18,7 @@ def landing_streams(warehouse: Warehouse, topics: Mapping[str, Topic]) -> list[S
     streams = []
     for name, topic in topics.items():
         raw = catalog.RAW[name]
-        writer = warehouse.table(raw).stream_writer(stamp(topic.read_stream(), "ingestion_ts"))
+        landed = stamp(topic.read_stream(), "ingestion_ts").withColumn("landing_date", F.to_date("ingestion_ts"))
+        writer = warehouse.table(raw).stream_writer(landed)
         streams.append(Stream(warehouse, raw, writer))
     return streams

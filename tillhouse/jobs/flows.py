@@ -8,7 +8,6 @@ from __future__ import annotations
 import threading
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -31,10 +30,23 @@ def run_stream_flow(
     `past_weeks` is how many full weeks before `as_of` are written to the weekly history again.
     `wait_limit` replaces the report streams' own limits, for a run with an unusual backlog.
     """
-    warehouse.create(*catalog.STREAM_FLOW_TABLES)
+    run_streams(warehouse, topics, wait_limit)
+    stored = [warehouse.by_name(spec) for spec in (catalog.SALES, catalog.EXPENSES, catalog.REGIONS)]
+
+    def refresh_past_weeks() -> None:
+        for weeks_back in reversed(range(past_weeks)):
+            gold.refresh_previous_week(warehouse, *stored, as_of - timedelta(weeks=weeks_back))
+
+    side_by_side(warehouse.spark, [partial(gold.refresh_week_to_date, warehouse, *stored, as_of), refresh_past_weeks])
+
+
+def run_streams(warehouse: Warehouse, topics: Mapping[str, Topic], wait_limit: float | None = None) -> None:
+    """The streams of `run_stream_flow`, layer by layer, without the weekly reports."""
     progress = warehouse.table(catalog.STREAM_PROGRESS)
     drain_and_log(progress, *bronze.landing_streams(warehouse, topics))
+    warehouse.create(*catalog.STREAM_FLOW_TABLES)
     drain_and_log(progress, *_cleaning_streams(warehouse, topics))
+    warehouse.create(catalog.EMPLOYEE_CHANGES)
     clean = silver.clean_tables(warehouse)
     report_streams = [
         gold.hourly_sales_stream(warehouse, clean),
@@ -44,22 +56,14 @@ def run_stream_flow(
         gold.daily_profit_stream(warehouse, clean),
     ]
     if wait_limit is not None:
-        report_streams = [replace(stream, wait_limit=wait_limit) for stream in report_streams]
+        report_streams = [stream.within(wait_limit) for stream in report_streams]
     drain_and_log(progress, history.history_stream(warehouse, clean["employees"]), *report_streams)
 
-    stored = [clean[topic].read() for topic in ("sales", "expenses", "regions")]
-
-    def refresh_past_weeks() -> None:
-        for weeks_back in reversed(range(past_weeks)):
-            gold.refresh_previous_week(warehouse, *stored, as_of - timedelta(weeks=weeks_back))
-
-    side_by_side(warehouse.spark, [partial(gold.refresh_week_to_date, warehouse, *stored, as_of), refresh_past_weeks])
-
 
 def run_batch_flow(warehouse: Warehouse, topics: Mapping[str, Topic], as_of: date) -> None:
     """Land the four topics, load what lies past the cursors, and refresh the regions and the summary."""
-    warehouse.create(*catalog.BATCH_FLOW_TABLES)
     drain(*bronze.landing_streams(warehouse, topics))
+    warehouse.create(*catalog.BATCH_FLOW_TABLES)
     loads.load_topics(warehouse, {name: warehouse.read(spec) for name, spec in catalog.RAW.items()})
     loads.refresh_recent_sales(warehouse, warehouse.read(catalog.LOADED_SALES), as_of)
 
@@ -73,7 +77,7 @@ def hourly_reports_running(
     They share their saved progress with `run_stream_flow`, so a deployment can switch between the two.
     """
     clean = silver.clean_tables(warehouse)
-    with RunningStreams(interval) as running:
+    with RunningStreams(warehouse.spark, interval) as running:
         running.start_layer(*bronze.landing_streams(warehouse, topics))
         running.start_layer(*_cleaning_streams(warehouse, topics))
         running.start_layer(

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.functions.dates import month_start, previous_monday_of
@@ -67,10 +68,7 @@ def hourly_profit_stream(
 
 
 def hourly_profit_by_id_stream(
-    warehouse: Warehouse,
-    clean: Mapping[str, Table],
-    windows: Tumbling = HOURS,
-    wait_limit: float | None = PROFIT_WAIT_LIMIT,
+    warehouse: Warehouse, clean: Mapping[str, Table], windows: Tumbling = HOURS, wait_limit: float | None = None
 ) -> Stream:
     """As `hourly_profit_stream`, but without names, so that unknown regions are kept."""
     report = reports.hourly_profit(*_fact_streams(clean), windows)
@@ -150,8 +148,7 @@ def _publishing(
             # Counting runs every partition, which each must do to save its state, even on a replay.
             if closed.count():
                 named = closed if regions is None else reports.with_city(closed, regions.read())
-                # A usual batch closes one window, which would otherwise take a file per region.
-                table.append(named.repartition("window_start"), label)
+                table.append(named.withColumn("date", F.to_date("window_start")), label)
 
     return Stream(warehouse, spec, batch_writer(report, publish), wait_limit, _report_settings(warehouse.spark))
 

@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.functions.dates import month_start
 from tillhouse.jobs.feeds import apply_recorded, unread_changes
 from tillhouse.operators.change_feed import changes_between
-from tillhouse.operators.cursors import in_utc
-from tillhouse.operators.history import lasts_until, usable_events
+from tillhouse.operators.cursors import instant
+from tillhouse.operators.history import lasts_until, refuse_colliding_keys, usable_events
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import stamp
 from tillhouse.plans import staff
@@ -24,6 +24,9 @@ from tillhouse.streaming.runner import Stream, batch_writer
 
 Patch = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The partitions of the current versions. A stored history must be rebuilt if this changes.
+CURRENT_BUCKETS = 16
+
 
 def history_stream(warehouse: Warehouse, log: Table) -> Stream:
     """Keep every version of every employee in a change log, and a feed of the rows that each batch changed.
@@ -41,12 +44,13 @@ def history_stream(warehouse: Warehouse, log: Table) -> Stream:
             stored, derived = history.read(), staff.employee_history(log.read())
         version = len(feed.writes()) + 1
         keys = [staff.KEY, "valid_from"]
-        return changes_between(stored, with_end_month(stamp(derived)), keys, version, ignore=["processed_time"])
+        return changes_between(stored, with_shelf(stamp(derived)), keys, version, ignore=["processed_time"])
 
     def merge(batch: DataFrame, label: str) -> None:
         if not feed.has(label):
             feed.append_partition(row_changes(batch), label)
         apply_recorded(history, feed.read_write(label), label)
+        _check_keys(history, label)
 
     arrivals = log.read_stream().select(staff.KEY, "operation", "event_time")
     return Stream(warehouse, catalog.EMPLOYEE_HISTORY, batch_writer(arrivals, merge))
@@ -58,6 +62,13 @@ def unread_history_changes(warehouse: Warehouse, reader: str = "employees") -> A
     return unread_changes(feed, warehouse.table(catalog.FEED_CURSORS), reader, time="processed_time")
 
 
+def rewind_reader(warehouse: Warehouse, reader: str = "employees") -> None:
+    """Let `reader` start from the first version again, as it must when the history is rebuilt."""
+    control = warehouse.table(catalog.FEED_CURSORS)
+    if control.writes():
+        control.overwrite(control.read().where(F.col("topic_name") != reader))
+
+
 def collapsed_history_stream(warehouse: Warehouse, log: Table) -> Stream:
     """Keep a coarser history that takes only each employee's latest change in every batch."""
     history = warehouse.table(catalog.COLLAPSED_HISTORY)
@@ -70,33 +81,45 @@ def collapsed_history_stream(warehouse: Warehouse, log: Table) -> Stream:
 
 
 def patch_history(history: VersionedTable, changes: DataFrame, patch: Patch, label: str) -> None:
-    """Store `patch(history, changes)`, reading only the current rows and the months that they may end in."""
-    months = history.partitions_of(changes.select(month_start("event_time").alias("end_month"))) | {None}
-    patched = patch(history.read(months).drop("end_month"), changes)
-    history.replace_partitions(with_end_month(patched), months, label)
+    """Store `patch(history, changes)`, reading only the changed employees' buckets and the months they may end in."""
+    touched = F.array(_bucket_shelf(), month_start("event_time").cast("string"))
+    usable = changes.dropna(subset=[staff.KEY, "event_time"])
+    shelves = history.partitions_of(usable.select(F.explode(touched).alias("shelf")))
+    history.replace_partitions(with_shelf(patch(history.read(shelves).drop("shelf"), changes)), shelves, label)
+    _check_keys(history, label)
 
 
 def seed_history(history: VersionedTable, changes: DataFrame) -> None:
     """Fill an empty history with one current row per inserted employee."""
     if history.writes():
         raise ValueError(f"{history.folder.path} already holds a history")
-    history.append(with_end_month(staff.initial_history(changes)))
+    history.append(with_shelf(staff.initial_history(changes)))
 
 
-def with_end_month(versions: DataFrame) -> DataFrame:
+def with_shelf(versions: DataFrame) -> DataFrame:
     """Add the column by which histories are partitioned."""
-    return versions.withColumn("end_month", month_start("end_date"))
+    return versions.withColumn("shelf", F.coalesce(month_start("end_date").cast("string"), _bucket_shelf()))
+
+
+def _bucket_shelf() -> Column:
+    return F.concat(F.lit("current-"), F.pmod(F.xxhash64(staff.KEY), F.lit(CURRENT_BUCKETS)))
+
+
+def _check_keys(history: VersionedTable, label: str) -> None:
+    """Look for colliding surrogate keys, if the write with this label stored any that are hashed."""
+    if history.read_write(label).where(F.col("employee_sk") < 0).count():
+        refuse_colliding_keys(history.read(), "employee_sk")
 
 
 def _affected_versions(history: DataFrame, log: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The versions that newly logged changes can affect: as they are stored, and as they should be.
 
-    Months of history that ended before the earliest change are not read, nor are older files of the log.
+    Other buckets and months that ended before the earliest change are not read, nor are older files of the log.
     """
-    since = in_utc(arrivals.agg(F.min("event_time")).first()[0])
-    if since is None:
+    earliest, buckets = arrivals.agg(F.unix_micros(F.min("event_time")), F.collect_set(_bucket_shelf())).first()
+    if earliest is None:
         return history.limit(0), history.limit(0)
-    employees = arrivals.select(staff.KEY).distinct()
-    open_months = F.col("end_month").isNull() | (F.col("end_month") >= since.date().replace(day=1))
-    stored = lookup(history.where(open_months & lasts_until(since)), employees, staff.KEY, "left_semi")
+    since, shelf, employees = instant(earliest), F.col("shelf"), arrivals.select(staff.KEY).distinct()
+    in_reach = shelf.isin(buckets) | (shelf.try_cast("date") >= month_start(since))
+    stored = lookup(history.where(in_reach & lasts_until(since)), employees, staff.KEY, "left_semi")
     return stored, staff.employee_history_since(stored, lookup(log, employees, staff.KEY, "left_semi"), since)

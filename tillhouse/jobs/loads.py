@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Mapping
-from datetime import date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -61,9 +61,10 @@ def load_employees(warehouse: Warehouse, raw: DataFrame) -> None:
         patch_history(history, increment, staff.apply_changes_by_operation, label)
 
     changes = records.parse_employee_changes(raw)
-    if not history.writes() and (cursor := cursors.time_cursor(warehouse.read(catalog.LOAD_CURSORS), "employees")):
+    cursor = None if history.writes() else cursors.time_cursor(warehouse.read(catalog.LOAD_CURSORS), "employees")
+    if cursor is not None:
         with cached(changes):
-            write(changes.where(F.col("ingestion_time") <= cursor), "through-cursor")
+            write(changes.where(F.col("ingestion_time") <= cursors.instant(cursor)), "through-cursor")
             _load(warehouse, "employees", changes, write)
     else:
         _load(warehouse, "employees", changes, write)
@@ -104,7 +105,7 @@ def _load(warehouse: Warehouse, topic: str, parsed: DataFrame, write: Callable[[
     """Call `write(increment, label)` on the topic's parsed messages past the cursor, then move the cursor."""
     control, log = warehouse.table(catalog.LOAD_CURSORS), warehouse.table(catalog.LOAD_LOG[topic])
     cursor = cursors.time_cursor(control.read(), topic)
-    label = "first" if cursor is None else f"after-{cursor:%Y%m%dT%H%M%S%f}"
+    label = "first" if cursor is None else f"after-{cursor}"
     resuming = log.has(label)
     unread = _landed_since_last_load(parsed, log.read(), cursor)
     with cached(unread.where(cursors.is_past("ingestion_time", cursor))) as increment:
@@ -113,30 +114,31 @@ def _load(warehouse: Warehouse, topic: str, parsed: DataFrame, write: Callable[[
                 return
             log.append(_log_entry(increment, cursor), label)
         mark = cursors.high_water({topic: log.read_write(label)}, last_ingestion_time="sent_through")
-        write(increment.where(F.col("ingestion_time") <= cursors.time_cursor(mark, topic)), label)
+        write(increment.where(F.col("ingestion_time") <= cursors.instant(cursors.time_cursor(mark, topic))), label)
     with _MOVING_A_CURSOR:
         control.overwrite(cursors.advance_time(control.read(), mark))
     if resuming:
         _load(warehouse, topic, parsed, write)
 
 
-def _log_entry(increment: DataFrame, cursor: datetime | None) -> DataFrame:
+def _log_entry(increment: DataFrame, cursor: int | None) -> DataFrame:
     return increment.agg(
-        F.lit(cursor).alias("sent_after"),
+        cursors.instant(cursor).alias("sent_after"),
         F.max("ingestion_time").alias("sent_through"),
         F.max("ingestion_ts").alias("landed_through"),
         F.count("*").alias("messages"),
     )
 
 
-def _landed_since_last_load(parsed: DataFrame, log: DataFrame, cursor: datetime | None) -> DataFrame:
+def _landed_since_last_load(parsed: DataFrame, log: DataFrame, cursor: int | None) -> DataFrame:
     """The parsed messages, less those that the load which set the cursor has already looked at.
 
     The cursor's time lies inside the payload, where it cannot skip files; the landing time can.
     """
     if "ingestion_ts" not in parsed.columns:
         return parsed.withColumn("ingestion_ts", F.lit(None).cast("timestamp"))
-    last_load = log.where(F.col("sent_through") == F.lit(cursor)).dropna(subset=["landed_through"]).first()
-    if last_load is None:
+    last_load = log.where(F.col("sent_through") == cursors.instant(cursor)).dropna(subset=["landed_through"])
+    if (landed := last_load.select(F.unix_micros("landed_through")).first()) is None:
         return parsed
-    return parsed.where(F.col("ingestion_ts") > cursors.in_utc(last_load.landed_through))
+    through = cursors.instant(landed[0])
+    return parsed.where((F.col("landing_date") >= through.cast("date")) & (F.col("ingestion_ts") > through))

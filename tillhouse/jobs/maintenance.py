@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.functions.dates import WeekRule, week_of_month
+from tillhouse.jobs.rebuild import reset_with_dependants
 from tillhouse.jobs.silver import expenses_stream
 from tillhouse.operators.dedup import drop_seen
 from tillhouse.operators.joins import lookup
@@ -53,14 +54,7 @@ def replay_expenses(warehouse: Warehouse, raw: Topic, rules: RuleSet) -> None:
 
     The report streams that read the clean table are reset with it, and refill on their next run.
     """
-    warehouse.reset(
-        catalog.HOURLY_EXPENSES,
-        catalog.HOURLY_PROFIT,
-        catalog.HOURLY_PROFIT_BY_ID,
-        catalog.DAILY_PROFIT,
-        catalog.LIVE_DAILY_PROFIT,
-    )
-    warehouse.reset(catalog.EXPENSES)
+    reset_with_dependants(warehouse, catalog.EXPENSES)
     drain(expenses_stream(warehouse, raw, rules))
 
 

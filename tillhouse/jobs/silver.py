@@ -13,7 +13,7 @@ from tillhouse.plans import cleaning, records
 from tillhouse.sources.tables import Table
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.dedup import STATE_ON_DISK, drop_redeliveries
+from tillhouse.streaming.dedup import RedeliveryFilter
 from tillhouse.streaming.routing import Router
 from tillhouse.streaming.runner import Stream, batch_writer
 
@@ -28,7 +28,7 @@ def sales_stream(warehouse: Warehouse, raw: Topic, rules: RuleSet = cleaning.SAL
         quarantine=warehouse.table(catalog.SALES_QUARANTINE),
         finish_clean=cleaning.with_sale_calendar,
         finish_quarantined=cleaning.with_sale_calendar,
-        unique_key="sales_id",
+        seen=warehouse.table(catalog.SEEN_SALES),
     )
     sales = _stored_fields(records.parse_sales(raw.read_stream()))
     return Stream(warehouse, catalog.SALES, batch_writer(sales, router))
@@ -82,11 +82,11 @@ def clean_tables(warehouse: Warehouse) -> dict[str, Table]:
 
 def deduplicated_sales_stream(warehouse: Warehouse, raw: Topic, horizon: timedelta = REDELIVERY_HORIZON) -> Stream:
     """Append sales, valid or not, without the redeliveries that came within `horizon` of the first copy."""
-    passed = stamp(drop_redeliveries(records.parse_sales(raw.read_stream()), "sales_id", horizon))
-    writer = warehouse.table(catalog.DEDUPLICATED_SALES).stream_writer(passed)
-    return Stream(warehouse, catalog.DEDUPLICATED_SALES, writer, settings=STATE_ON_DISK)
+    passed, seen = warehouse.table(catalog.DEDUPLICATED_SALES), warehouse.table(catalog.PASSED_SALES)
+    sales = _stored_fields(records.parse_sales(raw.read_stream()))
+    return Stream(warehouse, catalog.DEDUPLICATED_SALES, batch_writer(sales, RedeliveryFilter(passed, seen, horizon)))
 
 
 def _stored_fields(parsed: DataFrame) -> DataFrame:
     """Drop the producer's and the loader's clocks. Spark cannot prune columns for a batch handler."""
-    return parsed.drop("ingestion_time", "ingestion_ts")
+    return parsed.drop("ingestion_time", "ingestion_ts", "landing_date")

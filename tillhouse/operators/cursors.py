@@ -1,9 +1,12 @@
-"""Control tables: one row per topic that says how far it has been read or numbered."""
+"""Control tables: one row per topic that says how far it has been read or numbered.
+
+Times are collected as microseconds since the epoch, because a payload can hold times that Python cannot.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,29 +23,29 @@ class FeedCursor(NamedTuple):
     """The last version and time handled. None means that nothing has been."""
 
     version: int | None = None
-    time: datetime | None = None
+    time: int | None = None
 
 
-def time_cursor(control: DataFrame, topic: str) -> datetime | None:
+def time_cursor(control: DataFrame, topic: str) -> int | None:
     """The time up to which a topic has been loaded; None if it has no cursor."""
-    row = control.where(F.col("topic_name") == topic).first()
-    return None if row is None else in_utc(row.last_ingestion_time)
+    row = control.where(F.col("topic_name") == topic).select(F.unix_micros("last_ingestion_time")).first()
+    return None if row is None else row[0]
 
 
 def feed_cursor(control: DataFrame, topic: str) -> FeedCursor:
     """How far a topic's change feed has been handled."""
-    row = control.where(F.col("topic_name") == topic).first()
-    return FeedCursor() if row is None else FeedCursor(row.last_version, in_utc(row.last_processed_ts))
+    row = control.where(F.col("topic_name") == topic).select("last_version", F.unix_micros("last_processed_ts")).first()
+    return FeedCursor() if row is None else FeedCursor(*row)
 
 
-def in_utc(collected: datetime | None) -> datetime | None:
-    """Pin down a collected timestamp, which Spark hands over in the machine's zone without naming it."""
-    return None if collected is None else collected.astimezone(UTC)
+def instant(micros: int | None) -> Column:
+    """A collected time as a timestamp constant."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
-def is_past(column: str, cursor: datetime | None) -> Column:
+def is_past(column: str, cursor: int | None) -> Column:
     """True if the time lies strictly after the cursor. Without a cursor, any time does."""
-    return F.col(column).isNotNull() if cursor is None else F.col(column) > cursor
+    return F.col(column).isNotNull() if cursor is None else F.col(column) > instant(cursor)
 
 
 def high_water(topics: Mapping[str, DataFrame], label: str = "topic_name", **marks: str) -> DataFrame:

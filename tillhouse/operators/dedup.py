@@ -50,5 +50,10 @@ def drop_seen(new: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     # One range per number of digits, so twenty at most. A stray id such as 0 then widens none of the others.
     ranges = keyed.groupBy(F.length(F.col(key).cast("string"))).agg(F.min(key), F.max(key)).collect()
     in_reach = reduce(or_, [F.col(key).between(low, high) for _, low, high in ranges], F.lit(False))
-    repeats = seen.select(key).where(in_reach).join(keyed, key, "left_semi")
-    return new.where(F.col(key).isNull()).unionByName(keyed.join(repeats, key, "left_anti"))
+    return without_keys(new, seen.select(key).where(in_reach).join(keyed, key, "left_semi"), key)
+
+
+def without_keys(df: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is null or not among those of `unwanted`. The nulls bypass the join, so they do not meet."""
+    keyed = df.where(F.col(key).isNotNull())
+    return df.where(F.col(key).isNull()).unionByName(keyed.join(unwanted, key, "left_anti"))

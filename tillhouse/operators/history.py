@@ -11,7 +11,6 @@ A change event has a key, an `event_time`, an `operation` and two row images, fl
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +39,8 @@ def surrogate_key() -> Column:
     """A key for the version that a message opens, made from the message's place in its topic.
 
     It needs no counter, so it is the same on every retry, and unlike a hash it cannot collide among
-    billions of versions. Only a place too large to pack is hashed, into the negative numbers.
+    billions of versions. Only a place too large to pack is hashed, into the negative numbers, where
+    `refuse_colliding_keys` watches over it.
     """
     partition, offset = map(F.col, POSITION)
     fits = partition.between(0, 2**_PARTITION_BITS - 1) & offset.between(0, 2**_OFFSET_BITS - 1)
@@ -48,6 +48,12 @@ def surrogate_key() -> Column:
     return F.when(fits, F.shiftleft(offset, _PARTITION_BITS) + partition).otherwise(hashed)
 
 
+def refuse_colliding_keys(history: DataFrame, surrogate: str) -> None:
+    """Raise if two versions share a hashed surrogate key. File statistics spare reading the packed ones."""
+    if clash := history.where(F.col(surrogate) < 0).groupBy(surrogate).count().where("count > 1").first():
+        raise ValueError(f"Two versions have the surrogate key {clash[0]}")
+
+
 def with_describing_image(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Inserts, updates and deletes with `fields` taken from `before` for a delete, otherwise from `after`."""
     chosen = {
@@ -84,12 +90,12 @@ def versions(events: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     return _chained(_timeline(events, key, fields), key, fields)
 
 
-def lasts_until(time: datetime) -> Column:
+def lasts_until(time: Column) -> Column:
     """True for the versions that a change at or after `time` can affect."""
     return F.col("valid_to").isNull() | (F.col("valid_to") >= time)
 
 
-def versions_since(history: DataFrame, events: DataFrame, key: str, fields: Sequence[str], time: datetime) -> DataFrame:
+def versions_since(history: DataFrame, events: DataFrame, key: str, fields: Sequence[str], time: Column) -> DataFrame:
     """The `versions` that last until `time` or longer, derived again from the events at or after it.
 
     Earlier events are not read: the stored version that was in force just before `time` stands for them.

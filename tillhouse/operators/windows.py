@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import materialize
 
+# The metric in which a stream batch counts its rows by the end of their window, in milliseconds since the epoch.
+ROWS_BY_WINDOW = "rows_by_window"
+
+# The counts are exact as long as one batch spans fewer windows than this: eleven years of hours.
+_COUNTED_WINDOWS = 98_000
+
 
 @dataclass(frozen=True)
 class Tumbling:
@@ -33,6 +39,8 @@ class Tumbling:
         A stream in append mode emits each window once, as it closes, and drops its later rows. A batch
         gives what that stream would emit if all rows came at once.
         """
+        if watermarked.isStreaming:
+            watermarked = watermarked.observe(ROWS_BY_WINDOW, self._rows_by_window())
         groups = watermarked.groupBy(F.window(self.time, interval_text(self.size)), *keys)
         columns = [measure.alias(name) for name, measure in measures.items()]
         if watermarked.isStreaming:
@@ -44,6 +52,11 @@ class Tumbling:
         bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
         return closed.select(*bounds, *keys, *measures)
 
+    def _rows_by_window(self) -> Column:
+        size, time = self.size // timedelta(milliseconds=1), f"unix_millis({self.time})"
+        end = f"{time} - pmod({time}, {size}) + {size}"
+        return F.expr(f"approx_top_k({end}, {_COUNTED_WINDOWS}, {_COUNTED_WINDOWS})").alias("counts")
+
 
 def interval_text(length: timedelta) -> str:
     """A duration in the form that windows, watermarks and triggers take."""

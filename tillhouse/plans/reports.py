@@ -149,9 +149,14 @@ def reconcile(sales_report: DataFrame, expense_report: DataFrame) -> DataFrame:
     return join_totals(revenue, spend, keys, ["total_revenue", "total_spent"], "full")
 
 
+def recent_days(rows: DataFrame, as_of: date, days: int = 2, column: str = "event_date") -> DataFrame:
+    """The rows of the last `days` up to `as_of`, and any later ones."""
+    return trailing_days(rows, as_of, days, column, inclusive=False)
+
+
 def recent_hours(profit_report: DataFrame, as_of: date, days: int = 2) -> DataFrame:
     """The part of the hourly profit report that a dashboard shows: `as_of`, the day before, and later."""
-    return trailing_days(profit_report, as_of, days, "date", inclusive=False).drop("window_end", "hour")
+    return recent_days(profit_report, as_of, days, "date").drop("window_end", "hour")
 
 
 def week_to_date_profit(sales: DataFrame, expenses: DataFrame, as_of: date, how: str = "inner") -> DataFrame:

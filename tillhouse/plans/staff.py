@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import plain_label, title_cased
@@ -25,7 +25,7 @@ def employee_history(changes: DataFrame) -> DataFrame:
     return type2.versions(changes, KEY, EMPLOYEE_FIELDS).withColumnRenamed("surrogate_key", "employee_sk")
 
 
-def employee_history_since(history: DataFrame, changes: DataFrame, time: datetime) -> DataFrame:
+def employee_history_since(history: DataFrame, changes: DataFrame, time: Column) -> DataFrame:
     """The versions that last until `time` or longer, brought up to date with the changes from then on."""
     stored = history.withColumnRenamed("employee_sk", "surrogate_key")
     revised = type2.versions_since(stored, changes, KEY, EMPLOYEE_FIELDS, time)

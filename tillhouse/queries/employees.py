@@ -24,7 +24,7 @@ def employee_history_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream employee changes into the type-2 history and return it, one row per version."""
     warehouse = cleaned(spark, folder, "employees")
     drain(history.history_stream(warehouse, warehouse.table(catalog.EMPLOYEE_CHANGES)))
-    return warehouse.read(catalog.EMPLOYEE_HISTORY).drop("processed_time", "end_month")
+    return warehouse.read(catalog.EMPLOYEE_HISTORY).drop("processed_time", "shelf")
 
 
 EMPLOYEE_HISTORY_SQL = sql.over_views(f"""
@@ -81,7 +81,7 @@ def employee_history_collapsed(
     warehouse = Warehouse.for_one_run(spark)
     for inboxes in instalments({"log": Inputs(spark, folder).records("employees")}, warehouse.root / "inbox", cuts):
         drain(history.collapsed_history_stream(warehouse, inboxes["log"]))
-    return warehouse.read(catalog.COLLAPSED_HISTORY).drop("employee_sk", "processed_time", "end_month")
+    return warehouse.read(catalog.COLLAPSED_HISTORY).drop("employee_sk", "processed_time", "shelf")
 
 
 COLLAPSED_HISTORY_SQL = sql.over_views(

@@ -20,16 +20,18 @@ from tillhouse.sources.replay import instalments
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 
 
-def stream_flow_end_to_end(spark: SparkSession, folder: str, as_of: date = schedule.AS_OF) -> DataFrame:
+def stream_flow_end_to_end(
+    spark: SparkSession, folder: str, as_of: date = schedule.AS_OF, wait_limit: float | None = None
+) -> DataFrame:
     """Run the streaming flow twice, and return each job's row count and a control total of its table.
 
-    The second run finds nothing new and changes no figure.
+    The second run finds nothing new and changes no figure. `wait_limit` replaces the report streams' own limits.
     """
     warehouse = Warehouse.for_one_run(spark)
     for _ in range(2):
-        flows.run_stream_flow(warehouse, Inputs(spark, folder).topics(), as_of, past_weeks=2)
+        flows.run_stream_flow(warehouse, Inputs(spark, folder).topics(), as_of, past_weeks=2, wait_limit=wait_limit)
     read = warehouse.read
-    return _control_totals(
+    return control_totals(
         {
             "bronze_topics_ingest": (ingestion.raw_messages(warehouse), "msg_partition"),
             "silver_sales_stream": (read(catalog.SALES), "amount"),
@@ -86,7 +88,7 @@ def batch_flow_end_to_end(spark: SparkSession, folder: str, as_of: date = schedu
     for _ in range(2):
         flows.run_batch_flow(warehouse, inputs.topics(), as_of)
     read = warehouse.read
-    totals = _control_totals(
+    totals = control_totals(
         {
             "batch_sales_load": (read(catalog.LOADED_SALES), "amount"),
             "batch_expenses_load": (read(catalog.LOADED_EXPENSES), "expense_amount"),
@@ -145,7 +147,16 @@ def always_on_hourly_reports(
     return stack(figures, "report")
 
 
-def _control_totals(jobs: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+AMOUNTS_AFTER_RESTART_SQL = sql.over_views("""
+SELECT date_trunc('hour', event_time) AS window_start, region_id, sum(earned)::BIGINT AS earned,
+       sum(spent)::BIGINT AS spent
+FROM (SELECT msg_timestamp, region_id, event_time, amount AS earned, 0 AS spent FROM clean_sales
+      UNION ALL SELECT msg_timestamp, region_id, event_time, 0, expense_amount FROM clean_expenses)
+WHERE msg_timestamp >= '2025-01-13' AND event_time < '2025-01-13' GROUP BY ALL
+""")
+
+
+def control_totals(jobs: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per job, the number of rows that it stored and the sum of one of their columns."""
     row_count = F.count("*").alias("row_count")
     return stack({job: rows.agg(row_count, total(name).alias("total")) for job, (rows, name) in jobs.items()}, "job")

@@ -34,7 +34,7 @@ def bronze_topics_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the four topics side by side, untouched, and return every stored message."""
     warehouse = Warehouse.for_one_run(spark)
     drain(*bronze.landing_streams(warehouse, Inputs(spark, folder).topics()))
-    return raw_messages(warehouse).drop("ingestion_ts")
+    return raw_messages(warehouse).drop("ingestion_ts", "landing_date")
 
 
 RAW_MESSAGES_SQL = f"""

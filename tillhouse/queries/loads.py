@@ -198,5 +198,5 @@ GROUP BY topic_name
 
 
 def _loaded_history(warehouse: Warehouse) -> DataFrame:
-    stored = warehouse.read(catalog.LOADED_HISTORY).drop("employee_sk", "processed_time", "end_month")
+    stored = warehouse.read(catalog.LOADED_HISTORY).drop("employee_sk", "processed_time", "shelf")
     return stored.withColumnsRenamed({"start_date": "from_date", "end_date": "to_date"})

@@ -64,8 +64,8 @@ def previous_week_profit(spark: SparkSession, folder: str, run_dates: Sequence[d
     inputs, warehouse = Inputs(spark, folder), Warehouse.for_one_run(spark)
 
     def recent(facts: DataFrame, *measures: str) -> DataFrame:
-        since = previous_monday_of(min(run_dates))
-        return facts.where(F.col("event_date") >= since).select("event_date", "region_id", *measures)
+        first, last = previous_monday_of(min(run_dates)), previous_monday_of(max(run_dates)) + timedelta(days=6)
+        return facts.where(F.col("event_date").between(first, last)).select("event_date", "region_id", *measures)
 
     sales = recent(inputs.clean_sales(), "product_id", "quantity", "amount")
     expenses = recent(inputs.clean_expenses(), "expense_amount")

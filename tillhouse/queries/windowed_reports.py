@@ -22,7 +22,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.replay import backlog, instalments
 from tillhouse.sources.tables import ParquetTable
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.progress import drain_and_log
+from tillhouse.streaming.progress import rerun_until_drained
 from tillhouse.streaming.runner import drain
 
 _REPORT_COLUMNS = {
@@ -63,7 +63,7 @@ def hourly_sales_stream(spark: SparkSession, folder: str, wait_limit: float | No
     """Stream clean sales into revenue, units, orders and estimated product variety per closed hour and region."""
     warehouse, clean = _clean_backlog(spark, folder, "sales")
     drain(gold.hourly_sales_stream(warehouse, clean, wait_limit=wait_limit))
-    return warehouse.read(catalog.HOURLY_SALES)
+    return warehouse.read(catalog.HOURLY_SALES).drop("date")
 
 
 EXACT_HOURLY_SALES_SQL = sql.over_views(
@@ -82,7 +82,7 @@ def hourly_expenses_stream(spark: SparkSession, folder: str, wait_limit: float |
     """Stream clean expenses into spend and estimated spending employees per closed hour and region."""
     warehouse, clean = _clean_backlog(spark, folder, "expenses")
     drain(gold.hourly_expenses_stream(warehouse, clean, wait_limit=wait_limit))
-    return warehouse.read(catalog.HOURLY_EXPENSES)
+    return warehouse.read(catalog.HOURLY_EXPENSES).drop("date")
 
 
 EXACT_HOURLY_EXPENSES_SQL = sql.over_views(
@@ -187,21 +187,24 @@ FROM totals JOIN cities USING (region_id)
 def hourly_profit_resumed(spark: SparkSession, folder: str, cuts: Sequence[datetime] = schedule.NOON_CUTS) -> DataFrame:
     """Hourly profit from scheduled runs that share saved state: rows for hours closed earlier are dropped."""
     warehouse, _ = _run_on_schedule(spark, folder, cuts)
-    return warehouse.read(catalog.HOURLY_PROFIT_BY_ID)
+    return warehouse.read(catalog.HOURLY_PROFIT_BY_ID).drop("date")
 
 
-RESUMED_HOURLY_PROFIT_SQL = sql.over_views(
-    entries=f"""
+_SCHEDULED_RUNS_SQL = {
+    "entries": f"""
 SELECT {_HOUR_SQL}, *,
        (msg_timestamp >= '2025-01-06 12:00')::INTEGER + (msg_timestamp >= '2025-01-20 12:00')::INTEGER AS run
 FROM (SELECT msg_timestamp, region_id, event_time, amount AS earned, 0 AS spent FROM clean_sales
       UNION ALL SELECT msg_timestamp, region_id, event_time, 0, expense_amount FROM clean_expenses)
 """,
-    runs="""
+    "runs": """
 SELECT run, max(max(event_time)) OVER (ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
             - INTERVAL 30 MINUTES AS watermark
 FROM entries GROUP BY run
 """,
+}
+RESUMED_HOURLY_PROFIT_SQL = sql.over_views(
+    **_SCHEDULED_RUNS_SQL,
     select=f"""
 SELECT *, {sql.profit_and_margin()}
 FROM (SELECT window_start, region_id, {_LEDGER_TOTALS_SQL} FROM entries JOIN runs USING (run)
@@ -211,22 +214,34 @@ FROM (SELECT window_start, region_id, {_LEDGER_TOTALS_SQL} FROM entries JOIN run
 )
 
 
-def stream_progress_log(spark: SparkSession, folder: str, cuts: Sequence[datetime] = schedule.NOON_CUTS) -> DataFrame:
+def stream_progress_log(
+    spark: SparkSession,
+    folder: str,
+    cuts: Sequence[datetime] = schedule.NOON_CUTS,
+    wait_limit: float | None = gold.PROFIT_WAIT_LIMIT,
+) -> DataFrame:
     """For each batch of the scheduled hourly profit stream: input, watermark, state size and late drops.
 
-    The stored log also has each batch's start, duration and state memory, which differ from run to run.
+    A run that hits `wait_limit` is logged as such and followed by another. The stored log also has each batch's
+    start, duration and state memory, which differ from run to run.
     """
-    warehouse, _ = _run_on_schedule(spark, folder, cuts)
+    warehouse, _ = _run_on_schedule(spark, folder, cuts, wait_limit)
     return warehouse.read(catalog.STREAM_PROGRESS).drop("started_at", "duration_ms", "state_bytes")
 
 
+LATE_ROWS_SQL = sql.over_views(
+    "SELECT run + 1, count(*) FROM entries JOIN runs USING (run) WHERE window_end <= watermark GROUP BY run",
+    **_SCHEDULED_RUNS_SQL,
+)
+
+
 def hourly_profit_shortfall(
     spark: SparkSession, folder: str, cuts: Sequence[datetime] = schedule.NOON_CUTS
 ) -> DataFrame:
     """The hours that scheduled runs published without their late rows, with the amounts to restate them by."""
     warehouse, clean = _run_on_schedule(spark, folder, cuts)
     recomputed = reports.hourly_profit(clean["sales"].read(), clean["expenses"].read())
-    return audits.profit_shortfall(warehouse.read(catalog.HOURLY_PROFIT_BY_ID), recomputed)
+    return audits.profit_shortfall(warehouse.read(catalog.HOURLY_PROFIT_BY_ID).drop("date"), recomputed)
 
 
 PROFIT_SHORTFALL_SQL = sql.over_views(
@@ -242,13 +257,13 @@ WHERE {sql.closed("window_end", "30 MINUTES", "ledger")} AND (missed_sales <> 0
 
 
 def _run_on_schedule(
-    spark: SparkSession, folder: str, cuts: Sequence[datetime]
+    spark: SparkSession, folder: str, cuts: Sequence[datetime], wait_limit: float | None = None
 ) -> tuple[Warehouse, dict[str, ParquetTable]]:
     """A warehouse after one run of the hourly profit stream per instalment, and the facts that it read."""
     warehouse = Warehouse.for_one_run(spark)
     progress = warehouse.table(catalog.STREAM_PROGRESS)
     for clean in _clean_instalments(warehouse, Inputs(spark, folder), cuts):
-        drain_and_log(progress, gold.hourly_profit_by_id_stream(warehouse, clean))
+        rerun_until_drained(progress, gold.hourly_profit_by_id_stream(warehouse, clean, wait_limit=wait_limit))
     return warehouse, clean
 
 
@@ -274,7 +289,10 @@ WHERE city IS NOT NULL AND window_end + INTERVAL 30 MINUTES <= newest GROUP BY A
 
 def recent_hourly_profit(spark: SparkSession, folder: str, as_of: date = schedule.AS_OF) -> DataFrame:
     """The hourly profit report from the day before `as_of` on, as a dashboard shows it."""
-    return reports.recent_hours(hourly_profit_batch(spark, folder), as_of)
+    inputs = Inputs(spark, folder)
+    # The newest event, which closes the hours, is among the recent ones if there are any.
+    recent = [reports.recent_days(facts, as_of) for facts in (inputs.clean_sales(), inputs.clean_expenses())]
+    return reports.recent_hours(reports.with_city(reports.hourly_profit(*recent), inputs.regions()), as_of)
 
 
 RECENT_HOURLY_PROFIT_SQL = sql.over_views(

@@ -32,6 +32,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    def absolute(self) -> Folder:
+        """The same folder, by a path that does not depend on the working directory."""
+        system, path = self._resolve()
+        return self if path.isAbsolute() else Folder(self.spark, system.makeQualified(path).toString())
+
     def glob(self, pattern: str) -> list[Folder]:
         """What lies under this folder and matches a pattern with wildcards, in order of name."""
         system, path = (self / pattern)._resolve()

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +19,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.names import NULL_PARTITION, external_table, point_view, quoted
 
-PartitionValue = date | int | None
+PartitionValue = date | int | str | None
 
 _APPEND, _OVERWRITE, _REPLACE = "append", "overwrite", "replace"
-
-# The folder name that Spark gives to the partition of nulls.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITE_FOLDERS = ("mode", "edition", "write")
+_FIRST_EDITION = "00000000"
 
 # Dates hashed to only a few tasks load them unevenly. Adaptive execution packs this many shares evenly.
 _FINE_SHUFFLE = 256
@@ -36,30 +36,36 @@ _STREAM_OPTIONS = {"maxFileAge": "36500d"}
 
 @dataclass(frozen=True)
 class DeclaredTable:
-    """A location, a schema and at most one partition column, which holds dates or integers."""
+    """A location, a schema, at most one partition column, and the table's `name` in Spark's catalog if it has one.
+
+    Partition values are dates, integers or plain words.
+    """
 
     folder: Folder
     schema: StructType
     partition_by: str | None = None
+    name: str | None = None
 
     @property
     def spark(self) -> SparkSession:
         """The session that reads the table."""
         return self.folder.spark
 
-    def with_column(self, declaration: str, after: str | None = None) -> Self:
-        """The table with one more column, at the end by default. No file changes; stored rows read it as null."""
-        fields = list(self.schema)
-        position = len(fields) if after is None else self.schema.names.index(after) + 1
-        fields.insert(position, StructType.fromDDL(declaration)[0])
-        return replace(self, schema=StructType(fields))
+    def as_stored(self) -> Self:
+        """The table with the columns that it has by now."""
+        return self
 
-    def _stream_files(self, path: str, *outer_folders: str) -> DataFrame:
-        # A file stream needs the columns that come from folder names last, in folder order.
+    def publish(self) -> None:
+        """Make the table readable under its name, if it is of a kind that others read."""
+
+    def _file_schema(self, *outer_folders: str) -> StructType:
+        """The columns with those that come from folder names last, in folder order, as streams and catalogs need."""
         stored = [field for field in self.schema if field.name != self.partition_by]
         from_folders = [StructField(name, StringType()) for name in outer_folders]
-        from_folders += [field for field in self.schema if field.name == self.partition_by]
-        reader = self.spark.readStream.schema(StructType(stored + from_folders)).options(**_STREAM_OPTIONS)
+        return StructType(stored + from_folders + [field for field in self.schema if field.name == self.partition_by])
+
+    def _stream_files(self, path: str, *outer_folders: str) -> DataFrame:
+        reader = self.spark.readStream.schema(self._file_schema(*outer_folders)).options(**_STREAM_OPTIONS)
         return reader.parquet(path).select(*self.schema.names)
 
     def _conformed(self, df: DataFrame) -> DataFrame:
@@ -85,71 +91,95 @@ class ParquetTable(DeclaredTable):
         writer = self._conformed(df).writeStream.format("parquet").option("path", self.folder.path)
         return writer if self.partition_by is None else writer.partitionBy(self.partition_by)
 
-
-class Write(NamedTuple):
-    """One finished write to a `VersionedTable`."""
-
-    version: int
-    mode: str
-    label: str
-    folder: Folder
+    def publish(self) -> None:
+        """Make the folder readable under the table's name, as soon as it has a file to take the columns from."""
+        if self.name and self.read().inputFiles():
+            point_view(self.spark, self.name, self.schema.names, f"parquet.`{self.folder.path}`")
 
 
 @dataclass(frozen=True)
 class VersionedTable(DeclaredTable):
-    """A table in which each write is a new folder: `mode=<mode>/write=<version>-<label>`.
+    """A partitioned Parquet folder in which each write is a partition: `mode=<mode>/edition=<n>/write=<label>`.
 
-    A write is staged out of sight and published by one rename, so readers see all of it or none, and a job
-    can read the table that it is replacing. A write whose `label` is already there is skipped, which makes
-    retries safe. It takes one writer at a time, and a file system that renames folders atomically.
+    A write is staged out of sight and published by one rename, so readers see all of it or none, and a job can read
+    the table that it is replacing. A write whose `label` is already there is skipped, which makes retries safe. Each
+    rewrite starts a new edition, and a partition filter leaves out the older rows that it replaced.
+
+    The table takes one writer at a time, and a file system that renames folders atomically.
     """
 
-    def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        found = []
-        for folder in self.folder.glob("mode=*/write=*"):
-            version, _, label = folder.name.removeprefix("write=v").partition("-")
-            found.append(Write(int(version), folder.parent.name.removeprefix("mode="), label, folder))
-        return sorted(found, key=lambda write: write.version)
+    added_columns: tuple[str, ...] = ()
+
+    def as_stored(self) -> Self:
+        """The table with the columns that `with_layout` stored last, if any."""
+        if not (layouts := self.folder.glob("_layout/*")):
+            return self
+        stored = self.spark.read.parquet(layouts[-1].path).schema
+        added = tuple(name for name in stored.names if name not in self.schema.names)
+        return replace(self, schema=stored, added_columns=self.added_columns + added)
+
+    def with_layout(self, schema: StructType) -> Self:
+        """Store the columns, as an empty Parquet file, with which the table is opened from now on."""
+        staged = self._staging_folder()
+        _no_rows(self.spark, schema).write.parquet(staged.path)
+        staged.rename(self.folder / "_layout" / f"{len(self.folder.glob('_layout/*')):08d}")
+        table = self.as_stored()
+        table.publish()
+        return table
+
+    def with_column(self, declaration: str, after: str | None = None) -> Self:
+        """Add a column for good, at the end by default. Stored rows, and appended ones that lack it, read it as null."""
+        schema, (added,) = self.as_stored().schema, StructType.fromDDL(declaration)
+        if added.name.lower() in (name.lower() for name in (*schema.names, *_WRITE_FOLDERS)):
+            raise ValueError(f"{self.folder.path} already has a column {added.name}")
+        position = len(schema) if after is None else schema.names.index(after) + 1
+        return self.with_layout(StructType([*schema[:position], added, *schema[position:]]))
+
+    def publish(self, *added: Folder) -> None:
+        """Let the table's name show its current rows, the `added` partitions among them."""
+        if self.name:
+            partition_columns = [*_WRITE_FOLDERS, *filter(None, [self.partition_by])]
+            files = external_table(self.name, self.folder, self._file_schema(*_WRITE_FOLDERS), partition_columns, added)
+            point_view(self.spark, self.name, self.schema.names, f"{files} WHERE {self._current()[1]}")
+
+    def writes(self, label: str = "*") -> list[Folder]:
+        """The folders of the finished writes, or of the one with this label."""
+        return self.folder.glob(f"mode=*/edition=*/write={label}")
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(write.label == label for write in self.writes())
+        return bool(self.writes(label))
 
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
         """The rows stored now, in all partitions or the given ones. Later writes do not change the result."""
-        rows = self._read_folders(self._live_folders())
-        if partitions is None:
-            return rows
-        column = F.col(self.partition_by)
-        wanted = column.isin([value for value in partitions if value is not None])
-        return rows.where(wanted | column.isNull() if None in partitions else wanted)
+        rows = self._read_folders(*self._current())
+        return rows if partitions is None else rows.where(F.expr(self._partition_text).isin(list(_texts(partitions))))
 
     def read_write(self, label: str) -> DataFrame:
         """The rows that the write with this label stored."""
-        return self._read_folders([write.folder for write in self.writes() if write.label == label])
+        return self._read_folders(self.writes(label))
 
     def read_stream(self) -> DataFrame:
         """The appended rows, from the beginning. Rewrites such as compaction are not sent again."""
-        return self._stream_files((self.folder / f"mode={_APPEND}").create().path, "write")
+        return self._stream_files((self.folder / f"mode={_APPEND}").create().path, *_WRITE_FOLDERS[1:])
 
     def partitions_of(self, df: DataFrame) -> set[PartitionValue]:
-        """The partitions that the rows of `df` belong to: one value per folder."""
-        return {row[0] for row in df.select(self.partition_by).distinct().collect()}
+        """The partitions that the rows of `df` belong to, as texts, since Python cannot hold every date."""
+        return set(df.agg(F.collect_set(F.expr(self._partition_text))).first()[0])
 
     def append(self, df: DataFrame, label: str = "") -> None:
         """Add rows that have every declared column."""
-        self._write(self._arranged(df), _APPEND, label)
+        self._write(self._arranged(_with_nulls(df, self.added_columns)), _APPEND, label)
 
     def append_partition(self, df: DataFrame, label: str = "") -> None:
         """Add rows that all share a partition, such as one version of a feed, and so need no shuffle."""
-        self._write(self._conformed(df), _APPEND, label)
+        self._write(self._conformed(_with_nulls(df, self.added_columns)), _APPEND, label)
 
     def insert(self, df: DataFrame, label: str = "") -> None:
         """Add rows that have only some of the declared columns. They land by name; the rest are null."""
         if unknown := set(df.columns) - set(self.schema.names):
             raise ValueError(f"{self.folder.path} has no columns {sorted(unknown)}")
-        self.append(df.withColumns({name: F.lit(None) for name in self.schema.names if name not in df.columns}), label)
+        self.append(_with_nulls(df, self.schema.names), label)
 
     def overwrite(self, df: DataFrame, label: str = "", cluster_by: Sequence[str] = ()) -> None:
         """Replace the whole table. With `cluster_by`, each file holds a narrow range of those columns."""
@@ -164,30 +194,25 @@ class VersionedTable(DeclaredTable):
         """
         self._write(self._arranged(df, cluster_by), _REPLACE, label, partitions)
 
-    def superseded(self) -> list[str]:
-        """The paths of rewrites that no longer hold current rows, for a retention policy to expire.
-
-        Appends are never listed, since a stream may yet replay them, nor the last overwrite, which hides them.
-        """
-        rewrites = [write for write in self.writes() if write.mode != _APPEND]
-        needed = {path for folder in self._live_folders() for path in (folder.path, folder.parent.path)}
-        needed.update([write.folder.path for write in rewrites if write.mode == _OVERWRITE][-1:])
-        return [write.folder.path for write in rewrites if write.folder.path not in needed]
-
     def _write(self, df: DataFrame, mode: str, label: str, partitions: Collection[PartitionValue] = ()) -> None:
-        earlier = self.writes()
-        if label and any(write.label == label for write in earlier):
-            return
-        staged = self.folder / "_staging" / uuid.uuid4().hex
-        df.write.parquet(staged.path, partitionBy=self.partition_by)
-        if mode == _REPLACE:
-            self._claim_partitions(staged, partitions)
-        writes = self.writes()
-        # A rewrite would hide what another job has written meanwhile, and the same label would repeat it.
-        if any(mode != _APPEND or (label and other.label == label) for other in set(writes) - set(earlier)):
-            raise RuntimeError(f"Another job wrote to {self.folder.path} at the same time")
-        version = writes[-1].version + 1 if writes else 1
-        staged.rename(self.folder / f"mode={mode}" / f"write=v{version:08d}-{label}")
+        label = label or f"once-{uuid.uuid4().hex}"
+        if not self.has(label):
+            if mode != _APPEND and (dropped := set(self.as_stored().schema.names) - set(self.schema.names)):
+                raise ValueError(f"Rewriting {self.folder.path} would drop {sorted(dropped)}; open the table anew")
+            # A rewrite is moved in along with the folder of its edition, which must never be seen empty.
+            staging = self._staging_folder()
+            staged = staging if mode == _APPEND else staging / f"write={label}"
+            df.write.parquet(staged.path, partitionBy=self.partition_by)
+            if mode == _REPLACE:
+                self._claim_partitions(staged, partitions)
+            newest = max(map(_value, self.folder.glob("mode=*/edition=*")), default=_FIRST_EDITION)
+            place = f"edition={newest}/write={label}" if mode == _APPEND else f"edition={int(newest) + 1:08d}"
+            staging.rename(self.folder / f"mode={mode}" / place)
+        if self.name:
+            self.publish(*self.writes(f"{label}/{self.partition_by}=*" if self.partition_by else label))
+
+    def _staging_folder(self) -> Folder:
+        return self.folder / "_staging" / uuid.uuid4().hex
 
     def _arranged(self, df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Gather each partition's rows into few files, yet spread a large partition over many tasks."""
@@ -202,36 +227,34 @@ class VersionedTable(DeclaredTable):
 
     def _claim_partitions(self, staged: Folder, partitions: Collection[PartitionValue]) -> None:
         """Leave `staged` with exactly one subfolder, if need be an empty one, per replaced partition."""
-        claimed = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        written = self._partition_names(staged)
+        claimed, written = _texts(partitions), set(map(_value, staged.glob(f"{self.partition_by}=*")))
         if strays := written - claimed:
             raise ValueError(f"Rows lie outside the partitions being replaced: {sorted(strays)}")
-        for name in claimed - written:
-            (staged / name).create()
-
-    def _partition_names(self, folder: Folder) -> set[str]:
-        return {partition.name for partition in folder.glob(f"{self.partition_by}=*")}
-
-    def _live_folders(self) -> list[Folder]:
-        """Everything since the last overwrite, less the partitions that a later write replaced."""
-        live: list[Folder] = []
-        replaced: set[str] = set()
-        for write in reversed(self.writes()):
-            held = self._partition_names(write.folder) if replaced or write.mode == _REPLACE else set()
-            live += [write.folder / name for name in sorted(held - replaced)] if held & replaced else [write.folder]
-            if write.mode == _OVERWRITE:
-                break
-            if write.mode == _REPLACE:
-                replaced |= held
-        return live
-
-    def _read_folders(self, folders: Sequence[Folder]) -> DataFrame:
+        for value in claimed - written:
+            (staged / f"{self.partition_by}={value}").create()
+
+    @property
+    def _partition_text(self) -> str:
+        return f"coalesce(CAST({self.partition_by} AS string), {quoted(NULL_PARTITION)})"
+
+    def _current(self) -> tuple[list[Folder], str]:
+        """The editions that may hold current rows, and the filter that keeps each partition from its last rewrite on."""
+        editions = self.folder.glob("mode=*/edition=*")
+        first = max((_value(each) for each in editions if _value(each.parent) == _OVERWRITE), default=_FIRST_EDITION)
+        condition = f"edition >= '{first}' AND edition <= '{max(map(_value, editions), default=first)}'"
+        rewritten = self.folder.glob(f"mode={_REPLACE}/*/*/{self.partition_by}=*") if self.partition_by else []
+        since = {_value(partition): _value(partition.parent.parent) for partition in rewritten}
+        if since:
+            pairs = ", ".join(f"{quoted(value)}, '{edition}'" for value, edition in since.items())
+            condition += f" AND edition >= coalesce(map({pairs})[{self._partition_text}], '')"
+        needed = [each for each in editions if _value(each.parent) != _REPLACE or _value(each) in since.values()]
+        return [each for each in needed if _value(each) >= first], condition
+
+    def _read_folders(self, folders: Sequence[Folder], condition: str = "true") -> DataFrame:
         if not folders:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-            # The filter tells the optimizer that there are no rows, so that it drops joins with them.
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*[folder.path for folder in folders]).select(*self.schema.names)
+            return _no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self._file_schema(*_WRITE_FOLDERS)).option("basePath", self.folder.path)
+        return reader.parquet(*[folder.path for folder in folders]).where(condition).select(*self.schema.names)
 
 
 Table = ParquetTable | VersionedTable
@@ -241,3 +264,21 @@ def literal_rows(spark: SparkSession, schema: str, *rows: Sequence[object]) -> D
     """A few rows typed by hand, as constants in the plan, so that no Python worker is needed to read them."""
     structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    # The filter tells the optimizer that there are no rows, so that it drops joins with them.
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
+def _with_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumns({name: F.lit(None) for name in columns if name not in df.columns})
+
+
+def _texts(partitions: Collection[PartitionValue]) -> set[str]:
+    return {NULL_PARTITION if value is None else str(value) for value in partitions}
+
+
+def _value(partition: Folder) -> str:
+    return partition.name.partition("=")[2]

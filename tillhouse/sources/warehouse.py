@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from tillhouse.session import configure, new_run_folder
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import ParquetTable, VersionedTable
+from tillhouse.sources.names import quoted
+from tillhouse.sources.tables import DeclaredTable, VersionedTable
 
-Kind = TypeVar("Kind", ParquetTable, VersionedTable)
+Kind = TypeVar("Kind", bound=DeclaredTable)
 
 
 @dataclass(frozen=True)
@@ -32,34 +33,52 @@ class TableSpec(Generic[Kind]):
 
 
 class Warehouse:
-    """Tables at `<root>/<layer>/<job>/generation-<n>/<name>`, with the job's stream progress beside them."""
+    """Tables at `<root>/<layer>/<job>/generation-<n>/<name>`, with the job's stream progress beside them.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    With a `database`, each table that is opened gets the name `<database>.<layer>_<name>` in Spark's catalog. The name
+    follows every later write, in all sessions that share the catalog.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = configure(spark)
-        self.root = Folder(spark, root)
+        self.root = Folder(spark, root).absolute()
+        self.database = database
+        self._published: set[str] = set()
+        if database is not None:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {quoted((self.root / '_catalog').path)}")
 
     @classmethod
-    def for_one_run(cls, spark: SparkSession) -> Warehouse:
+    def for_one_run(cls, spark: SparkSession, database: str | None = None) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_run_folder(spark))
+        return cls(spark, new_run_folder(spark), database)
 
     def locate(self, spec: TableSpec[Kind]) -> Kind:
-        """The declared table, whether or not its folder exists yet."""
-        return spec.kind(self._home(spec) / spec.name, StructType.fromDDL(spec.schema), spec.partition_by)
+        """The declared table with any columns added since, whether or not its folder exists yet."""
+        name = self.database and f"`{self.database}`.{spec.view_name}"
+        folder, schema = self._home(spec) / spec.name, StructType.fromDDL(spec.schema)
+        return spec.kind(folder, schema, spec.partition_by, name).as_stored()
 
     def table(self, spec: TableSpec[Kind]) -> Kind:
         """The declared table, created empty if it is missing."""
         table = self.locate(spec)
-        table.folder.create()
+        if table.folder.create().path not in self._published:
+            self._published.add(table.folder.path)
+            table.publish()
         return table
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows that the table holds now."""
         return self.table(spec).read()
 
+    def by_name(self, spec: TableSpec) -> DataFrame:
+        """The table as others read it: by its name if it has one. The catalog then spares listing unwanted dates."""
+        table = self.table(spec)
+        return self.spark.table(table.name) if table.name else table.read()
+
     def create(self, *specs: TableSpec) -> None:
-        """Create the layers and tables that are missing."""
+        """Create the layers and tables that are missing, and bring their names up to date."""
         for spec in specs:
+            self._published.discard(self.locate(spec).folder.path)
             self.table(spec)
 
     def seed(self, spec: TableSpec[VersionedTable], rows: DataFrame) -> None:
@@ -78,13 +97,13 @@ class Warehouse:
         Both happen in one step, by opening the job's next generation; earlier ones stay on disk. Streams
         that read a table being reset must be reset with it.
         """
-        for home in {spec.home for spec in specs}:
+        for home in dict.fromkeys(spec.home for spec in specs):
             (self.root / home / f"generation-{self._generation(home) + 1}").create()
+        self.create(*specs)
 
-    def register_views(self, *specs: TableSpec) -> None:
-        """Make the tables' present rows available to `spark.sql`, under their view names."""
-        for spec in specs:
-            self.read(spec).createOrReplaceTempView(spec.view_name)
+    def has_streamed(self, spec: TableSpec) -> bool:
+        """Whether the stream that writes the table has ever run here, also before a reset."""
+        return bool((self.root / spec.home).glob("generation-*/progress"))
 
     def _home(self, spec: TableSpec) -> Folder:
         return self.root / spec.home / f"generation-{self._generation(spec.home)}"

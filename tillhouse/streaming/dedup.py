@@ -1,40 +1,108 @@
-"""Deduplication with bounded memory, for streams that never end."""
+"""Deduplication across batches, with the keys that a stream has seen in a narrow table instead of a state store."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import stand_in_key
-from tillhouse.operators.windows import interval_text
-from tillhouse.schemas import POSITION
+from tillhouse.operators.dedup import first_arrivals
+from tillhouse.operators.quality import stamp
+from tillhouse.schemas import ARRIVAL
+from tillhouse.session import cached
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.tables import DeclaredTable, VersionedTable
 
-DEFAULT_SPREAD = 64
+MAX_FILES_PER_RANGE = 16
 
-# Keys are forgotten only between batches, so those of a long backlog need room outside the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the keys would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# A range holds a million consecutive keys. Their numbers wrap around, so scattered keys make no more folders.
+_RANGE_BITS = 20
+_RANGES = 4096
 
 
-def drop_redeliveries(messages: DataFrame, key: str, horizon: timedelta, spread: int = DEFAULT_SPREAD) -> DataFrame:
-    """Let one message per key through, remembering a key for `horizon` of broker time. Null keys all pass.
+@dataclass(frozen=True)
+class SeenKeys(DeclaredTable):
+    """Plain Parquet rows at `key_range=<r>/merges=<n>`, whose first column is an integer key.
 
-    The clock is the broker's, so an old event time never drops a message. As with any watermark, a message
-    whose broker time is more than `horizon` behind those of earlier batches is dropped, and counted as late.
+    A batch opens only the ranges that it names, which are few when keys rise over time. A range that has
+    `MAX_FILES_PER_RANGE` files is merged into one, in its next folder, so a batch's cost does not grow with age.
+    """
+
+    @property
+    def key(self) -> str:
+        """The column that is remembered."""
+        return self.schema.names[0]
+
+    def matching(self, batch: DataFrame) -> DataFrame | None:
+        """The stored rows whose key the cached `batch` has; None if its ranges hold nothing yet."""
+        files = [file for each in self._files(self._ranges_of(batch)).values() for file in each]
+        return self._read(files).join(batch.dropna(subset=[self.key]), self.key, "left_semi") if files else None
+
+    def add(self, batch: DataFrame) -> None:
+        """Remember the keys of a cached batch. Doing so twice, or only in part before a retry, does no harm."""
+        if not (ranges := self._ranges_of(batch)):
+            return
+        rows, merges, crowded = self._conformed(batch).dropna(subset=[self.key]), [0] * (max(ranges) + 1), []
+        for key_range, files in self._files(ranges).items():
+            is_crowded = len(files) >= MAX_FILES_PER_RANGE
+            merges[key_range] = _number(files[0].parent) + is_crowded
+            crowded += files if is_crowded else []
+        rows = rows.unionByName(self._read(crowded)) if crowded else rows
+        places = {"key_range": self._range(), "merges": F.expr(f"array({', '.join(map(str, merges))})")[self._range()]}
+        # One file per range, so that a merged range appears whole or not at all.
+        rows.withColumns(places).repartition("key_range").write.parquet(self.folder.path, "append", list(places))
+
+    def _range(self) -> Column:
+        return F.pmod(F.shiftright(self.key, _RANGE_BITS), F.lit(_RANGES)).cast("int")
+
+    def _ranges_of(self, batch: DataFrame) -> list[int]:
+        return batch.agg(F.collect_set(self._range())).first()[0]
+
+    def _files(self, ranges: Collection[int]) -> dict[int, list[Folder]]:
+        """By range, the files in the last of its folders that has any."""
+        stored = [str(number) for number in map(_number, self.folder.glob("key_range=*")) if number in ranges]
+        folders, files = defaultdict(list), {}
+        for folder in self.folder.glob(f"key_range={{{','.join(stored)}}}/merges=*") if stored else []:
+            folders[_number(folder.parent)].append(folder)
+        for key_range, candidates in folders.items():
+            newest_first = (folder.glob("*.parquet") for folder in sorted(candidates, key=_number, reverse=True))
+            if found := next(filter(None, newest_first), None):
+                files[key_range] = found
+        return files
+
+    def _read(self, files: Collection[Folder]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[file.path for file in files])
 
-    Stateful deduplication has no map-side step, so a flood of one key would land in one task. A first pass
-    therefore thins each key in `spread` separate shares.
+
+@dataclass(frozen=True)
+class RedeliveryFilter:
+    """A batch handler that stores each key's first message, unless one within `horizon` of broker time is stored.
+
+    A first copy passes however far its partition lags, and so does every message without a key.
     """
-    keyed = messages.withWatermark("msg_timestamp", interval_text(horizon)).withColumns(
-        {"_stand_in": stand_in_key(key, POSITION), "_share": F.pmod(F.hash(*POSITION), F.lit(spread))}
-    )
-    thinned = keyed.dropDuplicatesWithinWatermark([key, "_stand_in", "_share"])
-    return thinned.dropDuplicatesWithinWatermark([key, "_stand_in"]).select(*messages.columns)
+
+    passed: VersionedTable
+    seen: SeenKeys
+    horizon: timedelta
+
+    def __call__(self, batch: DataFrame, label: str) -> None:
+        with cached(first_arrivals(batch, self.seen.key, ARRIVAL)) as firsts, cached(self._fresh(firsts)) as fresh:
+            if fresh.count():
+                self.passed.append(stamp(fresh).hint("rebalance"), label)
+                self.seen.add(fresh)
+
+    def _fresh(self, firsts: DataFrame) -> DataFrame:
+        if (earlier := self.seen.matching(firsts)) is None:
+            return firsts
+        key, time = F.col(self.seen.key), F.col("msg_timestamp")
+        earlier = earlier.select(key.alias("_key"), time.alias("_time"))
+        is_repeat = (key == F.col("_key")) & (F.abs(time - F.col("_time")) <= F.lit(self.horizon))
+        return firsts.where(key.isNull()).union(firsts.where(key.isNotNull()).join(earlier, is_repeat, "left_anti"))
+
+
+def _number(partition: Folder) -> int:
+    return int(partition.name.partition("=")[2])

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from contextlib import suppress
+from datetime import UTC, datetime, timedelta
 
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+from tillhouse.operators.windows import ROWS_BY_WINDOW
 from tillhouse.sources.tables import VersionedTable, literal_rows
 from tillhouse.streaming.runner import Stream, StreamRun, WaitLimitExceeded, drain
 
@@ -18,11 +22,7 @@ PROGRESS_LOG = (
 
 
 def drain_and_log(log: VersionedTable, *streams: Stream) -> None:
-    """Drain the streams and add their batches to `log`, also when a wait limit cuts the run short.
-
-    `dropped_as_late` is Spark's count at the state store. Windowed reports total their input before it
-    gets there, so for them one dropped row stands for all late events of one window and group.
-    """
+    """Drain the streams and add their batches to `log`, also when a wait limit cuts the run short."""
     try:
         runs = drain(*streams)
     except WaitLimitExceeded as error:
@@ -31,9 +31,16 @@ def drain_and_log(log: VersionedTable, *streams: Stream) -> None:
     record(log, runs)
 
 
+def rerun_until_drained(log: VersionedTable, stream: Stream) -> None:
+    """Start a stream again whenever it hits its wait limit, as a scheduler would, and log every run."""
+    while True:
+        with suppress(WaitLimitExceeded):
+            return drain_and_log(log, stream)
+
+
 def late_drops(run: StreamRun) -> int:
-    """How many rows the run dropped because they were behind the watermark."""
-    return sum(state.numRowsDroppedByWatermark for batch in run.batches for state in batch.stateOperators)
+    """How many input rows the run dropped because their window had closed."""
+    return sum(_late_rows(run))
 
 
 def record(log: VersionedTable, runs: Sequence[StreamRun]) -> None:
@@ -51,15 +58,33 @@ def _batch_figures(run: StreamRun) -> Iterator[tuple]:
     """The figures of each batch. A run that finished none still gets a row."""
     if not run.batches:
         yield None, 0, None, None, None, 0, None, None
-    for batch in run.batches:
-        watermark = batch.eventTime.get("watermark")
+    for batch, late in zip(run.batches, _late_rows(run), strict=True):
         yield (
             batch.batchId,
             batch.numInputRows,
-            None if watermark is None else datetime.fromisoformat(watermark),
+            _watermark(batch),
             sum(state.numRowsTotal for state in batch.stateOperators),
             sum(state.memoryUsedBytes for state in batch.stateOperators),
-            sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
+            late,
             datetime.fromisoformat(batch.timestamp),
             batch.batchDuration,
         )
+
+
+def _late_rows(run: StreamRun) -> Iterator[int]:
+    """Each batch's input rows in windows that had closed before it.
+
+    Spark's own figure is taken after tasks have totalled their rows, so it only tells whether there were any. A batch
+    drops by the watermark of the one before it. A drained run ends on the watermark with which the next begins.
+    """
+    for before, batch in zip([*run.batches[:1], *run.batches], run.batches, strict=False):
+        dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+        if dropped and ROWS_BY_WINDOW in batch.observedMetrics:
+            closed = (_watermark(before) - datetime.fromtimestamp(0, UTC)) // timedelta(milliseconds=1)
+            dropped = sum(rows for end, rows in batch.observedMetrics[ROWS_BY_WINDOW]["counts"] if end <= closed)
+        yield dropped
+
+
+def _watermark(batch: StreamingQueryProgress) -> datetime | None:
+    text = batch.eventTime.get("watermark")
+    return None if text is None else datetime.fromisoformat(text)

@@ -7,24 +7,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.dedup import drop_seen, first_arrivals
+from tillhouse.operators.dedup import first_arrivals, without_keys
 from tillhouse.operators.quality import RuleSet, stamp
 from tillhouse.schemas import ARRIVAL
 from tillhouse.session import cached
 from tillhouse.sources.tables import VersionedTable
+from tillhouse.streaming.dedup import SeenKeys
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Router:
-    """A batch handler that parses each batch once and splits it by `rules`.
+    """A batch handler that parses each batch once and splits it by `rules`. A side without rows is not written.
 
-    With a `unique_key`, only each key's first arrival is routed, however long ago it came. The two tables
-    are the memory of keys seen, so no state store grows without bound beside them.
+    With `seen`, only each key's first arrival is routed, however long ago it came.
 
-    Each write carries the batch's label. After a crash between the two, the replay skips the finished one;
-    the other gets the same rows as before, because a key is only ever stored on one side.
+    Each write carries the batch's label, and the keys are remembered last. After a crash in between, the replay
+    therefore skips the finished writes and gives the others the same rows as before.
     """
 
     rules: RuleSet
@@ -32,21 +32,24 @@ class Router:
     quarantine: VersionedTable
     finish_clean: Transform
     finish_quarantined: Transform
-    unique_key: str | None = None
+    seen: SeenKeys | None = None
 
     def __call__(self, batch: DataFrame, label: str) -> None:
-        key = self.unique_key
-        with cached(batch if key is None else first_arrivals(batch, key, ARRIVAL)) as rows:
-            if key is not None and self.clean.writes():
-                stored = self.clean.read().select(key).unionByName(self.quarantine.read().select(key))
-                with cached(drop_seen(rows, stored, key)) as unseen:
+        with cached(batch if self.seen is None else first_arrivals(batch, self.seen.key, ARRIVAL)) as rows:
+            if self.seen is not None and (repeats := self.seen.matching(rows)) is not None:
+                with cached(without_keys(rows, repeats, self.seen.key)) as unseen:
                     self._write(unseen, label)
             else:
                 self._write(rows, label)
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        self.clean.append(stamp(self.finish_clean(self.rules.valid(rows))), label)
-        set_aside(self.quarantine, self.finish_quarantined(self.rules.quarantined(rows)), label)
+        valid, rejected = self.rules.valid(rows), self.rules.quarantined(rows)
+        if not valid.isEmpty():
+            self.clean.append(stamp(self.finish_clean(valid)), label)
+        if not rejected.isEmpty():
+            set_aside(self.quarantine, self.finish_quarantined(rejected), label)
+        if self.seen is not None:
+            self.seen.add(rows)
 
 
 def set_aside(quarantine: VersionedTable, rejected: DataFrame, label: str) -> None:

@@ -9,17 +9,21 @@ from __future__ import annotations
 import threading
 import time
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
+from traceback import format_exception_only
 from typing import Self
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillhouse.operators.windows import interval_text
 from tillhouse.session import overridden
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.warehouse import TableSpec, Warehouse
+from tillhouse.streaming.recorder import BatchRecorder
 
 _POLL_SECONDS = 0.05
 _STOP_GRACE_SECONDS = 60.0
@@ -43,6 +47,19 @@ class Stream:
         """The name in logs and errors."""
         return self.table.view_name
 
+    def within(self, wait_limit: float | None) -> Self:
+        """The same stream under another wait limit, or none."""
+        return replace(self, wait_limit=wait_limit)
+
+    def open_batch(self) -> int | None:
+        """The batch that Spark has planned but not committed, and so replays first after a stop."""
+        progress = Folder(self.warehouse.spark, self.warehouse.progress_folder(self.table))
+        planned, committed = (
+            max((int(entry.name) for entry in progress.glob(f"{log}/[0-9]*")), default=-1)
+            for log in ("offsets", "commits")
+        )
+        return planned if planned > committed else None
+
     def start(self, **trigger: object) -> StreamingQuery:
         """Resume from the saved progress, with one of the triggers of `DataStreamWriter.trigger`."""
         writer = self.writer.trigger(**trigger).option("checkpointLocation", self.warehouse.progress_folder(self.table))
@@ -70,54 +87,89 @@ class WaitLimitExceeded(TimeoutError):
 
 def batch_writer(df: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append") -> DataStreamWriter:
     """A writer that calls `handle(batch, label)`. A replayed batch comes with the label it had before."""
-    return df.writeStream.outputMode(mode).foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+
+    def write(batch: DataFrame, number: int) -> None:
+        try:
+            handle(batch, f"batch-{number}")
+        except Py4JJavaError as error:
+            # To tell a stop from a failure, Spark matches the error with a pattern that overflows on a Java trace.
+            lines = "".join(format_exception_only(error)).splitlines()
+            raise RuntimeError("\n".join(line for line in lines if not line.startswith("\t"))) from None
+
+    return df.writeStream.outputMode(mode).foreachBatch(write)
 
 
 def drain(*streams: Stream) -> list[StreamRun]:
     """Run the streams side by side until each has worked off its backlog.
 
-    If one fails, the others are stopped and its error is raised. One that passes its wait limit is
-    stopped, and `WaitLimitExceeded` is raised when the others have finished.
+    If one fails, the others are stopped and its error is raised. One that passes its wait limit is stopped, and
+    `WaitLimitExceeded` is raised when the others have finished. The next run first commits the batch that was cut
+    off, however long that takes, and its limit counts from then. Reruns therefore finish a backlog of any size.
     """
-    started = time.monotonic()
-    queries: list[StreamingQuery] = []
-    overdue = set()
+    if not streams:
+        return []
+    manager, recorder = streams[0].warehouse.spark.streams, BatchRecorder()
+    draining: list[_Draining] = []
+    manager.addListener(recorder)
     try:
         for stream in streams:
-            queries.append(stream.start(availableNow=True))
-        waiting = dict(enumerate(queries))
+            draining.append(_Draining(stream))
+        waiting = draining
         while waiting:
-            for index, query in list(waiting.items()):
-                limit = streams[index].wait_limit
-                if query.awaitTermination(_POLL_SECONDS):
-                    del waiting[index]
-                elif limit is not None and time.monotonic() - started > limit:
-                    waiting.pop(index).stop()
-                    overdue.add(index)
+            waiting = [each for each in waiting if not each.has_ended()]
+        queries = [each.query for each in draining]
+        recorder.await_ends(queries)
     finally:
-        for query in queries:
-            query.stop()
-    runs = [
-        StreamRun(stream.name, queries[index].recentProgress, index in overdue) for index, stream in enumerate(streams)
-    ]
-    if overdue:
+        for each in draining:
+            each.query.stop()
+        manager.removeListener(recorder)
+    batches = recorder.take(queries)
+    runs = [StreamRun(each.stream.name, done, each.overdue) for each, done in zip(draining, batches, strict=True)]
+    if any(run.hit_wait_limit for run in runs):
         raise WaitLimitExceeded(runs)
     return runs
 
 
+class _Draining:
+    """A stream that has been started on its backlog, and the clock of its wait limit."""
+
+    def __init__(self, stream: Stream) -> None:
+        self.stream, self.overdue = stream, False
+        self._replayed, self._since = stream.open_batch(), time.monotonic()
+        self.query = stream.start(availableNow=True)
+
+    def has_ended(self) -> bool:
+        """Wait a moment for the end, and stop the stream if it is overdue in a batch that a rerun would replay."""
+        if self.query.awaitTermination(_POLL_SECONDS):
+            return True
+        if (limit := self.stream.wait_limit) is None:
+            return False
+        if self._replayed is not None:
+            self._since = time.monotonic()
+            self._replayed = self._replayed if self.stream.open_batch() == self._replayed else None
+        elif time.monotonic() - self._since > limit and self.stream.open_batch() is not None:
+            self.query.stop()
+            self.overdue = True
+        return self.overdue
+
+
 class RunningStreams:
     """Streams that look for new rows every `interval`, until the `with` block ends."""
 
-    def __init__(self, interval: timedelta) -> None:
-        self._interval = interval
+    def __init__(self, spark: SparkSession, interval: timedelta) -> None:
+        self._manager, self._interval, self._recorder = spark.streams, interval, BatchRecorder()
         self._queries: dict[str, StreamingQuery] = {}
-        self._last_reported: dict[str, int] = {}
 
     def __enter__(self) -> Self:
+        self._manager.addListener(self._recorder)
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.stop()
+        try:
+            self.stop()
+            self._recorder.await_ends(self._queries.values())
+        finally:
+            self._manager.removeListener(self._recorder)
 
     def start_layer(self, *streams: Stream) -> None:
         """Start streams that read only what earlier layers write, and wait until they have caught up.
@@ -142,14 +194,9 @@ class RunningStreams:
                 query.awaitTermination(_POLL_SECONDS)
 
     def new_batches(self) -> list[StreamRun]:
-        """What the streams have done since the last call. Spark remembers a stream's last hundred batches."""
-        runs = []
-        for name, query in self._queries.items():
-            finished = [batch for batch in query.recentProgress if "addBatch" in batch.durationMs]
-            if batches := [batch for batch in finished if batch.batchId > self._last_reported.get(name, -1)]:
-                self._last_reported[name] = batches[-1].batchId
-                runs.append(StreamRun(name, batches))
-        return runs
+        """What the streams have done since the last call."""
+        taken = zip(self._queries, self._recorder.take(self._queries.values()), strict=True)
+        return [StreamRun(name, batches) for name, batches in taken if batches]
 
     def stop(self) -> None:
         """Stop the streams in the order they were started, each between two batches if it gets there in time."""
