@@ -16,7 +16,8 @@ from tillhouse.llm import queries
 from tillhouse.llm.repeated_passages import remove_repeated_passages
 from tillhouse.llm.suffix_arrays import common_prefixes, merged_order, suffix_array
 
-repetitive = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 11]), min_size=1, max_size=40).map(b"".join)
+fragments = st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 11])
+repetitive = st.lists(fragments, min_size=1, max_size=40).map(b"".join)
 
 
 def brute_force(texts, window):

@@ -77,7 +77,7 @@ def _exchange(giver: int, sizes: np.ndarray, bins: np.ndarray, fills: np.ndarray
 
 
 def _bundles(items: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct sizes, ascending, of one or two of the items, and a pair of items for each. A single is given twice."""
+    """The distinct sizes, ascending, of one or two items, and a pair of items for each. A single is given twice."""
     items = items[np.argsort(sizes[items], kind="stable")]
     # A third item of one size makes no new bundle.
     needed = np.ones(len(items), bool)

@@ -20,7 +20,7 @@ SHARD_PIECES = 16_384
 
 
 def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """`doc_id`, `piece` from 0, `start`, `length` and `ids`: each document's ids and end id, cut after every `capacity`.
+    """`doc_id`, `piece` from 0, `start`, `length` and `ids`: each text's ids and end id, cut after every `capacity`.
 
     `ids` holds little-endian unsigned 32-bit integers. A null or empty text gives the end id alone. Every row is a
     document, also one whose `doc_id` is null or repeated, as after mixing. Other columns are ignored.

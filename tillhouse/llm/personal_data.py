@@ -104,7 +104,9 @@ def rule_spans(text: Column) -> Column:
     return F.concat(*[found_by(kind, rule) for kind, rule in RULES.items()])
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
+) -> DataFrame:
     """Add `spans`: those of `rule_spans`, followed by the identifiers that learnt patterns discover, by start.
 
     `seeds` may list further known identifiers in a column `value`. Texts of any length are searched whole, and a null

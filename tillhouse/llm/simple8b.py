@@ -35,7 +35,7 @@ def encode(values: np.ndarray, block_offsets: np.ndarray) -> tuple[np.ndarray, n
 
 
 def decode(words: np.ndarray, word_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Decode whole blocks, all words of a selector at once. Returns the values and where `word_offsets` fall in them."""
+    """Decode whole blocks, all words of a selector at once. Returns the values and the blocks' offsets in them."""
     selectors = (words >> _PAYLOAD_BITS).astype(np.uint8)
     starts = offsets_of(COUNTS[selectors])
     values = np.empty(starts[-1], np.uint64)

@@ -45,10 +45,8 @@ class Encoder:
         """
         definition = Path(path).read_text(encoding="utf-8")
         if by_word:
-            tokenizer = _loaded(definition)
-            whole, *words = [
-                tokenizer.encode(text, add_special_tokens=False).ids for text in (_SPACING_PROBE, *_SPACING_PROBE.split())
-            ]
+            tokenizer, probes = _loaded(definition), (_SPACING_PROBE, *_SPACING_PROBE.split())
+            whole, *words = [tokenizer.encode(text, add_special_tokens=False).ids for text in probes]
             if whole != list(chain.from_iterable(words)):
                 raise ValueError(f"The ids of {path} depend on white space, so it cannot encode word by word")
         return cls(definition, end_id, by_word)
