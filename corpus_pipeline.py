@@ -35,7 +35,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and recount `n_chars` there. Every row stays, and those without any as it is."""
+    """Replace personal data by markers, and recount `n_chars` there. Every row stays, one without any as it is."""
     found = find_personal_data(docs.select(*DOCUMENT_COLUMNS))
     redacted = found.withColumn("text", redact(F.col("text"), F.col("spans")))
     n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, repeated ones and those with null ids too, in sequences of 4,096 tokens. A null text is empty."""
+    """Place every row, also with a repeated or null id, in sequences of 4,096 tokens. A null text is empty."""
     return sequence_layout(docs)
 
 
