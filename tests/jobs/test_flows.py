@@ -78,7 +78,8 @@ def test_the_command_line_serves_alters_repairs_and_rebuilds_a_warehouse(warehou
     morning["sales"].send(sale(3, region_id=None), sale(4, quantity=None), sale(4, "2025-01-01 00:00:00"))
     morning["expenses"].send(expense(3, employee_id=None))
     flows.run_stream_flow(warehouse, morning, jan(8))
-    assert command("dashboard", "--as-of", "2025-01-07").count("|2025-01-06 10:00:00|Northby|100  |40      |60    |") == 2
+    shown = command("dashboard", "--as-of", "2025-01-07")
+    assert shown.count("|2025-01-06 10:00:00|Northby|100  |40      |60    |") == 2
 
     assert command("repair-sales", "regions") == command("repair-sales", "resends") == "1 won back\n"
     command("add-column", "silver_sales", "quarter int", "--after", "sales_id")

@@ -76,7 +76,7 @@ def test_cursors_pass_through_the_first_year_the_epoch_and_the_last_year(warehou
         topics["expenses"].send(expense(number, time))
         topics["employees"].send(change("U", 1) | {"event_time": time, "ingestion_time": time})
         loads.load_topics(warehouse, {name: topic.read() for name, topic in loaded.items()})
-    for stored in (warehouse.read(catalog.LOADED_SALES), warehouse.read(catalog.LOADED_EXPENSES), loads.rejects(warehouse)):
+    for stored in (*map(warehouse.read, [catalog.LOADED_SALES, catalog.LOADED_EXPENSES]), loads.rejects(warehouse)):
         assert column(stored, "event_time") == [at(time) for time in times]
     history = warehouse.read(catalog.LOADED_HISTORY)
     assert rows(history.selectExpr("year(start_date)", "year(end_date)")) == [(1, 1970), (1970, 9999), (9999, None)]

@@ -95,7 +95,8 @@ def test_stored_rows_read_an_added_column_as_null(spark, table):
 
 
 def test_an_added_column_lasts_and_no_rewrite_drops_it(spark, warehouse, table, orders):
-    table.with_column("note string", after="day").append(frame(spark, f"{ORDERS.schema}, note string", (jan(3), 3, "new")))
+    widened = table.with_column("note string", after="day")
+    widened.append(frame(spark, f"{ORDERS.schema}, note string", (jan(3), 3, "new")))
     with pytest.raises(ValueError, match=r"would drop \['note'\]"):
         table.overwrite(table.read())
     with pytest.raises(ValueError, match="already has a column"):

@@ -108,7 +108,8 @@ def repair_sales(warehouse: Warehouse, options: Namespace) -> None:
 
 def dashboard(warehouse: Warehouse, options: Namespace) -> None:
     """Show the newest rows of each dashboard panel, from the stored reports alone."""
-    newest = top_per_group(panels(warehouse, options.as_of), ["panel"], [F.desc("period_start"), "city"], options.rows, "no")
+    order = [F.desc("period_start"), "city"]
+    newest = top_per_group(panels(warehouse, options.as_of), ["panel"], order, options.rows, "no")
     newest.orderBy("panel", "no").drop("no").show(3 * options.rows, truncate=False)
 
 

@@ -80,9 +80,9 @@ def warehouse_tables_by_name(
     for run_no, (topics, as_of) in enumerate(zip(arrivals, [*(cut.date() for cut in cuts), last_day], strict=True), 1):
         flows.run_stream_flow(warehouse, topics, as_of)
         totals = control_totals({job: (reader.table(names[job]), column) for job, (_, column) in _NAMED.items()})
-        shown = totals.select(F.lit(run_no).alias("run_no"), "job", F.col("job").alias("table_name"), "row_count", "total")
-        shown.replace(names, subset="table_name").write.parquet(readings, mode="append")
-    return spark.read.parquet(readings)
+        named = totals.withColumns({"run_no": F.lit(run_no), "table_name": F.col("job")})
+        named.replace(names, subset="table_name").write.parquet(readings, mode="append")
+    return spark.read.parquet(readings).select("run_no", "job", "table_name", "row_count", "total")
 
 
 def _readings_sql(run_no: int, facts: str, cities: str, changes: str, as_of: str) -> str:

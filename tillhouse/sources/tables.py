@@ -128,7 +128,7 @@ class VersionedTable(DeclaredTable):
         return table
 
     def with_column(self, declaration: str, after: str | None = None) -> Self:
-        """Add a column for good, at the end by default. Stored rows, and appended ones that lack it, read it as null."""
+        """Add a column for good, at the end by default. Rows that are stored without it read it as null."""
         schema, (added,) = self.as_stored().schema, StructType.fromDDL(declaration)
         if added.name.lower() in (name.lower() for name in (*schema.names, *_WRITE_FOLDERS)):
             raise ValueError(f"{self.folder.path} already has a column {added.name}")
@@ -238,7 +238,7 @@ class VersionedTable(DeclaredTable):
         return f"coalesce(CAST({self.partition_by} AS string), {quoted(NULL_PARTITION)})"
 
     def _current(self) -> tuple[list[Folder], str]:
-        """The editions that may hold current rows, and the filter that keeps each partition from its last rewrite on."""
+        """The editions that may hold current rows, and a filter that keeps each partition from its last rewrite on."""
         editions = self.folder.glob("mode=*/edition=*")
         first = max((_value(each) for each in editions if _value(each.parent) == _OVERWRITE), default=_FIRST_EDITION)
         condition = f"edition >= '{first}' AND edition <= '{max(map(_value, editions), default=first)}'"
