@@ -29,14 +29,14 @@ def clipped_outliers(expenses: DataFrame, deviations: int = 3, max_passes: int =
     amounts = materialize(rows.groupBy(_TYPE, _AMOUNT).agg(F.count("*").alias("copies")))
     amount = F.col(_AMOUNT)
 
-    summaries = [materialize(_summarise(amounts))]
+    summaries = [materialize(_summarise(amounts, amounts))]
     share = broadcast_if_small(summaries[0])
     while len(summaries) <= max_passes:
         unsettled = summaries[-1].where(_is_far(F.col("low"), deviations) | _is_far(F.col("high"), deviations))
         if unsettled.isEmpty():
             break
         remaining = amounts.join(share(unsettled), _TYPE).where(amount.between(F.col("low"), F.col("high")))
-        summaries.append(materialize(_summarise(remaining.where(~_is_far(amount, deviations)))))
+        summaries.append(materialize(_summarise(amounts, remaining.where(~_is_far(amount, deviations)))))
 
     ranges = [
         summary.select(_TYPE, F.struct(F.lit(number).alias("number"), "low", "high").alias("kept"))
@@ -51,16 +51,15 @@ def clipped_outliers(expenses: DataFrame, deviations: int = 3, max_passes: int =
     )
 
 
-def _summarise(amounts: DataFrame) -> DataFrame:
-    """Per type, the range of the amounts and the sums that give their mean and variance.
+def _summarise(amounts: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per type, the range of the `kept` amounts, and the sums that give the mean and variance of the amounts in it.
 
     The sums are of the excess over the lowest amount, so that large amounts with a small spread lose no digits.
     """
-    lows = amounts.groupBy(_TYPE).agg(F.min(_AMOUNT).alias("low"))
+    ranges = kept.groupBy(_TYPE).agg(F.min(_AMOUNT).alias("low"), F.max(_AMOUNT).alias("high"))
+    within = lookup(amounts, ranges, _TYPE).where(F.col(_AMOUNT).between(F.col("low"), F.col("high")))
     exact, copies = _excess(F.col(_AMOUNT)), F.col("copies")
-    groups = lookup(amounts.select(_TYPE, _AMOUNT, "copies"), lows, _TYPE).groupBy(_TYPE, "low")
-    return groups.agg(
-        F.max(_AMOUNT).alias("high"),
+    return within.groupBy(_TYPE, "low", "high").agg(
         F.sum(copies).alias("count"),
         F.sum(exact * copies).alias("sum"),
         F.try_sum(F.try_multiply(exact * exact, copies)).alias("squares"),
