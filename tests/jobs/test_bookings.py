@@ -4,7 +4,7 @@ import pytest
 
 from tests.support.builders import at, frame, jan
 from tests.support.failures import crash_on_writing
-from tests.support.results import column, rows
+from tests.support.results import column, files_read, rows
 from tillhouse import catalog, schemas
 from tillhouse.jobs import bookings
 from tillhouse.operators.cursors import FeedCursor
@@ -31,7 +31,7 @@ def test_a_merge_leaves_the_files_of_other_dates_alone(warehouse, submitted):
     bookings.merge_submissions(warehouse, submitted((1, 80, 1, 3), (1, 90, 1, 4), (1, 90, 3, 4)), FeedCursor())
     merged = warehouse.read(catalog.BOOKED_SALES)
     assert rows(merged, "sale_id", "sale_date", "amount") == [(1, jan(1), 90), (1, jan(3), 90), (2, jan(2), 5)]
-    assert before & set(merged.inputFiles()) == {path for path in before if "2025-01-02" in path}
+    assert before & files_read(merged) == {path for path in before if "2025-01-02" in path}
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import change, messages
 from tests.support.failures import crash_on_writing
-from tests.support.results import column, rows
+from tests.support.results import column, files_read, rows
 from tillhouse import catalog
 from tillhouse.jobs import history, silver
 from tillhouse.operators import change_feed
@@ -66,13 +66,11 @@ def test_the_first_and_last_years_may_come_in_any_batch(warehouse, run):
     ids=["full", "collapsed"],
 )
 def test_one_employees_change_leaves_the_files_of_other_buckets_alone(warehouse, run, stream, spec):
-    def files():
-        return set(column(warehouse.read(spec).select(F.input_file_name().alias("file")), "file"))
-
     run(*[change("I", 1, employee_id) for employee_id in range(200)], stream=stream)
-    before = files()
+    before = files_read(warehouse.read(spec))
     run(change("U", 5, 7), stream=stream)
-    assert (len(before), len(before & files())) == (history.CURRENT_BUCKETS, history.CURRENT_BUCKETS - 1)
+    untouched = before & files_read(warehouse.read(spec))
+    assert (len(before), len(untouched)) == (history.CURRENT_BUCKETS, history.CURRENT_BUCKETS - 1)
     assert warehouse.read(spec).count() == 201
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import change, expense, jan, messages, sale
 from tests.support.failures import crash_on_writing
-from tests.support.results import column, rows
+from tests.support.results import column, files_read, rows
 from tillhouse import catalog
 from tillhouse.jobs import maintenance, silver
 from tillhouse.plans import cleaning, records, staff
@@ -43,7 +43,7 @@ def test_compacting_one_date_leaves_the_others_alone(orders):
     before = orders.read()
     maintenance.compact(orders, ["region_id"], [jan(1)])
     assert rows(orders.read()) == rows(before)
-    kept = set(before.inputFiles()) & set(column(orders.read().select(F.input_file_name().alias("file")), "file"))
+    kept = set(before.inputFiles()) & files_read(orders.read())
     assert kept == {path for path in before.inputFiles() if "2025-01-02" in path}
 
 

@@ -37,6 +37,11 @@ def column(result: DataFrame | pa.Table, name: str) -> list:
     return [value for (value,) in rows(result, name)]
 
 
+def files_read(df: DataFrame) -> set[str]:
+    """The files that the rows come from. `inputFiles` also lists those that partition filters skip."""
+    return set(column(df.selectExpr("input_file_name() AS file"), "file"))
+
+
 def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     """Tuples in the order that `rows` gives."""
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
