@@ -17,11 +17,14 @@ SLICE_BYTES = 4 * 2**20
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE_PARENT = str(Path(__file__).resolve().parents[2])
 
 
-def reach_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package from where the session did, in case it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small, and let workers import this package from where the session did if they lack it."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if _PACKAGE_PARENT not in paths:
@@ -34,7 +37,7 @@ def text_column(text: Column | str, compute: Callable[[pa.Array], pa.Array], kin
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows].cast(pa.string())) for rows in slices(raw_bytes(texts)[1])])
 
-    reach_workers(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(over_slices, kind)(F.coalesce(text, F.lit("")))
 
 
@@ -44,7 +47,7 @@ def map_slices(df: DataFrame, bulky: str, compute: BatchFunction, schema: str) -
     def over_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compute(batch[rows] for batch in batches for rows in slices(raw_bytes(batch[bulky])[1]))
 
-    reach_workers(df.sparkSession)
+    prepare_workers(df.sparkSession)
     return df.mapInArrow(over_slices, schema)
 
 

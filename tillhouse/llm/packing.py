@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import binary_array, map_texts, offsets_of, ranges, reach_workers
+from tillhouse.llm.batches import binary_array, map_texts, offsets_of, prepare_workers, ranges
 from tillhouse.llm.bin_search import best_fit_decreasing, improve
 from tillhouse.llm.corpus import bucket, stored
 from tillhouse.llm.tokenizing import Encoder
@@ -42,7 +42,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int =
     numbered = stored(pieces.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("piece")))
     shards = max(1, ceil(numbered.count() / shard_pieces))
     lengths = numbered.select(bucket(shards, "number").alias("shard"), "number", "piece.length")
-    reach_workers(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     places = lengths.groupBy("shard").applyInArrow(
         lambda shard: _pack_shard(shard, capacity, shards), "number long, sequence_id long, offset long"
     )

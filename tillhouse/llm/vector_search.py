@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillhouse.llm.batches import reach_workers
+from tillhouse.llm.batches import prepare_workers
 from tillhouse.llm.corpus import bucket, identified, scratch, stored
 from tillhouse.llm.kd_tree import KDTree
 
@@ -45,7 +45,7 @@ def top_k(
         raise ValueError("k must be at least 1")
     integers = all(isinstance(df.schema["embedding"].dataType.elementType, IntegralType) for df in (queries, vectors))
     kind = "long" if integers else "double"
-    reach_workers(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     with scratch(vectors.sparkSession) as keep:
         queries, vectors = keep(_usable(queries, kind)), keep(_usable(vectors, kind))
         shards, blocks = max(1, ceil(vectors.count() / shard_rows)), max(1, ceil(queries.count() / block_queries))
