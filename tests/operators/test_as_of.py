@@ -68,3 +68,11 @@ def test_one_key_can_have_very_many_versions_and_facts_within_a_second(spark):
     )
     found = with_version_at(instants, versions, "key", "time", ["id"])
     assert rows(found.groupBy(F.col("version.id") == F.col("id")).count()) == [(True, 300_000)]
+
+
+def test_versions_may_bring_numbers_that_run_backwards_with_gaps(spark):
+    spans = spark.range(2000).where("id % 7 > 0").selectExpr("1 AS key", "id AS valid_from", "id + 1 AS valid_to")
+    facts = spark.range(-1, 2002).selectExpr("1 AS key", "id AS time")
+    found = with_version_at(facts, spans.selectExpr("*", "2001 - valid_from AS version_no"), "key", "time", [])
+    expected = [(time, time if 0 <= time < 2000 and time % 7 else None) for time in range(-1, 2002)]
+    assert rows(found.select("time", "version.valid_from")) == expected

@@ -74,5 +74,5 @@ class Inputs:
         return cleaning.current_regions(self.records("regions"))
 
     def employee_history(self) -> DataFrame:
-        """The type-2 history of all employee changes."""
-        return staff.employee_history(self.records("employees"))
+        """The type-2 history of all employee changes, numbered for as-of joins."""
+        return staff.employee_history(self.records("employees"), numbered=True)

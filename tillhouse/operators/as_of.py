@@ -20,6 +20,9 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import row_number, with_running
 from tillhouse.session import materialize
 
+# A column that numbers each key's versions from 1, forwards or backwards in time and with gaps or not.
+VERSION_NUMBER = "version_no"
+
 # Dropping this many bits from a number gives the number of the block that holds it.
 _BLOCK_BITS = 5
 
@@ -47,12 +50,15 @@ def with_version_at(facts: DataFrame, versions: DataFrame, key: str, time: str,
 
 
 def _numbered(versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The versions that last at all, numbered from 0 in order of time within each key."""
-    spans = versions.where("valid_to IS NULL OR valid_from < valid_to").select(
+    """The versions that last at all, numbered from 0 by time within each key. Numbers that they bring are used."""
+    lasting = versions.where("valid_to IS NULL OR valid_from < valid_to")
+    if VERSION_NUMBER not in versions.columns:
+        needed = lasting.select(*dict.fromkeys([key, "valid_from", "valid_to", *columns]))
+        lasting = with_running(needed, [key], ["valid_from"], **{VERSION_NUMBER: row_number()})
+    return lasting.select(
         F.col(key).alias("_key"),
         F.col("valid_from").alias("_start"),
         F.col("valid_to").alias("_end"),
         F.struct("valid_from", *columns).alias("version"),
+        (F.col(VERSION_NUMBER) - 1).alias("_number"),
     )
-    counted = with_running(spans, ["_key"], ["_start"], _number=row_number())
-    return counted.withColumn("_number", F.col("_number") - 1)

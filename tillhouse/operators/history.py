@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.as_of import VERSION_NUMBER
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import previous_row, with_running
+from tillhouse.operators.ordered import previous_row, row_number, with_running
 from tillhouse.schemas import ARRIVAL, POSITION
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -82,12 +83,13 @@ def effective_changes(events: DataFrame, key: str) -> DataFrame:
     )
 
 
-def versions(events: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+def versions(events: DataFrame, key: str, fields: Sequence[str], numbered: bool = False) -> DataFrame:
     """One row per insert or update: its `after` image, in force until the key's next change.
 
     Versions of a key never overlap. At most one is current, and one that a delete ends is marked.
+    `numbered` adds, in the same pass, the numbers that an as-of join would otherwise sort the versions for.
     """
-    return _chained(_timeline(events, key, fields), key, fields)
+    return _chained(_timeline(events, key, fields), key, fields, numbered)
 
 
 def lasts_until(time: Column) -> Column:
@@ -147,9 +149,10 @@ def _timeline(events: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     return effective_changes(events, key).select("surrogate_key", key, *image("after", fields), "operation", start)
 
 
-def _chained(timeline: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+def _chained(timeline: DataFrame, key: str, fields: Sequence[str], numbered: bool = False) -> DataFrame:
     """End each insert and update of a timeline at its key's next change."""
-    chained = with_running(timeline, [key], [F.desc("valid_from")], next=previous_row("valid_from", "operation"))
+    following, number = previous_row("valid_from", "operation"), {VERSION_NUMBER: row_number()} if numbered else {}
+    chained = with_running(timeline, [key], [F.desc("valid_from")], next=following, **number)
     return chained.where(is_operation(INSERT, UPDATE)).select(
         "surrogate_key",
         key,
@@ -160,4 +163,5 @@ def _chained(timeline: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
         F.to_date("next.valid_from").alias("end_date"),
         F.col("next").isNull().alias("is_current"),
         F.col("next.operation").eqNullSafe(DELETE).alias("is_deleted"),
+        *number,
     )

@@ -20,9 +20,9 @@ TEXT_FIELDS = ("employee_name", "role", "department")
 _MICROSECONDS_PER_DAY = timedelta(days=1) // timedelta(microseconds=1)
 
 
-def employee_history(changes: DataFrame) -> DataFrame:
+def employee_history(changes: DataFrame, numbered: bool = False) -> DataFrame:
     """Every version of every employee, whatever the order in which the changes arrived."""
-    return type2.versions(changes, KEY, EMPLOYEE_FIELDS).withColumnRenamed("surrogate_key", "employee_sk")
+    return type2.versions(changes, KEY, EMPLOYEE_FIELDS, numbered).withColumnRenamed("surrogate_key", "employee_sk")
 
 
 def employee_history_since(history: DataFrame, changes: DataFrame, time: Column) -> DataFrame:
