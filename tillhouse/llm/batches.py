@@ -57,8 +57,12 @@ def map_texts(df: DataFrame, compute: BatchFunction, schema: str) -> DataFrame:
 
 
 def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut the values at these byte offsets into runs of about `size` bytes. A longer value is never divided."""
-    return (slice(start, end) for start, end in pairwise(run_offsets(offsets[:-1] // size)))
+    """Cut the values at these byte offsets into runs of about `size` bytes. A longer value is never divided.
+
+    Afterwards Arrow's spare memory is handed back, which a worker would otherwise hold through all its later tasks.
+    """
+    yield from (slice(start, end) for start, end in pairwise(run_offsets(offsets[:-1] // size)))
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
