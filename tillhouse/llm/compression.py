@@ -1,4 +1,4 @@
-"""Compressing texts for a shuffle. Spark's own codec saves a tenth of prose, Zstandard about half."""
+"""Compressing texts for a shuffle. Spark's own codec saves about a third of prose, Zstandard over half."""
 
 from __future__ import annotations
 

@@ -101,7 +101,7 @@ def _neighbourhoods(sketches: DataFrame, minhash: MinHash) -> DataFrame:
 def _components(candidates: DataFrame, minhash: MinHash, block_documents: int, keep: Keep) -> DataFrame:
     """A link from each candidate to the smallest id in its component."""
     members = candidates.select("doc_id", "n_shingles", "text", F.explode("neighbourhoods").alias("neighbourhood"))
-    members = _with_block_count(members, "blocks", block_documents, keep)
+    members = lookup(members, keep(_block_counts(members, "blocks", block_documents)), "neighbourhood", broadcast=True)
     dealt = members.withColumn("deal", F.explode(_below(F.least("blocks", F.lit(2)))))
     blocks = _block_rows(dealt, F.col("deal"), bucket(F.col("blocks"), "deal", "doc_id"), F.col("doc_id"), probes=True)
     links = smallest_reachable(_links(blocks, minhash), keep)
@@ -132,10 +132,6 @@ def _block_counts(members: DataFrame, name: str, block_documents: int) -> DataFr
     return members.groupBy("neighbourhood").agg(F.least(F.ceil(places / block_documents), F.count("*")).alias(name))
 
 
-def _with_block_count(members: DataFrame, name: str, block_documents: int, keep: Keep) -> DataFrame:
-    return lookup(members, keep(_block_counts(members, name, block_documents)), "neighbourhood", broadcast=True)
-
-
 def _below(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 

@@ -71,7 +71,10 @@ def _loaded(definition: str) -> Tokenizer:
     return tokenizer
 
 
-_shared = lru_cache(maxsize=1)(_loaded)
+@lru_cache(maxsize=1)
+def _shared(definition: str) -> Tokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return _loaded(definition)
 
 
 def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
