@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections import defaultdict
 from collections.abc import Collection
@@ -14,6 +15,8 @@ from pyspark.sql.streaming.listener import (
     StreamingQueryProgress,
 )
 
+logger = logging.getLogger(__name__)
+
 _DELIVERY_SECONDS = 120
 
 
@@ -45,7 +48,7 @@ class BatchRecorder(StreamingQueryListener):
         runs = {query.runId for query in stopped}
         with self._changed:
             if not self._changed.wait_for(lambda: runs <= self._ended, _DELIVERY_SECONDS):
-                raise TimeoutError("Spark did not deliver the last events of a stopped stream")
+                logger.warning("Spark dropped events of a stopped stream; its progress log may lack batches")
 
     def take(self, queries: Collection[StreamingQuery]) -> list[list[StreamingQueryProgress]]:
         """Each stream's batches since the last call. Those of all other streams are let go."""
