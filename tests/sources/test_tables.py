@@ -132,6 +132,13 @@ def test_a_name_follows_every_write_in_another_session(spark, warehouse, table,
     assert amounts() == []
 
 
+def test_opening_a_named_table_catches_up_with_writes_that_bypassed_the_name(warehouse, table, orders):
+    for amount in (3, 4):
+        table.append(orders((jan(1), amount)))
+        named = Warehouse(warehouse.spark, warehouse.root.path, "shop").by_name(ORDERS)
+        assert column(named, "amount") == list(range(amount + 1))
+
+
 def test_filters_reach_the_folders_and_the_files(table):
     plan = executed_plan(table.read([jan(1)]).where("amount > 0"))
     assert "2025-01-01" in plan.partition("PartitionFilters")[2].partition("PushedFilters")[0]

@@ -15,9 +15,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def external_table(
-    name: str, folder: Folder, schema: StructType, partition_by: Sequence[str], added: Iterable[Folder] = ()
+    name: str, folder: Folder, schema: StructType, partition_by: Sequence[str], added: Iterable[Folder] | None = None
 ) -> str:
-    """Register a partitioned Parquet folder, or just its `added` partitions if it is known. Returns the table's name.
+    """Register a Parquet folder with all its partitions, or if it is known just those `added`. Returns the name.
 
     Another folder or schema gets another name, since other sessions would go on using what they know of this one.
     """
@@ -27,6 +27,8 @@ def external_table(
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         layout = f"USING parquet PARTITIONED BY ({', '.join(partition_by)}) LOCATION {quoted(folder.path)}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) {layout}")
+        added = None
+    if added is None:
         spark.catalog.recoverPartitions(table)
     elif partitions := [_partition_clause(leaf.path.removeprefix(folder.path)) for leaf in added]:
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")

@@ -135,8 +135,8 @@ class VersionedTable(DeclaredTable):
         position = len(schema) if after is None else schema.names.index(after) + 1
         return self.with_layout(StructType([*schema[:position], added, *schema[position:]]))
 
-    def publish(self, *added: Folder) -> None:
-        """Let the table's name show its current rows, the `added` partitions among them."""
+    def publish(self, added: Sequence[Folder] | None = None) -> None:
+        """Let the table's name show its current rows. Naming the `added` partitions spares looking for them."""
         if self.name:
             partition_columns = [*_WRITE_FOLDERS, *filter(None, [self.partition_by])]
             files = external_table(self.name, self.folder, self._file_schema(*_WRITE_FOLDERS), partition_columns, added)
@@ -209,7 +209,7 @@ class VersionedTable(DeclaredTable):
             place = f"edition={newest}/write={label}" if mode == _APPEND else f"edition={int(newest) + 1:08d}"
             staging.rename(self.folder / f"mode={mode}" / place)
         if self.name:
-            self.publish(*self.writes(f"{label}/{self.partition_by}=*" if self.partition_by else label))
+            self.publish(self.writes(f"{label}/{self.partition_by}=*" if self.partition_by else label))
 
     def _staging_folder(self) -> Folder:
         return self.folder / "_staging" / uuid.uuid4().hex
