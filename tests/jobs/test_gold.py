@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.builders import expense, jan, region, sale
 from tests.support.failures import crash_on_writing
-from tests.support.results import column, rows
+from tests.support.results import column, files_read, rows
 from tests.support.sessions import executed_plan
 from tillhouse import catalog
 from tillhouse.jobs import gold, silver
@@ -45,6 +45,13 @@ def test_late_rows_count_while_their_hour_is_open_and_each_hour_is_written_once(
     assert run("20:00") == ([(10, 1, "Northby"), (11, 1, "Renamed"), (12, 2, "Renamed")], 0)
 
 
+def test_a_backlog_is_stored_in_about_one_file_per_date(warehouse, arrive):
+    days = range(1, 21)
+    times = [f"2025-01-{day:02} {hour:02}:00:00" for day in days for hour in range(24)]
+    drain(gold.hourly_sales_stream(warehouse, arrive(sales=[sale(*numbered) for numbered in enumerate(times, 1)])))
+    assert len(days) <= len(files_read(warehouse.read(catalog.HOURLY_SALES))) <= 1.5 * len(days)
+
+
 def test_a_longer_delay_keeps_hours_open(warehouse, arrive):
     patient = replace(reports.HOURS, delay=timedelta(hours=2))
     for clock_times in [("10:00", "12:10"), ("10:05", "13:00")]:

@@ -218,7 +218,9 @@ class VersionedTable(DeclaredTable):
         """Gather each partition's rows into few files, yet spread a large partition over many tasks."""
         df = self._conformed(df)
         partition = [] if self.partition_by is None else [self.partition_by]
-        if cluster_by:
+        # Without adaptive execution, as in the batches of a stateful stream, Spark ignores the hint to rebalance.
+        adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+        if cluster_by or (partition and not adaptive):
             order = [*partition, *cluster_by]
             return df.repartitionByRange(*order, F.hash(*df.columns)).sortWithinPartitions(*order)
         if partition:
