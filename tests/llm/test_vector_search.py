@@ -45,6 +45,14 @@ def test_many_shards_and_blocks_with_ties_and_a_hot_vector(spark):
     assert rows(found) == brute_force(asking, points, 7)
 
 
+def test_the_kth_score_travels_through_several_waves(spark):
+    random = np.random.default_rng(2)
+    points = dict(enumerate(random.integers(-4, 5, (700, 4)).tolist()))
+    asking = {vec_id: point for vec_id, point in points.items() if vec_id % 20 == 0}
+    found = top_k(vectors(spark, asking.items()), vectors(spark, points.items()), 12, shard_rows=10)
+    assert rows(found) == brute_force(asking, points, 12)
+
+
 def test_odd_rows_and_shards_with_fewer_than_k(spark):
     points = {1: [], 2: [5], 3: [1, 2, 3], 4: [-1, -1], 5: [2**30 + 1, 1], 6: [2**30 + 1, 2]}
     odd = vectors(spark, [*points.items(), (3, [1, 2, 3]), (2, [4]), (None, [9]), (7, None), (8, [None]), (9, [2**40])])

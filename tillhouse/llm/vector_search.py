@@ -1,11 +1,13 @@
 """Exact top-k search by inner product, with a KD-tree per shard.
 
-Each query first searches one shard. Its kth score there travels with it to all other shards, whose trees then skip
-every box, and return no hit, that cannot reach it. A task holds one shard and one block of queries.
+Each query first searches one shard, and then the others in waves that grow eightfold. Its kth score so far travels with
+it, and the trees skip every box, and return no hit, that cannot reach it. Since that score rises from wave to wave, a
+query's hits grow only with the logarithm of the number of shards. A task holds one shard and one block of queries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -22,6 +24,7 @@ from tillhouse.llm.kd_tree import KDTree
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 8192
 
+_WAVE_GROWTH = 8
 # Below these squared lengths, no inner product overflows its type.
 _MAX_SQUARED_LENGTH = {"long": 9e18, "double": 1e300}
 
@@ -51,27 +54,41 @@ def top_k(
         shards, blocks = max(1, ceil(vectors.count() / shard_rows)), max(1, ceil(queries.count() / block_queries))
         home = bucket(shards, "vec_id")
 
-        def search(routed: DataFrame, blocks_per_shard: int) -> DataFrame:
+        def search(floored: DataFrame, wave: range) -> DataFrame:
+            blocks_per_shard = ceil(blocks * len(wave) / shards)
+            routed = floored.withColumn("shard", _each_of(wave)).withColumn("shard", (home + F.col("shard")) % shards)
             asking = routed.withColumn("block", bucket(blocks_per_shard, F.lit("block"), "vec_id"))
             indexed = vectors.select(
                 F.col("vec_id").alias("point_id"),
                 F.col("embedding").alias("point"),
                 home.alias("shard"),
-                _each_below(blocks_per_shard).alias("block"),
+                _each_of(range(blocks_per_shard)).alias("block"),
             )
             tasks = asking.groupBy("shard", "block").cogroup(indexed.groupBy("shard", "block"))
             schema = f"query_id long, vec_id long, score {kind}"
             return tasks.applyInArrow(lambda block, shard: _search_shard(block, shard, k, skip_own_id), schema)
 
-        hits = search(queries.withColumns({"shard": home, "floor": F.lit(None).cast("double")}), ceil(blocks / shards))
-        if shards > 1:
-            hits = keep(hits)
-            kth_score = F.when(F.count("*") == k, F.min("score")).cast("double")
-            floors = hits.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
-            abroad = queries.join(floors, "vec_id", "left").withColumn("shard", _each_below(shards))
-            hits = hits.unionByName(search(abroad.where(F.col("shard") != home), blocks))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return stored(hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        first, *later = _waves(shards)
+        best = _ranked(search(queries.withColumn("floor", F.lit(None).cast("double")), first), k)
+        for wave in later:
+            best = keep(best)
+            kth = best.where(F.col("rank") == k)
+            floors = kth.select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("floor"))
+            best = _ranked(best.drop("rank").unionByName(search(queries.join(floors, "vec_id", "left"), wave)), k)
+        return stored(best)
+
+
+def _waves(shards: int) -> Iterator[range]:
+    """The shards that a query searches in each wave, counted on from its own."""
+    wave = range(1)
+    while wave:
+        yield wave
+        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards))
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame, kind: str) -> DataFrame:
@@ -81,8 +98,8 @@ def _usable(vectors: DataFrame, kind: str) -> DataFrame:
     return identified(typed.where(squared_length < _MAX_SQUARED_LENGTH[kind]), "vec_id", "embedding")
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
