@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, table
@@ -14,7 +15,7 @@ from tests.support.results import column, rows
 from tests.support.sessions import executed_plan
 from tillhouse.llm.batches import SLICE_BYTES, WordCache, split_words, text_column
 from tillhouse.llm.components import smallest_reachable
-from tillhouse.llm.corpus import identified, scratch, stored
+from tillhouse.llm.corpus import identified, scratch, stored, written_order
 from tillhouse.llm.expressions import running
 
 
@@ -28,6 +29,14 @@ def test_a_table_without_repeated_ids_is_not_shuffled(spark, tiny_sample):
     assert "Exchange" not in executed_plan(identified(docs, "doc_id", "text"))
 
 
+def test_the_written_order_holds_although_larger_files_are_read_first(spark, tmp_path):
+    for number, ids in {"00002": range(3), "99999": range(3, 90), "100000": range(90, 2000)}.items():
+        pq.write_table(pa.table({"id": ids, "_metadata": ids}), tmp_path / f"part-{number}.parquet")
+    for df in (spark.read.parquet(str(tmp_path)), spark.range(2000)):
+        keyed = df.select("id", written_order(df).alias("key"))
+        assert [row.id for row in keyed.orderBy("key").collect()] == list(range(2000))
+
+
 def test_scratch_tables_go_with_their_block_and_stored_ones_outlive_executors(spark):
     with scratch(spark) as keep:
         step = keep(spark.range(5))

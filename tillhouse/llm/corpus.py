@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ Keep = Callable[[DataFrame], DataFrame]
 
 # Once a step is written, nothing reads its shuffle files again, and they can be larger than the corpus.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_UNORDERED_TYPES = ("map<", "variant")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,10 +33,40 @@ def identified(df: DataFrame, key: str, *columns: str) -> DataFrame:
     Rows without a key are left out. Of rows that share one, the greatest counts, compared by `columns` in turn with
     null lowest. The keys are checked first, so that a table without repeats is not shuffled.
     """
-    rows = df.select(F.col(key).cast("long").alias(key), *columns).where(F.col(key).isNotNull())
+    return identified_rows(df.select(key, *columns), key, *columns)
+
+
+def identified_rows(df: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Like `identified`, but with all columns, whatever their names and types. The further ones break ties."""
+    rows = df.withColumn(key, F.col(key).cast("long")).where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where(F.col("count") > 1).agg(F.count("*")).first()[0] == 0:
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*")
+    # Names may repeat or hold dots, so the columns go by their places.
+    names = [name.lower() for name in rows.columns]
+    numbered = rows.toDF(*(f"c{place}" for place in range(len(names))))
+    leading = [numbered.columns[names.index(name.lower())] for name in (key, *columns)]
+    row, by_key = F.struct(*leading, *numbered.drop(*leading).columns), numbered.groupBy(leading[0])
+    if any(kind in numbered.schema.simpleString() for kind in _UNORDERED_TYPES):
+        greatest = F.max_by(row, F.struct(*leading, F.sha2(F.to_json(row), 256)))
+    else:
+        greatest = F.max(row)
+    return by_key.agg(greatest.alias("row")).select("row.*").select(*numbered.columns).toDF(*rows.columns)
+
+
+def written_order(df: DataFrame) -> Column:
+    """A key that sorts the rows of a Parquet table as they were written, although Spark reads its largest files first.
+
+    Rows from anywhere else keep the order that they have.
+    """
+    try:
+        origin = df.metadataColumn("_metadata")
+        # The numbers in file names outgrow their five digits.
+        file = [F.length(origin["file_name"]).alias("width"), origin["file_name"].alias("file")]
+        key = F.struct(*file, origin["row_index"].alias("row"))
+        df.select(key)
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return key
 
 
 def bucket(buckets: Column | int, *values: Column | str) -> Column:

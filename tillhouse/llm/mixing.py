@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import identified, stored
+from tillhouse.llm.corpus import identified, identified_rows, stored
 from tillhouse.llm.expressions import let, running
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import row_number, running_sum, with_running
@@ -79,11 +79,10 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     `position` is added, replacing any column of that name. Null and repeated ids are treated as by `measure`.
     """
-    docs = docs.drop("position")
-    rows = identified(docs, "doc_id", "text", "source", *docs.drop("doc_id", "text", "source").columns)
+    rows = identified_rows(docs.drop("position"), "doc_id", "text", "source")
     places = stored(plan.select("doc_id", F.explode("positions").alias("position")))
-    placed = lookup(rows, places, "doc_id", broadcast=True)
-    return placed.select(*docs.columns, "position").orderBy("position", "doc_id")
+    placed = lookup(rows.select("doc_id", F.struct("*").alias("row")), places, "doc_id", broadcast=True)
+    return placed.select("row.*", "position").orderBy("position", "doc_id")
 
 
 def _weighted_sources(sizes: DataFrame, schedules: DataFrame) -> DataFrame:

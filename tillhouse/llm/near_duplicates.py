@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from tillhouse.llm.batches import map_texts
 from tillhouse.llm.components import smallest_reachable
-from tillhouse.llm.corpus import Keep, bucket, identified, scratch, stored
+from tillhouse.llm.corpus import Keep, bucket, identified, identified_rows, scratch, stored
 from tillhouse.llm.minhash import CollisionIndex, MinHash
 from tillhouse.operators.joins import lookup
 from tillhouse.session import shuffle_partitions
@@ -62,9 +62,10 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The row with the smallest `doc_id` of each group of `near_duplicate_groups`, with all its columns."""
-    rows = identified(docs, "doc_id", "text", *docs.drop("doc_id", "text").columns)
+    rows = identified_rows(docs, "doc_id", "text")
     dropped = near_duplicate_groups(rows, minhash).where(~F.col("kept")).select("doc_id")
-    return lookup(rows, dropped, "doc_id", "left_anti", broadcast=True).select(*docs.columns)
+    wrapped = rows.select("doc_id", F.struct("*").alias("row"))
+    return lookup(wrapped, dropped, "doc_id", "left_anti", broadcast=True).select("row.*")
 
 
 def _sketches(batches: Iterable[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
