@@ -66,7 +66,26 @@ def test_equal_rows_spread_over_shards_and_keep_their_other_columns(spark):
     packed = packing.pack(pieces, 100, shard_pieces=250).toArrow()
     assert rows(packed, "number", "piece", "shard") == [("extra",) * 3] * 1000
     assert 250 <= len(gapless_fills(packed, 100)) <= 254
-    assert {sequence_id % 4 for sequence_id in packed["sequence_id"].to_pylist()} == {0, 1, 2, 3}
+    assert {sequence_id >> 32 for sequence_id in packed["sequence_id"].to_pylist()} == {0, 1, 2, 3}
+
+
+def test_ordered_pieces_stay_in_their_stretch_also_with_nulls_and_ties(spark):
+    random = Random(3)
+    moments = [None] * 100 + [0] * 400 + list(range(1, 501))
+    given = [(moment, random.randint(1, 70)) for moment in random.sample(moments, len(moments))]
+    pieces = table(spark, given, place=pa.int64(), length=pa.int64())
+    packed = packing.pack(pieces, 100, shard_pieces=250, order_by="place").toArrow()
+    assert rows(packed, "place", "length") == in_order(given)
+    fills = gapless_fills(packed, 100)
+    assert len(fills) <= 1.02 * sum(fills) / 100
+    stretches = in_order((sequence_id >> 32, moment) for sequence_id, moment in rows(packed, "sequence_id", "place"))
+    assert stretches == [(at // 250, moment) for at, moment in enumerate(moments)]
+
+
+def test_sequences_of_one_piece_keep_the_order_exactly(spark):
+    pieces = spark.range(90).withColumns({"length": 60 + F.col("id") % 7, "position": -F.col("id")})
+    packed = packing.pack(pieces, 100, shard_pieces=40, order_by="position")
+    assert [position for _, position in rows(packed, "sequence_id", "position")] == list(range(-89, 1))
 
 
 def test_a_piece_that_cannot_fit_is_refused(spark):

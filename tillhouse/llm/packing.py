@@ -14,37 +14,48 @@ from tillhouse.llm.batches import binary_array, map_texts, offsets_of, prepare_w
 from tillhouse.llm.bin_search import best_fit_decreasing, improve
 from tillhouse.llm.corpus import bucket, stored
 from tillhouse.llm.tokenizing import Encoder
+from tillhouse.operators.ordered import row_number, with_running
 
 SEQUENCE_TOKENS = 4096
 SHARD_PIECES = 16_384
 
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_IDS_PER_SHARD = 2**32
 
-def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+
+def cut_pieces(
+    docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_TOKENS, position: Column | None = None
+) -> DataFrame:
     """`doc_id`, `piece` from 0, `start`, `length` and `ids`: each text's ids and end id, cut after every `capacity`.
 
     `ids` holds little-endian unsigned 32-bit integers. A null or empty text gives the end id alone. Every row is a
-    document, also one whose `doc_id` is null or repeated, as after mixing. Other columns are ignored.
+    document, also one whose `doc_id` is null or repeated, as after mixing. Other columns are ignored, but a
+    document's `position` in training, if given, passes to its pieces under that name.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    cut = partial(_pieces, encoder=encoder, capacity=capacity)
-    return map_texts(texts, partial(map, cut), "doc_id long, piece int, start long, length long, ids binary")
+    carried = [] if position is None else [position.alias("position")]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried)
+    schema = ", ".join([_PIECES, *(f"{name} {kind}" for name, kind in texts.drop("doc_id", "text").dtypes)])
+    return map_texts(texts, partial(map, partial(_pieces, encoder=encoder, capacity=capacity)), schema)
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES, order_by: str | None = None
+) -> DataFrame:
     """Give each piece a `sequence_id` and its `offset` there, gapless from 0. Columns of those names are replaced.
 
     Pieces are dealt at random into shards of about `shard_pieces`, and a task packs each from the lengths alone.
     Sharding costs about one sequence per shard at most. Every row is placed once, repeated ones too, and an empty
     table gives an empty result. A `length` that is null or not between 1 and `capacity` is an error.
+
+    With `order_by`, each shard is instead a stretch of that column's order, nulls first, however many pieces tie.
+    Sequence ids then rise with it, so that a curriculum outlasts packing: no piece leaves its stretch.
     """
     pieces = pieces.drop("sequence_id", "offset")
     # The numbers depend on how the rows happen to be split, so they are stored before anything relies on them.
     numbered = stored(pieces.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("piece")))
-    shards = max(1, ceil(numbered.count() / shard_pieces))
-    lengths = numbered.select(bucket(shards, "number").alias("shard"), "number", "piece.length")
     prepare_workers(pieces.sparkSession)
-    places = lengths.groupBy("shard").applyInArrow(
-        lambda shard: _pack_shard(shard, capacity, shards), "number long, sequence_id long, offset long"
+    places = _shards(numbered, shard_pieces, order_by).groupBy("shard").applyInArrow(
+        lambda shard: _pack_shard(shard, capacity), "number long, sequence_id long, offset long"
     )
     return numbered.join(places, "number").select("piece.*", "sequence_id", "offset")
 
@@ -76,23 +87,39 @@ def _pieces(batch: pa.RecordBatch, encoder: Encoder, capacity: int) -> pa.Record
             "start": numbers * capacity,
             "length": np.diff(cuts),
             "ids": binary_array(ids, cuts),
+            **{name: batch[name].take(documents) for name in batch.drop_columns(["doc_id", "text"]).column_names},
         }
     )
 
 
-def _pack_shard(shard: pa.Table, capacity: int, shards: int) -> pa.Table:
+def _shards(numbered: DataFrame, shard_pieces: int, order_by: str | None) -> DataFrame:
+    """`number`, `length` and `shard` of each piece, and its `place` in the order of all."""
+    count = max(1, numbered.count())
+    shards = ceil(count / shard_pieces)
+    if order_by is None:
+        lengths = numbered.select("number", "piece.length")
+        return lengths.withColumns({"place": F.col("number"), "shard": bucket(shards, "number")})
+    lengths = numbered.select("number", "piece.length", F.col("piece")[order_by].alias("position"))
+    placed = with_running(lengths, [], ["position", "number"], place=row_number()).drop("position")
+    return placed.withColumn("shard", F.floor((F.col("place") - 1) / ceil(count / shards)))
+
+
+def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
+    """Pack one shard, and number its sequences by the mean place of their tokens."""
     # A retried task may get its rows in another order, and must still pack them alike.
-    shard = shard.sort_by("number")
+    shard = shard.sort_by("place")
     sizes = shard["length"].fill_null(0).to_numpy().astype(np.int64)
     if sizes.min() < 1 or sizes.max() > capacity:
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
     bins = improve(sizes, best_fit_decreasing(sizes, capacity), capacity)
+    centres = np.bincount(bins, sizes * np.arange(len(sizes))) / np.bincount(bins, sizes)
+    bins = np.argsort(np.argsort(centres, kind="stable"))[bins]
     order = np.argsort(bins, kind="stable")
     bins, before = bins[order], offsets_of(sizes[order])[:-1]
     return pa.table(
         {
             "number": shard["number"].take(order),
-            "sequence_id": bins * shards + shard["shard"][0].as_py(),
+            "sequence_id": shard["shard"][0].as_py() * _IDS_PER_SHARD + bins,
             "offset": before - before[np.searchsorted(bins, bins)],
         }
     )

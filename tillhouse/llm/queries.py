@@ -121,10 +121,14 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(~_held_out())
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """The documents cut and packed into sequences of 4,096 tokens, with a checksum in place of each piece's ids."""
-    pieces = packing.cut_pieces(docs, Encoder.from_file(tokenizer_file(WORD_BPE), end_id=1, by_word=True))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def sequence_layout(docs: DataFrame, position: Column | None = None) -> DataFrame:
+    """The documents cut and packed into sequences of 4,096 tokens, with a checksum in place of each piece's ids.
+
+    Given the documents' `position` in training, the sequences follow that order.
+    """
+    encoder = Encoder.from_file(tokenizer_file(WORD_BPE), end_id=1, by_word=True)
+    pieces = packing.cut_pieces(docs, encoder, position=position).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(pieces, order_by=None if position is None else "position").drop("position")
 
 
 def _held_out() -> Column:
