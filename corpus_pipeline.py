@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import mixing
-from tillhouse.llm.corpus import DOCUMENT_COLUMNS, read_table, scratch, stored
+from tillhouse.llm.corpus import DOCUMENT_COLUMNS, read_table, scratch, stored, written_order
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.personal_data import find_personal_data, redact
 from tillhouse.llm.queries import sequence_layout, training_labels
@@ -54,8 +54,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, also with a repeated or null id, in sequences of 4,096 tokens. A null text is empty."""
-    return sequence_layout(docs)
+    """Place every row, also with a repeated or null id, in sequences of 4,096 tokens. A null text is empty.
+
+    Sequences are filled from stretches of the order in which the rows were written, and their ids follow that order.
+    """
+    return sequence_layout(docs, written_order(docs))
 
 
 STAGES = [
