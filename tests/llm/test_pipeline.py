@@ -6,9 +6,10 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.texts import edited, prose, with_clashes
+from tests.llm.texts import edited, prose, table, with_clashes
 from tests.support.failures import lose_executors
 from tests.support.results import column, rows
 from tillhouse.llm.corpus import DOCUMENT_COLUMNS, read_table, stored
@@ -82,5 +83,13 @@ def test_a_run_gives_the_pieces_that_the_stages_give(spark, corpus, outputs):
     assert rows(corpus_pipeline.run(spark, corpus), *pieces) == rows(outputs["packing"], *pieces)
 
 
+def test_sequences_follow_the_order_in_which_documents_were_written(spark, corpus):
+    order = Random(4).sample(range(30), 30)
+    docs = table(spark, enumerate(order), at=pa.int64(), doc_id=pa.int64())
+    texts = docs.repartitionByRange(3, "at").sortWithinPartitions("at").withColumn("text", F.lit("a " * 3000))
+    packed = corpus_pipeline.pack_sequences(spark, with_clashes(stored(texts)), corpus)
+    assert [doc_id for _, doc_id in rows(packed, "sequence_id", "doc_id")] == order
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path, [], {}))) == []
