@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.texts import ODD_TEXTS, documents, prose, stored_texts, table, words
+from tests.llm.texts import ODD_TEXTS, documents, edited, prose, stored_texts, table, words
 from tests.support.results import column, rows
 from tillhouse.llm import queries
 from tillhouse.llm.block_max import BlockMaxIndex
@@ -94,11 +94,31 @@ def test_only_toxic_rows_are_dropped_however_odd(spark, model):
     assert rows(drop_toxic(documents(spark, []), model)) == []
 
 
-def test_the_sample_and_the_postings_keep_their_bounds(spark, examples):
+def test_the_sample_keeps_its_bound_and_all_its_insults(spark, examples):
     marks = labels(spark, [(doc_id, int(doc_id % 5 == 0)) for doc_id in examples])
-    small = fit_toxicity(documents(spark, examples.items()), marks, Training(max_examples=200, max_postings=50))
+    small = fit_toxicity(documents(spark, examples.items()), marks, Training(max_examples=200))
     assert len(small.doc_ids) == 200
-    assert 0 < len(small.space.vectors(pa.array([examples[doc_id] for doc_id in small.doc_ids]))[0]) <= 50
+    assert {term for term in small.space.terms.to_pylist() if not term.endswith("*")} == set(INSULTS)
+
+
+def test_toxic_near_copies_with_a_third_of_the_labels_are_one_example(spark, examples):
+    random = Random(3)
+    harmless = prose(random, 4000)
+    copies = {doc_id: f"{edited(random, harmless, 2)} grob" for doc_id in range(1000, 1150)}
+    marks = [(doc_id, int(doc_id % 5 == 0 or doc_id in copies)) for doc_id in (*examples, 999, *copies)]
+    docs = documents(spark, [*examples.items(), (999, harmless), *copies.items()])
+    fitted = fit_toxicity(docs, labels(spark, marks), Training(max_examples=400))
+    unseen = documents(spark, [(doc_id, chatter(random, doc_id >= 20)) for doc_id in range(40)])
+    assert column(drop_toxic(unseen, fitted), "doc_id") == list(range(20))
+    assert column(drop_toxic(docs, fitted), "doc_id") == [doc_id for doc_id, toxic in marks if not toxic]
+    assert fitted.doc_ids.tolist() == [*examples, 999, 1000]
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    random, slurs = Random(4), [f"{number:04x}" for number in range(51_000)]
+    texts = [" ".join(random.sample(slurs, len(slurs))) for _ in range(21)] + [f"fine {number}" for number in range(21)]
+    marks = labels(spark, [(doc_id, int(doc_id < 21)) for doc_id in range(len(texts))])
+    assert sorted(fit_toxicity(documents(spark, enumerate(texts)), marks).space.terms.to_pylist()) == slurs
 
 
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25), ([(1, 1), (2, 1)], 0.75)])

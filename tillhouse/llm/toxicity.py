@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import list_array, map_texts, offsets_of, run_offsets, split_words, text_column
 from tillhouse.llm.block_max import BlockMaxIndex
-from tillhouse.llm.corpus import scratch
+from tillhouse.llm.corpus import Keep, scratch
+from tillhouse.llm.near_duplicates import near_duplicate_groups
+from tillhouse.operators.joins import lookup
 
 THRESHOLD = 0.7
 
@@ -33,17 +35,15 @@ _PRIOR_VOTE = 0.5
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The three maxima bound its size, and with it what is collected and broadcast.
+    """How a model is fitted. The number of examples bounds its size, and with it what is collected and broadcast.
 
-    If more documents are labelled than `max_examples`, a fixed random sample of them is used. A term is chosen if it
-    is `min_lift` times as common in toxic examples as in clean ones, with a G statistic of `min_significance`; the
-    default is a chance of 1 in 10,000. The most significant come first, up to `max_terms` and `max_postings`.
+    If more than `max_examples` are left once copies count as one, a fixed random sample of them is used. Every term is
+    chosen that is `min_lift` times as common in toxic examples as in clean ones, with a G statistic of
+    `min_significance`; the default is a chance of 1 in 10,000.
     """
 
     neighbours: int = 15
     max_examples: int = 50_000
-    max_terms: int = 50_000
-    max_postings: int = 1_000_000
     min_lift: float = 20.0
     min_significance: float = 15.1
 
@@ -105,10 +105,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """Learn from the documents that `labels` (`doc_id`, `toxic` 0 or 1) names, and from all texts' term frequencies.
 
     Labels with a null in either column are ignored, as are other columns. Copies of a text are one example, which is
-    toxic if any label says so. Without examples, every text scores 0.5; with one class only, about as that class.
+    toxic if any label says so. A group of near copies gives one example per class, since an edit can be the insult.
+    Without examples, every text scores 0.5; with one class only, about as that class.
     """
     with scratch(docs.sparkSession) as keep:
-        examples = keep(_examples(docs, labels, training.max_examples))
+        examples = keep(_examples(docs, labels, training.max_examples, keep))
         described = examples.select("doc_id", "toxic").toArrow().sort_by("doc_id")
         doc_ids, toxic = described["doc_id"].to_numpy(), described["toxic"].to_numpy()
         space = _term_space(docs, _chosen_terms(examples, int(toxic.sum()), int((~toxic).sum()), training))
@@ -133,14 +134,25 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.assess("text")["score"] < threshold)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` rows of `doc_id`, `text` and `toxic`, with no id and no text twice."""
+def _examples(docs: DataFrame, labels: DataFrame, limit: int, keep: Keep) -> DataFrame:
+    """At most `limit` rows of `doc_id`, `text` and `toxic`: the first of each class in each group of near copies.
+
+    Groups collapse before the sample is drawn. A large one would crowd others out, and make its ordinary words telling.
+    """
+    labelled = keep(_labelled_texts(docs, labels, keep))
+    grouped = near_duplicate_groups(labelled).join(labelled.select("doc_id", "toxic"), "doc_id")
+    firsts = grouped.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    sample = firsts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    return labelled.join(F.broadcast(sample), "doc_id")
+
+
+def _labelled_texts(docs: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
+    """Rows of `doc_id`, `text` and `toxic`, with no id and no text twice."""
     usable = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").dropna()
-    verdicts = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
-    present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    verdicts = keep(usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic")))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    labelled = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    judged = lookup(texts, verdicts, "doc_id", broadcast=True)
+    labelled = judged.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     return labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
 
 
@@ -197,9 +209,8 @@ def _chosen_terms(examples: DataFrame, toxic: int, clean: int, training: Trainin
         for observed, expected in observed_and_expected
     )
     telling = (in_toxic / toxic >= training.min_lift * in_clean / clean) & (significance >= training.min_significance)
-    best = counts.where(telling).orderBy(significance.desc(), "term").limit(training.max_terms).toArrow()
-    postings = np.cumsum(best["in_toxic"].to_numpy() + best["in_clean"].to_numpy())
-    return best["term"].combine_chunks().cast(pa.string()).filter(pa.array(postings <= training.max_postings))
+    chosen = counts.where(telling).select("term").toArrow().sort_by("term")
+    return chosen["term"].combine_chunks().cast(pa.string())
 
 
 def _term_space(docs: DataFrame, terms: pa.Array) -> TermSpace:
