@@ -12,6 +12,7 @@ from tests.llm.texts import ODD_TEXTS, documents, edited, prose, stored_texts, t
 from tests.support.results import column, rows
 from tillhouse.llm import queries
 from tillhouse.llm.block_max import BlockMaxIndex
+from tillhouse.llm.corpus import read_table
 from tillhouse.llm.toxicity import Training, drop_toxic, fit_toxicity
 
 INSULTS = ["grob", "snarf", "blighter", "würg", "zonk", "dolt"]
@@ -121,6 +122,25 @@ def test_every_telling_term_is_kept_however_many_there_are(spark):
     assert sorted(fit_toxicity(documents(spark, enumerate(texts)), marks).space.terms.to_pylist()) == slurs
 
 
+def test_toxic_examples_and_their_copies_are_found_without_any_telling_term(spark):
+    random = Random(5)
+    texts = [prose(random, 100) for _ in range(8)]
+    texts += [f"{texts[0]} grob", f"{prose(random, 100)} snarf", "zonk"]
+    marks = labels(spark, [(doc_id, int(doc_id >= 8)) for doc_id in range(len(texts))])
+    docs = documents(spark, enumerate([*texts, edited(random, texts[9], 1), prose(random, 100), *ODD_TEXTS]))
+    with pytest.warns(UserWarning, match="no term"):
+        fitted = fit_toxicity(docs, marks)
+    flagged = docs.select("doc_id", fitted.assess("text").alias("found")).where("found.score >= 0.7")
+    nearest = flagged.selectExpr("doc_id", "found.evidence[0].doc_id AS example")
+    assert rows(nearest, "doc_id", "example") == [(8, 8), (9, 9), (10, 10), (11, 9)]
+
+
+def test_no_toxic_training_text_of_the_sample_is_kept(spark, sample):
+    docs, marks = read_table(spark, sample, "documents"), queries.training_labels(spark, sample)
+    kept = drop_toxic(docs, fit_toxicity(docs, marks))
+    assert column(kept.join(marks.where("toxic = 1"), "doc_id"), "doc_id") == []
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25), ([(1, 1), (2, 1)], 0.75)])
 def test_labels_of_no_or_one_class_give_one_score(spark, marks, score):
     docs = documents(spark, [(1, "a"), (2, "b"), (3, None)])

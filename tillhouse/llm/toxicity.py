@@ -4,10 +4,14 @@ A few words make a text toxic, whatever it is about, so over all words the neare
 topic. The TF-IDF space therefore has only the words and word stems that the labels show to matter. In it, a block-max
 inverted index finds the examples with the highest cosine exactly. They vote by their closeness and are the evidence,
 and a logistic curve fitted to leave-one-out votes turns the vote into a probability.
+
+Where labels are few, some toxic examples hold no such word and can get no vote. They are indexed by their whole
+wording instead, so that they and their near copies are still found.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import list_array, map_texts, offsets_of, run_offsets, split_words, text_column
 from tillhouse.llm.block_max import BlockMaxIndex
 from tillhouse.llm.corpus import Keep, scratch
+from tillhouse.llm.minhash import MinHash
 from tillhouse.llm.near_duplicates import near_duplicate_groups
 from tillhouse.operators.joins import lookup
 
@@ -31,6 +36,8 @@ _ASSESSMENT = "struct<score: double, evidence: array<struct<doc_id: long, cosine
 _STEM_LETTERS = 5
 # The weight of an unseen clean neighbour. Beside it, far examples count for little even when there are no others.
 _PRIOR_VOTE = 0.5
+# The cosine between shingle sets from which a text is taken for a copy of an example.
+_COPY_COSINE = 0.8
 
 
 @dataclass(frozen=True)
@@ -62,6 +69,27 @@ class TermSpace:
         return rows, terms, weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
 
 
+class CopyIndex:
+    """Examples, given by their numbers and texts, under all their shingles."""
+
+    def __init__(self, examples: np.ndarray, texts: pa.Array) -> None:
+        sets = list(MinHash().shingle_sets(texts))
+        sizes = np.array([len(shingles) for shingles in sets])
+        self._shingles, terms = np.unique(np.concatenate(sets), return_inverse=True)
+        self._index = BlockMaxIndex(np.repeat(examples, sizes), terms, np.repeat(sizes, sizes) ** -0.5)
+
+    def originals(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
+        """Row, nearest example and cosine of the texts that are copies of one."""
+        for row, shingles in enumerate(MinHash().shingle_sets(texts)):
+            starts, ends = (np.searchsorted(self._shingles, shingles, side) for side in ("left", "right"))
+            terms = starts[starts < ends]
+            # With fewer known shingles, no example can be close enough.
+            if len(terms) >= _COPY_COSINE**2 * len(shingles) > 0:
+                (example,), (cosine,) = self._index.search(terms, np.full(len(terms), len(shingles) ** -0.5), 1)
+                if cosine >= _COPY_COSINE:
+                    yield row, example, min(cosine, 1.0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Indexed examples in order of `doc_ids`, and the `slope` and `intercept` that calibrate their votes."""
@@ -71,6 +99,7 @@ class ToxicityModel:
     doc_ids: np.ndarray
     toxic: np.ndarray
     neighbours: int
+    copies: CopyIndex | None = None
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -79,6 +108,8 @@ class ToxicityModel:
 
         Both depend on the whole text alone, of any length, so repeated rows and other columns make no difference.
         A null or empty text, like any without a chosen term, has no evidence and the score of such examples.
+        But a copy of a toxic example without chosen terms has that as its evidence, and their cosine as its score,
+        unless the vote gives it a higher one.
         """
         return text_column(text, self._assess_texts, _ASSESSMENT)
 
@@ -93,11 +124,14 @@ class ToxicityModel:
         for row, terms, weights in _by_row(*self.space.vectors(texts)):
             found[row] = self.index.search(terms, weights, self.neighbours)
             votes[row] = self.vote(*found[row])
+        scores = _logistic(self.slope * votes + self.intercept)
+        for row, example, cosine in self.copies.originals(texts) if self.copies else ():
+            if self.toxic[example] and cosine > scores[row]:
+                found[row], scores[row] = (np.array([example]), np.array([cosine])), cosine
         examples, cosines = (np.concatenate(column) for column in zip(*found, strict=True))
         fields = {"doc_id": self.doc_ids[examples], "cosine": cosines, "toxic": self.toxic[examples]}
         offsets = offsets_of(np.array([len(nearest) for nearest, _ in found]))
         evidence = list_array(pa.record_batch(fields).to_struct_array(), offsets)
-        scores = _logistic(self.slope * votes + self.intercept)
         return pa.record_batch({"score": scores, "evidence": evidence}).to_struct_array()
 
 
@@ -114,11 +148,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         doc_ids, toxic = described["doc_id"].to_numpy(), described["toxic"].to_numpy()
         space = _term_space(docs, _chosen_terms(examples, int(toxic.sum()), int((~toxic).sum()), training))
         schema = "doc_id long, term long, weight double"
-        entries = map_texts(examples, partial(map, partial(_entries, space=space)), schema).toArrow()
+        postings = keep(map_texts(examples, partial(map, partial(_entries, space=space)), schema))
+        entries = postings.toArrow()
+        unexplained = toxic & ~np.isin(doc_ids, entries["doc_id"].to_numpy())
+        copies = _copy_index(examples, postings, doc_ids) if unexplained.any() and not toxic.all() else None
+    if copies and not len(space.terms):
+        warnings.warn("The labels single out no term, so only copies of toxic examples are found", stacklevel=2)
     entries = entries.sort_by([("doc_id", "ascending"), ("term", "ascending")])
     rows = np.searchsorted(doc_ids, entries["doc_id"].to_numpy())
     vectors = (rows, entries["term"].to_numpy(), entries["weight"].to_numpy())
-    model = ToxicityModel(space, BlockMaxIndex(*vectors), doc_ids, toxic, training.neighbours)
+    model = ToxicityModel(space, BlockMaxIndex(*vectors), doc_ids, toxic, training.neighbours, copies)
 
     votes = np.zeros(len(doc_ids))
     for row, terms, weights in _by_row(*vectors):
@@ -135,14 +174,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int, keep: Keep) -> DataFrame:
-    """At most `limit` rows of `doc_id`, `text` and `toxic`: the first of each class in each group of near copies.
+    """At most `limit` rows of `doc_id`, `text`, `toxic` and `component_id`: one per class and group of near copies.
 
     Groups collapse before the sample is drawn. A large one would crowd others out, and make its ordinary words telling.
     """
     labelled = keep(_labelled_texts(docs, labels, keep))
     grouped = near_duplicate_groups(labelled).join(labelled.select("doc_id", "toxic"), "doc_id")
     firsts = grouped.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    sample = firsts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    sample = firsts.select("doc_id", "component_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     return labelled.join(F.broadcast(sample), "doc_id")
 
 
@@ -156,6 +195,13 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame
     return labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
 
 
+def _copy_index(examples: DataFrame, postings: DataFrame, doc_ids: np.ndarray) -> CopyIndex:
+    """The toxic examples without postings, and their clean near copies, which would otherwise be taken for them."""
+    groups = examples.where("toxic").join(postings, "doc_id", "left_anti").select("component_id")
+    members = examples.join(F.broadcast(groups), "component_id", "left_semi").toArrow().sort_by("doc_id")
+    return CopyIndex(np.searchsorted(doc_ids, members["doc_id"].to_numpy()), members["text"].combine_chunks())
+
+
 def _words_and_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
     """The row and number of every lower-cased word, and for each number the word and its stem, if it has one."""
     words, offsets = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
